@@ -1,0 +1,54 @@
+"""A load test of the publisher and the ingest job together."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from brookmill.functions.times import SECOND, micros, micros_between
+from brookmill.sinks.tables import read_table
+from brookmill.sinks.topics import Topics
+from brookmill.sources.templates import Template
+from brookmill.streaming.ingest import ingest_measured
+from brookmill.streaming.publisher import template_publisher
+from brookmill.streaming.subscription import subscribe
+
+_TOPIC = "load-test"
+
+
+def measure_sustained_rate(spark: SparkSession, template: Template | str, qps: int, num_messages: int, folder: str) -> DataFrame:
+    """Publish at ``qps`` while the ingest job reads along, and return one row of measures.
+
+    ``seconds`` runs from when the first message was due until the last one was in the table, so ``achieved_qps``
+    approaches the target from below as the test gets longer. A batch's lag is how long its oldest message had been
+    due when it was written. ``drain_seconds`` is that wait for the very last message: it stays flat over longer
+    tests if the cluster keeps up, and grows if it does not.
+    """
+    topics = Topics(spark, f"{folder}/topics")
+    source = subscribe(spark, topics.path(_TOPIC), f"{folder}/reader")
+    reader = ingest_measured(source, f"{folder}/messages", f"{folder}/metrics")
+    try:
+        if num_messages:
+            template_publisher(topics, _TOPIC, template, qps, f"{folder}/publisher", num_messages).run()
+        reader.processAllAvailable()
+    finally:
+        reader.stop()
+
+    def seconds(earlier, later):
+        return micros_between(earlier, later) / micros(SECOND)
+
+    lag = seconds(F.col("oldest_publish"), F.col("written_at"))
+    elapsed = seconds(F.min("oldest_publish"), F.max("written_at"))
+    cores = spark.sparkContext.defaultParallelism
+    return read_table(spark, f"{folder}/metrics").agg(
+        F.lit(qps).cast("bigint").alias("target_qps"),
+        F.lit(topics.read().count()).cast("bigint").alias("published"),
+        F.zeroifnull(F.sum("messages")).alias("ingested"),
+        elapsed.alias("seconds"),
+        (F.sum("messages") / elapsed).alias("achieved_qps"),
+        F.lit(cores).alias("cores"),
+        (F.sum("messages") / elapsed / cores).alias("qps_per_core"),
+        F.avg(lag).alias("mean_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
+        seconds(F.max("newest_publish"), F.max("written_at")).alias("drain_seconds"),
+    )
