@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,19 @@ from brookmill.operators.skew import HotKeys
 from brookmill.session import materialize, work_path
 from brookmill.sinks.tables import read_table
 from brookmill.sources.dataset import load_table
-from brookmill.sources.lookup import LookupService, call_succeeded, client_service, logged_service, offline_client
+from brookmill.sources.lookup import (
+    SETTINGS_PREFIX,
+    LookupService,
+    call_succeeded,
+    client_service,
+    http_service,
+    logged_service,
+    offline_client,
+)
 from brookmill.streaming.contacts import match_lines_to_answers
 from brookmill.streaming.replay import replay
 
+ENDPOINT_SETTING = f"{SETTINGS_PREFIX}.endpoint"
 MAX_ATTEMPTS = 4
 
 
@@ -27,6 +38,18 @@ def enrich_by_client(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrich(lines, client_service(lambda: offline_client)).select("line_id", "line", "uuid")
 
 
+def enrich_by_live_service(spark: SparkSession, sf_dir: str, connect: Callable | None = None) -> DataFrame:
+    """Give every line a UUID from the remote service that the setting ``spark.brookmill.lookup.endpoint`` names.
+
+    ``connect`` replaces the standard HTTP connection, for instance with one that goes through a proxy.
+    """
+    endpoint = spark.conf.get(ENDPOINT_SETTING, None)
+    if not endpoint:
+        raise ValueError(f"set {ENDPOINT_SETTING} to the address of the lookup service")
+    lines = load_table(spark, sf_dir, "contact_lines").select("line_id", "line")
+    return enrich(lines, http_service(spark, endpoint, connect)).select("line_id", "line", "uuid")
+
+
 def enrich_with_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Look up each distinct line until it succeeds, four times at most. Attempt k plays the line's k-th logged call."""
     calls = load_table(spark, sf_dir, "lookup_calls")

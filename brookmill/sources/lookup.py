@@ -13,10 +13,11 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
+from functools import partial
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.operators.ordering import first_per_key
@@ -30,6 +31,9 @@ LookupService = Callable[[DataFrame], DataFrame]
 
 HTTP_OK = 200
 
+SETTINGS_PREFIX = "spark.brookmill.lookup"
+_HTTP_DEFAULTS = {"timeoutSeconds": "5", "requestsPerSecond": "1000", "clientsPerTask": "4"}
+
 
 class HttpClient:
     """Asks ``GET <endpoint>?key=<escaped key>`` over one kept-alive connection. Only status 200 is an answer."""
@@ -128,6 +132,15 @@ def client_service(
     return service
 
 
+def http_service(spark: SparkSession, endpoint: str, connect: Callable | None = None) -> LookupService:
+    """The remote service at ``endpoint``, within the limits that the session's settings give it."""
+    settings = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", default) for name, default in _HTTP_DEFAULTS.items()}
+    open_client = partial(HttpClient, endpoint, float(settings["timeoutSeconds"]), connect)
+    # A client connects only when called, so this reports a malformed address before any task starts.
+    open_client().close()
+    return client_service(open_client, float(settings["requestsPerSecond"]), clients_per_task=int(settings["clientsPerTask"]))
+
+
 def table_service(answers: DataFrame) -> LookupService:
     """A service that answers from a table with at most one ``uuid`` per ``line``."""
     return lambda keys: keys.select("line").join(answers.select("line", "uuid"), "line", "left")

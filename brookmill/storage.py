@@ -68,6 +68,11 @@ class Location:
         """Rename a file, so that readers of ``target`` see either its old or its new content."""
         if target.exists() and not self._fs.getFileStatus(target._handle).isFile():
             raise IsADirectoryError(str(target))
+        if self.is_local() and not self._fs.exists(self._fs.getChecksumFile(target._handle)):
+            # The operating system's rename is atomic, and it leaves Hadoop's hidden checksum file behind.
+            if not self._unchecksummed_fs.rename(self._handle, target._handle):
+                raise OSError(f"cannot move {self} to {target}")
+            return
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         rename_option = getattr(hadoop, "Options$Rename")

@@ -44,13 +44,13 @@ class Subscription:
     """The input of one streaming job. Starting the job again with the same ``checkpoint`` resumes it.
 
     ``stream`` can be any replayable streaming DataFrame with the columns that the job needs. With ``drain``, the
-    job handles what is there and stops; otherwise it looks for new input every ``pause``.
+    job handles what is there and stops; otherwise it looks for new input once per ``trigger_interval``.
     """
 
     stream: DataFrame
     checkpoint: str
     drain: bool = False
-    pause: timedelta = timedelta(0)
+    trigger_interval: timedelta = timedelta(0)
 
     @property
     def spark(self) -> SparkSession:
@@ -89,7 +89,7 @@ class Subscription:
                 # Spark can only advance an operator's state if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-        trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.pause)}
+        trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.trigger_interval)}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
         tuning = _LOCAL_CHECKPOINT if Location(self.spark, self.checkpoint).is_local() else {}
         with scoped_settings(self.spark, {**tuning, **(settings or {})}):
@@ -105,17 +105,17 @@ class Subscription:
 
 def subscribe(
     spark: SparkSession,
-    topic_folder: str,
+    source: str,
     checkpoint: str,
     drain: bool = False,
-    pause: timedelta = timedelta(0),
+    trigger_interval: timedelta = timedelta(0),
     batch_bytes: int | None = None,
 ) -> Subscription:
     """Subscribe to a folder of Parquet message files, reading about ``batch_bytes`` per micro-batch at most."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return Subscription(reader.parquet(str(topic_folder)), str(checkpoint), drain, pause)
+    return Subscription(reader.parquet(str(source)), str(checkpoint), drain, trigger_interval)
 
 
 def _without_heartbeats(stream: DataFrame) -> DataFrame:
