@@ -18,12 +18,13 @@ from brookmill.jobs import backfill, contacts, grep, publishing
 from brookmill.operators.rules import RuleMatcher
 from brookmill.session import build_session
 from brookmill.sinks.cells import CellStore
-from brookmill.sinks.tables import KeyedTable, SnapshotTable, Table, read_table
-from brookmill.sinks.topics import Topics
+from brookmill.sinks.tables import KeyedTable, MissingTableError, SnapshotTable, open_table, read_table
+from brookmill.sinks.topics import Topics, TopicSink
 from brookmill.sources.lookup import LookupService, http_service, logged_service
 from brookmill.sources.text_files import read_lines
 from brookmill.streaming import game_events, ingest, keyed, routing, windows
 from brookmill.streaming.contacts import append_contact_files, watch_landing_folder
+from brookmill.streaming.kafka import KAFKA_SCHEME, KafkaTopics
 from brookmill.streaming.publisher import template_publisher
 from brookmill.streaming.subscription import Subscription, subscribe
 from brookmill.streaming.throughput import measure_sustained_rate
@@ -49,7 +50,7 @@ def append_contacts(
 
 
 def publish_template(
-    topics: Topics, topic: str, template: str, qps: int, checkpoint: str, num_messages: int | None = None, seed: int = 0
+    topics: TopicSink, topic: str, template: str, qps: int, checkpoint: str, num_messages: int | None = None, seed: int = 0
 ) -> None:
     """Publish JSON messages made from a template file at a set rate, endlessly unless a number is given."""
     template_publisher(topics, topic, template, qps, checkpoint, num_messages, seed=seed).run()
@@ -62,13 +63,12 @@ def heartbeat(topics: Topics, topic: str, instant: datetime | None = None) -> No
 
 def create_table(spark: SparkSession, table: str, schema: str) -> None:
     """Create the table of a replacing load, from a schema like 'name string, email string, count bigint'."""
-    SnapshotTable(spark, table).create_if_missing(schema)
+    SnapshotTable.open_or_create(spark, table, schema)
 
 
 def clean_cells(spark: SparkSession, cells: str, versions: int = 2) -> None:
     """Keep only the newest versions of each cell of a cell store."""
-    KeyedTable(spark, cells).require()
-    CellStore(spark, cells).keep_newest(versions)
+    CellStore(spark, cells, must_exist=True).keep_newest(versions)
 
 
 def compact(spark: SparkSession, table: str) -> None:
@@ -76,6 +76,12 @@ def compact(spark: SparkSession, table: str) -> None:
     KeyedTable(spark, table).compact()
 
 
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the folders of a table that no reader needs any more, for a retention policy to expire."""
+    for folder in open_table(spark, table).superseded():
+        print(folder)
+
+
 def show(table: DataFrame) -> DataFrame:
     """Print the first rows of a table."""
     return table
@@ -119,6 +125,7 @@ COMMANDS: dict[str, Callable] = {
     "load-enriched-contacts": contacts.load_enriched_contacts,
     "append-contacts": append_contacts,
     "seed-topic": publishing.seed_topic,
+    "republish-missing": publishing.republish_missing,
     "repeat-sample": publishing.repeat_sample_file,
     "publish-template": publish_template,
     "heartbeat": heartbeat,
@@ -126,6 +133,7 @@ COMMANDS: dict[str, Callable] = {
     "create-table": create_table,
     "clean-cells": clean_cells,
     "compact": compact,
+    "list-superseded": list_superseded,
     "show": show,
     "plan": plan,
 }
@@ -141,7 +149,14 @@ def _instant(text: str) -> datetime:
 
 
 def _open_rows(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path) if Table(spark, path).exists() else spark.read.parquet(path)
+    try:
+        return read_table(spark, path)
+    except MissingTableError:
+        return spark.read.parquet(path)
+
+
+def _open_topic_sink(spark: SparkSession, address: str) -> TopicSink:
+    return KafkaTopics(spark, address) if address.startswith(KAFKA_SCHEME) else Topics(spark, address)
 
 
 def _open_lookup(spark: SparkSession, source: str) -> LookupService:
@@ -160,7 +175,8 @@ _SPELLINGS: dict[Any, dict[str, Any]] = {
     DataFrame: {"metavar": "TABLE"},
     RuleMatcher: {"metavar": "RULE_TABLE"},
     LookupService: {"metavar": "URL_OR_CALL_LOG"},
-    Topics: {"metavar": "ROOT_FOLDER"},
+    Topics: {"metavar": "FOLDER"},
+    TopicSink: {"metavar": "FOLDER_OR_KAFKA_URL"},
 }
 
 # The types that are opened from the path or address given for them.
@@ -169,6 +185,7 @@ _OPENERS: dict[Any, Callable[[SparkSession, str], Any]] = {
     RuleMatcher: lambda spark, path: RuleMatcher(_open_rows(spark, path)),
     LookupService: _open_lookup,
     Topics: Topics,
+    TopicSink: _open_topic_sink,
 }
 
 

@@ -65,6 +65,12 @@ def as_integer(value: Column) -> Column:
     return _exactly(value, "BIGINT")
 
 
+def is_whole_number(value: Column) -> Column:
+    """Whether ``value`` is an integer, including one that is too long for 64 bits."""
+    is_long = F.schema_of_variant(value).like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
+    return as_integer(value).isNotNull() | is_long
+
+
 def as_number(value: Column) -> Column:
     """Any number, as a double."""
     family = F.substring_index(F.schema_of_variant(value), "(", 1)
@@ -73,5 +79,5 @@ def as_number(value: Column) -> Column:
 
 def as_strings(value: Column) -> Column:
     """An array that holds nothing but strings."""
-    only_strings = F.forall(as_array(value), lambda element: as_string(element).isNotNull())
+    only_strings = F.forall(as_array(value), lambda element: F.schema_of_variant(element) == "STRING")
     return F.when(only_strings, value.try_cast("array<string>"))

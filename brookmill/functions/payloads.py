@@ -1,26 +1,30 @@
-"""The two parts of a ``<name>, <n>`` message."""
+"""The two parts of a ``<name>, <n>`` message. Either may be padded with spaces and control characters."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brookmill.functions.text import parse_integer, strip_padding
+_PADDING = "".join(chr(code) for code in range(0x21))
+
+# Possessive repeats read a payload in one pass, however long it is.
+_SECOND_FIELD = r"\A[^,]*+,[\x00-\x20]*+[^,]"
+_NUMBER = r"\A[^,]*+,[\x00-\x20]*+([+-]?[0-9]++)[\x00-\x20]*+(?:,|\z)"
 
 
 def message_key(payload: Column) -> Column:
     """The text before the first comma, without padding. A null payload has the empty key."""
-    return strip_padding(F.substring_index(F.coalesce(payload, F.lit("")), ",", 1))
+    return F.btrim(F.substring_index(F.coalesce(payload, F.lit("")), ",", 1), F.lit(_PADDING))
 
 
-def number_field(payload: Column) -> Column:
-    """The second comma-separated field without padding; empty if there is none."""
-    return strip_padding(F.split_part(F.coalesce(payload, F.lit("")), F.lit(","), F.lit(2)))
+def has_second_field(payload: Column) -> Column:
+    """Whether there is a second comma-separated field with more than padding in it."""
+    return F.coalesce(payload.rlike(_SECOND_FIELD), F.lit(False))
 
 
 def message_number(payload: Column) -> Column:
-    """The second field as a 32-bit integer; null if it is not one."""
-    return parse_integer(number_field(payload), "int")
+    """The second field, without padding, if it is an optionally signed 32-bit integer in ASCII digits."""
+    return F.nullif(F.regexp_extract(payload, _NUMBER, 1), F.lit("")).try_cast("int")
 
 
 def name_payload(name: Column, number: Column) -> Column:

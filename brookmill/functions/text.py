@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# What counts as padding around a field: the control characters and the space, U+0000 to U+0020.
-_PADDING = "".join(chr(code) for code in range(0x21))
-
-
-def strip_padding(text: Column) -> Column:
-    """Remove spaces, tabs, line breaks and other control characters from both ends."""
-    return F.btrim(text, F.lit(_PADDING))
-
 
 def strip_trailing(text: Column, character: str) -> Column:
     """Remove every ``character`` from the end."""

@@ -38,7 +38,7 @@ def load_contacts(spark: SparkSession, source: str, table: str, cells: str, load
     The table must exist. One bad line raises ``BadLinesError`` and leaves its rows as they were, but the cell store,
     which takes lines unparsed, is written either way. Cells are stamped with ``load_date``, or else the clock.
     """
-    target = SnapshotTable(spark, table).require()
+    target = SnapshotTable(spark, table)
     with cached(read_lines(spark, source).select("line")) as lines:
         _record_lines(lines, cells, load_date)
         count, first = rejected_lines(lines).agg(F.count("*"), F.min(F.struct("reason", "line"))).first()
@@ -61,7 +61,7 @@ def load_enriched_contacts(
     The table must exist. Bad lines go to the ``rejects`` table, which holds those of the latest load, and still
     reach the cell store. A failed lookup marks its row and stops nothing.
     """
-    target = SnapshotTable(spark, table).require()
+    target = SnapshotTable(spark, table)
     with cached(read_lines(spark, source).select("line")) as lines:
         _record_lines(lines, cells, load_date)
         replace_rows(rejected_lines(lines), rejects)
@@ -70,7 +70,7 @@ def load_enriched_contacts(
 
 def start_merge_table(contacts: DataFrame, table: str) -> None:
     """Store existing contacts as a table that ``merge_contacts`` can upsert into."""
-    target = SnapshotTable(contacts.sparkSession, table).create_if_missing(MERGE_SCHEMA)
+    target = SnapshotTable.open_or_create(contacts.sparkSession, table, MERGE_SCHEMA)
     target.replace(contacts.withColumn("action", F.lit("kept")))
 
 

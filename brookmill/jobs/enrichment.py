@@ -17,7 +17,7 @@ class LookupCache:
     """A table of every answer the service has given, so that no resolved line is ever asked about again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path).create_if_missing("line string, uuid string, cached_on date")
+        self.table = AppendTable.open_or_create(spark, path, "line string, uuid string, cached_on date")
 
     def resolve(self, lines: DataFrame, load_date: date, service: LookupService) -> None:
         """Ask the service once about each line that is not cached, and keep its answers but not its failures."""

@@ -12,8 +12,8 @@ from brookmill.functions.columns import first_case
 from brookmill.operators.routing import DEFAULT_LABEL, label_lines
 from brookmill.operators.rules import RuleMatcher, rule_label
 from brookmill.operators.skew import join_skewed
+from brookmill.session import literal_rows
 from brookmill.sinks.text_files import safe_file_name, write_lines, write_single_files
-from brookmill.sources.sequences import literal_rows
 from brookmill.sources.text_files import read_lines, read_numbered_lines
 
 # The suffix of every output file, and the line that opens a label's block in a report.
@@ -53,8 +53,8 @@ def route_by_rules(lines: DataFrame, rules: DataFrame, output_folder: str) -> No
 def read_rule_folders(rules: DataFrame, folder: str) -> DataFrame:
     """The output of ``route_by_rules`` as ``rule_id``, ``label`` and ``line``."""
     lines = rules.sparkSession.read.schema("line string").text(folder)
-    rule = F.col("rule") if "rule" in lines.columns else F.lit(None)
-    labelled = join_skewed(lines.select(rule.try_cast("bigint").alias("rule_id"), "line"), rules, "rule_id")
+    rule = F.nullif(F.col("rule").cast("string"), F.lit(_DEFAULT_FOLDER)) if "rule" in lines.columns else F.lit(None)
+    labelled = join_skewed(lines.select(rule.cast("bigint").alias("rule_id"), "line"), rules, "rule_id")
     return labelled.select("rule_id", rule_label(F.col("keyword")).alias("label"), "line")
 
 

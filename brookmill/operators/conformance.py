@@ -24,7 +24,7 @@ def conforms(value: Column, rule: Rule) -> Column:
     """Whether the variant ``value`` is one that ``rule`` allows. Never null."""
     match rule["kind"]:
         case "sequence":
-            holds = json_values.as_integer(value) >= 0
+            holds = json_values.is_whole_number(value) & (json_values.as_number(value) >= 0)
         case "timestamp":
             holds = parse_instant(json_values.as_string(value)).isNotNull()
         case "uuid":
@@ -62,7 +62,9 @@ def field_conformance(messages: DataFrame, runs: DataFrame, templates: Mapping[s
     )
     return (
         json_values.with_json_object(sent, "payload", into="fields")
-        .select("template_name", F.inline(verdicts.cast("array<struct<field_name: string, verdict: string>>")))
+        .withColumn("verdicts", verdicts.cast("array<struct<field_name: string, verdict: string>>"))
+        .select("template_name", F.inline_outer("verdicts"))  # a plain inline would compute them again to filter
+        .dropna()
         .groupBy("template_name", "field_name")
         .agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
     )

@@ -14,8 +14,7 @@ from brookmill.operators.cells import is_line_cell
 from brookmill.operators.components import connected_components
 from brookmill.operators.ordering import last_per_key
 from brookmill.operators.skew import join_skewed
-from brookmill.session import materialize
-from brookmill.sources.sequences import literal_rows
+from brookmill.session import literal_rows, materialize
 
 # The fields of a line, in order.
 CONTACT_COLUMNS = ("name", "email", "count")

@@ -12,8 +12,9 @@ from brookmill.functions.columns import evaluated_once
 from brookmill.functions.payloads import message_number
 from brookmill.functions.times import MINUTE, SECOND, micros, micros_between, period_number, period_start, shifted
 from brookmill.operators.ordering import first_per_key, running_max, running_sum
-from brookmill.operators.skew import join_skewed
+from brookmill.operators.skew import HotKeys, join_skewed
 from brookmill.operators.windows import WINDOW_SIZE
+from brookmill.session import materialize
 
 # Message numbers have 31 bits, so blocks of 2**16 leave at most 2**15 blocks per run.
 _BLOCK_BITS = 16
@@ -86,7 +87,7 @@ def audit_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
     sent = messages.where(F.col("run_id").isNotNull())
     traffic = sent.groupBy("run_id").agg(F.count("*").alias("deliveries"), F.count_distinct("message_id").alias("messages"))
     seen = (
-        join_skewed(_run_numbers(messages), requests.drop("template_name"), "run_id")
+        join_skewed(_run_numbers(messages), requests.drop("template_name"), "run_id", hot=HotKeys.find(sent, "run_id"))
         .where(requested.isNull() | (number <= requested))
         .groupBy("run_id")
         .agg(F.count_distinct(number).alias("numbers_seen"))
@@ -109,8 +110,11 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     """
     numbers = _run_numbers(messages).distinct().withColumn("block", F.shiftright("number", _BLOCK_BITS))
     in_block = Window.partitionBy("run_id", "block").orderBy("number")
-    within = numbers.select("run_id", F.lag("number").over(in_block).alias("before"), F.col("number").alias("after"))
-    blocks = numbers.groupBy("run_id", "block").agg(F.min("number").alias("after"), F.max("number").alias("last"))
+    neighbours = {"before": F.lag("number").over(in_block), "next": F.lead("number").over(in_block)}
+    is_inner = F.coalesce(F.col("before") + 1 == F.col("number"), F.lit(False)) & F.col("next").isNotNull()
+    edges = materialize(numbers.withColumns(neighbours).where(~is_inner))
+    within = edges.select("run_id", "before", F.col("number").alias("after"))
+    blocks = edges.groupBy("run_id", "block").agg(F.min("number").alias("after"), F.max("number").alias("last"))
     previous_block = F.lag("last", default=0).over(Window.partitionBy("run_id").orderBy("block"))
     between = blocks.select("run_id", previous_block.alias("before"), "after")
     before, after = F.col("before"), F.col("after")
@@ -126,6 +130,12 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def undelivered(numbered: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` (``run_id``, ``seq``) whose number no delivery of their run carries."""
+    arrived = _run_numbers(messages).withColumnRenamed("number", "seq").distinct()
+    return numbered.join(arrived, ["run_id", "seq"], "anti")
+
+
 def achieved_rates(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run with a target rate: its mean and peak messages per second, and the seconds that met the target."""
     per_second = (

@@ -83,7 +83,7 @@ def hourly_service_health(calls: DataFrame, percentiles: Sequence[int] = (50, 99
     ranked = running_sum(histogram, "count", ["latency_ms"], into="rank", by=["hour_start"])
     measured = ranked.groupBy("hour_start").agg(F.sum("count").alias("measured"))
     latencies = (
-        ranked.join(F.broadcast(measured), "hour_start")  # one row per hour
+        ranked.join(measured, "hour_start")
         .groupBy("hour_start")
         .agg(*(
             F.min(F.when(F.col("rank") * 100 >= F.col("measured") * p, F.col("latency_ms"))).alias(f"p{p}_ms")

@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.functions.payloads import number_field
-from brookmill.functions.text import parse_integer
+from brookmill.functions.payloads import has_second_field, message_number
 from brookmill.functions.times import MILLISECOND, instant_text, shifted
 from brookmill.operators.ordering import number_rows
 
@@ -70,13 +69,10 @@ def extract_numbers(messages: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a faulty message fails the job instead.
     """
-    field, number = F.col("field"), F.col("number")
-    fault = F.when(field == "", "missing").when(number.isNull(), "not_an_int")
-    numbers = (
-        messages.withColumn("field", number_field(F.col("payload")))
-        .withColumn("number", parse_integer(field, "int"))
-        .select("message_id", number, number.cast("string").alias("number_text"), fault.alias("fault"))
-    )
+    number = F.col("number")
+    fault = F.when(number.isNull(), F.when(has_second_field(F.col("payload")), "not_an_int").otherwise("missing"))
+    parsed = messages.withColumn("number", message_number(F.col("payload")))
+    numbers = parsed.select("message_id", number, number.cast("string").alias("number_text"), fault.alias("fault"))
     return fail_on(numbers, F.col("fault").isNotNull(), "has no valid number") if strict else numbers
 
 

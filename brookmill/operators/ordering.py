@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brookmill.session import materialize
+from brookmill.session import materialize, shuffle_width
 
 # monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -91,4 +91,5 @@ def _running(
 ) -> DataFrame:
     blocks = _with_carry(materialize(_cut_into_blocks(rows, by, order)), F.col(value), aggregate)
     so_far = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.select(*rows.columns, combine(F.col("_carry"), aggregate(value).over(so_far)).alias(into))
+    block_per_task = blocks.repartitionById(shuffle_width(rows.sparkSession), "_block")
+    return block_per_task.select(*rows.columns, combine(F.col("_carry"), aggregate(value).over(so_far)).alias(into))

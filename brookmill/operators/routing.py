@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.columns import first_case, quotient
 from brookmill.functions.draws import entropy
 from brookmill.operators.ordering import number_rows, top_per_key
-from brookmill.session import materialize
-from brookmill.sources.sequences import literal_rows
+from brookmill.session import literal_rows, materialize
 
 DEFAULT_LABEL = "Unknown"
 

@@ -27,9 +27,10 @@ from brookmill.operators.contacts import (
     validate_files,
 )
 from brookmill.plans.inputs import as_text_files
-from brookmill.session import scratch_path, work_path
+from brookmill.session import scoped_settings, scratch_path, shuffle_width, work_path
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import SnapshotTable, read_table, replace_rows
+from brookmill.sinks.text_files import write_landing_files
 from brookmill.sources.dataset import load_table
 from brookmill.sources.lookup import logged_service
 from brookmill.storage import Location
@@ -44,7 +45,7 @@ def contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
     A day with a bad line is reported and leaves the table alone, so the table ends at the last clean day.
     """
     table, cells = work_path(spark, "contacts"), work_path(spark, "cells")
-    warehouse = SnapshotTable(spark, table).create_if_missing(f"load_date date, {CONTACT_SCHEMA}")
+    warehouse = SnapshotTable.open_or_create(spark, table, f"load_date date, {CONTACT_SCHEMA}")
     warehouse.replace(load_table(spark, sf_dir, "contact_rows"))
     lines = load_table(spark, sf_dir, "contact_lines")
     with as_text_files(lines, ["load_date"]) as exports:
@@ -59,7 +60,7 @@ def contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def enriched_contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all CSV files leniently in one run, with UUIDs from the call log, and return both stores."""
     table, cells = work_path(spark, "contacts"), work_path(spark, "cells")
-    warehouse = SnapshotTable(spark, table).create_if_missing(f"uuid string, {CONTACT_SCHEMA}")
+    warehouse = SnapshotTable.open_or_create(spark, table, f"uuid string, {CONTACT_SCHEMA}")
     lookup = logged_service(load_table(spark, sf_dir, "lookup_calls"))
     with as_text_files(load_table(spark, sf_dir, "contact_lines")) as source:
         load_enriched_contacts(spark, source, lookup, table, cells, work_path(spark, "rejects"))
@@ -77,14 +78,17 @@ def stream_contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def contacts_append_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Let the CSV files land day by day, run the appending loader after each day, and return its table."""
+    """Run the appending loader on an empty landing folder and again after each day's files, and return its table."""
     table, rejects, checkpoint = (work_path(spark, name) for name in ("contacts", "rejects", "checkpoint"))
-    lines = load_table(spark, sf_dir, "contact_lines")
-    with as_text_files(lines, ["load_date", "file_name"]) as exports, scratch_path(spark, "landing") as landing:
-        source = watch_landing_folder(spark, landing, checkpoint, drain=True)
-        for day in Location(spark, exports).children() or [None]:
-            if day:
-                day.move_to(Location(spark, landing) / day.name)
+    # Spark looks up the files of a batch with one task each, unless it is told how many tasks to use.
+    few_listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
+    with scratch_path(spark, "files") as folder, scoped_settings(spark, few_listing_tasks):
+        exports, landing = Location(spark, f"{folder}/exports"), Location(spark, f"{folder}/landing").make_folder()
+        write_landing_files(load_table(spark, sf_dir, "contact_lines"), exports.path)
+        source = watch_landing_folder(spark, landing.path, checkpoint, drain=True)
+        append_contact_files(source, table, rejects).awaitTermination()
+        for day in exports.children():
+            day.move_to(landing / day.name)
             append_contact_files(source, table, rejects).awaitTermination()
     return read_table(spark, table)
 

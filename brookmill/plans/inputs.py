@@ -28,5 +28,5 @@ def subscribe_to_table(spark: SparkSession, sf_dir: str, name: str) -> Subscript
 def as_text_files(lines: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[str]:
     """A folder of plain text files that hold the ``line`` column, for the length of a block."""
     with scratch_path(lines.sparkSession, "text") as folder:
-        write_lines(lines.hint("rebalance", *partition_by) if partition_by else lines, folder, partition_by)
+        write_lines(lines, folder, partition_by)
         yield folder

@@ -1,5 +1,7 @@
 """What the publishing plans return, as far as neither chance nor the clock decides it, in DuckDB SQL."""
 
+from brookmill.plans.shared_sql import MESSAGES
+
 _NUMBERED = """(
     SELECT *, unnest(generate_series(1, num_messages)) AS n
     FROM publish_runs
@@ -8,6 +10,11 @@ _NUMBERED = """(
 
 NAME_MESSAGES_WITHOUT_PAYLOAD = f"SELECT run_id, n, topic FROM {_NUMBERED} WHERE template_name IS NULL"
 
+MISSING_MESSAGES_WITHOUT_PAYLOAD = f"""
+    FROM ({NAME_MESSAGES_WITHOUT_PAYLOAD}) AS sent
+    WHERE NOT EXISTS (FROM {MESSAGES} WHERE run_id = sent.run_id AND number = sent.n)
+"""
+
 REPEAT_SAMPLE_MESSAGE = f"""
     SELECT run_id, n, topic, sample_message AS payload
     FROM {_NUMBERED} JOIN message_templates USING (template_name)
@@ -31,3 +38,21 @@ SEED_THEN_COUNT_WINDOWS = f"""
     WHERE template_name IS NULL
     GROUP BY ALL
 """
+
+SCHEDULED_LOAD_BY_HOUR = """
+    WITH paced AS (
+        SELECT qps, start_time, date_trunc('hour', start_time) AS hour_start,
+               start_time + to_microseconds(num_messages * 1000000 // qps) AS end_time
+        FROM publish_runs
+        WHERE qps > 0 AND coalesce(num_messages, 1) > 0
+    ),
+    rates AS (
+        SELECT hour_start,
+               (SELECT sum(qps) FROM paced WHERE start_time <= instant AND coalesce(end_time > instant, true)) AS rate
+        FROM (SELECT hour_start, unnest([hour_start, start_time]) AS instant FROM paced)
+    )
+    SELECT hour_start, count(*) // 2 AS runs_started, coalesce(max(rate), 0)::BIGINT AS peak_qps,
+           greatest(ceil(peak_qps / 2500), 1)::BIGINT AS cores
+    FROM rates
+    GROUP BY hour_start
+"""

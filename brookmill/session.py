@@ -7,23 +7,32 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from brookmill.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Spark's default timestamp encoding has no statistics, so filters on time could not skip any data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. Every job also runs in a session that you build."""
-    builder = SparkSession.builder.appName("brookmill").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("brookmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -47,6 +56,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cluster_memory(spark: SparkSession) -> int:
+    """The bytes of memory that Spark manages on all running executors together."""
+    executors = spark._jsc.sc().getExecutorMemoryStatus().values().toIndexedSeq()
+    return sum(executors.apply(index)._1() for index in range(executors.size()))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -76,6 +91,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder.path
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few parameter rows as a DataFrame. Going through Arrow embeds them in the plan, so no task runs."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -14,8 +14,11 @@ from brookmill.sinks.tables import KeyedTable
 class CellStore:
     """Cells with all their versions. A version is named by ``written_at``; writing it again overwrites it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path).create_if_missing(CELL_SCHEMA, key=(*CELL, "written_at"))
+    def __init__(self, spark: SparkSession, path: str, must_exist: bool = False):
+        if must_exist:
+            self.table = KeyedTable(spark, path)
+        else:
+            self.table = KeyedTable.open_or_create(spark, path, CELL_SCHEMA, key=(*CELL, "written_at"))
 
     def restore(self, versions: DataFrame) -> None:
         """Make an exported set of versions the store's whole content."""

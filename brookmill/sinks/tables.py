@@ -1,94 +1,108 @@
 """Parquet tables whose writes are safe to interrupt and to repeat.
 
-All three kinds follow one recipe: Spark writes into a hidden staging folder, and a single rename commits it.
-Committed data is never removed; ``superseded()`` lists what a retention policy may expire. The file system must
-rename folders atomically.
+All three kinds follow one recipe: Spark writes into a hidden staging folder, and a single rename commits it, so the
+file system must rename folders atomically. Committed data is never removed; ``superseded()`` lists what a retention
+policy may expire.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brookmill.session import cached
+from brookmill.session import cached, literal_rows
 from brookmill.storage import Location
 
 _DEFINITION_FILE = "_table.json"
+_VERSION_DIGITS = 12
 
 
 class MissingTableError(FileNotFoundError):
     """The table has not been created."""
 
 
-class Table:
+class Table(ABC):
     """A folder of Parquet data with a declared schema."""
 
-    kind: str
+    kind: ClassVar[str]
 
     def __init__(self, spark: SparkSession, path: str):
+        """Open an existing table. Raises ``MissingTableError`` if there is none."""
         self.spark = spark
         self.location = Location(spark, path)
-
-    def exists(self) -> bool:
-        return (self.location / _DEFINITION_FILE).exists()
-
-    def require(self) -> Self:
-        """Raise ``MissingTableError`` unless the table exists."""
-        _read_definition(self.location)
-        return self
-
-    def create_if_missing(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> Self:
-        """Declare the table. An existing one keeps its rows, columns and partitioning."""
-        return self._declare(schema, partition_by=list(partition_by))
-
-    def _declare(self, schema: StructType | str, **layout: list[str]) -> Self:
-        if not self.exists():
-            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            definition = {"kind": self.kind, "schema": struct.toNullable().toDDL(), **layout}
-            (self.location / _DEFINITION_FILE).write_text(json.dumps(definition))
-        return self
-
-    @cached_property
-    def _definition(self) -> dict:
-        definition = _read_definition(self.location)
-        if definition["kind"] != self.kind:
-            raise ValueError(f"{self.location} is a table of kind {definition['kind']!r}, not {self.kind!r}")
-        return definition
+        self._definition = _read_definition(self.location)
+        if self._definition["kind"] != self.kind:
+            raise ValueError(f"{path} is a table of kind {self._definition['kind']!r}, not {self.kind!r}")
+
+    @classmethod
+    def open_or_create(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        key: Sequence[str] = (),
+    ) -> Self:
+        """Open a table, first declaring it if it is missing. An existing one keeps its rows, columns and layout."""
+        file = Location(spark, path) / _DEFINITION_FILE
+        if not file.exists():
+            columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().toDDL()
+            definition = {"kind": cls.kind, "schema": columns, "partition_by": list(partition_by), "key": list(key)}
+            file.write_text(json.dumps(definition))
+        return cls(spark, path)
 
     @cached_property
     def schema(self) -> StructType:
-        """The declared columns. Raises ``MissingTableError`` if there is no table."""
+        """The declared columns."""
         return StructType.fromDDL(self._definition["schema"])
 
     @property
     def partition_by(self) -> list[str]:
-        return self._definition.get("partition_by", [])
+        """The columns by which the rows are divided into folders."""
+        return self._definition["partition_by"]
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows that a reader sees now."""
+
+    def superseded(self) -> list[str]:
+        """Folders that no longer hold a visible row."""
+        return []
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Match columns by name and cast them to the table's types. Columns that ``rows`` lacks are null."""
-        given = set(rows.columns)
-        if unknown := given - set(self.schema.names):
+        given = dict(rows.dtypes)
+        if unknown := given.keys() - self.schema.names:
             raise ValueError(f"{self.location} has no column {', '.join(sorted(unknown))}")
-        filled = rows.withColumns({name: F.lit(None) for name in self.schema.names if name not in given})
-        return filled.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        casts = {
+            field.name: (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
+            for field in self.schema
+            if given.get(field.name) != field.dataType.simpleString()
+        }
+        if not casts and list(given) == self.schema.names:
+            return rows
+        return rows.withColumns(casts).select(*self.schema.names)
 
     def _write_folder(self, rows: DataFrame, target: Location) -> None:
+        writer = self._conform(rows).write.partitionBy(*self.partition_by)
         with self.location.scratch() as staging:
-            rows.write.partitionBy(*self.partition_by).parquet((staging / "rows").path)
-            (staging / "rows").move_to(target)
+            written = staging / "rows"
+            writer.parquet(written.path)
+            written.move_to(target)
 
 
 class AppendTable(Table):
     """A table that only grows. It is a plain, optionally partitioned Parquet folder that any tool can read.
 
-    Spark's own streaming file sink would hide files that were there before and skips batches when a second
+    Spark's own streaming file sink would hide files that were there before, and it skips batches when a second
     stream writes to its folder. Here any number of streams and batch jobs can share a table.
     """
 
@@ -97,16 +111,13 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
         """Add ``rows``, at most once per ``commit_id``. Returns whether they were new.
 
-        The rows are committed under ``_commits`` and then moved into view. What remains there is the receipt,
-        and a repeated call only finishes a move that was interrupted.
+        The rows are committed under ``_commits`` and then moved into view. What remains there is the receipt, and a
+        repeated call only finishes a move that was interrupted.
         """
-        commits = self.location / "_commits"
-        receipt = commits / (commit_id or uuid.uuid4().hex)
+        receipt = (self.location / "_commits").make_folder() / (commit_id or uuid.uuid4().hex)
         is_new = not receipt.exists()
         if is_new:
-            conformed = self._conform(rows)
-            commits.make_folder()
-            self._write_folder(conformed, receipt)
+            self._write_folder(rows, receipt)
         _move_files(receipt, self.location, depth=len(self.partition_by))
         return is_new
 
@@ -115,21 +126,30 @@ class AppendTable(Table):
 
 
 class _VersionedTable(Table):
-    """A table kept as numbered version folders. It takes one writer at a time."""
+    """A table kept as folders named ``version=<number>-<tag>``. It takes one writer at a time."""
 
-    def _versions(self) -> list[Location]:
-        return [child for child in self.location.children() if child.name.startswith("version-")]
+    def superseded(self) -> list[str]:
+        live = {version.name for version in self._live_versions()}
+        return [version.path for version in self._versions() if version.name not in live]
 
-    def _next_number(self) -> int:
-        versions = self._versions()
-        return int(versions[-1].name.split("-")[1]) + 1 if versions else 1
+    @abstractmethod
+    def _live_versions(self) -> Iterable[Location]:
+        """The versions that still hold visible rows."""
 
-    def _commit(self, rows: DataFrame, number: int, tag: str) -> None:
-        self._write_folder(rows, self.location / f"version-{number:012d}-{tag}")
+    def _versions(self) -> list[Location]:
+        return [child for child in self.location.children() if child.name.startswith("version=")]
+
+    def _commit(self, rows: DataFrame, tag: str) -> None:
+        numbers = [int(version.name.removeprefix("version=")[:_VERSION_DIGITS]) for version in self._versions()]
+        self._write_folder(rows, self.location / f"version={max(numbers, default=0) + 1:0{_VERSION_DIGITS}d}-{tag}")
 
-    @staticmethod
-    def _tag(version: Location) -> str:
-        return version.name.split("-", 2)[2]
+    def _scan(self, folders: Iterable[Location]) -> DataFrame:
+        """The rows in some of the table's folders, with their ``version``."""
+        paths = [folder.path for folder in folders]
+        schema = f"{self._definition['schema']}, version string"
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
 
 
 class SnapshotTable(_VersionedTable):
@@ -137,12 +157,17 @@ class SnapshotTable(_VersionedTable):
 
     kind = "snapshot"
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        # Versions never change, so a long-running job lists each of them only once.
+        self._parts_of_version: dict[str, list[str]] = {}
+
     def replace(self, rows: DataFrame, commit_id: str | None = None) -> None:
         """Replace the partitions that occur in ``rows``, or every row of an unpartitioned table.
 
         Readers see all of the change or none of it, and ``rows`` may be derived from the table itself.
         """
-        self._commit(self._conform(rows), self._next_number(), commit_id or uuid.uuid4().hex)
+        self._commit(rows, commit_id or uuid.uuid4().hex)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], commit_id: str) -> bool:
         """Upsert into a partitioned table, at most once per ``commit_id``. Returns whether the id was new.
@@ -150,44 +175,31 @@ class SnapshotTable(_VersionedTable):
         ``combine`` gets the changes together with the stored rows of the partitions they touch, and returns those
         partitions' new rows. Other partitions are not even read.
         """
-        if any(self._tag(version) == commit_id for version in self._versions()):
+        if any(version.name.partition("-")[2] == commit_id for version in self._versions()):
             return False
         (column,) = self.partition_by
         with cached(changes):
             values = changes.select(F.col(column).cast("string")).distinct().collect()
-            touched = {f"{column}={value}" for (value,) in values}
-            if touched:
-                both = changes.unionByName(self._read_parts(touched), allowMissingColumns=True)
-                self.replace(combine(both), commit_id)
+            if touched := {f"{column}={value}" for (value,) in values}:
+                stored = self._scan(version / part for part, version in self._newest().items() if part in touched)
+                self.replace(combine(changes.unionByName(stored, allowMissingColumns=True)), commit_id)
         return True
 
     def read(self) -> DataFrame:
-        return self._read_parts(None)
+        return self._scan(version / part for part, version in self._newest().items()).select(*self.schema.names)
 
-    def superseded(self) -> list[str]:
-        """Version folders that no longer hold a visible row."""
-        live = {version.path for version, _ in self._live_parts()}
-        return [version.path for version in self._versions() if version.path not in live]
+    def _live_versions(self) -> Iterable[Location]:
+        return self._newest().values()
 
-    def _live_parts(self) -> Iterable[tuple[Location, set[str]]]:
-        """Each version that is still visible, with the partition folders that no later version holds."""
+    def _newest(self) -> dict[str, Location]:
+        """The newest version of each partition folder. An unpartitioned table has one part, with no name."""
         versions = self._versions()
         if not self.partition_by:
-            return [(version, {""}) for version in versions[-1:]]
-        live, seen = [], set()
-        for version in reversed(versions):
-            if parts := {child.name for child in version.children()} - seen:
-                live.append((version, parts))
-                seen |= parts
-        return live
-
-    def _read_parts(self, wanted: set[str] | None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet().limit(0)
-        for version, parts in self._live_parts():
-            if paths := [(version / part).path for part in sorted(parts if wanted is None else parts & wanted)]:
-                reader = self.spark.read.schema(self.schema).option("basePath", version.path)
-                rows = rows.unionByName(reader.parquet(*paths))
-        return rows
+            return {"": versions[-1]} if versions else {}
+        for version in versions:
+            if version.name not in self._parts_of_version:
+                self._parts_of_version[version.name] = [part.name for part in version.children()]
+        return {part: version for version in versions for part in self._parts_of_version[version.name]}
 
 
 class KeyedTable(_VersionedTable):
@@ -195,17 +207,13 @@ class KeyedTable(_VersionedTable):
 
     kind = "keyed"
 
-    def create_if_missing(self, schema: StructType | str, key: Sequence[str]) -> Self:
-        """Declare the table and the columns that make up its key."""
-        return self._declare(schema, key=list(key))
-
     def upsert(self, rows: DataFrame) -> None:
         """Set the values of the keys in ``rows``. Repeating the latest upsert changes nothing."""
-        self._write(rows, "upsert")
+        self._commit(rows, "upsert")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, all at once. They may be derived from the table itself."""
-        self._write(rows, "whole")
+        self._commit(rows, "whole")
 
     def compact(self) -> None:
         """Fold all upserts into one version, so that reads stay fast."""
@@ -213,8 +221,8 @@ class KeyedTable(_VersionedTable):
 
     def writes(self) -> DataFrame:
         """Every row written since the last replacement. A greater ``write_no`` is a later write."""
-        schema = StructType(self.schema.fields[:]).add("write_no", "long")
-        return self.spark.read.schema(schema).parquet(*(version.path for version in self._live_versions()))
+        write_no = F.substring("version", 1, _VERSION_DIGITS).cast("bigint")
+        return self._scan(self._live_versions()).select(*self.schema.names, write_no.alias("write_no"))
 
     def read(self) -> DataFrame:
         key = self._definition["key"]
@@ -222,47 +230,42 @@ class KeyedTable(_VersionedTable):
         last = self.writes().groupBy(*key).agg(F.max_by(F.struct(*values), "write_no").alias("_last"))
         return last.select(*key, "_last.*").select(*self.schema.names)
 
-    def superseded(self) -> list[str]:
-        """Version folders from before the last replacement."""
-        live = {version.path for version in self._live_versions()}
-        return [version.path for version in self._versions() if version.path not in live]
-
-    def _write(self, rows: DataFrame, tag: str) -> None:
-        number = self._next_number()
-        self._commit(self._conform(rows).withColumn("write_no", F.lit(number).cast("bigint")), number, tag)
-
-    def _live_versions(self) -> list[Location]:
+    def _live_versions(self) -> Iterable[Location]:
         versions = self._versions()
-        wholes = [index for index, version in enumerate(versions) if self._tag(version) == "whole"]
+        wholes = [index for index, version in enumerate(versions) if version.name.endswith("-whole")]
         return versions[max(wholes, default=0) :]
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """An existing table of any kind."""
+    kinds = {table.kind: table for table in (AppendTable, SnapshotTable, KeyedTable)}
+    return kinds[_read_definition(Location(spark, path))["kind"]](spark, path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The visible rows of a table of any kind."""
-    kinds = {table.kind: table for table in (AppendTable, SnapshotTable, KeyedTable)}
-    return kinds[_read_definition(Location(spark, path))["kind"]](spark, path).read()
+    return open_table(spark, path).read()
 
 
-def append_rows(
-    rows: DataFrame, path: str, commit_id: str | None = None, partition_by: Sequence[str] = ()
-) -> AppendTable:
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> AppendTable:
     """Append to the table at ``path``, creating it from the schema of ``rows`` if it is missing."""
-    table = AppendTable(rows.sparkSession, path).create_if_missing(rows.schema, partition_by)
-    table.append(rows, commit_id)
+    table = AppendTable.open_or_create(rows.sparkSession, path, rows.schema, partition_by)
+    table.append(rows)
     return table
 
 
 def replace_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> SnapshotTable:
     """Replace the rows of the table at ``path``, creating it from the schema of ``rows`` if it is missing."""
-    table = SnapshotTable(rows.sparkSession, path).create_if_missing(rows.schema, partition_by)
+    table = SnapshotTable.open_or_create(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table
 
 
 def _read_definition(table: Location) -> dict:
-    if not (table / _DEFINITION_FILE).exists():
+    file = table / _DEFINITION_FILE
+    if not file.exists():
         raise MissingTableError(f"there is no table at {table}")
-    return json.loads((table / _DEFINITION_FILE).read_text())
+    return json.loads(file.read_text())
 
 
 def _move_files(source: Location, target: Location, depth: int) -> None:

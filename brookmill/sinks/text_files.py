@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -68,28 +69,43 @@ def write_single_files(rows: DataFrame, folder: str, names: Sequence[str], keep_
     return [(target / names[file_no]).path for file_no in finished]
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write each row's ``text`` to a file called ``file_name``, byte for byte.
+def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``text``, byte for byte, to the file called ``file_name``. Adjacent rows of one task may share a file.
 
-    Spark's text writer would append a line end, so the tasks write these files themselves.
+    Spark's text writer can neither name its files nor leave out a line end, so the tasks write these themselves.
     """
     Location(documents.sparkSession, folder).make_folder()
     uri = re.sub(r"^s3a:", "s3:", folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                draft = f"{root}/_draft-{uuid.uuid4().hex}"
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                files.move(draft, f"{root}/{safe_file_name(name)}")
-            yield batch.select(["file_name"])
-
-    contents = documents.select("file_name", F.col("text").cast("binary").alias("content"))
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for steps, chunks in groupby(rows, key=lambda row: row[:-1]):
+            parent = "/".join([root, *map(safe_file_name, steps[:-1])])
+            files.create_dir(parent)
+            draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+            with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+                for *_, content in chunks:
+                    stream.write(content)
+            files.move(draft, f"{parent}/{safe_file_name(steps[-1])}")
+        yield from ()
+
+    folders = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias(name) for name in partition_by]
+    contents = documents.select(*folders, "file_name", F.col("text").cast("binary"))
     contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
+def write_landing_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``line`` to its ``file_name`` under its ``load_date``, in the layout of a landing folder.
+
+    The rebalance brings a small file's lines together and cuts a very large file into several pieces.
+    """
+    files = lines.hint("rebalance", "load_date", "file_name").sortWithinPartitions("load_date", "file_name", "line_id")
+    piece = F.concat(F.lit("piece-"), F.spark_partition_id().cast("string"), F.lit("-"), "file_name")
+    pieces = files.withColumns({"file_name": piece, "text": F.concat("line", F.lit("\n"))})
+    write_documents(pieces, folder, partition_by=["load_date"])
+
+
 def _write_text(lines: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     lines.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*partition_by).text(folder)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 from datetime import datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import shifted
+from brookmill.session import literal_rows
 from brookmill.sinks.tables import AppendTable
-from brookmill.sources.sequences import literal_rows
 
 ATTRIBUTES_TYPE = "array<struct<attr_name: string, attr_value: string>>"
 
@@ -29,13 +30,22 @@ def _folder_name(topic: Column) -> Column:
     return F.when(topic.rlike(rf"\A{_PLAIN_NAME}\z"), topic).otherwise(F.concat(F.lit("~"), F.sha2(topic, 256)))
 
 
+class TopicSink(Protocol):
+    """Where publishers send messages."""
+
+    spark: SparkSession
+
+    def publish(self, messages: DataFrame, commit_id: str | None = None) -> bool:
+        """Send each row's ``payload`` to its ``topic``. Returns False if ``commit_id`` had been sent before."""
+
+
 class Topics:
     """All topics under one root folder, each in a subfolder of its own."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self._table = AppendTable(spark, root).create_if_missing(f"{MESSAGE_SCHEMA}, name string", ["name"])
+        self._table = AppendTable.open_or_create(spark, root, f"{MESSAGE_SCHEMA}, name string", ["name"])
 
     def path(self, topic: str) -> str:
         """The folder to subscribe to for one topic, created if need be. The root itself carries all topics."""

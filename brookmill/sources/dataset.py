@@ -36,5 +36,6 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The same table as a stream, in no particular order."""
-    # A file stream takes a folder or a pattern, but not the plain path of a single file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    # A file stream takes a folder or a pattern, but not the plain path of a single file. A pattern may match
+    # nothing, so the table is opened first, which fails if it is missing.
+    return spark.readStream.schema(load_table(spark, folder, name).schema).parquet(f"{folder}/{{{name}.parquet}}")

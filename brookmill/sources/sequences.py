@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from brookmill.session import shuffle_width
 
@@ -16,13 +11,6 @@ _BLOCK = 1 << 12
 _SPAN = _BLOCK << 16
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few parameter rows as a DataFrame. Going through Arrow embeds them in the plan, so no task runs."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def _cut(ranges: DataFrame, size: int) -> DataFrame:
     starts = ranges.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(size))))
     return starts.withColumn("_last", F.col("_first") + F.least(F.col("_last") - F.col("_first"), F.lit(size - 1)))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.text import percent_decode
 
 _LINE_SCHEMA = "line string"
-# The folder name that Spark gives to an empty partition value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PIECE = r"\Apiece-[0-9]+-"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -29,42 +28,35 @@ def read_lines_by_file(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     return read_lines(spark, paths).select(file_name.alias("file_name"), "line")
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], small_file_bytes: int = 4 << 20) -> DataFrame:
     """``file_path``, ``line_no`` (from 1 within the file) and ``line`` for every line.
 
-    Lines are numbered within each split of a file and then shifted by the line counts of the splits before it,
-    so no task holds more than a split, however large the file.
+    A small file is numbered as one piece. In a larger one, each split is numbered by itself and then shifted by the
+    line counts of the splits before it, so no task holds more than a split. Only those files are read twice.
     """
-    lines = read_lines(spark, paths).select(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("is_split"),
-        "line",
-    )
-    earlier_splits = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = lines.where("is_split").groupBy("file_path", "split").count()
-    shifts = sizes.select("file_path", "split", F.sum("count").over(earlier_splits).alias("shift"))
-    within_split = Window.partitionBy("file_path", "split").orderBy("read_order")
-    numbered = lines.withColumn("read_order", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("position", F.row_number().over(within_split))
-    line_no = F.coalesce("shift", F.lit(0)) + F.col("position")
-    return numbered.join(shifts, ["file_path", "split"], "left").select("file_path", line_no.alias("line_no"), "line")
+    split_start, is_large = F.col("_metadata.file_block_start"), F.col("_metadata.file_size") > small_file_bytes
+    piece = (F.col("_metadata.file_path"), F.when(is_large, split_start).otherwise(0).alias("piece"))
+    lines = read_lines(spark, paths)
+
+    earlier = Window.partitionBy("file_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.where(is_large).groupBy(*piece).count()
+    shifts = sizes.select("file_path", "piece", F.sum("count").over(earlier).alias("shift"))
+
+    read_order = (split_start.alias("split"), F.monotonically_increasing_id().alias("read_no"))
+    position = F.row_number().over(Window.partitionBy("file_path", "piece").orderBy("split", "read_no"))
+    numbered = lines.select(*piece, *read_order, "line").withColumn("position", position)
+    line_no = (F.zeroifnull("shift") + F.col("position")).alias("line_no")
+    return numbered.join(shifts, ["file_path", "piece"], "left").select("file_path", line_no, "line")
 
 
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``load_date``, ``file_name`` and ``line`` for the files that land in ``folder``.
 
-    A file is ``load_date=<day>/<name>``, or, when it comes in parts, ``load_date=<day>/file_name=<name>/*``.
+    A file is ``load_date=<day>/<name>``. One that comes in pieces has them named ``piece-<n>-<escaped name>``.
     """
     # By default Spark ignores a new file that is stamped a week before the newest one, as a copy may well be.
     reader = spark.readStream.schema(_LINE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
-    path = percent_decode(F.col("_metadata.file_path"))
-    steps = F.split(F.substring_index(path, "/load_date=", -1), "/")
-    entry = F.get(steps, 1)
-    file_name = (
-        F.when(entry == f"file_name={_EMPTY_PARTITION}", "")
-        .when(entry.startswith("file_name="), percent_decode(F.substring_index(entry, "=", -1)))
-        .otherwise(entry)
-    )
-    load_date = F.get(steps, 0).try_cast("date")
-    return reader.text(folder).select(load_date.alias("load_date"), file_name.alias("file_name"), "line")
+    day = F.substring_index(F.substring_index("_metadata.file_path", "/load_date=", -1), "/", 1)
+    entry = percent_decode(F.col("_metadata.file_name"))
+    file_name = F.when(entry.rlike(_PIECE), percent_decode(F.regexp_replace(entry, _PIECE, ""))).otherwise(entry)
+    return reader.text(folder).select(day.cast("date").alias("load_date"), file_name.alias("file_name"), "line")

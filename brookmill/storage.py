@@ -113,6 +113,8 @@ class Location:
 
     def can_concatenate(self) -> bool:
         """Whether the file system itself can join files, as HDFS does by relinking their blocks."""
+        if self.is_local() and not self.spark.sparkContext.master.startswith("local"):
+            return False  # on a mounted share, this one process would have to copy every byte
         return self._unchecksummed_fs.hasPathCapability(self._handle, "fs.capability.paths.concat")
 
     def concatenate(self, pieces: Sequence[Location]) -> None:

@@ -19,7 +19,7 @@ from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import AppendTable
 from brookmill.sources.lookup import HTTP_OK
 from brookmill.sources.text_files import stream_landing_folder
-from brookmill.streaming.subscription import STATE_ON_DISK, Subscription
+from brookmill.streaming.subscription import Subscription
 
 _ORIGIN_SCHEMA = "load_date date, file_name string"
 _MATCH_SCHEMA = "load_date date, line string, call_id bigint, uuid string"
@@ -37,8 +37,8 @@ def append_contact_files(source: Subscription, table: str, rejects: str, cells:
     whatever order the files arrive in. After a stop between the writes, the replayed batch does only the rest.
     """
     spark = source.spark
-    contacts = AppendTable(spark, table).create_if_missing(f"{_ORIGIN_SCHEMA}, {CONTACT_SCHEMA}")
-    aside = AppendTable(spark, rejects).create_if_missing(f"{_ORIGIN_SCHEMA}, line string, reason string")
+    contacts = AppendTable.open_or_create(spark, table, f"{_ORIGIN_SCHEMA}, {CONTACT_SCHEMA}")
+    aside = AppendTable.open_or_create(spark, rejects, f"{_ORIGIN_SCHEMA}, line string, reason string")
     store = CellStore(spark, cells) if cells else None
 
     def write(batch: DataFrame, commit_id: str) -> None:
@@ -76,7 +76,7 @@ def match_lines_to_answers(
         .join(hot.spread(answers, "line", by=F.xxhash64("call_id")), ["window", "line", "salt"], "left")
         .select(utc_date(F.col("window.start")).alias("load_date"), "line", "call_id", F.col("response_body").alias("uuid"))
     )
-    target = AppendTable(lines.spark, table).create_if_missing(_MATCH_SCHEMA)
+    target = AppendTable.open_or_create(lines.spark, table, _MATCH_SCHEMA)
 
     def write(batch: DataFrame, commit_id: str) -> bool:
         # The copies of a request expire together. It has timed out only if none of them was matched.
@@ -85,5 +85,4 @@ def match_lines_to_answers(
         uuid = F.when(answered, F.col("uuid")).otherwise(LOOKUP_FAILED)
         return target.append(settled.drop("count").withColumn("uuid", uuid), commit_id)
 
-    one_store_per_task = {"spark.sql.streaming.join.stateFormatVersion": "3"}
-    return lines.start(pairs, write, settings=STATE_ON_DISK | one_store_per_task)
+    return lines.start(pairs, write)

@@ -12,7 +12,7 @@ from brookmill.operators.game_events import EVENT_COLUMNS, parse_events, scoring
 from brookmill.operators.windows import WINDOW_SIZE, with_window_day
 from brookmill.session import cached
 from brookmill.sinks.tables import AppendTable, SnapshotTable
-from brookmill.sinks.topics import Topics
+from brookmill.sinks.topics import TopicSink
 from brookmill.streaming.ingest import DELIVERY_COLUMNS
 from brookmill.streaming.keyed import start_first_arrivals
 from brookmill.streaming.subscription import Subscription
@@ -24,8 +24,8 @@ def ingest_game_events(source: Subscription, table: str, quarantine: str) -> Str
     """Append typed events to ``table``, and messages that are no JSON object, unchanged, to ``quarantine``."""
     parsed = parse_events(source.rows().select(*DELIVERY_COLUMNS))
     typed = ("message_id", *EVENT_COLUMNS)
-    events = AppendTable(source.spark, table).create_if_missing(parsed.select(*typed).schema)
-    aside = AppendTable(source.spark, quarantine).create_if_missing(parsed.select(*DELIVERY_COLUMNS).schema)
+    events = AppendTable.open_or_create(source.spark, table, parsed.select(*typed).schema)
+    aside = AppendTable.open_or_create(source.spark, quarantine, parsed.select(*DELIVERY_COLUMNS).schema)
 
     def write(batch: DataFrame, commit_id: str) -> None:
         with cached(batch):
@@ -37,7 +37,7 @@ def ingest_game_events(source: Subscription, table: str, quarantine: str) -> Str
 
 def track_team_scores(source: Subscription, table: str, size: timedelta = WINDOW_SIZE) -> StreamingQuery:
     """Keep each team's totals per window of the events' own time. An ``event_id`` counts once, at its first arrival."""
-    scores = SnapshotTable(source.spark, table).create_if_missing(_TEAM_SCORES, ["window_day"])
+    scores = SnapshotTable.open_or_create(source.spark, table, _TEAM_SCORES, ["window_day"])
 
     def add_up(totals: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("events", "wins", "total_score"))
@@ -50,7 +50,7 @@ def track_team_scores(source: Subscription, table: str, size: timedelta = WINDOW
     return start_first_arrivals(source, events, "event_id", ["delivery_time", "message_id"], write)
 
 
-def republish_with_attributes(source: Subscription, topics: Topics, topic: str) -> StreamingQuery:
+def republish_with_attributes(source: Subscription, topics: TopicSink, topic: str) -> StreamingQuery:
     """Publish every message again to ``topic``, with its event's id and time among the attributes."""
     stamped = stamp_attributes(source.rows().select("message_id", "run_id", "payload", "msg_attributes"))
     return source.start(stamped.withColumn("topic", F.lit(topic)), topics.publish)

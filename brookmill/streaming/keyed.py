@@ -12,7 +12,7 @@ from brookmill.functions.payloads import message_key
 from brookmill.operators.sketches import distinct_sketches, merge_distinct_sketches
 from brookmill.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from brookmill.streaming.ingest import DELIVERY_COLUMNS
-from brookmill.streaming.subscription import STATE_ON_DISK, BatchWriter, Subscription
+from brookmill.streaming.subscription import BatchWriter, Subscription
 
 _DISTINCT_FIGURES = (
     "day string, grain string, period string, deliveries bigint, distinct_keys bigint, distinct_messages bigint, "
@@ -39,13 +39,13 @@ def start_first_arrivals(
         return write(firsts.where("is_new").select(key, "row.*"), commit_id)
 
     both = candidates.unionByName(verdicts, allowMissingColumns=True)
-    return source.start(both, write_new, mode="update", settings=STATE_ON_DISK)
+    return source.start(both, write_new, mode="update")
 
 
 def drop_redeliveries(source: Subscription, table: str) -> StreamingQuery:
     """Append each ``message_id`` once, as first delivered, however much later it is delivered again."""
     rows = source.rows().select(*DELIVERY_COLUMNS)
-    target = AppendTable(source.spark, table).create_if_missing(rows.schema)
+    target = AppendTable.open_or_create(source.spark, table, rows.schema)
     return start_first_arrivals(source, rows, "message_id", ["delivery_time"], target.append)
 
 
@@ -62,8 +62,8 @@ def track_latest_messages(source: Subscription, table: str) -> StreamingQuery:
         .agg(latest.alias("latest"), F.count("*").alias("deliveries"))
         .select("msg_key", "latest.message_id", "latest.publish_time", "latest.payload", "deliveries")
     )
-    store = KeyedTable(source.spark, table).create_if_missing(cells.schema, key=["msg_key"])
-    return source.start(cells, lambda batch, _: store.upsert(batch), mode="update", settings=STATE_ON_DISK)
+    store = KeyedTable.open_or_create(source.spark, table, cells.schema, key=["msg_key"])
+    return source.start(cells, lambda batch, _: store.upsert(batch), mode="update")
 
 
 def track_distinct_counts(source: Subscription, table: str) -> StreamingQuery:
@@ -71,7 +71,7 @@ def track_distinct_counts(source: Subscription, table: str) -> StreamingQuery:
 
     The table holds each period's sketches beside its figures, and every batch is merged into them.
     """
-    figures = SnapshotTable(source.spark, table).create_if_missing(_DISTINCT_FIGURES, ["day"])
+    figures = SnapshotTable.open_or_create(source.spark, table, _DISTINCT_FIGURES, ["day"])
 
     def by_day(sketches: DataFrame) -> DataFrame:
         return sketches.withColumn("day", F.substring_index("period", "T", 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from brookmill.functions.times import EPOCH, period_number
-from brookmill.session import scratch_path, shuffle_width, work_path
-from brookmill.sources.sequences import literal_rows
+from brookmill.session import cluster_memory, literal_rows, scratch_path, shuffle_width, work_path
 from brookmill.storage import Location
 from brookmill.streaming.subscription import Subscription
 
 SLICE = timedelta(hours=12)
 
 _BATCH_BYTES_PER_TASK = 128 << 20
+# How many times its stored size an input takes as state on the heap at worst, with room left for the job.
+_HEAP_EXPANSION = 50
 
 
 class Feed:
@@ -30,7 +32,8 @@ class Feed:
         self._topic = (Location(spark, folder) / "released").make_folder()
         waiting = Location(spark, folder) / "waiting"
         sliced = rows.withColumn("slice", period_number(rows[time_column], slice_length))
-        sliced.write.partitionBy("slice").parquet(waiting.path)
+        # Dictionary encoding doubles the time to write these short-lived files and hardly shrinks them.
+        sliced.write.option("parquet.enable.dictionary", False).partitionBy("slice").parquet(waiting.path)
         self._slices = {
             EPOCH + (int(child.name.partition("=")[2]) + 1) * slice_length: child for child in waiting.children()
         }
@@ -72,7 +75,8 @@ def replay(
         feeds = [Feed(rows, column, f"{folder}/{column}", slice_length) for column, rows in inputs.items()]
         sizes = sum((Counter(feed.waiting_bytes()) for feed in feeds), Counter())
         enough = 0 if slice_by_slice else min(sizes.total() // 2, shuffle_width(spark) * _BATCH_BYTES_PER_TASK)
-        subscriptions = [feed.subscription for feed in feeds]
+        too_large_for_heap = sizes.total() * _HEAP_EXPANSION > cluster_memory(spark)
+        subscriptions = [replace(feed.subscription, state_on_disk=too_large_for_heap) for feed in feeds]
         for until in [*_batch_ends(sizes, enough), None]:
             for feed in feeds:
                 feed.release(until)

@@ -39,8 +39,8 @@ def archive_and_count_rules(
     Both tables take each batch exactly once, so after every batch the counts add up to the archive's rows.
     """
     rows = source.rows().select(*DELIVERY_COLUMNS)
-    archive = AppendTable(source.spark, archive_table).create_if_missing(rows.schema)
-    counts = SnapshotTable(source.spark, counts_table).create_if_missing(_RULE_COUNTS, ["window_day"])
+    archive = AppendTable.open_or_create(source.spark, archive_table, rows.schema)
+    counts = SnapshotTable.open_or_create(source.spark, counts_table, _RULE_COUNTS, ["window_day"])
 
     def write(batch: DataFrame, commit_id: str) -> None:
         with cached(batch):

@@ -16,14 +16,14 @@ from brookmill.session import scoped_settings
 from brookmill.sinks.tables import AppendTable
 from brookmill.sinks.topics import MESSAGE_SCHEMA
 from brookmill.storage import Location
+from brookmill.streaming.kafka import KAFKA_SCHEME, stream_kafka_topic
 
 # Writes one micro-batch under a commit id, and returns False if it skipped the batch as already written.
 BatchWriter = Callable[[DataFrame, str], bool | None]
 
 NO_LATENESS = timedelta(0)
 
-# For state that may outgrow the executors' heaps.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,12 +45,14 @@ class Subscription:
 
     ``stream`` can be any replayable streaming DataFrame with the columns that the job needs. With ``drain``, the
     job handles what is there and stops; otherwise it looks for new input once per ``trigger_interval``.
+    State is kept in RocksDB, where it can outgrow the executors' heaps, unless ``state_on_disk`` is cleared.
     """
 
     stream: DataFrame
     checkpoint: str
     drain: bool = False
     trigger_interval: timedelta = timedelta(0)
+    state_on_disk: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -92,14 +94,15 @@ class Subscription:
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.trigger_interval)}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
         tuning = _LOCAL_CHECKPOINT if Location(self.spark, self.checkpoint).is_local() else {}
-        with scoped_settings(self.spark, {**tuning, **(settings or {})}):
+        state = _STATE_ON_DISK if self.state_on_disk else {}
+        with scoped_settings(self.spark, {**tuning, **state, **(settings or {})}):
             return writer.foreachBatch(write_batch).start()
 
     def append_to(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Append ``rows`` to a table exactly once, creating it from their schema if it is missing."""
-        target = AppendTable(self.spark, table).create_if_missing(rows.schema, partition_by)
+        target = AppendTable.open_or_create(self.spark, table, rows.schema, partition_by)
         return self.start(rows, target.append, settings=settings)
 
 
@@ -111,11 +114,16 @@ def subscribe(
     trigger_interval: timedelta = timedelta(0),
     batch_bytes: int | None = None,
 ) -> Subscription:
-    """Subscribe to a folder of Parquet message files, reading about ``batch_bytes`` per micro-batch at most."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return Subscription(reader.parquet(str(source)), str(checkpoint), drain, trigger_interval)
+    """Subscribe to a folder of Parquet message files, or to ``kafka://<servers>/<topic>``.
+
+    ``batch_bytes`` limits how much of a folder one micro-batch reads.
+    """
+    if source.startswith(KAFKA_SCHEME):
+        stream = stream_kafka_topic(spark, source)
+    else:
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, **limit).parquet(source)
+    return Subscription(stream, checkpoint, drain, trigger_interval)
 
 
 def _without_heartbeats(stream: DataFrame) -> DataFrame:

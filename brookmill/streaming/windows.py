@@ -67,7 +67,7 @@ def upsert_window_counts(source: Subscription, table: str, size: timedelta = WIN
     Each row also has its ``first_count`` and the number of later batches that changed it, ``revisions``. The table
     is the only state, and a batch rewrites just the days it touches.
     """
-    target = SnapshotTable(source.spark, table).create_if_missing(_REVISED_COUNTS, ["window_day"])
+    target = SnapshotTable.open_or_create(source.spark, table, _REVISED_COUNTS, ["window_day"])
 
     def write(batch: DataFrame, commit_id: str) -> None:
         target.merge(with_window_day(count_keys(batch, size).drop("window_end")), _revise_counts, commit_id)

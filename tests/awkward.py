@@ -98,6 +98,7 @@ EVENTS = [
     *(event("k", event_time="2024-03-10T10:05:00.000Z"), event("l", event_time="2024-03-09T24:00:00.000Z")),
     *(event("m", event_time="2024-03-09T00:04:59.999Z\n"), event("n", event_time="1969-12-31T23:59:59.999Z")),
     *(event("123e4567-e89b-42d3-a456-426614174000", extra={"a": [1]}), '{"EVENT_ID": "o", "Seq": 1}'),
+    *(event("q", seq=2**63), event("r", seq=-(10**25)), event("s", seq=2**63 - 1)),
     *('{"event_id": "p", "event_id": "p"}', '{"event_id": null, "score": 1E2, "seq": 1e2}'),
 ]
 

@@ -13,10 +13,10 @@ from brookmill.jobs.contacts import (
     start_merge_table,
 )
 from brookmill.operators.contacts import CONTACT_SCHEMA
+from brookmill.session import literal_rows
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import MissingTableError, SnapshotTable, read_table
 from brookmill.sources.lookup import table_service
-from brookmill.sources.sequences import literal_rows
 from brookmill.streaming.contacts import append_contact_files, watch_landing_folder
 from tests.support import assert_rows, failing_once
 
@@ -46,7 +46,7 @@ def test_loads_refuse_a_missing_table_before_writing_anything(spark, tmp_path, p
 
 
 def test_bad_line_fails_the_table_but_not_the_cells(spark, path):
-    table = SnapshotTable(spark, path("table")).create_if_missing("name string, email string, count smallint")
+    table = SnapshotTable.open_or_create(spark, path("table"), "name string, email string, count smallint")
     load_contacts(spark, _write(path("a.csv"), ANN, ANN, ""), path("table"), path("cells"))
     with pytest.raises(BadLinesError, match="1 bad line.*many.*bad_count"):
         load_contacts(spark, _write(path("b.csv"), BOB, BAD), path("table"), path("cells"))
@@ -56,7 +56,7 @@ def test_bad_line_fails_the_table_but_not_the_cells(spark, path):
 
 
 def test_enriched_load_stopped_between_the_stores_is_completed_by_a_rerun(spark, path):
-    table = SnapshotTable(spark, path("table")).create_if_missing(f"uuid string, {CONTACT_SCHEMA}")
+    table = SnapshotTable.open_or_create(spark, path("table"), f"uuid string, {CONTACT_SCHEMA}")
     lookup = table_service(literal_rows(spark, [(ANN, "u1")], "line string, uuid string"))
     arguments = (spark, _write(path("a.csv"), ANN, BOB, BAD), lookup, path("table"), path("cells"), path("rejects"))
     with failing_once(SnapshotTable, "replace"):

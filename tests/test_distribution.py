@@ -10,8 +10,8 @@ from brookmill.operators.components import connected_components
 from brookmill.operators.ordering import number_rows, running_max, running_sum
 from brookmill.operators.rules import RuleMatcher
 from brookmill.operators.skew import HotKeys, join_skewed
-from brookmill.session import scoped_settings
-from brookmill.sources.sequences import expand_ranges, literal_rows
+from brookmill.session import literal_rows, scoped_settings
+from brookmill.sources.sequences import expand_ranges
 from tests import brute_force
 from tests.support import assert_rows
 

@@ -8,7 +8,7 @@ from brookmill.functions.draws import draw_double, draw_integer, entropy
 from brookmill.functions.payloads import message_key, message_number
 from brookmill.functions.text import parse_integer, percent_decode, split_fields, word_count
 from brookmill.operators.routing import keyword_label
-from brookmill.sources.sequences import literal_rows
+from brookmill.session import literal_rows
 from tests.support import at, records
 
 

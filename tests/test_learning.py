@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from brookmill.operators.forecast import backtest_last_day
 from brookmill.operators.routing import sample_per_label
 from brookmill.operators.themes import assign_themes, describe_themes, suggest_labels, train_router
-from brookmill.sources.sequences import literal_rows
+from brookmill.session import literal_rows
 from tests.support import assert_rows, at, bag
 
 THEMES = ("sea", "hill", "town", "farm")

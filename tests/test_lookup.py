@@ -10,10 +10,9 @@ import pytest
 from brookmill.jobs.enrichment import LookupCache, retry_lookups
 from brookmill.operators.enrichment import enrich
 from brookmill.plans import enrichment
-from brookmill.session import scoped_settings, ship_with_tasks
+from brookmill.session import literal_rows, scoped_settings, ship_with_tasks
 from brookmill.sinks.tables import read_table
 from brookmill.sources.lookup import HttpClient, client_service
-from brookmill.sources.sequences import literal_rows
 from tests.support import assert_rows
 
 ship_with_tasks(__name__)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from brookmill.jobs.publishing import repeat_sample_file, seed_runs, seed_topic
 from brookmill.operators.generation import stamped_numbers, ticks_due, with_templated_payloads
-from brookmill.session import scoped_settings
+from brookmill.session import literal_rows, scoped_settings
 from brookmill.sinks.tables import read_table
 from brookmill.sinks.topics import Topics
 from brookmill.sources.dataset import SCHEMAS
-from brookmill.sources.sequences import literal_rows
 from brookmill.sources.templates import TemplateError, parse_template
 from brookmill.streaming.publisher import publish_templated_runs, template_publisher
 from tests.awkward import EVERY_KIND, TEMPLATES

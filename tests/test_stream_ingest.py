@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from brookmill.operators.messages import extract_numbers
+from brookmill.session import literal_rows
 from brookmill.sinks.tables import read_table
 from brookmill.sinks.topics import Topics
-from brookmill.sources.sequences import literal_rows
 from brookmill.streaming import game_events, ingest, keyed
 from brookmill.streaming.routing import route_to_folders
 from brookmill.streaming.subscription import subscribe

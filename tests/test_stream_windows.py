@@ -7,9 +7,9 @@ from brookmill.jobs.backfill import backfill_window_counts
 from brookmill.operators.rules import RuleMatcher
 from brookmill.operators.skew import HotKeys
 from brookmill.plans.enrichment_sql import STREAM_MATCH_LINES_TO_ANSWERS
+from brookmill.session import literal_rows
 from brookmill.sinks.tables import SnapshotTable, read_table
 from brookmill.sources.dataset import load_table
-from brookmill.sources.sequences import literal_rows
 from brookmill.streaming import windows
 from brookmill.streaming.contacts import match_lines_to_answers
 from brookmill.streaming.replay import replay

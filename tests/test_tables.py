@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brookmill.operators.cells import CELL_SCHEMA
+from brookmill.session import literal_rows
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import (
     AppendTable,
@@ -14,7 +15,6 @@ from brookmill.sinks.tables import (
     read_table,
     replace_rows,
 )
-from brookmill.sources.sequences import literal_rows
 from brookmill.storage import Location
 from tests.support import assert_rows, at
 
@@ -32,7 +32,8 @@ def failing(spark):
 
 
 def test_append_creates_the_table_and_takes_each_commit_once(spark, rows, path):
-    table = append_rows(rows(("a", 1), ("b", 2)), path("t"), "first", ["day"])
+    table = AppendTable.open_or_create(spark, path("t"), SCHEMA, ["day"])
+    assert table.append(rows(("a", 1), ("b", 2)), "first")
     assert not table.append(rows(("a", 1), ("b", 2)), "first")
     assert table.append(rows(("a", 1)), "second")
     assert_rows(table.read(), [("a", 1), ("a", 1), ("b", 2)])
@@ -45,7 +46,7 @@ def test_append_keeps_the_files_of_other_writers(rows, path):
 
 
 def test_interrupted_append_is_finished_by_repeating_it(spark, rows, path, monkeypatch):
-    table = AppendTable(spark, path("t")).create_if_missing(SCHEMA, ["day"])
+    table = AppendTable.open_or_create(spark, path("t"), SCHEMA, ["day"])
     move = Location.move_to
 
     def move_until_second_day(source, target):
@@ -71,7 +72,7 @@ def test_failed_write_leaves_no_trace(spark, rows, failing, path, write):
 
 
 def test_rows_are_matched_by_name_and_cast_to_the_table(spark, path):
-    table = SnapshotTable(spark, path("t")).create_if_missing("day string, n int, note string")
+    table = SnapshotTable.open_or_create(spark, path("t"), "day string, n int, note string")
     table.replace(literal_rows(spark, [("5", "a")], "n string, day string"))
     assert table.read().dtypes == [("day", "string"), ("n", "int"), ("note", "string")]
     assert_rows(table.read(), [("a", 5, None)])
@@ -102,7 +103,7 @@ def test_merge_takes_each_commit_once(spark, rows, path):
     def add_up(both):
         return both.groupBy("day").agg(F.sum("n").alias("n"))
 
-    table = SnapshotTable(spark, path("t")).create_if_missing(SCHEMA, ["day"])
+    table = SnapshotTable.open_or_create(spark, path("t"), SCHEMA, ["day"])
     assert table.merge(rows(("a", 1), ("b", 2)), add_up, "stream-0")
     assert table.merge(rows(("b", 10)), add_up, "stream-1")
     assert not table.merge(rows(("b", 10)), add_up, "stream-1")
@@ -110,7 +111,7 @@ def test_merge_takes_each_commit_once(spark, rows, path):
 
 
 def test_keyed_table_shows_last_writes_before_and_after_compaction(spark, rows, path):
-    table = KeyedTable(spark, path("t")).create_if_missing(SCHEMA, key=["day"])
+    table = KeyedTable.open_or_create(spark, path("t"), SCHEMA, key=["day"])
     assert_rows(table.read(), [])
     table.upsert(rows(("a", 9), ("b", 2)))
     table.upsert(rows(("a", None)))

@@ -3,9 +3,8 @@ from pathlib import Path
 import pytest
 
 from brookmill.jobs.grep import grep_files, grep_folders, route_by_rules, write_report
-from brookmill.session import scoped_settings
+from brookmill.session import literal_rows, scoped_settings
 from brookmill.sinks.text_files import write_documents, write_lines
-from brookmill.sources.sequences import literal_rows
 from brookmill.sources.text_files import read_lines, read_lines_by_file, read_numbered_lines
 from brookmill.storage import Location
 from tests.awkward import BOM
@@ -90,12 +89,14 @@ def test_lines_are_not_mixed_into_earlier_output(spark, path):
         write_lines(lines, path("out"))
 
 
-def test_line_numbers_run_through_the_splits_of_a_large_file(spark, tmp_path, path):
+@pytest.mark.parametrize("small_file_bytes", [0, 1 << 20])
+def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path, path, small_file_bytes):
     lines = [f"{n} " + "é" * (n * 37 % 90) for n in range(400)] + ["long " * 2000, "last"]
     endings = ["\n", "\r\n", "\r"]
     (tmp_path / "big.txt").write_bytes("".join(line + endings[n % 3] for n, line in enumerate(lines)).encode())
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
-        assert_rows(read_numbered_lines(spark, path("big.txt")).drop("file_path"), enumerate(lines, start=1))
+        numbered = read_numbered_lines(spark, path("big.txt"), small_file_bytes)
+        assert_rows(numbered.drop("file_path"), enumerate(lines, start=1))
 
 
 def test_documents_are_written_byte_for_byte(spark, tmp_path, path):
