@@ -43,14 +43,26 @@ def route_by_rules(spark: SparkSession, source: str, rules: DataFrame, output_fo
 
 
 def append_contacts(
-    spark: SparkSession, landing: str, table: str, rejects: str, checkpoint: str, cells: str | None = None, drain: bool = False
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    rejects: str,
+    checkpoint: str,
+    cells: str | None = None,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Load each CSV file that lands under <landing>/load_date=<day>/ once, setting bad lines aside."""
     return append_contact_files(watch_landing_folder(spark, landing, checkpoint, drain), table, rejects, cells)
 
 
 def publish_template(
-    topics: TopicSink, topic: str, template: str, qps: int, checkpoint: str, num_messages: int | None = None, seed: int = 0
+    topics: TopicSink,
+    topic: str,
+    template: str,
+    qps: int,
+    checkpoint: str,
+    num_messages: int | None = None,
+    seed: int = 0,
 ) -> None:
     """Publish JSON messages made from a template file at a set rate, endlessly unless a number is given."""
     template_publisher(topics, topic, template, qps, checkpoint, num_messages, seed=seed).run()

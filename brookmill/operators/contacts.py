@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from brookmill.functions.columns import evaluated_once
 from brookmill.functions.text import ascii_words, parse_integer, split_fields, strip_trailing
 from brookmill.operators.cells import is_line_cell
-from brookmill.operators.components import connected_components
 from brookmill.operators.ordering import last_per_key
 from brookmill.operators.skew import join_skewed
 from brookmill.session import literal_rows, materialize
@@ -133,27 +132,6 @@ def contact_stretches(lines: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(lines: DataFrame) -> DataFrame:
-    """Group lines that are chained by equal names or equal emails: ``line_id``, ``group_id``, ``group_lines``.
-
-    Each name is a node, numbered by its first line. An email links its names to the first of them rather than to
-    each other, so a shared placeholder address adds one edge per name and not one per pair.
-    """
-    name, email = (F.split_part("line", F.lit(","), F.lit(position)) for position in (1, 2))
-    rows = lines.select("line_id", name.alias("name"), email.alias("email")).where("name != '' AND email != ''")
-    pairs = materialize(rows.groupBy("name", "email").agg(F.min("line_id").alias("first"), F.count("*").alias("lines")))
-    names = materialize(pairs.groupBy("name").agg(F.min("first").alias("node"), F.sum("lines").alias("lines")))
-    uses = materialize(join_skewed(pairs.select("name", "email"), names.select("name", "node"), "name").drop("name"))
-    shared = uses.groupBy("email").agg(F.min("node").alias("anchor"), F.count("*").alias("names")).where("names > 1")
-    components = connected_components(join_skewed(uses, shared, "email", "inner").select("node", "anchor"))
-    grouped = materialize(
-        names.join(components, "node", "left").select("name", "lines", F.coalesce("component", "node").alias("group_id"))
-    )
-    sizes = grouped.groupBy("group_id").agg(F.sum("lines").alias("group_lines"))
-    name_groups = join_skewed(grouped.drop("lines"), sizes, "group_id")
-    return join_skewed(rows.drop("email"), name_groups, "name").select("line_id", "group_id", "group_lines")
-
-
 def merge_by_email(table: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of ``table`` after upserting ``lines`` by email.
 

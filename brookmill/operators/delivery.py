@@ -35,7 +35,8 @@ def with_lateness(messages: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFra
     marked = running_max(messages, "publish_time", ["delivery_time", "publish_time"], into="high_mark")
     window_end = shifted(period_start(F.col("publish_time"), size), size)
     overshoot = micros_between(window_end, F.col("high_mark"))
-    return marked.withColumns({"window_end": window_end, "late_micros": F.when(overshoot >= 0, overshoot)}).drop("high_mark")
+    late_micros = F.when(overshoot >= 0, overshoot)
+    return marked.select(*messages.columns, window_end.alias("window_end"), late_micros.alias("late_micros"))
 
 
 def late_messages(messages: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFrame:
@@ -85,7 +86,9 @@ def audit_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
     number, requested = F.col("number"), F.col("requested")
     requests = runs.select("run_id", F.col("num_messages").alias("requested"), "template_name")
     sent = messages.where(F.col("run_id").isNotNull())
-    traffic = sent.groupBy("run_id").agg(F.count("*").alias("deliveries"), F.count_distinct("message_id").alias("messages"))
+    traffic = sent.groupBy("run_id").agg(
+        F.count("*").alias("deliveries"), F.count_distinct("message_id").alias("messages")
+    )
     seen = (
         join_skewed(_run_numbers(messages), requests.drop("template_name"), "run_id", hot=HotKeys.find(sent, "run_id"))
         .where(requested.isNull() | (number <= requested))

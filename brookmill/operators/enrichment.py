@@ -53,18 +53,18 @@ def enrich_as_of(lines: DataFrame, calls: DataFrame) -> DataFrame:
     entry per day, and the as-of join becomes a lookup that cannot multiply rows.
     """
     answers = calls.where(call_succeeded()).select(
-        F.col("lookup_key").alias("line"), utc_date(F.col("called_at")).alias("day"), "called_at", "call_id", "response_body"
+        F.col("lookup_key").alias("line"),
+        utc_date(F.col("called_at")).alias("day"),
+        F.col("called_at").alias("answered_at"),
+        "call_id",
+        F.col("response_body").alias("uuid"),
     )
-    newest_first = F.sort_array(F.collect_list(F.struct("day", "called_at", "response_body")), asc=False)
-    daily = last_per_key(answers, ["line", "day"], ["called_at", "call_id"])
+    daily = last_per_key(answers, ["line", "day"], ["answered_at", "call_id"])
+    newest_first = F.sort_array(F.collect_list(F.struct("day", "answered_at", "uuid")), asc=False)
     timelines = daily.groupBy("line").agg(newest_first.alias("timeline"))
     current = F.get(F.filter("timeline", lambda entry: entry["day"] <= F.col("load_date")), 0)
     answered = join_skewed(lines, timelines, "line").withColumn("current", current)
-    return mark_failures(
-        answered.select(
-            *lines.columns, F.col("current.response_body").alias("uuid"), F.col("current.called_at").alias("answered_at")
-        )
-    )
+    return mark_failures(answered.select(*lines.columns, "current.uuid", "current.answered_at"))
 
 
 def hourly_service_health(calls: DataFrame, percentiles: Sequence[int] = (50, 99)) -> DataFrame:
@@ -82,12 +82,7 @@ def hourly_service_health(calls: DataFrame, percentiles: Sequence[int] = (50, 99
     histogram = hourly.where(F.col("latency_ms").isNotNull()).groupBy("hour_start", "latency_ms").count()
     ranked = running_sum(histogram, "count", ["latency_ms"], into="rank", by=["hour_start"])
     measured = ranked.groupBy("hour_start").agg(F.sum("count").alias("measured"))
-    latencies = (
-        ranked.join(measured, "hour_start")
-        .groupBy("hour_start")
-        .agg(*(
-            F.min(F.when(F.col("rank") * 100 >= F.col("measured") * p, F.col("latency_ms"))).alias(f"p{p}_ms")
-            for p in percentiles
-        ))
-    )
+    reached = {p: F.col("rank") * 100 >= F.col("measured") * p for p in percentiles}
+    lowest = [F.min(F.when(reached[p], F.col("latency_ms"))).alias(f"p{p}_ms") for p in percentiles]
+    latencies = ranked.join(measured, "hour_start").groupBy("hour_start").agg(*lowest)
     return totals.join(latencies, "hour_start", "left")

@@ -22,7 +22,8 @@ def window_volumes(messages: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFr
     midnight = F.unix_micros("day")
     starts = days.withColumn("start", F.explode(F.sequence(midnight, midnight + micros(DAY) - 1, F.lit(micros(size)))))
     grid = starts.select("day", F.timestamp_micros("start").alias("window_start"))
-    return grid.join(counts, "window_start", "left").select("day", "window_start", F.zeroifnull("count").alias("volume"))
+    volume = F.zeroifnull("count").alias("volume")
+    return grid.join(counts, "window_start", "left").select("day", "window_start", volume)
 
 
 def predict_volumes(history: DataFrame, windows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ empty keywords match nothing, and a smaller ``rule_id`` has priority.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,13 +49,13 @@ class RuleMatcher:
         columns = {"rule_id": winner["rule_id"], "label": rule_label(winner["keyword"])}
         return self.with_matches(rows, text).withColumns(columns).drop("matches")
 
-    def _compile(self):
+    def _compile(self) -> Callable[[str], Column]:
         keywords = self._keywords.toArrow().sort_by("rule_id")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for priority, keyword in enumerate(keywords["keyword"].to_pylist()):
             automaton.add_word(keyword, priority)
         automaton.make_automaton()
-        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in keywords.columns], keywords.column_names)
+        entries = pa.array(keywords.to_pylist(), pa.struct(keywords.schema))
         shared = self.rules.sparkSession.sparkContext.broadcast((automaton, entries))
 
         def search(texts: pa.Array) -> pa.Array:

@@ -26,9 +26,12 @@ def delay_quantiles(messages: DataFrame, percentiles: Sequence[int], rank_error:
     """Per UTC hour of publishing: the number of ``deliveries`` and their delay percentiles ``p<n>_micros``."""
     delay = micros_between(F.col("publish_time"), F.col("delivery_time"))
     estimates = F.percentile_approx(delay, [p / 100 for p in percentiles], math.ceil(1 / rank_error))
-    hours = messages.groupBy(period_start(F.col("publish_time"), HOUR).alias("hour_start"))
     delays = [F.col("delays")[index].alias(f"p{p}_micros") for index, p in enumerate(percentiles)]
-    return hours.agg(F.count("*").alias("deliveries"), estimates.alias("delays")).select("hour_start", "deliveries", *delays)
+    return (
+        messages.groupBy(period_start(F.col("publish_time"), HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("deliveries"), estimates.alias("delays"))
+        .select("hour_start", "deliveries", *delays)
+    )
 
 
 def heavy_keys(messages: DataFrame, min_share: float, error: float) -> DataFrame:
@@ -67,7 +70,10 @@ def merge_distinct_sketches(sketches: DataFrame) -> DataFrame:
         F.hll_union_agg("message_sketch").alias("message_sketch"),
     )
     return merged.withColumns(
-        {"distinct_keys": F.hll_sketch_estimate("key_sketch"), "distinct_messages": F.hll_sketch_estimate("message_sketch")}
+        {
+            "distinct_keys": F.hll_sketch_estimate("key_sketch"),
+            "distinct_messages": F.hll_sketch_estimate("message_sketch"),
+        }
     )
 
 

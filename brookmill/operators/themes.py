@@ -42,7 +42,8 @@ def train_router(labelled: DataFrame, keywords: Sequence[str]) -> PipelineModel
     classes = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
     training = PipelineModel([*features, classes]).transform(labelled)
     classifier = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training)
-    return PipelineModel([*features, classifier, IndexToString(inputCol="prediction", outputCol="suggested", labels=labels)])
+    naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=labels)
+    return PipelineModel([*features, classifier, naming])
 
 
 def suggest_labels(lines: DataFrame, router: PipelineModel | None) -> DataFrame:
@@ -91,7 +92,8 @@ def describe_themes(assigned: DataFrame, words: int) -> DataFrame:
     )
     inside = F.col("uses") / F.col("texts")
     overall = F.col("all_uses") / assigned.select(F.count("*")).scalar()
-    scored = uses.join(F.broadcast(sizes), "theme").withColumn("score", inside * F.log(inside / overall))
+    sized = uses.join(F.broadcast(sizes), "theme")  # one row per theme
+    scored = sized.withColumn("score", inside * F.log(inside / overall))
     ranked = F.sort_array(F.collect_list(F.struct("place", "word", "word_lines")))
     typical = top_per_key(scored, ["theme"], [F.desc("score"), "word"], words, into="place")
     return sizes.join(typical.groupBy("theme").agg(ranked.alias("ranked")), "theme", "left").select(

@@ -75,8 +75,8 @@ def top_keys(counts: DataFrame, places: int) -> DataFrame:
     """Each window's busiest keys, with their ``place`` and their ``share`` of the window's messages."""
     leaders = top_per_key(counts, ["window_start"], [F.desc("msg_count"), "msg_key"], places, into="place")
     totals = counts.groupBy("window_start").agg(F.sum("msg_count").alias("total"))
-    share = F.col("msg_count") / F.col("total")
-    return leaders.join(totals, "window_start").select("window_start", "place", "msg_key", "msg_count", share.alias("share"))
+    share = (F.col("msg_count") / F.col("total")).alias("share")
+    return leaders.join(totals, "window_start").select("window_start", "place", "msg_key", "msg_count", share)
 
 
 def roll_up(counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import utc_date
@@ -20,12 +20,12 @@ from brookmill.operators.contacts import (
     CONTACT_SCHEMA,
     changes_between_loads,
     contact_stretches,
-    identity_groups,
     load_dates,
     recover_rejects,
     rejected_lines,
     validate_files,
 )
+from brookmill.operators.identities import identity_groups
 from brookmill.plans.inputs import as_text_files
 from brookmill.session import scoped_settings, scratch_path, shuffle_width, work_path
 from brookmill.sinks.cells import CellStore
@@ -54,7 +54,7 @@ def contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
                 load_contacts(spark, f"{exports}/load_date={day}", table, cells, day)
             except BadLinesError as error:
                 log.warning("the table was not loaded on %s: %s", day, error)
-    return _both_stores(warehouse.read(), CellStore(spark, cells), _load_day(), _as_text("row_key"), _as_text("cell_value"))
+    return _both_stores(warehouse.read(), CellStore(spark, cells), "load_date", "row_key", "cell_value")
 
 
 def enriched_contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def enriched_contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFra
     lookup = logged_service(load_table(spark, sf_dir, "lookup_calls"))
     with as_text_files(load_table(spark, sf_dir, "contact_lines")) as source:
         load_enriched_contacts(spark, source, lookup, table, cells, work_path(spark, "rejects"))
-    return _both_stores(warehouse.read(), CellStore(spark, cells), _as_text("row_key"), _as_text("cell_value"))
+    return _both_stores(warehouse.read(), CellStore(spark, cells), "row_key", "cell_value")
 
 
 def stream_contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def stream_contacts_to_two_stores(spark: SparkSession, sf_dir: str) -> DataFrame
         source = watch_landing_folder(spark, landing, work_path(spark, "checkpoint"), drain=True)
         append_contact_files(source, table, work_path(spark, "rejects"), cells).awaitTermination()
     contacts = read_table(spark, table).drop("file_name")
-    return _both_stores(contacts, CellStore(spark, cells), _load_day(), _as_text("row_key"))
+    return _both_stores(contacts, CellStore(spark, cells), "load_date", "row_key")
 
 
 def contacts_append_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,14 +128,14 @@ def contact_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identity_groups(load_table(spark, sf_dir, "contact_lines"))
 
 
-def _as_text(column: str) -> Column:
-    return F.col(column).cast("string")
-
-
-def _load_day() -> Column:
-    return utc_date(F.col("written_at")).alias("load_date")
-
-
-def _both_stores(table: DataFrame, cells: CellStore, *cell_columns: Column) -> DataFrame:
-    visible = cells.visible().select(F.lit("cells").alias("store"), *cell_columns)
-    return table.select(F.lit("table").alias("store"), "*").unionByName(visible, allowMissingColumns=True)
+def _both_stores(table: DataFrame, cells: CellStore, *cell_columns: str) -> DataFrame:
+    """The table's rows and some columns of the visible cells, told apart by ``store``."""
+    readable = cells.visible().withColumns(
+        {
+            "load_date": utc_date(F.col("written_at")),
+            "row_key": F.col("row_key").cast("string"),
+            "cell_value": F.col("cell_value").cast("string"),
+        }
+    )
+    cell_rows = readable.select(F.lit("cells").alias("store"), *cell_columns)
+    return table.select(F.lit("table").alias("store"), "*").unionByName(cell_rows, allowMissingColumns=True)

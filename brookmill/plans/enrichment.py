@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +83,13 @@ def enrich_as_of_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_match_lines_to_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join the stream of lines, requested at the start of their load day, with the stream of logged answers."""
-    lines = load_table(spark, sf_dir, "contact_lines").select(utc_midnight(F.col("load_date")).alias("requested_at"), "line")
-    calls = load_table(spark, sf_dir, "lookup_calls")
+    requested_at = utc_midnight(F.col("load_date")).alias("requested_at")
+    lines = load_table(spark, sf_dir, "contact_lines").select(requested_at, "line")
+    calls = load_table(spark, sf_dir, "lookup_calls").drop("latency_ms")
     hot = HotKeys.find(lines.select("line").union(calls.select("lookup_key")), "line")
     table = work_path(spark, "matches")
-    inputs = {"requested_at": lines, "called_at": calls}
-    replay(lambda requests, answers: match_lines_to_answers(requests, answers, table, hot), inputs, quiet=DAY)
+    job = partial(match_lines_to_answers, table=table, hot_lines=hot)
+    replay(job, {"requested_at": lines, "called_at": calls}, quiet=DAY)
     return read_table(spark, table)
 
 

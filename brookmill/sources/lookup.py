@@ -32,7 +32,6 @@ LookupService = Callable[[DataFrame], DataFrame]
 HTTP_OK = 200
 
 SETTINGS_PREFIX = "spark.brookmill.lookup"
-_HTTP_DEFAULTS = {"timeoutSeconds": "5", "requestsPerSecond": "1000", "clientsPerTask": "4"}
 
 
 class HttpClient:
@@ -134,11 +133,13 @@ def client_service(
 
 def http_service(spark: SparkSession, endpoint: str, connect: Callable | None = None) -> LookupService:
     """The remote service at ``endpoint``, within the limits that the session's settings give it."""
-    settings = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", default) for name, default in _HTTP_DEFAULTS.items()}
-    open_client = partial(HttpClient, endpoint, float(settings["timeoutSeconds"]), connect)
+    timeout_seconds = float(spark.conf.get(f"{SETTINGS_PREFIX}.timeoutSeconds", "5"))
+    requests_per_second = float(spark.conf.get(f"{SETTINGS_PREFIX}.requestsPerSecond", "1000"))
+    clients_per_task = int(spark.conf.get(f"{SETTINGS_PREFIX}.clientsPerTask", "4"))
+    open_client = partial(HttpClient, endpoint, timeout_seconds, connect)
     # A client connects only when called, so this reports a malformed address before any task starts.
     open_client().close()
-    return client_service(open_client, float(settings["requestsPerSecond"]), clients_per_task=int(settings["clientsPerTask"]))
+    return client_service(open_client, requests_per_second, clients_per_task=clients_per_task)
 
 
 def table_service(answers: DataFrame) -> LookupService:
@@ -148,8 +149,9 @@ def table_service(answers: DataFrame) -> LookupService:
 
 def logged_service(calls: DataFrame) -> LookupService:
     """A service that repeats the response body of each key's earliest call in a log."""
-    bodies = calls.select(F.col("lookup_key").alias("line"), F.col("response_body").alias("uuid"), "called_at", "call_id")
-    return table_service(first_per_key(bodies, ["line"], ["called_at", "call_id"]))
+    order = ["called_at", "call_id"]
+    bodies = calls.select(F.col("lookup_key").alias("line"), F.col("response_body").alias("uuid"), *order)
+    return table_service(first_per_key(bodies, ["line"], order))
 
 
 def call_succeeded() -> Column:

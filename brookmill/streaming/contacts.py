@@ -40,11 +40,12 @@ def append_contact_files(source: Subscription, table: str, rejects: str, cells:
     contacts = AppendTable.open_or_create(spark, table, f"{_ORIGIN_SCHEMA}, {CONTACT_SCHEMA}")
     aside = AppendTable.open_or_create(spark, rejects, f"{_ORIGIN_SCHEMA}, line string, reason string")
     store = CellStore(spark, cells) if cells else None
+    is_good = F.col("reason").isNull()
 
     def write(batch: DataFrame, commit_id: str) -> None:
         with cached(batch):
-            contacts.append(batch.where("reason IS NULL").select("load_date", "file_name", *CONTACT_COLUMNS), commit_id)
-            aside.append(batch.where("reason IS NOT NULL").select("load_date", "file_name", "line", "reason"), commit_id)
+            contacts.append(batch.where(is_good).select("load_date", "file_name", *CONTACT_COLUMNS), commit_id)
+            aside.append(batch.where(~is_good).select("load_date", "file_name", "line", "reason"), commit_id)
             if store:
                 store.put(line_cells(batch, utc_midnight(F.col("load_date")), load_tag(F.col("load_date"))))
 
@@ -65,17 +66,18 @@ def match_lines_to_answers(
     hot = HotKeys(**json.loads(lines.remember("hot-lines", json.dumps(asdict(hot_lines)))))
     requests = lines.timed_rows("requested_at").select(F.window("requested_at", interval(DAY)), "line")
     if hot.hashes:
+        # Streaming deduplication has no combiner, so the copies of a hot line are thinned out in many tasks first.
         requests = hot.spread(requests, "line", by=F.spark_partition_id()).dropDuplicates().drop("salt")
     answers = (
         calls.timed_rows("called_at")
         .where(F.col("http_status") == HTTP_OK)
         .select(F.window("called_at", interval(DAY)), F.col("lookup_key").alias("line"), "call_id", "response_body")
     )
-    pairs = (
-        hot.replicate(requests.dropDuplicates(), "line")
-        .join(hot.spread(answers, "line", by=F.xxhash64("call_id")), ["window", "line", "salt"], "left")
-        .select(utc_date(F.col("window.start")).alias("load_date"), "line", "call_id", F.col("response_body").alias("uuid"))
+    pairs = hot.replicate(requests.dropDuplicates(), "line").join(
+        hot.spread(answers, "line", by=F.xxhash64("call_id")), ["window", "line", "salt"], "left"
     )
+    load_date = utc_date(F.col("window.start")).alias("load_date")
+    outcomes = pairs.select(load_date, "line", "call_id", F.col("response_body").alias("uuid"))
     target = AppendTable.open_or_create(lines.spark, table, _MATCH_SCHEMA)
 
     def write(batch: DataFrame, commit_id: str) -> bool:
@@ -85,4 +87,4 @@ def match_lines_to_answers(
         uuid = F.when(answered, F.col("uuid")).otherwise(LOOKUP_FAILED)
         return target.append(settled.drop("count").withColumn("uuid", uuid), commit_id)
 
-    return lines.start(pairs, write)
+    return lines.start(outcomes, write)

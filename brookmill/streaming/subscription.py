@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,11 @@ class Subscription:
         note.write_text(value)
         return value
 
+    def first_start(self, start: datetime | None = None) -> datetime:
+        """The instant given on the very first start, by default the time of that start."""
+        proposed = (start or datetime.now(UTC)).astimezone(UTC)
+        return datetime.fromisoformat(self.remember("start", proposed.isoformat()))
+
     def start(
         self, rows: DataFrame, write: BatchWriter, mode: str = "append", settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import SECOND, micros, micros_between
@@ -16,7 +16,9 @@ from brookmill.streaming.subscription import subscribe
 _TOPIC = "load-test"
 
 
-def measure_sustained_rate(spark: SparkSession, template: Template | str, qps: int, num_messages: int, folder: str) -> DataFrame:
+def measure_sustained_rate(
+    spark: SparkSession, template: Template | str, qps: int, num_messages: int, folder: str
+) -> DataFrame:
     """Publish at ``qps`` while the ingest job reads along, and return one row of measures.
 
     ``seconds`` runs from when the first message was due until the last one was in the table, so ``achieved_qps``
@@ -34,11 +36,8 @@ def measure_sustained_rate(spark: SparkSession, template: Template | str, qps: i
     finally:
         reader.stop()
 
-    def seconds(earlier, later):
-        return micros_between(earlier, later) / micros(SECOND)
-
-    lag = seconds(F.col("oldest_publish"), F.col("written_at"))
-    elapsed = seconds(F.min("oldest_publish"), F.max("written_at"))
+    lag = _seconds(F.col("oldest_publish"), F.col("written_at"))
+    elapsed = _seconds(F.min("oldest_publish"), F.max("written_at"))
     cores = spark.sparkContext.defaultParallelism
     return read_table(spark, f"{folder}/metrics").agg(
         F.lit(qps).cast("bigint").alias("target_qps"),
@@ -50,5 +49,9 @@ def measure_sustained_rate(spark: SparkSession, template: Template | str, qps: i
         (F.sum("messages") / elapsed / cores).alias("qps_per_core"),
         F.avg(lag).alias("mean_lag_seconds"),
         F.max(lag).alias("max_lag_seconds"),
-        seconds(F.max("newest_publish"), F.max("written_at")).alias("drain_seconds"),
+        _seconds(F.max("newest_publish"), F.max("written_at")).alias("drain_seconds"),
     )
+
+
+def _seconds(earlier: Column, later: Column) -> Column:
+    return micros_between(earlier, later) / micros(SECOND)

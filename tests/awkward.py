@@ -2,43 +2,68 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 from tests.support import at
 
 BOM = "\N{BYTE ORDER MARK}"
 MICROSECOND = timedelta(microseconds=1)
 
-PAYLOADS = [
-    *(None, "", ",", ",,,", "   ", " a b ", "Oru", "Oru,", "oru, 1", "\tOru\x00 ,\n2\r", "Oru, +007", "Oru, -0"),
-    *("Oru, 1503", "Quilm met Oru, 3,4", "Tavrek, 2147483647", "Tavrek, 2147483648", "Tavrek, -2147483648"),
-    *("Yulmi, 1.0", "Yulmi, 1e3", "Yulmi, 1 2", "Yulmi, ٣", " Oru, 9", "🧭, 65536", "ｚ, 65535"),
-    *("two\nlines, 131080", "Unknown, 12", "x" * 30_000, "Brenzo, " + "0" * 40 + "5"),
-]
+PAYLOADS = [None, "", ",", ",,,", "   ", " a b ", "Oru", "Oru,", "oru, 1", "\tOru\x00 ,\n2\r", "Oru, +007", "Oru, -0"]
+PAYLOADS += ["Oru, 1503", "Quilm met Oru, 3,4", "Tavrek, 2147483647", "Tavrek, 2147483648", "Tavrek, -2147483648"]
+PAYLOADS += ["Yulmi, 1.0", "Yulmi, 1e3", "Yulmi, 1 2", "Yulmi, ٣", "\N{NO-BREAK SPACE}Oru, 9", "🧭, 65536"]
+PAYLOADS += ["ｚ, 65535", "two\nlines, 131080", "Unknown, 12", "x" * 30_000, "Brenzo, " + "0" * 40 + "5"]
 
-LINES = [
-    *("", "", " ", "   ", " a b ", "a  b", "Oru", "Oru", "oru", "Orulen", "Quilm met Oru", "Tavrek and Quilm"),
-    *("Tavrek", "OrOruu", "Brenzo Oru", "Unknown", ">>>>>Oru<<<<< :", ">>>>>Unknown<<<<< :", "aaaaa", "a.b axb"),
-    *("../up", "🧭zo 🧭", "zélu zélu", "tab\tbed word", "form\ffeed on\x85", "nul\x00led"),
-    *(f"{BOM}Quilm first", f"{BOM}", f"{BOM}{BOM}twice", f"{BOM}v++", "Kelvin İvku", "mossy moss stone"),
-    *("moss moss moss", "stone wall", "Stone wall", "wall", "word " * 5000),
-]
+# The very first line starts with a byte-order mark, which a text reader would take for the file's.
+LINES = [f"{BOM}Quilm first", "", "", " ", "   ", " a b ", "a  b", "Oru", "Oru", "oru", "Orulen", "Quilm met Oru"]
+LINES += ["Tavrek and Quilm", "Tavrek", "OrOruu", "Brenzo Oru", "Unknown", ">>>>>Oru<<<<< :", ">>>>>Unknown<<<<< :"]
+LINES += ["aaaaa", "a.b axb", "../up", "🧭zo 🧭", "ze\N{COMBINING ACUTE ACCENT}lu zélu"]
+LINES += ["tab\tbed\N{NO-BREAK SPACE}word", "form\ffeed\N{LINE SEPARATOR}on\x85", "nul\x00led"]
+LINES += [f"{BOM}Quilm first", BOM, f"{BOM}{BOM}twice", f"{BOM}v++", "\N{KELVIN SIGN}elvin İvku"]
+LINES += ["mossy moss stone", "moss moss moss", "stone wall", "Stone wall", "wall", "word " * 5000]
 
-FILE_TEXTS = [
-    *("", BOM, f"{BOM}\n", f"{BOM}{BOM}x", "\n", "\r", "\r\n", "\n\r", "a", "a\n", "a\n\n", "a\r\rb", "a\r\nb\rc\nd"),
-    *(f"a\n{BOM}b", " a \f \x85\x0b b ", "same\nsame\n", "nul\x00\n", "🧭\r" * 3000),
-]
+FILE_TEXTS = ["", BOM, f"{BOM}\n", f"{BOM}{BOM}x", "\n", "\r", "\r\n", "\n\r", "a", "a\n", "a\n\n", "a\r\rb"]
+FILE_TEXTS += ["a\r\nb\rc\nd", f"a\n{BOM}b", " a \f\N{LINE SEPARATOR}\x85\x0b b ", "same\nsame\n", "nul\x00\n"]
+FILE_TEXTS += ["🧭\r" * 3000]
 
-KEYWORDS = [None, "", "Oru", "Orulen", "Oru", "Unknown", "aa", "a.b", "..", "../up", "🧭", "🧭zo", "v++", "unused", " "]
+KEYWORDS = [None, "", "Oru", "Orulen", "Oru", "Unknown", "aa", "a.b", "..", "../up"]
+KEYWORDS += ["🧭", "🧭zo", "v++", "unused", " "]
 
 GOOD_CONTACTS = [
-    *("ann,ann@example.com,5", "ann,ann@example.com,5", "bob,bob@example.com", "cy,cy@example.com,7,,", "di,,3"),
-    *(",,", "", " ", ",x@example.com", "solo", "ed,ED@example.com,+05", " ed, ed@example.com,-0", f"{BOM}fi,f@example.com,1"),
-    *("max,max@example.com,9223372036854775807", 'q"t,q@example.com,1', "zoë&co?,z+1@example.com,2", "ann,cy@example.com,1"),
+    "ann,ann@example.com,5",
+    "ann,ann@example.com,5",
+    "bob,bob@example.com",
+    "cy,cy@example.com,7,,",
+    "di,,3",
+    ",,",
+    "",
+    " ",
+    ",x@example.com",
+    "solo",
+    "ed,ED@example.com,+05",
+    " ed, ed@example.com,-0",
+    f"{BOM}fi,f@example.com,1",
+    "max,max@example.com,9223372036854775807",
+    'q"t,q@example.com,1',
+    "zoë&co?,z+1@example.com,2",
+    "ann,cy@example.com,1",
 ]
 
 BAD_CONTACTS = [
-    *("name,email,count", "a,b,1,x", "a,b,,1", "a,b, 5", "a,b,5.0", "a,b,\t5", "a,b,9223372036854775808", "a,b,٣"),
-    *('"f,g",f@example.com,1', '"f""g",""," 7 "', '"f,g",f@example.com,1,', '"f,g"x,f,1', '"open,b,c,1', 'a,b,"5"'),
+    "name,email,count",
+    "a,b,1,x",
+    "a,b,,1",
+    "a,b, 5",
+    "a,b,5.0",
+    "a,b,\t5",
+    "a,b,9223372036854775808",
+    "a,b,٣",
+    '"f,g",f@example.com,1',
+    '"f""g",""," 7 "',
+    '"f,g",f@example.com,1,',
+    '"f,g"x,f,1',
+    '"open,b,c,1',
+    'a,b,"5"',
     '"' + 'long"",' * 3000 + '",b,1',
 ]
 
@@ -48,7 +73,10 @@ EVERY_KIND = {
     "event_time": {"kind": "timestamp"},
     "player": {
         "kind": "struct",
-        "fields": {"id": {"kind": "integer", "min": 1, "max": 1000}, "team": {"kind": "choice", "values": ["moss", "plum"]}},
+        "fields": {
+            "id": {"kind": "integer", "min": 1, "max": 1000},
+            "team": {"kind": "choice", "values": ["moss", "plum"]},
+        },
     },
     "score": {"kind": "double", "min": 0, "max": 100, "decimals": 2},
     "won": {"kind": "boolean"},
@@ -89,30 +117,60 @@ def event(event_id="a", **changes) -> str:
     return json.dumps(fields | changes)
 
 
+UNREADABLE_EVENTS = [None, "", "null", "[]", '"text"', "7", event()[:-1], event() + " x", event() + "]"]
+
 EVENTS = [
-    *(None, "", "null", "[]", '"text"', "7", "{}", event()[:-1], event() + " x", event() + "]", f"{event()},{event()}"),
-    *(event(score="41.5"), event(), event(score=99), f" \n{event('b')}\n", event("c", seq=1.0, score=3, won="true")),
-    *(event("d", seq=-1, items=["a", 1]), event("e", items=[], player=None), event("f", items=[None], player=[1])),
-    *(event(5, seq="1", items="rope"), event("g", player={"id": "7", "team": ""}), event("h", score=-1e300, won=None)),
-    *(event("i", event_time="2024-02-30T00:00:00.000Z"), event("j", event_time="2024-03-09T00:05:00Z")),
-    *(event("k", event_time="2024-03-10T10:05:00.000Z"), event("l", event_time="2024-03-09T24:00:00.000Z")),
-    *(event("m", event_time="2024-03-09T00:04:59.999Z\n"), event("n", event_time="1969-12-31T23:59:59.999Z")),
-    *(event("123e4567-e89b-42d3-a456-426614174000", extra={"a": [1]}), '{"EVENT_ID": "o", "Seq": 1}'),
-    *(event("q", seq=2**63), event("r", seq=-(10**25)), event("s", seq=2**63 - 1)),
-    *('{"event_id": "p", "event_id": "p"}', '{"event_id": null, "score": 1E2, "seq": 1e2}'),
+    *UNREADABLE_EVENTS,
+    "{}",
+    f"{event()},{event()}",
+    event(score="41.5"),
+    event(),
+    event(score=99),
+    f" \n{event('b')}\n",
+    event("c", seq=1.0, score=3, won="true"),
+    event("d", seq=-1, items=["a", 1]),
+    event("e", items=[], player=None),
+    event("f", items=[None], player=[1]),
+    event(5, seq="1", items="rope"),
+    event("g", player={"id": "7", "team": ""}),
+    event("h", score=-1e300, won=None),
+    event("i", event_time="2024-02-30T00:00:00.000Z"),
+    event("j", event_time="2024-03-09T00:05:00Z"),
+    event("k", event_time="2024-03-10T10:05:00.000Z"),
+    event("l", event_time="2024-03-09T24:00:00.000Z"),
+    event("m", event_time="2024-03-09T00:04:59.999Z\n"),
+    event("n", event_time="1969-12-31T23:59:59.999Z"),
+    event("123e4567-e89b-42d3-a456-426614174000", extra={"a": [1]}),
+    '{"EVENT_ID": "o", "Seq": 1}',
+    event("q", seq=2**63),
+    event("r", seq=-(10**25)),
+    event("s", seq=2**63 - 1),
+    '{"event_id": "p", "event_id": "p"}',
+    '{"event_id": null, "score": 1E2, "seq": 1e2}',
 ]
 
 ATTRIBUTES = [
     None,
     [],
-    [None, {"attr_name": None, "attr_value": "x"}, {"attr_name": "a", "attr_value": "1"}, {"attr_name": "a", "attr_value": None}],
-    [{"attr_name": name, "attr_value": str(place)} for place, name in enumerate(["eventId", "a", "a=", "a", "🧭", "ｚ", ""])],
+    [None, (None, "x"), ("a", "1"), ("a", None)],
+    [("eventId", "0"), ("a", "1"), ("a=", "2"), ("a", "3"), ("🧭", "4"), ("ｚ", "5"), ("", "6")],
 ]
 
 
+def _game_messages():
+    """Every event once for each of four runs and for none, four to an hour, and one exact copy."""
+    sent = enumerate(product((12, 16, 17, 18, None), EVENTS))
+    rows = [
+        (n, run_id, at(f"00:00:{n % 7 * 2:02d}"), at("00:01") + timedelta(hours=n // 4), payload, ATTRIBUTES[n % 4])
+        for n, (run_id, payload) in sent
+    ]
+    return [*rows, rows[12]]
+
+
 def _topic_messages():
     """Every payload on a window edge, then late rows, ties, redeliveries, a burst and pauses of about five minutes."""
-    rows = [(n, n % 3 or None, at("00:05") - (n % 2) * MICROSECOND, at("00:06"), text) for n, text in enumerate(PAYLOADS)]
+    edges = (at("00:05"), at("00:05") - MICROSECOND)
+    rows = [(n, n % 3 or None, edges[n % 2], at("00:06"), text) for n, text in enumerate(PAYLOADS)]
     rows += [rows[9], rows[9], (9, 2, at("00:10"), at("13:00"), "changed, 4")]
     rows += [
         (100, 1, at("00:01"), at("00:07"), "Oru, 20"),
@@ -174,33 +232,33 @@ def _lookup_calls():
 
 
 def _publish_runs():
-    runs = [
-        *(("names", None, None, count) for count in (None, 22, 3, 0, -1, 700)),
-        *((topic, None, None, 2) for topic in (None, "", "../a/b", "007", "_hidden", "t" * 300)),
-        *(("games", "every_kind", qps, 5) for qps in (3, 10**12, 0, None)),
-        *(("odd", name, 7, 20) for name in ("extremes", "no_fields", "cut_off", "unknown_kind", "reversed", "Every_Kind")),
-        ("games", "every_kind", 1, None),
-    ]
+    templates = ("extremes", "no_fields", "cut_off", "unknown_kind", "reversed", "Every_Kind")
+    runs = [("names", None, None, count) for count in (None, 22, 3, 0, -1, 700)]
+    runs += [(topic, None, None, 2) for topic in (None, "", "../a/b", "007", "_hidden", "t" * 300)]
+    runs += [("games", "every_kind", qps, 5) for qps in (3, 10**12, 0, None)]
+    runs += [("odd", name, 7, 20) for name in templates]
+    runs += [("games", "every_kind", 1, None)]
     return [(n, *run, at("09:58:00.000500", day=10)) for n, run in enumerate(runs)]
 
 
 AWKWARD_ROWS = {
     "topic_messages": _topic_messages(),
-    "game_messages": [
-        (n, (12, 16, 17, 18, None)[n // len(EVENTS)], at(f"00:00:{n % 7 * 2:02d}"), at("00:01") + timedelta(hours=n // 4))
-        + (EVENTS[n % len(EVENTS)], ATTRIBUTES[n % 4])
-        for n in [*range(5 * len(EVENTS)), 12]
-    ],
+    "game_messages": _game_messages(),
     "publish_runs": _publish_runs(),
     "message_templates": TEMPLATES,
-    "text_lines": [(-5 + 3 * n, "notes.txt", line) for n, line in enumerate([LINES[26], *LINES])],
+    "text_lines": [(-5 + 3 * n, "notes.txt", line) for n, line in enumerate(LINES)],
     "text_files": list(enumerate(FILE_TEXTS, start=-2)),
     "keyword_rules": list(enumerate(KEYWORDS, start=-3)),
     "contact_lines": _contact_lines(),
     "contact_rows": [
-        *[("ann", "ann@example.com", 5)] * 2,
-        *[("kept", "kept@example.com", None)] * 2,
-        *(("bob", "bob@example.com", None), ("di", "", 3), (None, None, None), ("ed", "ed@example.com", -1)),
+        ("ann", "ann@example.com", 5),
+        ("ann", "ann@example.com", 5),
+        ("kept", "kept@example.com", None),
+        ("kept", "kept@example.com", None),
+        ("bob", "bob@example.com", None),
+        ("di", "", 3),
+        (None, None, None),
+        ("ed", "ed@example.com", -1),
     ],
     "contact_cells": _contact_cells(),
     "lookup_calls": _lookup_calls(),

@@ -11,7 +11,8 @@ def _is_run_tag(tag: str) -> bool:
 def test_strict_loads_end_at_the_last_clean_day_with_a_tag_per_run(spark, dataset):
     stores = contacts.contacts_to_two_stores(spark, dataset.path)
     assert_rows(stores.drop("cell_value"), dataset.query(STRICTLY_LOADED_STORES_WITHOUT_TAG))
-    days, tags = zip(*stores.where("store = 'cells'").select("load_date", "cell_value").distinct().collect(), strict=True)
+    runs = stores.where("store = 'cells'").select("load_date", "cell_value").distinct().collect()
+    days, tags = zip(*runs, strict=True)
     assert len(days) == len(set(days)) == len(set(tags))
     assert all(map(_is_run_tag, tags))
 

@@ -55,7 +55,8 @@ def test_key_filter_passes_every_known_line_and_few_others(spark, dataset):
     answers = _by(records(cells.approx_known_row_keys(spark, dataset.path)), "line_id")
     exact = _by(dataset.records(KNOWN_LINES), "line_id")
     assert answers.keys() == exact.keys()
-    passed, stopped = ({exact[key]["line"] for key in exact if answers[key]["maybe_known"] is flag} for flag in (True, False))
+    passed = {row["line"] for key, row in exact.items() if answers[key]["maybe_known"] is True}
+    stopped = {row["line"] for key, row in exact.items() if answers[key]["maybe_known"] is False}
     unknown = {row["line"] for row in exact.values() if not row["known"]}
     assert passed ^ stopped == {row["line"] for row in exact.values()}
     assert stopped <= unknown
@@ -66,7 +67,8 @@ def test_forecast_covers_the_last_day_and_is_no_worse_than_hourly_means(spark, d
     forecast = _by(records(windows.forecast_window_volume(spark, dataset.path)), "window_start")
     baseline = _by(dataset.records(LAST_DAY_VOLUMES_AND_HOURLY_MEANS), "window_start")
     assert len(forecast) == 288
-    assert {key: row["actual"] for key, row in forecast.items()} == {key: row["actual"] for key, row in baseline.items()}
+    assert forecast.keys() == baseline.keys()
+    assert all(row["actual"] == baseline[key]["actual"] for key, row in forecast.items())
     assert all(0 <= row["predicted"] < math.inf for row in forecast.values())
     error = sum(abs(row["predicted"] - row["actual"]) for row in forecast.values())
     assert error <= 1.1 * sum(abs(row["hourly_mean"] - row["actual"]) for row in baseline.values())

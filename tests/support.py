@@ -125,9 +125,10 @@ class Inbox:
         """Add one file. A message is its (time, payload), or a dictionary of the columns that matter."""
         rows = []
         for message in messages:
-            given = message if isinstance(message, dict) else {"publish_time": at(message[0]), "payload": message[1]}
-            published = given.get("publish_time", at("00:00"))
-            rows.append({"message_id": next(self._numbers), "publish_time": published, "delivery_time": published} | given)
+            if isinstance(message, tuple):
+                message = {"publish_time": at(message[0]), "payload": message[1]}
+            time = message.get("publish_time", at("00:00"))
+            rows.append({"message_id": next(self._numbers), "publish_time": time, "delivery_time": time} | message)
         draft = self.folder / "_draft"
         write_parquet(draft, COLUMNS["game_messages"] | {"heartbeat": pa.bool_()}, rows)
         draft.rename(self.folder / f"{next(self._numbers)}.parquet")

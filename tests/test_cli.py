@@ -25,7 +25,8 @@ def test_every_command_explains_itself_and_insists_on_its_options(command, capsy
 def test_grep(path):
     Path(path("in.txt")).write_text("b a\nc\n")
     _run("grep", "--keywords", "a", "b", source=path("in.txt"), output_folder=path("out"))
-    assert {file.name: file.read_text() for file in Path(path("out")).iterdir()} == {"a.txt": "b a\n", "Unknown.txt": "c\n"}
+    contents = {file.name: file.read_text() for file in Path(path("out")).iterdir()}
+    assert contents == {"a.txt": "b a\n", "Unknown.txt": "c\n"}
 
 
 def test_seeded_topic_is_counted_once_a_heartbeat_closes_its_window(spark, path, capsys):

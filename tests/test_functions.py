@@ -31,7 +31,7 @@ def test_words_are_split_at_single_spaces(check):
 
 
 def test_integers_are_ascii_digits_without_padding(check):
-    check(parse_integer, {"+05": 5, "-0": 0, " 5": None, "5\n": None, "5.0": None, "٣": None, str(2**63): None, "": None})
+    check(parse_integer, {"+05": 5, "-0": 0} | dict.fromkeys([" 5", "5\n", "5.0", "٣", str(2**63), ""]))
 
 
 def test_key_and_number_lose_their_padding(check):
@@ -59,13 +59,15 @@ def test_instants_are_utc_in_any_session(check):
 
 
 def test_only_real_instants_in_the_exact_form_parse(check):
-    refused = ["2024-02-30T00:00:00.000Z", "2024-03-09T00:04:60.000Z", "2024-03-09T00:04:59Z", "0000-01-01T00:00:00.000Z"]
+    refused = ["2024-02-30T00:00:00.000Z", "2024-03-09T00:04:60.000Z"]
+    refused += ["2024-03-09T00:04:59Z", "0000-01-01T00:00:00.000Z"]
     check(times.parse_instant, {"2024-03-09T00:04:59.999Z": at("00:04:59.999")} | dict.fromkeys(refused))
 
 
 def test_only_one_complete_json_value_is_accepted(spark):
     # Broken JSON, made up for this test.
-    broken = ["", " ", "{} x", "{}]", "{},1", "{},1]", "1 2", '{"a":1,}', "{'a':1}", "NaN", "01", '"a\nb"', "[", "[1", '"', None]
+    broken = ["", " ", "{} x", "{}]", "{},1", "{},1]", "1 2"]
+    broken += ['{"a":1,}', "{'a':1}", "NaN", "01", '"a\nb"', "[", "[1", '"', None]
     complete = ["null", " 1 ", '"]"', "[]", '{"a":1,"a":2}', "{}\n"]
     texts = literal_rows(spark, [(text,) for text in broken + complete], "text string")
     accepted = json_values.with_json_value(texts, "text", into="value").where("value IS NOT NULL").select("text")

@@ -42,7 +42,8 @@ def test_clustering_recovers_planted_themes_and_their_words(spark):
 
 
 def test_sample_depends_on_the_seed_but_not_on_the_partitioning(spark):
-    lines = literal_rows(spark, [(n, *row) for n, row in enumerate(_themed_lines(200))], "line_id long, label string, line string")
+    rows = [(n, *row) for n, row in enumerate(_themed_lines(200))]
+    lines = literal_rows(spark, rows, "line_id long, label string, line string")
     drawn = sample_per_label(lines, 10, seed=1)
     assert_rows(sample_per_label(lines.repartition(3, "line"), 10, seed=1), drawn)
     assert bag(sample_per_label(lines, 10, seed=2)) != bag(drawn)

@@ -107,6 +107,7 @@ def test_retries_ask_only_about_open_lines_and_keep_the_rest_for_replay(spark, p
 def test_cache_outlives_its_job_and_never_holds_failures(spark, path):
     sixth, seventh = date(2024, 3, 6), date(2024, 3, 7)
     for day, failing in ((sixth, {"b"}), (seventh, ()), (seventh, ())):
-        LookupCache(spark, path("cache")).resolve(_lines(spark, "a", "b"), day, _recording_service(path("log"), failing))
+        service = _recording_service(path("log"), failing)
+        LookupCache(spark, path("cache")).resolve(_lines(spark, "a", "b"), day, service)
     assert _asked(path("log")) == ["a", "b", "b"]
     assert_rows(read_table(spark, path("cache")), [("a", "A", sixth), ("b", "B", seventh)])

@@ -85,8 +85,8 @@ def test_seeding_is_reproducible_and_can_draw_its_numbers(spark, topics):
     seed_topic(topics, "first", 300, ["a", "b"], run_id=1, draw_numbers=True)
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         seed_topic(topics, "second", 300, ["a", "b"], run_id=1, draw_numbers=True)
-    first, second = (topics.read().where(F.col("topic") == name).select("seq", "payload") for name in ("first", "second"))
-    assert_rows(first, second)
+    first = topics.read().where("topic = 'first'").select("seq", "payload")
+    assert_rows(topics.read().where("topic = 'second'").select("seq", "payload"), first)
     assert {row.payload for row in first.collect()} == {f"{name}, {n}" for name in "ab" for n in range(1, 10)}
     with pytest.raises(ValueError, match="positive number"):
         seed_topic(topics, "third", 0, ["a"])

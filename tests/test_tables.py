@@ -28,7 +28,8 @@ def rows(spark):
 
 @pytest.fixture
 def failing(spark):
-    return spark.range(4).select(F.lit("a").alias("day"), F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(1).alias("n"))
+    n = F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(1)
+    return spark.range(4).select(F.lit("a").alias("day"), n.alias("n"))
 
 
 def test_append_creates_the_table_and_takes_each_commit_once(spark, rows, path):
@@ -126,8 +127,8 @@ def test_cell_store_keeps_versions_until_cleaned(spark, path):
         return (key, "cf", "q", at(time), value)
 
     store = CellStore(spark, path("cells"))
-    for versions in ([version("01:00", b"old"), version("03:00", b"z")], [version("03:00", b""), version("02:00", b"late")]):
-        store.put(literal_rows(spark, versions, CELL_SCHEMA))
+    store.put(literal_rows(spark, [version("01:00", b"old"), version("03:00", b"z")], CELL_SCHEMA))
+    store.put(literal_rows(spark, [version("03:00", b""), version("02:00", b"late")], CELL_SCHEMA))
     with pytest.raises(Exception, match="must not be empty"):
         store.put(literal_rows(spark, [version("04:00", b"x"), version("04:00", b"x", key=b"")], CELL_SCHEMA))
     assert store.versions().count() == 3

@@ -52,7 +52,8 @@ def test_no_keyword_leads_out_of_the_output_folder(spark, tmp_path, path):
     (tmp_path / "in.txt").write_text("\n".join(keywords))
     grep_files(spark, path("in.txt"), path("files"), keywords)
     grep_folders(spark, path("in.txt"), path("folders"), keywords)
-    route_by_rules(read_lines(spark, path("in.txt")), literal_rows(spark, enumerate(keywords), "rule_id long, keyword string"), path("rules"))
+    rules = literal_rows(spark, enumerate(keywords), "rule_id long, keyword string")
+    route_by_rules(read_lines(spark, path("in.txt")), rules, path("rules"))
     assert {entry.name for entry in tmp_path.iterdir()} == {"in.txt", "files", "folders", "rules"}
     names = ["%2E.%2Fup.txt", "%5Fx.txt", "a%3A%2A.txt"]
     assert_rows(read_lines_by_file(spark, path("files")), zip(names, keywords, strict=True))
