@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import Any, get_args, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -155,6 +156,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _shown(default: Any) -> str:
+    return f"{default.total_seconds():g}" if isinstance(default, timedelta) else str(default)
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -218,7 +223,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif kind is not SparkSession:
             default = parameters[name].default
             required = default is inspect.Parameter.empty
-            note = "required" if required else "default: %(default)s"
+            note = None if required or not default else f"default: {_shown(default)}"
             option = f"--{name.replace('_', '-')}"
             parser.add_argument(option, required=required, default=default, help=note, **_SPELLINGS.get(kind, {}))
 
@@ -252,7 +257,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("brookmill").setLevel(logging.INFO)
-    result = _call(COMMANDS[options.command], build_session(), options)
+    try:
+        result = _call(COMMANDS[options.command], build_session(), options)
+    except (ValueError, OSError, AnalysisException) as error:
+        raise SystemExit(f"brookmill {options.command}: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

@@ -8,11 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+WORD_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def strip_trailing(text: Column, character: str) -> Column:
     """Remove every ``character`` from the end."""
-    return F.when(text.endswith(character), F.rtrim(text, F.lit(character))).otherwise(text)
+    # The look-behind lets a match start only where a run does, so a long inner run is read just once.
+    last_run = rf"(?<!{re.escape(character)}){re.escape(character)}++\z"
+    return F.when(text.endswith(character), F.regexp_replace(text, last_run, "")).otherwise(text)
 
 
 def split_fields(text: Column, separator: str = ",") -> Column:

@@ -1,80 +1,49 @@
-"""Learning what lines are about, to improve keyword routing.
+"""Grouping lines by what they are about.
 
-Words are hashed into a fixed number of features, so the models stay the same size however large the vocabulary.
+The model is a mixture of word distributions, one per theme, fitted by expectation-maximization (Nigam et al., "Text
+Classification from Labeled and Unlabeled Documents using EM", 2000). On lines of a dozen words it finds themes where
+k-means only splits by the commonest words. Words are hashed into a fixed number of features, so the model that is
+sent to the tasks, and the counts that come back, stay the same size however much text there is.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brookmill.functions.text import WORD_SEPARATORS
 from brookmill.operators.ordering import top_per_key
-from brookmill.session import cached, materialize
+from brookmill.session import cached, materialize, ship_with_tasks
 
-_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
-_ROUTER_FEATURES = 1 << 17
-_THEME_FEATURES = 1 << 15
-# Most hashed features never occur. Full add-one smoothing over all of them would drown a small class's counts.
-_SMOOTHING = 0.05
+ship_with_tasks(__name__)
 
+_FEATURES = 1 << 16
+_INITIAL_NOISE = 0.3
 
-def train_router(labelled: DataFrame, keywords: Sequence[str]) -> PipelineModel | None:
-    """A naive Bayes model that predicts ``label`` from ``line``; None if there are no rows.
 
-    The model removes the keywords from every text it sees, so it has to learn from the words around them.
-    """
-    labels = sorted(label for (label,) in labelled.select("label").distinct().collect())
-    if not labels:
-        return None
-    separators = "|".join([*map(re.escape, keywords), _SEPARATORS])
-    features = [
-        RegexTokenizer(inputCol="line", outputCol="words", pattern=separators, toLowercase=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_ROUTER_FEATURES, binary=True),
-    ]
-    classes = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
-    training = PipelineModel([*features, classes]).transform(labelled)
-    classifier = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=labels)
-    return PipelineModel([*features, classifier, naming])
-
-
-def suggest_labels(lines: DataFrame, router: PipelineModel | None) -> DataFrame:
-    """Add the ``suggested`` label and the model's ``confidence`` in it; both are null without a model."""
-    if router is None:
-        return lines.withColumns({"suggested": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return router.transform(lines).select(*lines.columns, "suggested", confidence.alias("confidence"))
-
-
-def assign_themes(lines: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Cluster distinct lines by the cosine of their TF-IDF vectors: ``line``, ``copies``, ``words``, ``theme``.
-
-    Repeated lines count once, so boilerplate cannot pull a theme towards itself. The theme is null for a line
-    without any word that tells lines apart.
+def assign_themes(lines: DataFrame, themes: int, seed: int, passes: int = 15) -> DataFrame:
+    """Per distinct ``line``: its ``copies``, its distinct ``words`` and its ``theme``, which is null without words.
+
+    Repeated lines count once, so boilerplate cannot pull a theme towards itself.
     """
-    words = F.array_distinct(F.array_remove(F.split("line", _SEPARATORS), ""))
-    texts = materialize(lines.groupBy("line").agg(F.count("*").alias("copies"))).withColumn("words", words)
-    unassigned = texts.withColumn("theme", F.lit(None).cast("int"))
-    if texts.isEmpty():
-        return unassigned
-    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_THEME_FEATURES, binary=True).transform(texts)
-    weighted = IDF(inputCol="hashed", outputCol="features", minDocFreq=2).fit(hashed).transform(hashed).drop("hashed")
-    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    with cached(weighted):
-        vectors = weighted.where(has_direction)
-        if vectors.isEmpty():
-            return unassigned
-        model = KMeans(k=themes, distanceMeasure="cosine", predictionCol="theme", seed=seed).fit(vectors)
-        assigned = model.transform(vectors).unionByName(weighted.where(~has_direction), allowMissingColumns=True)
-        return materialize(assigned.drop("features"))
+    words = F.array_distinct(F.array_remove(F.split("line", WORD_SEPARATORS), ""))
+    features = F.transform("words", lambda word: F.pmod(F.hash(F.lower(word)), F.lit(_FEATURES))).alias("features")
+    texts = materialize(lines.groupBy("line").agg(F.count("*").alias("copies")).withColumn("words", words))
+    model = np.random.default_rng(seed).normal(0, _INITIAL_NOISE, (themes, _FEATURES))
+    with cached(texts.select(features)) as vectors:
+        for _ in range(passes):
+            model = _log_probabilities(_expected_counts(vectors, model))
+    shared = lines.sparkSession.sparkContext.broadcast(model)
+
+    def likeliest(batch: pa.Array) -> pa.Array:
+        return pa.array(_memberships(batch, shared.value).argmax(axis=0), pa.int32())
+
+    theme = F.when(F.size("words") > 0, F.arrow_udf(likeliest, "int")(features))
+    return materialize(texts.withColumn("theme", theme))
 
 
 def describe_themes(assigned: DataFrame, words: int) -> DataFrame:
@@ -103,3 +72,39 @@ def describe_themes(assigned: DataFrame, words: int) -> DataFrame:
         F.get("ranked.word", 0).alias("proposed_keyword"),
         F.get("ranked.word_lines", 0).alias("keyword_lines"),
     )
+
+
+def _memberships(lines: pa.ListArray, model: np.ndarray) -> np.ndarray:
+    """For each theme and line, the probability that the line is on that theme."""
+    features, owners = lines.flatten().to_numpy(), lines.value_parent_indices().to_numpy()
+    scores = np.stack([np.bincount(owners, theme[features], len(lines)) for theme in model])
+    odds = np.exp(scores - scores.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def _expected_counts(vectors: DataFrame, model: np.ndarray) -> np.ndarray:
+    """One pass over the lines: how often each theme uses each feature, with every line shared out by ``model``."""
+    columns = [f"theme_{index}" for index in range(len(model))]
+    shared = vectors.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(shared.value)
+        for (lines,) in (batch.columns for batch in batches):
+            features, owners = lines.flatten().to_numpy(), lines.value_parent_indices().to_numpy()
+            sums += [np.bincount(features, shares[owners], _FEATURES) for shares in _memberships(lines, shared.value)]
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([used, *sums[:, used]], ["feature", *columns])
+
+    schema = ", ".join(["feature bigint", *(f"{name} double" for name in columns)])
+    features, *totals = vectors.mapInArrow(count, schema).groupBy("feature").sum(*columns).toArrow().columns
+    shared.destroy()
+    counts = np.zeros_like(model)
+    counts[:, features.to_numpy()] = [total.to_numpy() for total in totals]
+    return counts
+
+
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    """Each theme's word distribution, smoothed towards that of all lines so that rare words decide little."""
+    smoothed = counts + counts.mean(axis=0) + 1
+    totals = smoothed[:, counts.any(axis=0)].sum(axis=1, keepdims=True)
+    return np.log(smoothed / np.maximum(totals, 1))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.text import word_count
+from brookmill.operators.classifier import suggest_labels, train_router
 from brookmill.operators.contacts import CONTACT_COLUMNS, parse_contacts, word_contact_lines
 from brookmill.operators.routing import DEFAULT_LABEL, greedy_keywords, label_lines, sample_per_label, unrouted_lines
-from brookmill.operators.themes import assign_themes, describe_themes, suggest_labels, train_router
+from brookmill.operators.themes import assign_themes, describe_themes
 from brookmill.plans.inputs import KEYWORDS, SEED
 from brookmill.session import work_path
 from brookmill.sinks.text_files import write_documents, write_lines

@@ -46,6 +46,11 @@ def test_enriched_load_with_a_call_log(spark, awkward, path):
     assert_rows(read_table(spark, path("t")).select("uuid", "name"), [("stray", "nobody asked"), ("ERROR", "other")])
 
 
+def test_mistakes_are_reported_in_one_line(path):
+    with pytest.raises(SystemExit, match="brookmill clean-cells: there is no table at"):
+        _run("clean-cells", cells=path("mistyped"))
+
+
 def test_plan_result_can_be_saved(spark, awkward, path):
     _run("plan", name="text.words_per_line", data=awkward.path, output=path("out"))
     assert spark.read.parquet(path("out")).count() == len(awkward.query("FROM text_lines"))

@@ -4,9 +4,10 @@ from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 
+from brookmill.operators.classifier import suggest_labels, train_router
 from brookmill.operators.forecast import backtest_last_day
 from brookmill.operators.routing import sample_per_label
-from brookmill.operators.themes import assign_themes, describe_themes, suggest_labels, train_router
+from brookmill.operators.themes import assign_themes, describe_themes
 from brookmill.session import literal_rows
 from tests.support import assert_rows, at, bag
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brookmill.jobs.publishing import repeat_sample_file, seed_runs, seed_topic
-from brookmill.operators.generation import stamped_numbers, ticks_due, with_templated_payloads
+from brookmill.operators.generation import stamped_numbers, templated_payload, ticks_due
 from brookmill.session import literal_rows, scoped_settings
 from brookmill.sinks.tables import read_table
 from brookmill.sinks.topics import Topics
@@ -65,7 +65,7 @@ def test_messages_do_not_depend_on_how_time_or_work_is_split(spark):
 
     def messages(since, until, seed=1):
         ticks = ticks_due(runs, F.lit(since and at(since)).cast("timestamp"), F.lit(at(until)))
-        return bag(with_templated_payloads(ticks, {"game": EVERY_KIND}, seed))
+        return bag(ticks.withColumn("payload", templated_payload({"game": EVERY_KIND}, seed)))
 
     whole = messages(None, "00:00:10")
     assert whole.total() == 10 + 71
