@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 # The one accepted text form of an instant, such as 2024-03-09T00:04:59.999Z.
+_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 _INSTANT_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
@@ -61,33 +62,20 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_micros(F.unix_date(day) * micros(DAY))
 
 
-def _clock_digits(instant: Column, unit: timedelta, within: timedelta, width: int) -> Column:
-    count = quotient(F.pmod(F.unix_micros(instant), F.lit(micros(within))), micros(unit))
-    return F.lpad(count.cast("string"), width, "0")
+def on_utc_day(instant: Column, day: date) -> Column:
+    """Whether ``instant`` lies in a UTC day, as a range, which a Parquet scan can use to skip data."""
+    start = datetime.combine(day, time(), UTC)
+    return (instant >= F.lit(start)) & (instant < F.lit(start + DAY))
 
 
-def day_text(instant: Column) -> Column:
-    """Text like ``2024-03-09``."""
-    return utc_date(instant).cast("string")
-
-
-def hour_text(instant: Column) -> Column:
-    """Text like ``2024-03-09T07``."""
-    return F.concat(day_text(instant), F.lit("T"), _clock_digits(instant, HOUR, DAY, 2))
+def utc_text(instant: Column, pattern: str) -> Column:
+    """Like ``date_format``, which always uses the session's time zone, but in UTC."""
+    return F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": pattern})
 
 
 def instant_text(instant: Column) -> Column:
     """Text like ``2024-03-09T00:04:59.999Z``, cut to milliseconds."""
-    return F.concat(
-        hour_text(instant),
-        F.lit(":"),
-        _clock_digits(instant, MINUTE, HOUR, 2),
-        F.lit(":"),
-        _clock_digits(instant, SECOND, MINUTE, 2),
-        F.lit("."),
-        _clock_digits(instant, MILLISECOND, SECOND, 3),
-        F.lit("Z"),
-    )
+    return utc_text(instant, _INSTANT_FORMAT)
 
 
 def parse_instant(text: Column) -> Column:
@@ -97,6 +85,6 @@ def parse_instant(text: Column) -> Column:
 
 def reporting_periods(instant: Column) -> Column:
     """A generator of three (grain, period) rows: the hour and the day of ``instant``, and all time."""
-    periods = {"hour": hour_text(instant), "day": day_text(instant), "all": F.lit("all")}
+    periods = {"hour": utc_text(instant, "yyyy-MM-dd'T'HH"), "day": utc_text(instant, "yyyy-MM-dd"), "all": F.lit("all")}
     rows = [F.struct(F.lit(grain).alias("grain"), period.alias("period")) for grain, period in periods.items()]
     return F.inline(F.array(*rows))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brookmill.functions.times import DAY, utc_date, utc_midnight
+from brookmill.functions.times import DAY, on_utc_day, utc_midnight
 from brookmill.jobs.enrichment import LookupCache, retry_lookups
 from brookmill.operators.contacts import load_dates
 from brookmill.operators.enrichment import enrich, enrich_as_of, hourly_service_health
@@ -53,7 +53,7 @@ def enrich_by_live_service(spark: SparkSession, sf_dir: str, connect: Callable |
 
 def enrich_with_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Look up each distinct line until it succeeds, four times at most. Attempt k plays the line's k-th logged call."""
-    calls = load_table(spark, sf_dir, "lookup_calls")
+    calls = load_table(spark, sf_dir, "lookup_calls").drop("latency_ms")
     attempts = top_per_key(calls, ["lookup_key"], ["called_at", "call_id"], MAX_ATTEMPTS, into="attempt")
     successes = materialize(attempts.where(call_succeeded()))
 
@@ -70,7 +70,7 @@ def enrich_with_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
     successes = load_table(spark, sf_dir, "lookup_calls").where(call_succeeded())
     cache = LookupCache(spark, work_path(spark, "lookup-cache"))
     for day in load_dates(lines):
-        service = logged_service(successes.where(utc_date(F.col("called_at")) == day))
+        service = logged_service(successes.where(on_utc_day(F.col("called_at"), day)))
         cache.resolve(lines.where(F.col("load_date") == day), day, service)
     return cache.served(lines)
 

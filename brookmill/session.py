@@ -22,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation makes up most of the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark's default timestamp encoding has no statistics, so filters on time could not skip any data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -69,13 +69,13 @@ def write_single_files(rows: DataFrame, folder: str, names: Sequence[str], keep_
     return [(target / names[file_no]).path for file_no in finished]
 
 
-def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``text``, byte for byte, to the file called ``file_name``. Adjacent rows of one task may share a file.
+def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str] = (), opening: str = "") -> None:
+    """Write ``opening`` and then ``text``, byte for byte, to the file called ``file_name``.
 
-    Spark's text writer can neither name its files nor leave out a line end, so the tasks write these themselves.
+    Adjacent rows of one task may share a file. Spark's text writer can neither name its files nor leave out a line
+    end, so the tasks write these themselves.
     """
-    Location(documents.sparkSession, folder).make_folder()
-    uri = re.sub(r"^s3a:", "s3:", folder)
+    uri = re.sub(r"^s3a:", "s3:", Location(documents.sparkSession, folder).make_folder().uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
@@ -85,6 +85,7 @@ def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[st
             files.create_dir(parent)
             draft = f"{parent}/_draft-{uuid.uuid4().hex}"
             with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+                stream.write(opening.encode())
                 for *_, content in chunks:
                     stream.write(content)
             files.move(draft, f"{parent}/{safe_file_name(steps[-1])}")
@@ -103,7 +104,7 @@ def write_landing_files(lines: DataFrame, folder: str) -> None:
     files = lines.hint("rebalance", "load_date", "file_name").sortWithinPartitions("load_date", "file_name", "line_id")
     piece = F.concat(F.lit("piece-"), F.spark_partition_id().cast("string"), F.lit("-"), "file_name")
     pieces = files.withColumns({"file_name": piece, "text": F.concat("line", F.lit("\n"))})
-    write_documents(pieces, folder, partition_by=["load_date"])
+    write_documents(pieces, folder, partition_by=["load_date"], opening=BYTE_ORDER_MARK)
 
 
 def _write_text(lines: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -115,17 +116,12 @@ def _guard_first_line(is_first: Column) -> Column:
     return F.concat(F.when(at_risk, BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
 
 
-def _numbered_folders(parent: Location) -> dict[int, Location]:
-    folders = {int(child.name.partition("=")[2]): child for child in parent.children()}
-    return {number: folders[number] for number in sorted(folders)}
-
-
 def _join_parallel_pieces(rows: DataFrame, staging: Location) -> dict[int, Location]:
     _write_text(rows, staging.path, ["file_no", "section"])
     finished = {}
-    for file_no, folder in _numbered_folders(staging).items():
+    for file_no, folder in staging.numbered().items():
         pieces = []
-        for section in _numbered_folders(folder).values():
+        for section in folder.numbered().values():
             for part in section.children():
                 pieces.append(folder / f"piece-{len(pieces)}")
                 part.move_to(pieces[-1])
@@ -140,4 +136,4 @@ def _join_parallel_pieces(rows: DataFrame, staging: Location) -> dict[int, Locat
 def _stream_each_file(rows: DataFrame, staging: Location) -> dict[int, Location]:
     is_first = F.lag("section").over(Window.partitionBy("file_no").orderBy("section")).isNull()
     _write_text(rows.select("file_no", _guard_first_line(is_first)), staging.path, ["file_no"])
-    return {file_no: folder.children()[0] for file_no, folder in _numbered_folders(staging).items()}
+    return {file_no: folder.children()[0] for file_no, folder in staging.numbered().items()}

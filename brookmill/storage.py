@@ -27,8 +27,14 @@ class Location:
 
     @property
     def name(self) -> str:
+        """The last step of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute, escaped address, with its scheme."""
+        return self._fs.makeQualified(self._handle).toUri().toASCIIString()
+
     @cached_property
     def _path_class(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
@@ -42,6 +48,7 @@ class Location:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._fs.exists(self._handle)
 
     def size(self) -> int:
@@ -55,7 +62,13 @@ class Location:
         names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._handle))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def numbered(self) -> dict[int, Location]:
+        """The subfolders ``<column>=<integer>`` of a partitioned write, in the order of their numbers."""
+        folders = {int(child.name.partition("=")[2]): child for child in self.children()}
+        return {number: folders[number] for number in sorted(folders)}
+
     def make_folder(self) -> Location:
+        """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._handle)
         return self
 

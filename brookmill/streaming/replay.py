@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from brookmill.functions.times import EPOCH, period_number
 from brookmill.session import cluster_memory, literal_rows, scratch_path, shuffle_width, work_path
@@ -28,33 +28,31 @@ class Feed:
 
     def __init__(self, rows: DataFrame, time_column: str, folder: str, slice_length: timedelta = SLICE):
         spark = rows.sparkSession
-        self._time_column = time_column
+        self._heartbeat_schema = f"{time_column} timestamp, heartbeat boolean"
+        self._waiting = Location(spark, folder) / "waiting"
         self._topic = (Location(spark, folder) / "released").make_folder()
-        waiting = Location(spark, folder) / "waiting"
         sliced = rows.withColumn("slice", period_number(rows[time_column], slice_length))
         # Dictionary encoding doubles the time to write these short-lived files and hardly shrinks them.
-        sliced.write.option("parquet.enable.dictionary", False).partitionBy("slice").parquet(waiting.path)
-        self._slices = {
-            EPOCH + (int(child.name.partition("=")[2]) + 1) * slice_length: child for child in waiting.children()
-        }
-        schema = StructType(rows.schema.fields[:]).add("heartbeat", "boolean")
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self._topic.path)
+        sliced.write.option("parquet.enable.dictionary", False).partitionBy("slice").parquet(self._waiting.path)
+        self._slices = {EPOCH + (number + 1) * slice_length: part for number, part in self._waiting.numbered().items()}
+        reader = spark.readStream.schema(f"{rows.schema.toDDL()}, heartbeat boolean")
+        stream = reader.parquet(self._topic.path, recursiveFileLookup=True)
         self.subscription = Subscription(stream, work_path(spark, "checkpoint"), drain=True)
 
     def waiting_bytes(self) -> dict[datetime, int]:
         """The size of each unreleased slice, by the instant at which it ends."""
-        return {end: folder.size() for end, folder in self._slices.items()}
+        return {end: part.size() for end, part in self._slices.items()}
 
-    def release(self, until: datetime | None = None) -> None:
-        """Release the slices that have ended by ``until``, or all of them."""
+    def release(self, until: datetime | None = None, heartbeat: datetime | None = None) -> None:
+        """Release, all at once, the slices that have ended by ``until`` (or every one) and a ``heartbeat``."""
+        batch = (self._waiting / uuid.uuid4().hex).make_folder()
         for end in [end for end in self._slices if until is None or end <= until]:
-            folder = self._slices.pop(end)
-            folder.move_to(self._topic / folder.name)
-
-    def heartbeat(self, instant: datetime) -> None:
-        """Tell the subscriber that time has reached ``instant``."""
-        beat = literal_rows(self._topic.spark, [(instant, True)], f"{self._time_column} timestamp, heartbeat boolean")
-        beat.write.mode("append").parquet((self._topic / "heartbeats").path)
+            part = self._slices.pop(end)
+            part.move_to(batch / part.name)
+        if heartbeat:
+            beat = literal_rows(batch.spark, [(heartbeat, True)], self._heartbeat_schema)
+            beat.write.parquet((batch / "heartbeat").path)
+        batch.move_to(self._topic / batch.name)
 
 
 def replay(
@@ -66,31 +64,33 @@ def replay(
 ) -> None:
     """Run ``job`` to the end of ``inputs``, which maps each input's time column to its rows.
 
-    The job gets one subscription per input, and is resumed from its checkpoint for every batch. Consecutive slices
-    share a batch until it can keep the cluster busy or holds half of the input, unless ``slice_by_slice`` is set.
-    A ``quiet`` period is announced after the last slice, which closes the windows that are still open.
+    The job gets one subscription per input. Consecutive slices share a micro-batch until it can keep the cluster
+    busy or holds half of the input, unless ``slice_by_slice`` is set. A ``quiet`` period is announced with the last
+    slice, which closes the windows that are still open.
     """
     spark = next(iter(inputs.values())).sparkSession
     with scratch_path(spark, "replay") as folder:
         feeds = [Feed(rows, column, f"{folder}/{column}", slice_length) for column, rows in inputs.items()]
         sizes = sum((Counter(feed.waiting_bytes()) for feed in feeds), Counter())
         enough = 0 if slice_by_slice else min(sizes.total() // 2, shuffle_width(spark) * _BATCH_BYTES_PER_TASK)
-        too_large_for_heap = sizes.total() * _HEAP_EXPANSION > cluster_memory(spark)
-        subscriptions = [replace(feed.subscription, state_on_disk=too_large_for_heap) for feed in feeds]
-        for until in [*_batch_ends(sizes, enough), None]:
-            for feed in feeds:
-                feed.release(until)
-                if until is None and quiet and sizes:
-                    feed.heartbeat(max(sizes) + quiet)
-            job(*subscriptions).awaitTermination()
-
-
-def _batch_ends(sizes: Mapping[datetime, int], enough: int) -> list[datetime]:
-    """Where each batch but the last one ends."""
-    ends, gathered = [], 0
-    for end in sorted(sizes)[:-1]:
+        on_disk = sizes.total() * _HEAP_EXPANSION > cluster_memory(spark)
+        query = job(*(replace(feed.subscription, drain=False, state_on_disk=on_disk) for feed in feeds))
+        try:
+            for until in _batch_ends(sizes, enough):
+                heartbeat = until + quiet if quiet and until == max(sizes) else None
+                for feed in feeds:
+                    feed.release(until, heartbeat)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def _batch_ends(sizes: Mapping[datetime, int], enough: int) -> Iterator[datetime]:
+    gathered = 0
+    for end in sorted(sizes):
         gathered += sizes[end]
         if gathered >= enough:
-            ends.append(end)
+            yield end
             gathered = 0
-    return ends
+    if gathered:
+        yield max(sizes)

@@ -192,7 +192,7 @@ def _contact_lines():
         date(2024, 3, 6): GOOD_CONTACTS,
         date(2024, 3, 7): [*BAD_CONTACTS, "ann,ann@example.com,6", "ann,ann@example.com,5", "cy,cy@example.com"],
         date(2024, 3, 10): GOOD_CONTACTS[1:],
-        date(2024, 3, 11): ["a,b,c"],
+        date(2024, 3, 11): ["a,b,c", f"{BOM}first in its file"],
     }
     names = ["plain.csv", "", "_a b+c%20=d/é:*.csv"]
     lines = [(day, line) for day, load in loads.items() for line in load]

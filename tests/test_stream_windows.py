@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from brookmill.functions.times import DAY, utc_midnight
+from brookmill.functions.times import utc_midnight
 from brookmill.jobs.backfill import backfill_window_counts
 from brookmill.operators.rules import RuleMatcher
 from brookmill.operators.skew import HotKeys
@@ -12,7 +12,7 @@ from brookmill.sinks.tables import SnapshotTable, read_table
 from brookmill.sources.dataset import load_table
 from brookmill.streaming import windows
 from brookmill.streaming.contacts import match_lines_to_answers
-from brookmill.streaming.replay import replay
+from brookmill.streaming.replay import Feed
 from brookmill.streaming.routing import archive_and_count_rules
 from tests.support import assert_rows, at, failing_once
 
@@ -89,20 +89,19 @@ def test_archive_and_counts_agree_after_a_stop_between_them(spark, inbox, path,
     assert_rows(read_table(spark, path("counts")).select("label", "msg_count"), [("Oru", 2), ("Unknown", 1)])
 
 
-def test_salted_stream_join_gives_the_same_rows_and_ends_without_state(spark, awkward, path):
+def test_salted_stream_join_keeps_its_salts_across_a_stop_and_ends_without_state(spark, awkward, path):
     lines = load_table(spark, awkward.path, "contact_lines")
-    hot = HotKeys.find(lines, "line", min_rows=1)
-    queries = []
-
-    def job(requests, answers):
-        queries.append(match_lines_to_answers(requests, answers, path("table"), HotKeys() if queries else hot))
-        return queries[-1]
-
-    requests = lines.select(utc_midnight(lines.load_date).alias("requested_at"), "line")
-    replay(job, {"requested_at": requests, "called_at": load_table(spark, awkward.path, "lookup_calls")}, quiet=DAY)
-    assert len(queries) > 1
+    requests = Feed(lines.withColumn("requested_at", utc_midnight(lines.load_date)), "requested_at", path("lines"))
+    answers = Feed(load_table(spark, awkward.path, "lookup_calls"), "called_at", path("calls"))
+    first_sitting = (at("00:00", day=8), None, HotKeys.find(lines, "line", min_rows=1))
+    second_sitting = (None, at("00:00", day=20), HotKeys())
+    for until, heartbeat, hot in (first_sitting, second_sitting):
+        requests.release(until, heartbeat)
+        answers.release(until, heartbeat)
+        query = match_lines_to_answers(requests.subscription, answers.subscription, path("table"), hot)
+        query.awaitTermination()
     assert_rows(read_table(spark, path("table")), awkward.query(STREAM_MATCH_LINES_TO_ANSWERS))
-    assert [state.numRowsTotal for state in queries[-1].lastProgress.stateOperators] == [0, 0, 0]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [0, 0, 0]
 
 
 def test_backfill_replaces_only_its_own_days(spark, path):
