@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.jobs import backfill, contacts, grep, publishing
+from brookmill.jobs import backfill, contacts, grep, models, publishing
 from brookmill.operators.rules import RuleMatcher
 from brookmill.session import build_session
 from brookmill.sinks.cells import CellStore
@@ -26,7 +26,7 @@ from brookmill.sources.text_files import read_lines
 from brookmill.streaming import game_events, ingest, keyed, routing, windows
 from brookmill.streaming.contacts import append_contact_files, watch_landing_folder
 from brookmill.streaming.kafka import KAFKA_SCHEME, KafkaTopics
-from brookmill.streaming.publisher import template_publisher
+from brookmill.streaming.publisher import publish_templated_runs, template_publisher
 from brookmill.streaming.subscription import Subscription, subscribe
 from brookmill.streaming.throughput import measure_sustained_rate
 
@@ -100,13 +100,9 @@ def show(table: DataFrame) -> DataFrame:
     return table
 
 
-def plan(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
-    """Run a plan, such as windows.window_top_keys, over a stored dataset, and print or save its result."""
-    result = pkgutil.resolve_name(f"brookmill.plans.{name}")(spark, data)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return spark.read.parquet(output)
+def plan(spark: SparkSession, name: str, data: str) -> DataFrame:
+    """Run a plan, such as windows.window_top_keys, over a stored dataset."""
+    return pkgutil.resolve_name(f"brookmill.plans.{name}")(spark, data)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -114,6 +110,8 @@ COMMANDS: dict[str, Callable] = {
     "grep-sharded": grep.grep_folders,
     "report": report,
     "route-by-rules": route_by_rules,
+    "save-router": models.save_router,
+    "suggest-labels": models.suggest_with_router,
     "route-stream": routing.route_to_folders,
     "count-rules": routing.archive_and_count_rules,
     "ingest": ingest.ingest_messages,
@@ -137,10 +135,15 @@ COMMANDS: dict[str, Callable] = {
     "load-contacts": contacts.load_contacts,
     "load-enriched-contacts": contacts.load_enriched_contacts,
     "append-contacts": append_contacts,
+    "start-merge-table": contacts.start_merge_table,
+    "merge-contacts": contacts.merge_contacts,
+    "save-key-filter": models.save_key_filter,
+    "screen-lines": models.screen_lines,
     "seed-topic": publishing.seed_topic,
     "republish-missing": publishing.republish_missing,
     "repeat-sample": publishing.repeat_sample_file,
     "publish-template": publish_template,
+    "publish-runs": publish_templated_runs,
     "heartbeat": heartbeat,
     "measure-rate": measure_sustained_rate,
     "create-table": create_table,
@@ -248,7 +251,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function).replace("``", "")
-        _add_options(commands.add_parser(name, help=description.partition("\n")[0], description=description), function)
+        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        _add_options(command, function)
+        if get_type_hints(function)["return"] is DataFrame:
+            command.add_argument("--output", help="save the result to this new Parquet folder instead of printing it")
     return parser
 
 
@@ -263,5 +269,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"brookmill {options.command}: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)

@@ -85,6 +85,10 @@ def parse_instant(text: Column) -> Column:
 
 def reporting_periods(instant: Column) -> Column:
     """A generator of three (grain, period) rows: the hour and the day of ``instant``, and all time."""
-    periods = {"hour": utc_text(instant, "yyyy-MM-dd'T'HH"), "day": utc_text(instant, "yyyy-MM-dd"), "all": F.lit("all")}
+    periods = {
+        "hour": utc_text(instant, "yyyy-MM-dd'T'HH"),
+        "day": utc_text(instant, "yyyy-MM-dd"),
+        "all": F.lit("all"),
+    }
     rows = [F.struct(F.lit(grain).alias("grain"), period.alias("period")) for grain, period in periods.items()]
     return F.inline(F.array(*rows))

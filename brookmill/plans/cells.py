@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import utc_midnight
+from brookmill.jobs.models import save_key_filter, screen_lines
 from brookmill.operators.cells import line_cells, load_tag, row_snapshot
 from brookmill.operators.contacts import reconcile_stores
-from brookmill.operators.sketches import build_key_filter, screen_keys
 from brookmill.session import work_path
 from brookmill.sinks.cells import CellStore
-from brookmill.sinks.tables import replace_rows
 from brookmill.sources.dataset import load_table
 
 SNAPSHOT_INSTANT = datetime(2024, 2, 22, tzinfo=UTC)
@@ -47,10 +46,9 @@ def store_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_known_row_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save a Bloom filter of the store's row keys, and use it to tell which incoming lines are certainly new."""
-    summary = build_key_filter(load_table(spark, sf_dir, "contact_cells"), F.col("row_key"))
-    saved = replace_rows(summary, work_path(spark, "row-key-filter")).read()
-    lines = load_table(spark, sf_dir, "contact_lines").where(F.col("line") != "")
-    return screen_keys(lines, F.col("line").cast("binary"), saved).select("line_id", "maybe_known")
+    summary = work_path(spark, "row-key-filter")
+    save_key_filter(load_table(spark, sf_dir, "contact_cells"), summary)
+    return screen_lines(load_table(spark, sf_dir, "contact_lines"), summary).select("line_id", "maybe_known")
 
 
 def _restored_store(spark: SparkSession, sf_dir: str) -> CellStore:

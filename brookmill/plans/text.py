@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.text import word_count
-from brookmill.operators.classifier import suggest_labels, train_router
+from brookmill.jobs.models import save_router
+from brookmill.operators.classifier import suggest_labels
 from brookmill.operators.contacts import CONTACT_COLUMNS, parse_contacts, word_contact_lines
 from brookmill.operators.routing import DEFAULT_LABEL, greedy_keywords, label_lines, sample_per_label, unrouted_lines
 from brookmill.operators.themes import assign_themes, describe_themes
@@ -61,12 +62,11 @@ def route_unknown_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Every fifth routed line is kept from the model and gets a suggestion too, which shows how far to trust it.
     """
-    labelled = label_lines(load_table(spark, sf_dir, "text_lines"), KEYWORDS).select("line_id", "label", "line")
-    trains = (F.col("label") != DEFAULT_LABEL) & (F.col("line_id") % HOLD_OUT_EVERY != 0)
-    router = train_router(labelled.where(trains), KEYWORDS)
-    if router:
-        router.save(work_path(spark, "router"))
-    return suggest_labels(labelled.where(~trains), router).drop("line")
+    lines = load_table(spark, sf_dir, "text_lines").select("line_id", "line")
+    held_out = F.col("line_id") % HOLD_OUT_EVERY == 0
+    router = save_router(lines.where(~held_out), KEYWORDS, work_path(spark, "router"))
+    unseen = label_lines(lines, KEYWORDS).where(held_out | (F.col("label") == DEFAULT_LABEL))
+    return suggest_labels(unseen, router).drop("line")
 
 
 def cluster_unknown_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import sys
 import tempfile
@@ -18,8 +19,12 @@ from pyspark.sql.types import StructType
 
 from brookmill.storage import Location
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPLIT_BYTES = 128 << 20
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation makes up most of the time it takes to build a plan.
@@ -58,6 +63,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch should take: a full split for every task."""
+    return shuffle_width(spark) * _SPLIT_BYTES
+
+
 def cluster_memory(spark: SparkSession) -> int:
     """The bytes of memory that Spark manages on all running executors together."""
     executors = spark._jsc.sc().getExecutorMemoryStatus().values().toIndexedSeq()
@@ -83,7 +93,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that outlives the call."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("keeping %s at %s", purpose, path)
+    return path
 
 
 @contextmanager

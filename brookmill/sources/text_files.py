@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brookmill.functions.text import percent_decode
+from brookmill.session import micro_batch_bytes
 
 _LINE_SCHEMA = "line string"
 _PIECE = r"\Apiece-[0-9]+-"
@@ -55,7 +56,9 @@ def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file is ``load_date=<day>/<name>``. One that comes in pieces has them named ``piece-<n>-<escaped name>``.
     """
     # By default Spark ignores a new file that is stamped a week before the newest one, as a copy may well be.
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(
+        maxFileAge="36500d", maxBytesPerTrigger=micro_batch_bytes(spark), recursiveFileLookup=True
+    )
     day = F.substring_index(F.substring_index("_metadata.file_path", "/load_date=", -1), "/", 1)
     entry = percent_decode(F.col("_metadata.file_name"))
     file_name = F.when(entry.rlike(_PIECE), percent_decode(F.regexp_replace(entry, _PIECE, ""))).otherwise(entry)

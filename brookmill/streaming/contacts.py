@@ -27,7 +27,7 @@ _MATCH_SCHEMA = "load_date date, line string, call_id bigint, uuid string"
 
 def watch_landing_folder(spark: SparkSession, folder: str, checkpoint: str, drain: bool = False) -> Subscription:
     """Subscribe to the CSV files under ``<folder>/load_date=<day>/``. Files may stay; each is read once."""
-    return Subscription(stream_landing_folder(spark, str(folder)), str(checkpoint), drain)
+    return Subscription(stream_landing_folder(spark, folder), checkpoint, drain)
 
 
 def append_contact_files(source: Subscription, table: str, rejects: str, cells: str | None = None) -> StreamingQuery:
@@ -63,7 +63,7 @@ def match_lines_to_answers(
     ``hot_lines`` are spread over many tasks. The state's layout depends on them, so the first start's choice is
     kept. The job's checkpoint is that of ``lines``.
     """
-    hot = HotKeys(**json.loads(lines.remember("hot-lines", json.dumps(asdict(hot_lines)))))
+    hot = HotKeys(**json.loads(lines.notes.remember("hot-lines", json.dumps(asdict(hot_lines)))))
     requests = lines.timed_rows("requested_at").select(F.window("requested_at", interval(DAY)), "line")
     if hot.hashes:
         # Streaming deduplication has no combiner, so the copies of a hot line are thinned out in many tasks first.

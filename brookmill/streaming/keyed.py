@@ -26,8 +26,9 @@ def start_first_arrivals(
     """Pass to ``write`` only the first row of each ``key``: the smallest by ``order`` in the first batch with it.
 
     ``dropDuplicates`` would pick any row of that batch, and would send all copies of a hot key to one task. Here
-    the state is an aggregate, which is combined before the shuffle, and it holds two batch times per key but no
-    rows. Its verdicts travel with the batch's rows and are matched up with them afterwards.
+    the state is an aggregate, which is combined before the shuffle, and it holds no rows: only the times of the first
+    and the latest batch with the key, which are equal while the key is new. These verdicts travel with the batch's
+    rows and are matched up with them afterwards. Spark gives a replayed batch its original time.
     """
     sightings = rows.select(key, F.current_timestamp().alias("batch_time"))
     verdicts = sightings.groupBy(key).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))

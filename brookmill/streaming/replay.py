@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.functions.times import EPOCH, period_number
-from brookmill.session import cluster_memory, literal_rows, scratch_path, shuffle_width, work_path
+from brookmill.session import cluster_memory, literal_rows, micro_batch_bytes, scratch_path, work_path
 from brookmill.storage import Location
 from brookmill.streaming.subscription import Subscription
 
 SLICE = timedelta(hours=12)
 
-_BATCH_BYTES_PER_TASK = 128 << 20
 # How many times its stored size an input takes as state on the heap at worst, with room left for the job.
 _HEAP_EXPANSION = 50
 
@@ -72,7 +71,7 @@ def replay(
     with scratch_path(spark, "replay") as folder:
         feeds = [Feed(rows, column, f"{folder}/{column}", slice_length) for column, rows in inputs.items()]
         sizes = sum((Counter(feed.waiting_bytes()) for feed in feeds), Counter())
-        enough = 0 if slice_by_slice else min(sizes.total() // 2, shuffle_width(spark) * _BATCH_BYTES_PER_TASK)
+        enough = 0 if slice_by_slice else min(sizes.total() // 2, micro_batch_bytes(spark))
         on_disk = sizes.total() * _HEAP_EXPANSION > cluster_memory(spark)
         query = job(*(replace(feed.subscription, drain=False, state_on_disk=on_disk) for feed in feeds))
         try:

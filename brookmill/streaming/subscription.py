@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from brookmill.sinks.tables import AppendTable
 from brookmill.sinks.topics import MESSAGE_SCHEMA
 from brookmill.storage import Location
 from brookmill.streaming.kafka import KAFKA_SCHEME, stream_kafka_topic
+from brookmill.streaming.notes import Notes
 
 # Writes one micro-batch under a commit id, and returns False if it skipped the batch as already written.
 BatchWriter = Callable[[DataFrame, str], bool | None]
@@ -56,8 +57,14 @@ class Subscription:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that reads the stream."""
         return self.stream.sparkSession
 
+    @property
+    def notes(self) -> Notes:
+        """What the job keeps from its first start."""
+        return Notes(self.spark, self.checkpoint)
+
     def rows(self) -> DataFrame:
         """The stream without its heartbeats."""
         return _without_heartbeats(self.stream)
@@ -68,19 +75,6 @@ class Subscription:
         timed = self.stream.withWatermark(column, interval(lateness)).observe(column, F.max(column).alias("newest"))
         return _without_heartbeats(timed)
 
-    def remember(self, name: str, value: str) -> str:
-        """Keep ``value`` with the checkpoint on the first start, and return that first value on every start."""
-        note = Location(self.spark, self.checkpoint) / f"{name}.note"
-        if note.exists():
-            return note.read_text()
-        note.write_text(value)
-        return value
-
-    def first_start(self, start: datetime | None = None) -> datetime:
-        """The instant given on the very first start, by default the time of that start."""
-        proposed = (start or datetime.now(UTC)).astimezone(UTC)
-        return datetime.fromisoformat(self.remember("start", proposed.isoformat()))
-
     def start(
         self, rows: DataFrame, write: BatchWriter, mode: str = "append", settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
@@ -89,7 +83,7 @@ class Subscription:
         A batch that is replayed after a stop has the same commit id as before, and no other batch of any
         subscription has it. Writers that honour the id therefore take effect exactly once.
         """
-        stream_id = self.remember("stream-id", uuid.uuid4().hex)
+        stream_id = self.notes.remember("stream-id", uuid.uuid4().hex)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if write(batch, f"{stream_id}-{batch_id}") is False:

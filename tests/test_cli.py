@@ -46,6 +46,13 @@ def test_enriched_load_with_a_call_log(spark, awkward, path):
     assert_rows(read_table(spark, path("t")).select("uuid", "name"), [("stray", "nobody asked"), ("ERROR", "other")])
 
 
+def test_saved_router_serves_a_later_run(spark, awkward, path):
+    options = {"lines": f"{awkward.path}/text_lines.parquet", "keywords": "moss", "model": path("model")}
+    _run("save-router", **options)
+    _run("suggest-labels", **options, output=path("out"))
+    assert_rows(spark.read.parquet(path("out")).select("suggested").distinct(), [("moss",)])
+
+
 def test_mistakes_are_reported_in_one_line(path):
     with pytest.raises(SystemExit, match="brookmill clean-cells: there is no table at"):
         _run("clean-cells", cells=path("mistyped"))
