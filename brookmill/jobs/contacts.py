@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.times import utc_midnight
 from brookmill.operators.cells import draw_run_tag, line_cells
-from brookmill.operators.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, good_contacts, merge_by_email, rejected_lines
+from brookmill.operators.contact_history import merge_by_email
+from brookmill.operators.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, good_contacts, rejected_lines
 from brookmill.operators.enrichment import enrich
 from brookmill.session import cached
 from brookmill.sinks.cells import CellStore

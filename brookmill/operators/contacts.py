@@ -1,19 +1,12 @@
-"""Parsing and comparing contact exports: headerless ``name,email,count`` lines without quoting."""
+"""Parsing contact exports: headerless ``name,email,count`` lines without quoting."""
 
 from __future__ import annotations
 
-from datetime import date
-from itertools import zip_longest
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.functions.columns import evaluated_once
-from brookmill.functions.text import ascii_words, parse_integer, split_fields, strip_trailing
-from brookmill.operators.cells import is_line_cell
-from brookmill.operators.ordering import last_per_key
-from brookmill.operators.skew import join_skewed
-from brookmill.session import literal_rows, materialize
+from brookmill.functions.text import ascii_words, parse_integer, split_fields
 
 # The fields of a line, in order.
 CONTACT_COLUMNS = ("name", "email", "count")
@@ -88,90 +81,6 @@ def recover_rejects(rejects: DataFrame) -> DataFrame:
     )
 
 
-def load_dates(lines: DataFrame) -> list[date]:
-    """The days on which there was a load, oldest first. The calendar keeps this list short."""
-    return sorted(day for (day,) in lines.select("load_date").distinct().collect())
-
-
-def changes_between_loads(lines: DataFrame) -> DataFrame:
-    """Per load after the first: each raw line whose number of copies differs from the load before."""
-    calendar = _load_calendar(lines)
-    as_after = F.struct(F.when(F.col("load_no") > 0, F.col("load_date")).alias("day"), F.lit(True).alias("after"))
-    as_before = F.struct(F.col("next_load").alias("day"), F.lit(False).alias("after"))
-    copies = (
-        lines.join(calendar, "load_date")
-        .select("line", F.inline(F.array(as_after, as_before)))
-        .where(F.col("day").isNotNull())
-        .groupBy(F.col("day").alias("load_date"), "line")
-        .agg(F.count_if(~F.col("after")).alias("copies_before"), F.count_if("after").alias("copies_after"))
-    )
-    before, after = F.col("copies_before"), F.col("copies_after")
-    change = F.when(before == 0, "added").when(after == 0, "removed").otherwise("recounted")
-    return copies.where(before != after).withColumn("change", change)
-
-
-def contact_stretches(lines: DataFrame) -> DataFrame:
-    """Per email: each stretch of consecutive loads with the same name and count.
-
-    Within a load the last line counts. ``valid_to`` is the first load after the stretch, or null.
-    """
-    daily = last_per_key(
-        addressed_contacts(lines).select("load_date", "line_id", *CONTACT_COLUMNS), ["email", "load_date"], ["line_id"]
-    )
-    # From here on an email has one row per load at most, so its window stays small.
-    by_load = Window.partitionBy("email").orderBy("load_no")
-    previous = F.lag(F.struct("name", "count", (F.col("load_no") + 1).alias("load_no"))).over(by_load)
-    opens = ~previous.eqNullSafe(F.struct("name", "count", "load_no"))
-    return (
-        daily.join(_load_calendar(lines), "load_date")
-        .withColumn("opened", F.when(opens, F.col("load_date")))
-        .withColumn("valid_from", F.max("opened").over(by_load))
-        .groupBy("email", "valid_from", "name", "count")
-        .agg(F.max_by("next_load", "load_no").alias("valid_to"))
-        .select("email", "valid_from", "valid_to", "name", "count")
-    )
-
-
-def merge_by_email(table: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows of ``table`` after upserting ``lines`` by email.
-
-    The line with the greatest ``load_date`` and ``line_id`` replaces all rows of its email. The table keeps both
-    columns, so an old or repeated load changes nothing. ``action`` tells how a row relates to the table before
-    any merge: 'kept', 'updated' or 'inserted'.
-    """
-    incoming = addressed_contacts(lines).withColumn("action", F.lit("inserted")).select(*table.columns)
-    newest = F.max(F.struct("load_date", "line_id", "name", "count"))
-    action = F.when(F.bool_or(F.col("action") != "inserted"), "updated").otherwise("inserted")
-    merged = materialize(
-        incoming.unionByName(table.where(F.col("email") != ""))
-        .groupBy("email")
-        .agg(newest.alias("newest"), action.alias("action"))
-        .select("email", "action", "newest.*")
-        .where(F.col("load_date").isNotNull())
-    )
-    return join_skewed(table, merged.select("email"), "email", "anti").unionByName(merged)
-
-
-def reconcile_stores(table: DataFrame, cells: DataFrame) -> DataFrame:
-    """Contacts that are not exactly once in the table and once in the cell store.
-
-    A table row is rendered as the line it came from, and trailing commas are ignored on both sides.
-    """
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in CONTACT_COLUMNS]
-    rendered = table.select(F.concat_ws(",", *fields).cast("binary").alias("row_key"), F.lit(True).alias("in_table"))
-    keys = cells.where(is_line_cell()).select("row_key").distinct().withColumn("in_table", F.lit(False))
-    # Row keys need not be UTF-8. In Latin-1 every byte is one character, so they pass through unharmed.
-    match_key = F.encode(strip_trailing(F.decode("row_key", "ISO-8859-1"), ","), "ISO-8859-1")
-    counts = (
-        rendered.unionByName(keys)
-        .groupBy(match_key.alias("match_key"))
-        .agg(F.count_if("in_table").alias("table_rows"), F.count_if(~F.col("in_table")).alias("row_keys"))
-    )
-    table_rows, row_keys = F.col("table_rows"), F.col("row_keys")
-    finding = F.when(table_rows == 0, "cells_only").when(row_keys == 0, "table_only").otherwise("repeated")
-    return counts.where((table_rows != 1) | (row_keys != 1)).withColumn("finding", finding)
-
-
 def word_contact_lines(text: DataFrame, domain: str) -> DataFrame:
     """A contact ``line`` per distinct lower-cased word: the word, its address at ``domain`` and its count."""
     words = text.select(F.explode(ascii_words(F.col("line"))).alias("word"))
@@ -182,10 +91,3 @@ def word_contact_lines(text: DataFrame, domain: str) -> DataFrame:
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _load_calendar(lines: DataFrame) -> DataFrame:
-    """Each load's number and the day of the next one. At one row per day it is safe to broadcast."""
-    days = load_dates(lines)
-    rows = zip_longest(range(len(days)), days, days[1:])
-    return F.broadcast(literal_rows(lines.sparkSession, rows, "load_no int, load_date date, next_load date"))

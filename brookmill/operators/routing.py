@@ -54,7 +54,8 @@ def keyword_pages(lines: DataFrame, keywords: Sequence[str], page_size: int) ->
         .agg(F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"].alias("lines"))
     )
     listed = F.array_distinct(F.lit(list(keywords)).cast("array<string>"))
-    unused = lines.limit(1).select(F.explode(listed).alias("keyword")).join(starts, "keyword", "anti")
+    has_input = lines.limit(1)
+    unused = has_input.select(F.explode(listed).alias("keyword")).join(starts, "keyword", "anti")
     return pages.unionByName(unused.withColumns({"page_no": F.lit(1), "lines": F.array().cast("array<string>")}))
 
 

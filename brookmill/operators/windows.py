@@ -100,7 +100,7 @@ def key_bursts(
     """Windows in which a key has ``min_count`` messages or more, and over ``factor`` times its recent mean.
 
     The mean is over the ``lookback`` windows just before, silent ones included. The first ``lookback`` windows of
-    the input have no such history and are not judged.
+    the input have no such history and are left out.
     """
     window_no = period_number(F.col("window_start"), size)
     first_window = messages.select(period_number(F.min("publish_time"), size)).scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.times import utc_midnight
 from brookmill.jobs.models import save_key_filter, screen_lines
 from brookmill.operators.cells import line_cells, load_tag, row_snapshot
-from brookmill.operators.contacts import reconcile_stores
+from brookmill.operators.reconciliation import reconcile_stores
 from brookmill.session import work_path
 from brookmill.sinks.cells import CellStore
 from brookmill.sources.dataset import load_table

@@ -15,12 +15,10 @@ from brookmill.jobs.contacts import (
     merge_contacts,
     start_merge_table,
 )
+from brookmill.operators.contact_history import changes_between_loads, contact_stretches, load_dates
 from brookmill.operators.contacts import (
     CONTACT_COLUMNS,
     CONTACT_SCHEMA,
-    changes_between_loads,
-    contact_stretches,
-    load_dates,
     recover_rejects,
     rejected_lines,
     validate_files,

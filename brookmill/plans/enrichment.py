@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.times import DAY, on_utc_day, utc_midnight
 from brookmill.jobs.enrichment import LookupCache, retry_lookups
-from brookmill.operators.contacts import load_dates
+from brookmill.operators.contact_history import load_dates
 from brookmill.operators.enrichment import enrich, enrich_as_of, hourly_service_health
 from brookmill.operators.ordering import top_per_key
 from brookmill.operators.skew import HotKeys

@@ -23,10 +23,12 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 _SPLIT_BYTES = 128 << 20
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes up most of the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark's default timestamp encoding has no statistics, so filters on time could not skip any data.
@@ -39,7 +41,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("brookmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_SETTING, None) is None:
+        spark.conf.set(_SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
@@ -60,7 +70,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_SETTING))
 
 
 def micro_batch_bytes(spark: SparkSession) -> int:
@@ -82,7 +92,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="brookmill-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
