@@ -14,7 +14,7 @@ from brookmill.session import cached
 from brookmill.sinks.tables import AppendTable, SnapshotTable
 from brookmill.sinks.topics import TopicSink
 from brookmill.streaming.ingest import DELIVERY_COLUMNS
-from brookmill.streaming.keyed import start_first_arrivals
+from brookmill.streaming.keyed import first_arrivals
 from brookmill.streaming.subscription import Subscription
 
 _TEAM_SCORES = "window_day date, window_start timestamp, team string, events bigint, wins bigint, total_score double"
@@ -46,8 +46,8 @@ def track_team_scores(source: Subscription, table: str, size: timedelta = WINDOW
     def write(new_events: DataFrame, commit_id: str) -> bool:
         return scores.merge(with_window_day(team_totals(new_events)), add_up, commit_id)
 
-    events = scoring_events(source.rows(), size)
-    return start_first_arrivals(source, events, "event_id", ["delivery_time", "message_id"], write)
+    events = first_arrivals(scoring_events(source.rows(), size), "event_id", ["delivery_time", "message_id"])
+    return source.start(events, write, mode="update")
 
 
 def republish_with_attributes(source: Subscription, topics: TopicSink, topic: str) -> StreamingQuery:

@@ -12,7 +12,7 @@ from brookmill.functions.payloads import message_key
 from brookmill.operators.sketches import distinct_sketches, merge_distinct_sketches
 from brookmill.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from brookmill.streaming.ingest import DELIVERY_COLUMNS
-from brookmill.streaming.subscription import BatchWriter, Subscription
+from brookmill.streaming.subscription import Subscription
 
 _DISTINCT_FIGURES = (
     "day string, grain string, period string, deliveries bigint, distinct_keys bigint, distinct_messages bigint, "
@@ -20,34 +20,37 @@ _DISTINCT_FIGURES = (
 )
 
 
-def start_first_arrivals(
-    source: Subscription, rows: DataFrame, key: str, order: Sequence[str], write: BatchWriter
-) -> StreamingQuery:
-    """Pass to ``write`` only the first row of each ``key``: the smallest by ``order`` in the first batch with it.
+def first_arrivals(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """For update mode: only the first row of each ``key``, the smallest by ``order`` in the first batch that has it.
 
-    ``dropDuplicates`` would pick any row of that batch, and would send all copies of a hot key to one task. Here
-    the state is an aggregate, which is combined before the shuffle, and it holds no rows: only the times of the first
-    and the latest batch with the key, which are equal while the key is new. These verdicts travel with the batch's
-    rows and are matched up with them afterwards. Spark gives a replayed batch its original time.
+    ``dropDuplicates`` would pick any row of that batch, and would send all copies of a hot key to one task. This is
+    an aggregate, which is combined before the shuffle. A key is new as long as its first and its latest batch are the
+    same; Spark gives a replayed batch its original time. The first row stays in the state, so it should be small.
     """
-    sightings = rows.select(key, F.current_timestamp().alias("batch_time"))
-    verdicts = sightings.groupBy(key).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     rest = [name for name in rows.columns if name != key and name not in order]
-    candidates = rows.select(key, F.struct(*order, *rest).alias("row"))
-
-    def write_new(batch: DataFrame, commit_id: str) -> bool | None:
-        firsts = batch.groupBy(key).agg(F.min("row").alias("row"), F.bool_or("is_new").alias("is_new"))
-        return write(firsts.where("is_new").select(key, "row.*"), commit_id)
-
-    both = candidates.unionByName(verdicts, allowMissingColumns=True)
-    return source.start(both, write_new, mode="update")
+    seen = (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(F.min(F.struct("batch_time", *order, *rest)).alias("first"), F.max("batch_time").alias("latest"))
+    )
+    return seen.where(F.col("first.batch_time") == F.col("latest")).select(key, "first.*").drop("batch_time")
 
 
 def drop_redeliveries(source: Subscription, table: str) -> StreamingQuery:
-    """Append each ``message_id`` once, as first delivered, however much later it is delivered again."""
+    """Append each ``message_id`` once, as first delivered, however much later it is delivered again.
+
+    The state holds ids but no payloads. The ids that are new travel with their batch's rows and pick them out.
+    """
     rows = source.rows().select(*DELIVERY_COLUMNS)
     target = AppendTable.open_or_create(source.spark, table, rows.schema)
-    return start_first_arrivals(source, rows, "message_id", ["delivery_time"], target.append)
+    new_ids = first_arrivals(rows.select("message_id"), "message_id").withColumn("is_new", F.lit(True))
+    deliveries = rows.select("message_id", F.struct("delivery_time", "run_id", "publish_time", "payload").alias("row"))
+
+    def write(batch: DataFrame, commit_id: str) -> bool:
+        firsts = batch.groupBy("message_id").agg(F.min("row").alias("row"), F.bool_or("is_new").alias("is_new"))
+        return target.append(firsts.where("is_new").select("message_id", "row.*"), commit_id)
+
+    return source.start(deliveries.unionByName(new_ids, allowMissingColumns=True), write, mode="update")
 
 
 def track_latest_messages(source: Subscription, table: str) -> StreamingQuery:

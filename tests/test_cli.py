@@ -37,6 +37,14 @@ def test_seeded_topic_is_counted_once_a_heartbeat_closes_its_window(spark, path,
     assert "Oru25" in capsys.readouterr().out
 
 
+def test_example_template_is_published_and_scored(spark, path):
+    template = Path(__file__).parent.parent / "examples/game_event.json"
+    run = {"topics": path("topics"), "topic": "games", "qps": 1000, "num_messages": 200}
+    _run("publish-template", template=template, checkpoint=path("publisher"), **run)
+    _run("team-scores", "--drain", source=path("topics/name=games"), checkpoint=path("scorer"), table=path("t"))
+    assert_rows(read_table(spark, path("t")).selectExpr("sum(events)", "count(DISTINCT team)"), [(200, 4)])
+
+
 def test_enriched_load_with_a_call_log(spark, awkward, path):
     Path(path("in.csv")).write_text("nobody asked\nother\n")
     _run("create-table", table=path("t"), schema="uuid string, name string, email string, count bigint")
