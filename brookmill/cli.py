@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.jobs import backfill, contacts, grep, models, publishing
+from brookmill.jobs.enrichment import LookupCache, retry_lookups
 from brookmill.operators.rules import RuleMatcher
 from brookmill.session import build_session
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import KeyedTable, MissingTableError, SnapshotTable, open_table, read_table
-from brookmill.sinks.topics import Topics, TopicSink
+from brookmill.sinks.topics import Topics, TopicSink, without_heartbeats
 from brookmill.sources.lookup import LookupService, http_service, logged_service
 from brookmill.sources.text_files import read_lines
 from brookmill.streaming import game_events, ingest, keyed, routing, windows
@@ -56,6 +57,19 @@ def append_contacts(
     return append_contact_files(watch_landing_folder(spark, landing, checkpoint, drain), table, rejects, cells)
 
 
+def enrich_with_retries(lines: DataFrame, lookup: LookupService, unresolved: str, attempts: int = 4) -> DataFrame:
+    """Look up each distinct line until it succeeds, and leave those that never do in a table for replay."""
+    return retry_lookups(lines, lambda _: lookup, attempts, unresolved)
+
+
+def enrich_with_cache(lines: DataFrame, lookup: LookupService, cache: str, load_date: date) -> DataFrame:
+    """Look up one load's distinct lines, asking the service only about those that the cache table lacks."""
+    answers = LookupCache(lines.sparkSession, cache)
+    load = lines.where(lines.load_date == load_date)
+    answers.resolve(load, load_date, lookup)
+    return answers.served(load)
+
+
 def publish_template(
     topics: TopicSink,
     topic: str,
@@ -102,7 +116,11 @@ def show(table: DataFrame) -> DataFrame:
 
 def plan(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a plan, such as windows.window_top_keys, over a stored dataset."""
-    return pkgutil.resolve_name(f"brookmill.plans.{name}")(spark, data)
+    try:
+        run = pkgutil.resolve_name(f"brookmill.plans.{name}")
+    except AttributeError as error:
+        raise ValueError(f"there is no plan {name}") from error
+    return run(spark, data)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -135,6 +153,8 @@ COMMANDS: dict[str, Callable] = {
     "load-contacts": contacts.load_contacts,
     "load-enriched-contacts": contacts.load_enriched_contacts,
     "append-contacts": append_contacts,
+    "enrich-with-retries": enrich_with_retries,
+    "enrich-with-cache": enrich_with_cache,
     "start-merge-table": contacts.start_merge_table,
     "merge-contacts": contacts.merge_contacts,
     "save-key-filter": models.save_key_filter,
@@ -169,10 +189,12 @@ def _instant(text: str) -> datetime:
 
 
 def _open_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A table, a topic or any other Parquet data."""
     try:
-        return read_table(spark, path)
+        rows = read_table(spark, path)
     except MissingTableError:
-        return spark.read.parquet(path)
+        rows = spark.read.parquet(path)
+    return without_heartbeats(rows)
 
 
 def _open_topic_sink(spark: SparkSession, address: str) -> TopicSink:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brookmill.session import shuffle_width
 
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_PER_HOT_KEY = 50
 
@@ -27,11 +27,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
-        """Estimate from a sample which keys have at least about ``min_rows`` rows."""
+        """Estimate from a sample which keys have ``min_rows`` rows or more and would fill half a task or more."""
+        ways = shuffle_width(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-        counts = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-        hottest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-        return cls(tuple(row["hash"] for row in hottest), shuffle_width(rows.sparkSession))
+        sample = rows.select(key).sample(fraction, seed=0).select(F.xxhash64(key).alias("hash"))
+        counts = sample.rollup("hash").agg(F.count("*").alias("rows")).where(F.col("rows") >= min_rows * fraction)
+        # The rollup's grand total, whose hash is null, is the largest count.
+        top = counts.orderBy(F.desc("rows")).take(_MOST_HOT_KEYS + 1)
+        return cls(tuple(row.hash for row in top if row.hash is not None and 2 * ways * row.rows >= top[0].rows), ways)
 
     def copies(self, key: str) -> Column:
         """Over how many tasks a row's key is spread."""

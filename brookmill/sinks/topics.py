@@ -26,6 +26,11 @@ MESSAGE_SCHEMA = (
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9._-]{0,199}"
 
 
+def without_heartbeats(rows: DataFrame) -> DataFrame:
+    """Only the messages among ``rows``, which need not have a ``heartbeat`` column."""
+    return rows.where(F.col("heartbeat").isNull()).drop("heartbeat") if "heartbeat" in rows.columns else rows
+
+
 def _folder_name(topic: Column) -> Column:
     return F.when(topic.rlike(rf"\A{_PLAIN_NAME}\z"), topic).otherwise(F.concat(F.lit("~"), F.sha2(topic, 256)))
 
@@ -77,7 +82,7 @@ class Topics:
 
     def read(self) -> DataFrame:
         """Every message published so far."""
-        return self._table.read().where(F.col("heartbeat").isNull()).drop("heartbeat", "name")
+        return without_heartbeats(self._table.read()).drop("name")
 
     def _beat(self, instants: DataFrame) -> None:
         self.publish(instants.withColumns({"message_id": F.lit(None), "heartbeat": F.lit(True)}))

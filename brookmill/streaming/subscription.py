@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.functions.times import interval
 from brookmill.session import scoped_settings
 from brookmill.sinks.tables import AppendTable
-from brookmill.sinks.topics import MESSAGE_SCHEMA
+from brookmill.sinks.topics import MESSAGE_SCHEMA, without_heartbeats
 from brookmill.storage import Location
 from brookmill.streaming.kafka import KAFKA_SCHEME, stream_kafka_topic
 from brookmill.streaming.notes import Notes
@@ -67,13 +67,13 @@ class Subscription:
 
     def rows(self) -> DataFrame:
         """The stream without its heartbeats."""
-        return _without_heartbeats(self.stream)
+        return without_heartbeats(self.stream)
 
     def timed_rows(self, column: str = "publish_time", lateness: timedelta = NO_LATENESS) -> DataFrame:
         """Like ``rows``, with a watermark ``lateness`` behind the newest ``column``, that of heartbeats included."""
         # No filter is pushed through an observation, so every row gets to advance the watermark.
         timed = self.stream.withWatermark(column, interval(lateness)).observe(column, F.max(column).alias("newest"))
-        return _without_heartbeats(timed)
+        return without_heartbeats(timed)
 
     def start(
         self, rows: DataFrame, write: BatchWriter, mode: str = "append", settings: Mapping[str, str] | None = None
@@ -123,7 +123,3 @@ def subscribe(
         limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         stream = spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, **limit).parquet(source)
     return Subscription(stream, checkpoint, drain, trigger_interval)
-
-
-def _without_heartbeats(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("heartbeat").isNull()).drop("heartbeat") if "heartbeat" in stream.columns else stream

@@ -35,6 +35,8 @@ def test_seeded_topic_is_counted_once_a_heartbeat_closes_its_window(spark, path,
     _run("count-windows", "--drain", source=path("topics/name=names"), checkpoint=path("ck"), table=path("t"), size=60)
     _run("show", table=path("t"))
     assert "Oru25" in capsys.readouterr().out
+    _run("backfill", messages=path("topics"), table=path("rebuilt"))
+    assert_rows(read_table(spark, path("rebuilt")).select("msg_key", "msg_count"), [("Oru", 25)])
 
 
 def test_example_template_is_published_and_scored(spark, path):
@@ -64,6 +66,8 @@ def test_saved_router_serves_a_later_run(spark, awkward, path):
 def test_mistakes_are_reported_in_one_line(path):
     with pytest.raises(SystemExit, match="brookmill clean-cells: there is no table at"):
         _run("clean-cells", cells=path("mistyped"))
+    with pytest.raises(SystemExit, match="there is no plan text.mistyped"):
+        _run("plan", name="text.mistyped", data=path("data"))
 
 
 def test_plan_result_can_be_saved(spark, awkward, path):

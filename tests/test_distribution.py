@@ -57,6 +57,10 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_rows(join_skewed(facts, lookup, "key", how, hot), facts.join(lookup, "key", how))
 
 
+def test_large_but_even_keys_are_not_salted(spark):
+    assert not HotKeys.find(spark.range(2_000_000).select((F.col("id") % 100).alias("key")), "key").hashes
+
+
 def test_salting_spreads_identical_rows(spark):
     facts = spark.range(400_000, numPartitions=16).select((F.col("id") % 2 * F.col("id")).alias("key"))
     lookup = spark.range(10).select(F.col("id").alias("key"), F.lit("found").alias("value"))

@@ -93,7 +93,8 @@ def test_salted_stream_join_keeps_its_salts_across_a_stop_and_ends_without_state
     lines = load_table(spark, awkward.path, "contact_lines")
     requests = Feed(lines.withColumn("requested_at", utc_midnight(lines.load_date)), "requested_at", path("lines"))
     answers = Feed(load_table(spark, awkward.path, "lookup_calls"), "called_at", path("calls"))
-    first_sitting = (at("00:00", day=8), None, HotKeys.find(lines, "line", min_rows=1))
+    every_line = HotKeys([digest for (digest,) in lines.selectExpr("xxhash64(line)").collect()], ways=8)
+    first_sitting = (at("00:00", day=8), None, every_line)
     second_sitting = (None, at("00:00", day=20), HotKeys())
     for until, heartbeat, hot in (first_sitting, second_sitting):
         requests.release(until, heartbeat)
