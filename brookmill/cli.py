@@ -157,6 +157,7 @@ COMMANDS: dict[str, Callable] = {
     "enrich-with-cache": enrich_with_cache,
     "start-merge-table": contacts.start_merge_table,
     "merge-contacts": contacts.merge_contacts,
+    "export-word-contacts": contacts.export_word_contacts,
     "save-key-filter": models.save_key_filter,
     "screen-lines": models.screen_lines,
     "seed-topic": publishing.seed_topic,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.times import utc_midnight
 from brookmill.operators.cells import draw_run_tag, line_cells
 from brookmill.operators.contact_history import merge_by_email
-from brookmill.operators.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, good_contacts, rejected_lines
+from brookmill.operators.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, good_contacts, rejected_lines, word_contacts
 from brookmill.operators.enrichment import enrich
 from brookmill.session import cached
 from brookmill.sinks.cells import CellStore
@@ -81,6 +81,11 @@ def merge_contacts(lines: DataFrame, table: str) -> None:
     target.replace(merge_by_email(target.read(), lines))
 
 
+def export_word_contacts(lines: DataFrame, output_folder: str, domain: str = "example.com") -> None:
+    """Write the word counts of a text as CSV files that the loads accept, like ``zorp,zorp@example.com,12``."""
+    word_contacts(lines, domain).write.csv(output_folder, header=False, quote="")
+
+
 def _record_lines(lines: DataFrame, cells: str, load_date: date | None) -> None:
     written_at = utc_midnight(F.lit(load_date)) if load_date else F.current_timestamp()
     CellStore(lines.sparkSession, cells).put(line_cells(lines, written_at, F.lit(draw_run_tag())))

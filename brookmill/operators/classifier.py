@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.functions.text import WORD_SEPARATORS
+from brookmill.session import cached
 
 # Words are hashed into this many features, so the model stays the same size however large the vocabulary.
 _FEATURES = 1 << 17
@@ -23,19 +24,21 @@ _SMOOTHING = 0.05
 def train_router(labelled: DataFrame, keywords: Sequence[str]) -> PipelineModel | None:
     """A naive Bayes model that predicts ``label`` from ``line``; None if there are no rows.
 
-    The model removes the keywords from every text it sees, so it has to learn from the words around them.
+    The model removes the keywords from every text it sees, so it has to learn from the words around them. Repeated
+    lines count once: a heap of copies would otherwise crowd out all other words of its label.
     """
-    labels = sorted(label for (label,) in labelled.select("label").distinct().collect())
-    if not labels:
-        return None
     separators = "|".join([*map(re.escape, keywords), WORD_SEPARATORS])
     features = [
         RegexTokenizer(inputCol="line", outputCol="words", pattern=separators, toLowercase=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
     ]
-    classes = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
-    training = PipelineModel([*features, classes]).transform(labelled)
-    classifier = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training)
+    with cached(labelled.select("label", "line").distinct()) as examples:
+        labels = sorted(label for (label,) in examples.select("label").distinct().collect())
+        if not labels:
+            return None
+        classes = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
+        training = PipelineModel([*features, classes]).transform(examples)
+        classifier = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=labels)
     return PipelineModel([*features, classifier, naming])
 

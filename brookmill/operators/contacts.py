@@ -81,11 +81,11 @@ def recover_rejects(rejects: DataFrame) -> DataFrame:
     )
 
 
-def word_contact_lines(text: DataFrame, domain: str) -> DataFrame:
-    """A contact ``line`` per distinct lower-cased word: the word, its address at ``domain`` and its count."""
+def word_contacts(text: DataFrame, domain: str) -> DataFrame:
+    """A contact per distinct lower-cased word: the word as its name, its address at ``domain`` and its count."""
     words = text.select(F.explode(ascii_words(F.col("line"))).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return counts.select(F.concat_ws(",", "word", F.concat("word", F.lit(f"@{domain}")), "count").alias("line"))
+    counts = words.groupBy(F.lower("word").alias("name")).count()
+    return counts.select("name", F.concat("name", F.lit(f"@{domain}")).alias("email"), "count")
 
 
 def _unquote(field: Column) -> Column:

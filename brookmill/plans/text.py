@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.text import word_count
+from brookmill.jobs.contacts import export_word_contacts
 from brookmill.jobs.models import save_router
 from brookmill.operators.classifier import suggest_labels
-from brookmill.operators.contacts import CONTACT_COLUMNS, parse_contacts, word_contact_lines
+from brookmill.operators.contacts import CONTACT_COLUMNS, parse_contacts
 from brookmill.operators.routing import DEFAULT_LABEL, greedy_keywords, label_lines, sample_per_label, unrouted_lines
 from brookmill.operators.themes import assign_themes, describe_themes
 from brookmill.plans.inputs import KEYWORDS, SEED
 from brookmill.session import work_path
-from brookmill.sinks.text_files import write_documents, write_lines
+from brookmill.sinks.text_files import write_documents
 from brookmill.sources.dataset import load_table
 from brookmill.sources.text_files import read_lines, read_numbered_lines
 
-WORD_EMAIL_DOMAIN = "example.com"
 SUGGESTIONS = 10
 SAMPLE_SIZE = 100
 HOLD_OUT_EVERY = 5
@@ -43,7 +43,7 @@ def words_per_line(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_counts_to_contact_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the word counts as contact CSV files, and read them back with the loaders' own parser."""
     folder = work_path(spark, "word-contacts")
-    write_lines(word_contact_lines(load_table(spark, sf_dir, "text_lines"), WORD_EMAIL_DOMAIN), folder)
+    export_word_contacts(load_table(spark, sf_dir, "text_lines"), folder)
     return parse_contacts(read_lines(spark, folder)).select(*CONTACT_COLUMNS)
 
 

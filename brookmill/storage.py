@@ -59,7 +59,11 @@ class Location:
         """Entries in name order, without those that Spark treats as hidden. A missing folder has none."""
         if not self.exists():
             return []
-        names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._handle))
+        # Joined inside the JVM, a long listing takes one call to fetch instead of several per entry.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
     def numbered(self) -> dict[int, Location]:

@@ -92,9 +92,7 @@ class Subscription:
 
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.trigger_interval)}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
-        tuning = _LOCAL_CHECKPOINT if Location(self.spark, self.checkpoint).is_local() else {}
-        state = _STATE_ON_DISK if self.state_on_disk else {}
-        with scoped_settings(self.spark, {**tuning, **state, **(settings or {})}):
+        with scoped_settings(self.spark, {**self._default_settings(), **(settings or {})}):
             return writer.foreachBatch(write_batch).start()
 
     def append_to(
@@ -104,6 +102,12 @@ class Subscription:
         target = AppendTable.open_or_create(self.spark, table, rows.schema, partition_by)
         return self.start(rows, target.append, settings=settings)
 
+    def _default_settings(self) -> dict[str, str]:
+        """Choices that give way to the session's own."""
+        local = _LOCAL_CHECKPOINT if Location(self.spark, self.checkpoint).is_local() else {}
+        defaults = local | (_STATE_ON_DISK if self.state_on_disk else {})
+        return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+
 
 def subscribe(
     spark: SparkSession,

@@ -30,6 +30,15 @@ def test_saved_router_learns_from_context_and_not_from_the_keyword(spark, path):
     assert keyword_only == blank
 
 
+def test_heap_of_copies_does_not_change_the_router(spark):
+    def suggestions(rows):
+        router = train_router(literal_rows(spark, rows, "label string, line string"), keywords=[])
+        return suggest_labels(literal_rows(spark, [("sea1 any2 any3",)], "line string"), router)
+
+    rows = _themed_lines(200)
+    assert_rows(suggestions(rows + rows[:1] * 5000), suggestions(rows))
+
+
 def test_clustering_recovers_planted_themes_and_their_words(spark):
     planted = {line: theme for theme, line in _themed_lines(600)}
     assigned = assign_themes(literal_rows(spark, [(line,) for line in [*planted, "", "?"]], "line string"), 4, seed=1)

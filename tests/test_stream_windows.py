@@ -7,7 +7,7 @@ from brookmill.jobs.backfill import backfill_window_counts
 from brookmill.operators.rules import RuleMatcher
 from brookmill.operators.skew import HotKeys
 from brookmill.plans.enrichment_sql import STREAM_MATCH_LINES_TO_ANSWERS
-from brookmill.session import literal_rows
+from brookmill.session import literal_rows, scoped_settings
 from brookmill.sinks.tables import SnapshotTable, read_table
 from brookmill.sources.dataset import load_table
 from brookmill.streaming import windows
@@ -56,6 +56,19 @@ def test_late_row_counts_only_in_its_sliding_windows_that_are_still_open(spark,
     assert_rows(counts, [(at("00:00:30"), 2), (at("00:01:00"), 1)])
 
 
+def test_state_is_kept_on_disk_unless_the_session_chooses_otherwise(spark, inbox, path):
+    def uses_rocksdb(name):
+        query = windows.count_windows(inbox.subscription(name), path(f"{name} table"))
+        query.awaitTermination()
+        return "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+    inbox.send(("00:01", "Oru"))
+    assert uses_rocksdb("default")
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with scoped_settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_heap}):
+        assert not uses_rocksdb("chosen")
+
+
 def test_allowed_lateness_keeps_a_window_open(spark, inbox, path):
     for times in (["00:01", "00:06"], ["00:02", "00:07"]):
         inbox.send(*((time, "Oru") for time in times))
