@@ -4,7 +4,7 @@ import pytest
 
 from brookmill.jobs.grep import grep_files, grep_folders, route_by_rules, write_report
 from brookmill.session import literal_rows, scoped_settings
-from brookmill.sinks.text_files import write_documents, write_lines
+from brookmill.sinks.text_files import write_documents, write_landing_files, write_lines
 from brookmill.sources.text_files import read_lines, read_lines_by_file, read_numbered_lines
 from brookmill.storage import Location
 from tests.awkward import BOM
@@ -83,6 +83,18 @@ def test_lines_that_start_with_a_byte_order_mark_read_back_unchanged(spark, path
     assert_rows(read_lines(spark, path("out")), lines)
 
 
+def test_large_rule_or_landed_file_is_shared_between_tasks(spark, tmp_path, path):
+    lines = spark.range(20_000, numPartitions=8).selectExpr(
+        "id AS line_id", "DATE '2024-03-06' AS load_date", "'big.csv' AS file_name", "concat('hot ', id) AS line"
+    )
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        route_by_rules(lines, literal_rows(spark, [(1, "hot")], "rule_id long, keyword string"), path("rules"))
+        write_landing_files(lines, path("landing"))
+    for folder in ("rules/rule=1", "landing/load_date=2024-03-06"):
+        assert len(list((tmp_path / folder).glob("p*"))) >= 4
+        assert_rows(read_lines(spark, path(folder)), lines.select("line"))
+
+
 def test_lines_are_not_mixed_into_earlier_output(spark, path):
     lines = literal_rows(spark, [("a",)], "line string")
     write_lines(lines, path("out"))
