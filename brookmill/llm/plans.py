@@ -7,13 +7,55 @@ from pyspark.sql import functions as F
 
 from brookmill.llm.decontamination import contamination_report
 from brookmill.llm.identifiers import KINDS
+from brookmill.llm.language import fit_languages, identify_language
 from brookmill.llm.packing import pack_documents, pieces_of
+from brookmill.llm.quality import fit_quality, quality_score
 from brookmill.llm.sanitisation import TERM_KIND, personal_spans
-from brookmill.llm.tables import load_table
+from brookmill.llm.search import build_index, fixed_point, search_index
+from brookmill.llm.simhash import near_duplicate_groups
+from brookmill.llm.tables import in_fold, label_is_held_out, load_table, training_labels
 from brookmill.llm.token_shards import read_token_shards, write_token_shards
 from brookmill.llm.tokenization import TextEncoder
+from brookmill.llm.toxicity import REJECTION_SCORE, fit_toxicity, toxicity_score
 from brookmill.session import work_path
 
+# Losing a good document costs more than keeping a poor one, so the bar is below even odds.
+QUALITY_BAR = 0.3
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others with the greatest fixed-point inner product."""
+    vectors = fixed_point(load_table(spark, sf_dir, "embeddings"))
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main language of every document, by a model that has not seen the quarter marked ``held_out``."""
+    documents, held_out = load_table(spark, sf_dir, "documents"), in_fold(4, 2)
+    found = identify_language(F.col("text"), fit_languages(documents.where(~held_out)))
+    identified = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return identified.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the smallest id that links of at most two bits lead to."""
+    groups = near_duplicate_groups(load_table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a grammar that has not seen the labels of those marked ``held_out``."""
+    documents = load_table(spark, sf_dir, "documents")
+    model = fit_toxicity(documents, training_labels(spark, sf_dir, "toxic"))
+    return _predictions(documents, toxicity_score(F.col("text"), model), REJECTION_SCORE)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is good, by a model that has not seen the labels of those marked ``held_out``."""
+    documents = load_table(spark, sf_dir, "documents")
+    model = fit_quality(documents, training_labels(spark, sf_dir, "quality"))
+    return _predictions(documents, quality_score(F.col("text"), model), QUALITY_BAR)
+
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and a digest of those items' ids."""
@@ -63,3 +105,8 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_path(spark, "tokens")
     write_token_shards(load_table(spark, sf_dir, "documents"), TextEncoder.word_bpe(end_id=2), folder)
     return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _predictions(documents: DataFrame, score: Column, bar: float) -> DataFrame:
+    scored = documents.select("doc_id", label_is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= bar).cast("int"))

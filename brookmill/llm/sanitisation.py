@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.columns import evaluated_once
 from brookmill.llm.identifiers import find_identifiers
 from brookmill.llm.rows import BROADCAST_BYTES, broadcast_within, keyed
-from brookmill.llm.spans import locate, matches, replace_spans
+from brookmill.llm.spans import bind, locate, matches, replace_spans
 from brookmill.session import materialize
 
 TERM_KIND = "term"
@@ -45,15 +45,23 @@ class Policy:
     stem_letters: int = 3
 
 
-def sanitise(documents: DataFrame, policy: Policy = Policy(), broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """All documents with all their columns, and every span of ``personal_spans`` replaced in ``text``.
+def sanitise(
+    documents: DataFrame,
+    policy: Policy = Policy(),
+    length_column: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """All rows with all their columns, and every span of ``personal_spans`` replaced in ``text``.
 
-    A null text stays null. Spans that overlap are replaced as one.
+    A null text stays null, and spans that overlap are replaced as one. Where a text changes, ``length_column`` is set
+    to its new length.
     """
-    text = F.col("row.text")
-    safe = F.when(F.size("spans") == 0, text).otherwise(replace_spans(text, F.col("spans")))
-    marked = _mark(documents, policy, broadcast_bytes)
-    return marked.select(F.col("row").withField("text", safe).alias("row")).select("row.*")
+    safe = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans")))
+    if length_column:
+        length_type = documents.schema[length_column].dataType
+        safe = bind(safe, lambda row: row.withField(length_column, F.length(row["text"]).cast(length_type)))
+    chosen = F.when(F.size("spans") == 0, F.col("row")).otherwise(safe)
+    return _mark(documents, policy, broadcast_bytes).select(F.inline(F.array(chosen)))
 
 
 def personal_spans(
