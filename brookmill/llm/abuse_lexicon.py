@@ -22,7 +22,7 @@ from brookmill.session import materialize
 _LETTERS = r"[^\W\d_]+(?:'[^\W\d_]+)*+"
 _WORDS = re.compile(_LETTERS)
 _WORDS_AND_MARKS = re.compile(f'{_LETTERS}|["“”„«»,:.!?;]')
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 9)
 
 # A candidate term occurs in this many toxic examples or more, and mostly in toxic ones. A stem has several forms.
 _MIN_TOXIC_USES = 3
