@@ -7,6 +7,7 @@ therefore gets an extra one, so that every line reads back unchanged.
 from __future__ import annotations
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
@@ -53,13 +54,18 @@ def write_single_files(rows: DataFrame, folder: str, names: Sequence[str], keep_
     Each file replaces one of the same name as a whole, and other files are left alone. A name without lines is
     skipped unless ``keep_empty`` is set.
 
-    All tasks write pieces in parallel, without a shuffle, and the file system joins them. On one that cannot,
-    each file has to be streamed out by one task; prefer ``write_lines`` there if the output is large.
+    All tasks write pieces in parallel, without a shuffle. On a disk or a mounted share, tasks then copy each piece to
+    its own range of the file; a store like HDFS relinks their blocks instead. A store that allows neither is refused,
+    because one task would have to write a whole file. Use ``write_lines`` there.
     """
     target = Location(rows.sparkSession, folder)
+    if not (target.is_local() or target.can_concatenate()):
+        raise ValueError(f"the store of {folder} cannot build one file from many tasks; write sharded output instead")
     with target.scratch() as staging:
-        build = _join_parallel_pieces if target.can_concatenate() else _stream_each_file
-        finished = build(rows.select("file_no", "section", "line"), staging)
+        _write_text(rows.select("file_no", "section", "line"), staging.path, ["file_no", "section"])
+        for file_folder in staging.children():
+            _guard_first_piece(file_folder)
+        finished = (_relink_pieces if target.can_concatenate() else _copy_pieces)(staging)
         if keep_empty:
             for file_no in set(range(len(names))) - set(finished):
                 finished[file_no] = staging / f"empty-{file_no}"
@@ -99,10 +105,11 @@ def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[st
 def write_landing_files(lines: DataFrame, folder: str) -> None:
     """Write each ``line`` to its ``file_name`` under its ``load_date``, in the layout of a landing folder.
 
-    The rebalance brings a small file's lines together and cuts a very large file into several pieces.
+    The rebalance brings a small file's lines together and cuts a very large file into several pieces. Their fixed
+    suffix keeps a reader from decompressing or skipping them because of the name they came with.
     """
     files = lines.hint("rebalance", "load_date", "file_name").sortWithinPartitions("load_date", "file_name", "line_id")
-    piece = F.concat(F.lit("piece-"), F.spark_partition_id().cast("string"), F.lit("-"), "file_name")
+    piece = F.concat(F.lit("piece-"), F.spark_partition_id().cast("string"), F.lit("-"), "file_name", F.lit(".part"))
     pieces = files.withColumns({"file_name": piece, "text": F.concat("line", F.lit("\n"))})
     write_documents(pieces, folder, partition_by=["load_date"], opening=BYTE_ORDER_MARK)
 
@@ -116,24 +123,46 @@ def _guard_first_line(is_first: Column) -> Column:
     return F.concat(F.when(at_risk, BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
 
 
-def _join_parallel_pieces(rows: DataFrame, staging: Location) -> dict[int, Location]:
-    _write_text(rows, staging.path, ["file_no", "section"])
+def _guard_first_piece(file_folder: Location) -> None:
+    number, section = next(iter(file_folder.numbered().items()))
+    if section.children()[0].read_bytes(3) == BYTE_ORDER_MARK.encode():
+        (file_folder / f"section={number - 1}" / "mark").write_text(BYTE_ORDER_MARK)
+
+
+def _relink_pieces(staging: Location) -> dict[int, Location]:
     finished = {}
     for file_no, folder in staging.numbered().items():
-        pieces = []
-        for section in folder.numbered().values():
-            for part in section.children():
-                pieces.append(folder / f"piece-{len(pieces)}")
-                part.move_to(pieces[-1])
-        if pieces[0].read_bytes(3) == BYTE_ORDER_MARK.encode():
-            pieces.insert(0, folder / "mark")
-            pieces[0].write_text(BYTE_ORDER_MARK)
-        finished[file_no] = folder / "whole"
-        finished[file_no].concatenate(pieces)
+        sections = []
+        for number, section in folder.numbered().items():
+            sections.append(folder / f"_section-{number}")
+            (section / "_joined").concatenate(section.children()).move_to(sections[-1])
+        finished[file_no] = (folder / "_whole").concatenate(sections)
+    return finished
+
+
+def _copy_pieces(staging: Location) -> dict[int, Location]:
+    finished = {file_no: (folder / "_whole").create_empty() for file_no, folder in staging.numbered().items()}
+    if not finished:
+        return {}
+    _, root = FileSystem.from_uri(staging.uri)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            folder = f"{root}/file_no={piece['file_no']}"
+            _copy_into(f"{folder}/_whole", piece["offset"], f"{folder}/section={piece['section']}/{piece['file_name']}")
+        yield from ()
+
+    # Only names and sizes are read here, one row for each piece.
+    listing = staging.spark.read.format("binaryFile").load(staging.path)
+    pieces = listing.select("file_no", "section", "_metadata.file_name", "length")
+    ends = F.sum("length").over(Window.partitionBy("file_no").orderBy("section", "file_name"))
+    placed = pieces.withColumn("offset", ends - F.col("length")).repartition(shuffle_width(staging.spark))
+    placed.mapInArrow(copy, "offset bigint").write.format("noop").mode("append").save()
     return finished
 
 
-def _stream_each_file(rows: DataFrame, staging: Location) -> dict[int, Location]:
-    is_first = F.lag("section").over(Window.partitionBy("file_no").orderBy("section")).isNull()
-    _write_text(rows.select("file_no", _guard_first_line(is_first)), staging.path, ["file_no"])
-    return {file_no: folder.children()[0] for file_no, folder in staging.numbered().items()}
+def _copy_into(file: str, offset: int, piece: str) -> None:
+    """A repeated attempt writes the same bytes to the same range, so a lost executor does no harm."""
+    with open(piece, "rb") as source, open(file, "r+b") as whole:
+        whole.seek(offset)
+        shutil.copyfileobj(source, whole)

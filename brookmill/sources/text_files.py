@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from brookmill.functions.text import percent_decode
 from brookmill.session import micro_batch_bytes
 
+# Options for a file stream. By default Spark ignores a new file that is stamped a week before the newest one, as a
+# copy may well be.
+EVERY_NEW_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+
 _LINE_SCHEMA = "line string"
-_PIECE = r"\Apiece-[0-9]+-"
+_PIECE = r"(?s)\Apiece-[0-9]+-(.*)\.part\z"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -53,13 +57,11 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], small_f
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``load_date``, ``file_name`` and ``line`` for the files that land in ``folder``.
 
-    A file is ``load_date=<day>/<name>``. One that comes in pieces has them named ``piece-<n>-<escaped name>``.
+    A file is ``load_date=<day>/<name>``. One that comes in pieces has them named ``piece-<n>-<escaped name>.part``.
     """
-    # By default Spark ignores a new file that is stamped a week before the newest one, as a copy may well be.
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(
-        maxFileAge="36500d", maxBytesPerTrigger=micro_batch_bytes(spark), recursiveFileLookup=True
-    )
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(**EVERY_NEW_FILE)
+    reader = reader.option("maxBytesPerTrigger", micro_batch_bytes(spark))
     day = F.substring_index(F.substring_index("_metadata.file_path", "/load_date=", -1), "/", 1)
     entry = percent_decode(F.col("_metadata.file_name"))
-    file_name = F.when(entry.rlike(_PIECE), percent_decode(F.regexp_replace(entry, _PIECE, ""))).otherwise(entry)
+    file_name = F.when(entry.rlike(_PIECE), percent_decode(F.regexp_extract(entry, _PIECE, 1))).otherwise(entry)
     return reader.text(folder).select(day.cast("date").alias("load_date"), file_name.alias("file_name"), "line")

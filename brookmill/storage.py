@@ -51,6 +51,10 @@ class Location:
         """Whether there is a file or a folder here."""
         return self._fs.exists(self._handle)
 
+    def has_matches(self) -> bool:
+        """Whether this path, taken as a pattern, matches any file or folder."""
+        return bool(self._fs.globStatus(self._handle))
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
@@ -95,20 +99,17 @@ class Location:
         rename_option = getattr(hadoop, "Options$Rename")
         context.rename(self._handle, target._handle, self._array(rename_option, [rename_option.OVERWRITE]))
 
-    def read_bytes(self, limit: int) -> bytes:
-        """The first ``limit`` bytes."""
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        """A small file as a whole, or the first ``limit`` bytes of any."""
         stream = self._fs.open(self._handle)
         try:
-            return bytes(stream.readNBytes(limit))
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
-    def read_text(self, limit: int = 1 << 20) -> str:
-        """A small UTF-8 file as a whole. A file above ``limit`` bytes is an error."""
-        content = self.read_bytes(limit + 1)
-        if len(content) > limit:
-            raise ValueError(f"{self} is larger than {limit} bytes")
-        return content.decode("utf-8-sig")
+    def read_text(self) -> str:
+        """A small UTF-8 file as a whole."""
+        return self.read_bytes().decode("utf-8-sig")
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file. It appears complete or not at all."""
@@ -129,16 +130,19 @@ class Location:
         return self._fs.getRawFileSystem() if self.is_local() else self._fs
 
     def can_concatenate(self) -> bool:
-        """Whether the file system itself can join files, as HDFS does by relinking their blocks."""
-        if self.is_local() and not self.spark.sparkContext.master.startswith("local"):
-            return False  # on a mounted share, this one process would have to copy every byte
-        return self._unchecksummed_fs.hasPathCapability(self._handle, "fs.capability.paths.concat")
+        """Whether the file system can join files without copying them, as HDFS does by relinking their blocks."""
+        return not self.is_local() and self._fs.hasPathCapability(self._handle, "fs.capability.paths.concat")
 
-    def concatenate(self, pieces: Sequence[Location]) -> None:
-        """Create this file by joining non-empty files that lie in the same folder."""
+    def create_empty(self) -> Location:
+        """Create this file without content, and without a checksum that later writes would falsify."""
         self._unchecksummed_fs.create(self._handle, False).close()
+        return self
+
+    def concatenate(self, pieces: Sequence[Location]) -> Location:
+        """Create this file by joining non-empty files that lie in the same folder."""
         handles = self._array(self._path_class, [piece._handle for piece in pieces])
-        self._unchecksummed_fs.concat(self._handle, handles)
+        self._unchecksummed_fs.concat(self.create_empty()._handle, handles)
+        return self
 
     @contextmanager
     def scratch(self, prefix: str = "_staging") -> Iterator[Location]:

@@ -16,6 +16,8 @@ from brookmill.operators.contacts import CONTACT_SCHEMA
 from brookmill.session import literal_rows
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import MissingTableError, SnapshotTable, read_table
+from brookmill.sinks.text_files import write_landing_files
+from brookmill.sources.dataset import SCHEMAS
 from brookmill.sources.lookup import table_service
 from brookmill.streaming.contacts import append_contact_files, watch_landing_folder
 from tests.support import assert_rows, failing_once
@@ -102,3 +104,12 @@ def test_landed_files_are_loaded_once_in_any_order_and_across_a_stop(spark, path
     assert_rows(read_table(spark, path("rejects")), [(seventh, "a b+%41.csv", BAD, "bad_count")])
     values = CellStore(spark, path("cells")).visible().select("row_key", "cell_value")
     assert_rows(values, [(ANN.encode(), b"value_2024-03-07"), (BAD.encode(), b"value_2024-03-07")])
+
+
+def test_landed_pieces_are_read_whatever_their_files_were_called(spark, path):
+    names = ["a.csv.gz", "a.csv._COPYING_", "a.part"]
+    lines = [(n, date(2024, 3, 6), name, ANN) for n, name in enumerate(names)]
+    write_landing_files(literal_rows(spark, lines, SCHEMAS["contact_lines"]), path("in"))
+    source = watch_landing_folder(spark, path("in"), path("checkpoint"), drain=True)
+    append_contact_files(source, path("table"), path("rejects")).awaitTermination()
+    assert_rows(read_table(spark, path("table")).select("file_name"), zip(names))

@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from brookmill.jobs.grep import grep_files, grep_folders, route_by_rules, write_report
 from brookmill.session import literal_rows, scoped_settings
+from brookmill.sinks import text_files
 from brookmill.sinks.text_files import write_documents, write_landing_files, write_lines
 from brookmill.sources.text_files import read_lines, read_lines_by_file, read_numbered_lines
 from brookmill.storage import Location
@@ -11,10 +13,10 @@ from tests.awkward import BOM
 from tests.support import assert_rows
 
 
-@pytest.fixture(params=["joined by the file system", "streamed by a task"])
+@pytest.fixture(params=["copied by tasks", "joined by the file system"])
 def either_file_system(request, monkeypatch):
-    if request.param == "streamed by a task":
-        monkeypatch.setattr(Location, "can_concatenate", lambda _: False)
+    if request.param == "joined by the file system":
+        monkeypatch.setattr(Location, "can_concatenate", lambda _: True)
 
 
 def _sorted_contents(folder: Path) -> dict[str, list[bytes]]:
@@ -39,6 +41,26 @@ def test_grep_replaces_its_files_and_leaves_nothing_else_changed(spark, tmp_path
     }
 
 
+def test_several_tasks_write_their_own_ranges_of_one_file(spark, tmp_path, path, monkeypatch):
+    lines, copy = spark.range(20_000, numPartitions=8).selectExpr("concat('é', id) AS line"), text_files._copy_into
+
+    def copy_and_tell(file, offset, piece):
+        (tmp_path / f"task-{TaskContext.get().taskAttemptId()}").touch()
+        copy(file, offset, piece)
+
+    monkeypatch.setattr(text_files, "_copy_into", copy_and_tell)
+    write_lines(lines, path("in"))
+    grep_files(spark, path("in"), path("out"), ["Oru"])
+    assert len(list(tmp_path.glob("task-*"))) >= 4
+    assert_rows(read_lines(spark, path("out/Unknown.txt")), lines)
+
+
+def test_store_that_would_need_one_writer_per_file_is_refused(spark, path, monkeypatch):
+    monkeypatch.setattr(Location, "is_local", lambda _: False)
+    with pytest.raises(ValueError, match="sharded output"):
+        write_report(literal_rows(spark, [("a",)], "line string"), ["a"], path("report"))
+
+
 def test_file_is_replaced_the_way_a_remote_file_system_does_it(spark, path, monkeypatch):
     monkeypatch.setattr(Location, "is_local", lambda _: False)
     for name in ("old", "new"):
