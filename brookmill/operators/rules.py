@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators.routing import DEFAULT_LABEL
-from brookmill.operators.skew import join_skewed
 from brookmill.session import materialize
 
 # The search automaton takes about 50 bytes per keyword byte in each Python worker.
-BROADCAST_KEYWORD_BYTES = 2 << 20
+SHARD_KEYWORD_BYTES = 2 << 20
 
 _MATCHES_TYPE = "array<struct<rule_id: bigint, keyword: string>>"
 
@@ -26,22 +25,26 @@ _MATCHES_TYPE = "array<struct<rule_id: bigint, keyword: string>>"
 class RuleMatcher:
     """Finds all rules that match a text.
 
-    Keywords of up to ``broadcast_bytes`` in all are compiled into an Aho-Corasick automaton, which reads each text
-    once and needs no shuffle. A larger list gives the same answers through a join.
+    The keywords are dealt by hash into shards of about ``shard_bytes``, and each shard is compiled into an
+    Aho-Corasick automaton. The texts pass one automaton after the other, so a worker holds only one at a time and
+    nothing is shuffled.
     """
 
-    def __init__(self, rules: DataFrame, broadcast_bytes: int = BROADCAST_KEYWORD_BYTES):
+    def __init__(self, rules: DataFrame, shard_bytes: int = SHARD_KEYWORD_BYTES):
         self.rules = rules
         usable = rules.where(F.col("keyword") != "")
-        self._keywords = usable.groupBy("keyword").agg(F.min("rule_id").alias("rule_id")).select("rule_id", "keyword")
-        size = usable.agg(F.sum(F.octet_length("keyword"))).first()[0] or 0
-        self._search = self._compile() if size <= broadcast_bytes else None
+        shards = 1 + (usable.agg(F.sum(F.octet_length("keyword"))).first()[0] or 0) // shard_bytes
+        keywords = usable.groupBy("keyword").agg(F.min("rule_id").alias("rule_id")).select("rule_id", "keyword")
+        shard = F.pmod(F.xxhash64("keyword"), F.lit(shards))
+        self._searches = [_compile(keywords.where(shard == number)) for number in range(shards)]
 
     def with_matches(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``matches``: the first rule of each keyword that the column ``text`` contains, by priority."""
-        if self._search is None:
-            return self._match_by_join(rows, text)
-        return rows.withColumn("matches", self._search(text))
+        first, *others = self._searches
+        matched = rows.withColumn("matches", first(text))
+        for search in others:
+            matched = materialize(matched).withColumn("matches", F.sort_array(F.concat("matches", search(text))))
+        return matched
 
     def with_winner(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``rule_id`` of the first matching rule and its keyword as ``label``, or null and the default."""
@@ -49,41 +52,27 @@ class RuleMatcher:
         columns = {"rule_id": winner["rule_id"], "label": rule_label(winner["keyword"])}
         return self.with_matches(rows, text).withColumns(columns).drop("matches")
 
-    def _compile(self) -> Callable[[str], Column]:
-        keywords = self._keywords.toArrow().sort_by("rule_id")
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for priority, keyword in enumerate(keywords["keyword"].to_pylist()):
-            automaton.add_word(keyword, priority)
-        automaton.make_automaton()
-        entries = pa.array(keywords.to_pylist(), pa.struct(keywords.schema))
-        shared = self.rules.sparkSession.sparkContext.broadcast((automaton, entries))
-
-        def search(texts: pa.Array) -> pa.Array:
-            automaton, entries = shared.value
-            offsets, found = [0], []
-            for text in texts.to_pylist():
-                if text and len(entries):
-                    found += sorted({priority for _, priority in automaton.iter(text)})
-                offsets.append(len(found))
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries.take(pa.array(found, pa.int32())))
-
-        # Declared non-deterministic only so that the optimizer does not repeat the search for a filter.
-        return F.arrow_udf(search, _MATCHES_TYPE).asNondeterministic()
-
-    def _match_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        """Cut each distinct text into its substrings of every keyword length and look those up."""
-        lengths = [length for (length,) in self._keywords.select(F.length("keyword")).distinct().collect()]
-        keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-        texts = keyed.select("_digest", text).distinct().withColumn("_length", F.explode(F.lit(lengths)))
-        substrings = F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d})).", "_length"), 1)
-        pieces = materialize(texts).select("_digest", F.explode(F.array_distinct(substrings)).alias("keyword"))
-        found = (
-            join_skewed(pieces, self._keywords, "keyword", "inner")
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(F.struct("rule_id", "keyword"))).alias("matches"))
-        )
-        matches = F.coalesce("matches", F.array().cast(_MATCHES_TYPE))
-        return join_skewed(keyed, found, "_digest").select(*rows.columns, matches.alias("matches"))
+
+def _compile(shard: DataFrame) -> Callable[[str], Column]:
+    keywords = shard.toArrow().sort_by("rule_id")
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for priority, keyword in enumerate(keywords["keyword"].to_pylist()):
+        automaton.add_word(keyword, priority)
+    automaton.make_automaton()
+    entries = pa.array(keywords.to_pylist(), pa.struct(keywords.schema))
+    shared = shard.sparkSession.sparkContext.broadcast((automaton, entries))
+
+    def search(texts: pa.Array) -> pa.Array:
+        automaton, entries = shared.value
+        offsets, found = [0], []
+        for text in texts.to_pylist():
+            if text and len(entries):
+                found += sorted({priority for _, priority in automaton.iter(text)})
+            offsets.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries.take(pa.array(found, pa.int32())))
+
+    # Declared non-deterministic only so that the optimizer does not repeat the search for a filter.
+    return F.arrow_udf(search, _MATCHES_TYPE).asNondeterministic()
 
 
 def rule_label(keyword: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from brookmill.session import shuffle_width
 
 HOT_KEY_ROWS = 10_000
-_MOST_HOT_KEYS = 1_000
 _SAMPLED_PER_HOT_KEY = 50
 
 
@@ -32,8 +31,8 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
         sample = rows.select(key).sample(fraction, seed=0).select(F.xxhash64(key).alias("hash"))
         counts = sample.rollup("hash").agg(F.count("*").alias("rows")).where(F.col("rows") >= min_rows * fraction)
-        # The rollup's grand total, whose hash is null, is the largest count.
-        top = counts.orderBy(F.desc("rows")).take(_MOST_HOT_KEYS + 1)
+        # The rollup's grand total, whose hash is null, is the largest count. At most 2 * ways keys can be hot.
+        top = counts.orderBy(F.desc("rows")).take(2 * ways + 1)
         return cls(tuple(row.hash for row in top if row.hash is not None and 2 * ways * row.rows >= top[0].rows), ways)
 
     def copies(self, key: str) -> Column:

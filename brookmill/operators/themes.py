@@ -8,6 +8,7 @@ sent to the tasks, and the counts that come back, stay the same size however muc
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,22 +22,33 @@ from brookmill.session import cached, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 _FEATURES = 1 << 16
 _INITIAL_NOISE = 0.3
 
 
-def assign_themes(lines: DataFrame, themes: int, seed: int, passes: int = 15) -> DataFrame:
+def assign_themes(
+    lines: DataFrame, themes: int, seed: int, tolerance: float = 0.005, max_passes: int = 200
+) -> DataFrame:
     """Per distinct ``line``: its ``copies``, its distinct ``words`` and its ``theme``, which is null without words.
 
-    Repeated lines count once, so boilerplate cannot pull a theme towards itself.
+    Repeated lines count once, so boilerplate cannot pull a theme towards itself. Fitting ends once a pass moves less
+    than the share ``tolerance`` of all words to other themes, or with a warning after ``max_passes``.
     """
     words = F.array_distinct(F.array_remove(F.split("line", WORD_SEPARATORS), ""))
     features = F.transform("words", lambda word: F.pmod(F.hash(F.lower(word)), F.lit(_FEATURES))).alias("features")
     texts = materialize(lines.groupBy("line").agg(F.count("*").alias("copies")).withColumn("words", words))
     model = np.random.default_rng(seed).normal(0, _INITIAL_NOISE, (themes, _FEATURES))
     with cached(texts.select(features)) as vectors:
-        for _ in range(passes):
-            model = _log_probabilities(_expected_counts(vectors, model))
+        counts = np.zeros_like(model)
+        for _ in range(max_passes):
+            before, counts = counts, _expected_counts(vectors, model)
+            model = _log_probabilities(counts)
+            if np.abs(counts - before).sum() / 2 <= tolerance * counts.sum():
+                break
+        else:
+            log.warning("the themes had not settled after %d passes", max_passes)
     shared = lines.sparkSession.sparkContext.broadcast(model)
 
     def likeliest(batch: pa.Array) -> pa.Array:
