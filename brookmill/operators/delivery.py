@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.columns import evaluated_once
 from brookmill.functions.payloads import message_number
 from brookmill.functions.times import MINUTE, SECOND, micros, micros_between, period_number, period_start, shifted
-from brookmill.operators.ordering import first_per_key, running_max, running_sum
+from brookmill.operators.ordering import first_per_key, high_water_mark, running_sum
 from brookmill.operators.skew import HotKeys, join_skewed
 from brookmill.operators.windows import WINDOW_SIZE
 from brookmill.session import materialize
@@ -32,9 +32,9 @@ def with_lateness(messages: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFra
     """
     # Rows delivered together are ordered by publish time. Those before a row then lie before its window's end,
     # so letting them, and the row itself, into the running maximum never changes the verdict.
-    marked = running_max(messages, "publish_time", ["delivery_time", "publish_time"], into="high_mark")
+    marked = high_water_mark(messages, F.unix_micros("publish_time"), F.unix_micros("delivery_time"), into="high_mark")
     window_end = shifted(period_start(F.col("publish_time"), size), size)
-    overshoot = micros_between(window_end, F.col("high_mark"))
+    overshoot = F.col("high_mark") - F.unix_micros(window_end)
     late_micros = F.when(overshoot >= 0, overshoot)
     return marked.select(*messages.columns, window_end.alias("window_end"), late_micros.alias("late_micros"))
 

@@ -7,32 +7,52 @@ shuffle, each block is handled alone, and one summary row per block carries the
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brookmill.session import materialize, shuffle_width
+from brookmill.session import literal_rows, materialize, shuffle_width
 
 # monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
+_SAMPLED_PER_BLOCK = 50
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
     """Number all rows from 1 without gaps. Rows that tie in ``order`` get consecutive numbers."""
     position = F.monotonically_increasing_id() % (1 << _POSITION_BITS) + 1
     blocks = materialize(_cut_into_blocks(rows, (), order).sortWithinPartitions(*order).withColumn(into, position))
-    shifted = _with_carry(blocks, F.lit(1), F.sum)
+    shifted = _with_carry(blocks, F.lit(1))
     return shifted.select(*rows.columns, _add(F.col("_carry"), F.col(into)).alias(into))
 
 
 def running_sum(rows: DataFrame, value: str, order: Sequence[str], into: str, by: Sequence[str] = ()) -> DataFrame:
     """The sum of ``value`` over each row and those before it in ``order``, within each group of ``by``."""
-    return _running(rows, value, order, into, by, F.sum, _add)
+    blocks = _with_carry(materialize(_cut_into_blocks(rows, by, order)), F.col(value))
+    so_far = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    block_per_task = blocks.repartitionById(shuffle_width(rows.sparkSession), "_block")
+    return block_per_task.select(*rows.columns, _add(F.col("_carry"), F.sum(value).over(so_far)).alias(into))
 
 
-def running_max(rows: DataFrame, value: str, order: Sequence[str], into: str, by: Sequence[str] = ()) -> DataFrame:
-    """The greatest ``value`` among each row and those before it in ``order``, within each group of ``by``."""
-    return _running(rows, value, order, into, by, F.max, F.greatest)
+def high_water_mark(rows: DataFrame, value: Column, position: Column, into: str) -> DataFrame:
+    """The greatest ``value`` among each row and those before it, ordered by ``position`` and then by ``value``.
+
+    Both are non-null integers. The blocks' bounds and carries are worked out from these two alone, so wide rows are
+    shuffled once and never stored.
+    """
+    # As the last key, the source partition lets a long stretch of equal rows span several blocks.
+    placed = rows.withColumn("_place", F.array(position, value, F.spark_partition_id()).cast("array<bigint>"))
+    width = shuffle_width(rows.sparkSession)
+    blocks = placed.withColumn("_block", _block_number(placed.select("_place"), width)).drop("_place")
+    peaks = sorted(blocks.groupBy("_block").agg(F.max(value)).collect())  # one row for each task
+    carried = zip((block for block, _ in peaks[1:]), accumulate((peak for _, peak in peaks), max), strict=False)
+    carries = literal_rows(rows.sparkSession, carried, "_block int, _carry bigint")
+    so_far = Window.partitionBy("_block").orderBy(position, value).rowsBetween(Window.unboundedPreceding, 0)
+    mark = F.greatest("_carry", F.max(value).over(so_far))
+    block_per_task = blocks.join(F.broadcast(carries), "_block", "left").repartitionById(width, "_block")
+    return block_per_task.select(*rows.columns, mark.alias(into))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -72,24 +92,23 @@ def _cut_into_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
     return ranged.drop("_source").withColumns({"_group": group, "_block": F.spark_partition_id()})
 
 
-def _with_carry(blocks: DataFrame, value: Column, aggregate: Callable) -> DataFrame:
+def _with_carry(blocks: DataFrame, value: Column) -> DataFrame:
     earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocks.groupBy("_group", "_block").agg(aggregate(value).alias("_total"))
-    carries = totals.select("_group", "_block", aggregate("_total").over(earlier).alias("_carry"))
+    totals = blocks.groupBy("_group", "_block").agg(F.sum(value).alias("_total"))
+    carries = totals.select("_group", "_block", F.sum("_total").over(earlier).alias("_carry"))
     # Only a block's first group can continue from an earlier block, so this is at most one row per partition.
     return blocks.join(F.broadcast(carries.where(F.col("_carry").isNotNull())), ["_group", "_block"], "left")
 
 
-def _running(
-    rows: DataFrame,
-    value: str,
-    order: Sequence[str],
-    into: str,
-    by: Sequence[str],
-    aggregate: Callable,
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    blocks = _with_carry(materialize(_cut_into_blocks(rows, by, order)), F.col(value), aggregate)
-    so_far = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    block_per_task = blocks.repartitionById(shuffle_width(rows.sparkSession), "_block")
-    return block_per_task.select(*rows.columns, combine(F.col("_carry"), aggregate(value).over(so_far)).alias(into))
+def _block_number(places: DataFrame, blocks: int) -> Column:
+    """Which of at most ``blocks`` ranges of about equal size holds a row's ``_place``, by binary search."""
+    drawn = places.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    sample = drawn.orderBy("draw").limit(blocks * _SAMPLED_PER_BLOCK)
+    bounds = sorted(sample.toArrow()[0].to_pylist())[_SAMPLED_PER_BLOCK::_SAMPLED_PER_BLOCK]
+    listed = F.expr(f"array({', '.join(f'array{tuple(bound)}' for bound in bounds)})").cast("array<array<bigint>>")
+    strides = F.lit([1 << bit for bit in reversed(range(blocks.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, passed + stride - 1) <= F.col("_place"), passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

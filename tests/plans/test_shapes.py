@@ -8,7 +8,12 @@ from brookmill.plans import cells, contacts, delivery, enrichment, games, ingest
 
 
 @pytest.fixture
-def explain(spark, awkward, capsys):
+def explain(spark, awkward, capsys, monkeypatch):
+    """Gives the physical plans of a result and of every checkpoint on the way to it."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+
     def physical_plan(plan) -> str:
         plan(spark, awkward.path).explain("formatted")
         return capsys.readouterr().out
@@ -52,3 +57,9 @@ def test_filters_and_columns_reach_the_scan(explain):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(written_at", explain(cells.cell_snapshot_as_of))
     assert "payload" not in explain(delivery.approx_delivery_delay_quantiles)
     assert "payload" not in explain(delivery.run_achieved_rate)
+
+
+def test_lateness_audit_shuffles_payloads_once_and_never_stores_them(explain):
+    plan = explain(delivery.late_message_audit)
+    assert len(re.findall(r"\) Exchange\nInput .*payload", plan)) == 1
+    assert plan.count("== Physical Plan ==") == 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brookmill.operators.components import connected_components
-from brookmill.operators.ordering import number_rows, running_max, running_sum
+from brookmill.operators.ordering import high_water_mark, number_rows, running_sum
 from brookmill.operators.rules import RuleMatcher
 from brookmill.operators.skew import HotKeys, join_skewed
 from brookmill.session import literal_rows, scoped_settings
@@ -36,18 +36,27 @@ def test_numbering_has_no_gaps_even_when_most_rows_tie(spark):
     assert _largest_share(numbered) < 0.3
 
 
-@pytest.mark.parametrize(("running", "step"), [(running_sum, None), (running_max, max)])
-def test_running_aggregates_carry_across_blocks_within_groups(spark, running, step):
+def test_running_sums_carry_across_blocks_within_groups(spark):
     draw = random.Random(2)
     groups = {"large": 700, None: 300, "single": 1}
     values = {group: [draw.randint(-50, 50) for _ in range(size)] for group, size in groups.items()}
     rows = [(group, *entry) for group in groups for entry in enumerate(values[group])]
     draw.shuffle(rows)
-    result = running(literal_rows(spark, rows, "g string, at int, value long"), "value", ["at"], "so_far", by=["g"])
-    expected = [(group, *entry) for group in groups for entry in enumerate(accumulate(values[group], step))]
+    result = running_sum(literal_rows(spark, rows, "g string, at int, value long"), "value", ["at"], "sum", by=["g"])
+    expected = [(group, *entry) for group in groups for entry in enumerate(accumulate(values[group]))]
     assert_rows(result.drop("value"), expected)
 
 
+def test_high_water_mark_carries_across_blocks_even_when_most_rows_tie(spark):
+    draw = random.Random(5)
+    rows = [(7, 7)] * 3000 + [(n, n * 2**33 + draw.randint(0, 2**40)) for n in draw.choices(range(-500, 500), k=2000)]
+    spread = literal_rows(spark, rows, "at long, value long").repartition(16)
+    marked = high_water_mark(spread, F.col("value"), F.col("at"), into="mark")
+    marks = accumulate((value for _, value in sorted(rows)), max)
+    assert_rows(marked, [(*row, mark) for row, mark in zip(sorted(rows), marks, strict=True)])
+    assert _largest_share(marked.where("mark IS NOT NULL")) < 0.3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     facts = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")))
@@ -85,7 +94,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(connected_components(literal_rows(spark, edges, "a long, b long")), expected)
 
 
-@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0}], ids=["automaton", "join"])
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 60}], ids=["one shard", "several shards"])
 def test_rule_matcher_finds_exactly_the_contained_keywords(spark, options):
     draw = random.Random(4)
     alphabet = "ab?.\\\n\x00é🧭"
