@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import utc_midnight
 from brookmill.operators.cells import draw_run_tag, line_cells
 from brookmill.operators.contact_history import merge_by_email
-from brookmill.operators.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, good_contacts, rejected_lines, word_contacts
+from brookmill.operators.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, parse_contacts, word_contacts
 from brookmill.operators.enrichment import enrich
 from brookmill.session import cached
+from brookmill.sinks.catalog import CatalogTable, replace_target
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import SnapshotTable, replace_rows
 from brookmill.sources.lookup import LookupService
@@ -39,13 +40,14 @@ def load_contacts(spark: SparkSession, source: str, table: str, cells: str, load
     The table must exist. One bad line raises ``BadLinesError`` and leaves its rows as they were, but the cell store,
     which takes lines unparsed, is written either way. Cells are stamped with ``load_date``, or else the clock.
     """
-    target = SnapshotTable(spark, table)
-    with cached(read_lines(spark, source).select("line")) as lines:
-        _record_lines(lines, cells, load_date)
-        count, first = rejected_lines(lines).agg(F.count("*"), F.min(F.struct("reason", "line"))).first()
-        if count:
-            raise BadLinesError(source, count, first.reason, first.line)
-        _replace_contacts(target, good_contacts(lines).select(*CONTACT_COLUMNS), load_date)
+    target = replace_target(spark, table)
+    parsed, seen = parse_contacts(read_lines(spark, source).select("line")), Observation()
+    fault = F.when(F.col("reason").isNotNull(), F.concat("reason", F.lit(" "), "line"))
+    with cached(parsed):
+        _record_lines(parsed.observe(seen, F.count(fault).alias("bad"), F.min(fault).alias("first")), cells, load_date)
+        if count := seen.get.get("bad"):
+            raise BadLinesError(source, count, *seen.get["first"].split(" ", 1))
+        _replace_contacts(target, parsed.select(*CONTACT_COLUMNS), load_date)
 
 
 def load_enriched_contacts(
@@ -62,11 +64,12 @@ def load_enriched_contacts(
     The table must exist. Bad lines go to the ``rejects`` table, which holds those of the latest load, and still
     reach the cell store. A failed lookup marks its row and stops nothing.
     """
-    target = SnapshotTable(spark, table)
-    with cached(read_lines(spark, source).select("line")) as lines:
-        _record_lines(lines, cells, load_date)
-        replace_rows(rejected_lines(lines), rejects)
-        _replace_contacts(target, enrich(good_contacts(lines), lookup).select("uuid", *CONTACT_COLUMNS), load_date)
+    target = replace_target(spark, table)
+    is_good = F.col("reason").isNull()
+    with cached(parse_contacts(read_lines(spark, source).select("line"))) as parsed:
+        _record_lines(parsed, cells, load_date)
+        replace_rows(parsed.where(~is_good).select("line", "reason"), rejects)
+        _replace_contacts(target, enrich(parsed.where(is_good), lookup).select("uuid", *CONTACT_COLUMNS), load_date)
 
 
 def start_merge_table(contacts: DataFrame, table: str) -> None:
@@ -91,7 +94,7 @@ def _record_lines(lines: DataFrame, cells: str, load_date: date | None) -> None:
     CellStore(lines.sparkSession, cells).put(line_cells(lines, written_at, F.lit(draw_run_tag())))
 
 
-def _replace_contacts(table: SnapshotTable, contacts: DataFrame, load_date: date | None) -> None:
+def _replace_contacts(table: SnapshotTable | CatalogTable, contacts: DataFrame, load_date: date | None) -> None:
     """A table that has a ``load_date`` column also learns which load its rows came from."""
     if "load_date" in table.schema.names:
         contacts = contacts.withColumn("load_date", F.lit(load_date))

@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brookmill.functions.event_clock import EVENT_CLOCK, event_window, window_bound, with_event_clock
 from brookmill.functions.payloads import message_key
 from brookmill.functions.text import word_count
 from brookmill.functions.times import MILLISECOND, interval, period_number, reporting_periods, shifted, utc_date
@@ -19,11 +20,6 @@ from brookmill.operators.ordering import top_per_key
 WINDOW_SIZE = timedelta(minutes=5)
 
 
-def publish_window(size: timedelta = WINDOW_SIZE, slide: timedelta | None = None) -> Column:
-    """The window of ``publish_time``; with a ``slide``, each of the overlapping windows that hold it."""
-    return F.window("publish_time", interval(size), interval(slide or size))
-
-
 def with_window_day(rows: DataFrame) -> DataFrame:
     """Add ``window_day``, the UTC day of ``window_start``, by which tables of windows are divided."""
     return rows.select(utc_date(F.col("window_start")).alias("window_day"), "*")
@@ -33,10 +29,11 @@ def count_keys(
     messages: DataFrame, size: timedelta = WINDOW_SIZE, slide: timedelta | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """``window_start``, ``window_end``, ``msg_key`` and ``msg_count`` per window, key and the columns ``by``."""
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    bounds = window_bound("start").alias("window_start"), window_bound("end").alias("window_end")
     return (
-        messages.select(*by, "publish_time", message_key(F.col("payload")).alias("msg_key"))
-        .groupBy(*by, publish_window(size, slide), "msg_key")
+        with_event_clock(messages)
+        .select(*by, EVENT_CLOCK, message_key(F.col("payload")).alias("msg_key"))
+        .groupBy(*by, event_window(size, slide), "msg_key")
         .agg(F.count("*").alias("msg_count"))
         .select(*by, *bounds, "msg_key", "msg_count")
     )
@@ -45,12 +42,13 @@ def count_keys(
 def total_words(messages: DataFrame, size: timedelta, slide: timedelta | None = None) -> DataFrame:
     """Per window: its start, its last millisecond (``window_timestamp``), its ``messages`` and their ``num_words``."""
     return (
-        messages.select("publish_time", word_count(F.col("payload")).alias("words"))
-        .groupBy(publish_window(size, slide))
+        with_event_clock(messages)
+        .select(EVENT_CLOCK, word_count(F.col("payload")).alias("words"))
+        .groupBy(event_window(size, slide))
         .agg(F.count("*").alias("messages"), F.sum("words").alias("num_words"))
         .select(
-            F.col("window.start").alias("window_start"),
-            shifted(F.col("window.end"), -MILLISECOND).alias("window_timestamp"),
+            window_bound("start").alias("window_start"),
+            shifted(window_bound("end"), -MILLISECOND).alias("window_timestamp"),
             "messages",
             "num_words",
         )
@@ -60,8 +58,9 @@ def total_words(messages: DataFrame, size: timedelta, slide: timedelta | None =
 def run_sessions(messages: DataFrame, pause: timedelta) -> DataFrame:
     """Each run's stretches of activity. Only a silence longer than ``pause`` starts a new one."""
     return (
-        messages.where(F.col("run_id").isNotNull())
-        .groupBy("run_id", F.session_window("publish_time", interval(pause)))
+        with_event_clock(messages)
+        .where(F.col("run_id").isNotNull())
+        .groupBy("run_id", F.session_window(EVENT_CLOCK, interval(pause)))
         .agg(
             F.min("publish_time").alias("first_publish"),
             F.max("publish_time").alias("last_publish"),

@@ -21,7 +21,8 @@ SEED = 42
 
 def subscribe_to_table(spark: SparkSession, sf_dir: str, name: str) -> Subscription:
     """A new subscription that delivers a whole table, for jobs to which the order of arrival makes no difference."""
-    return Subscription(stream_table(spark, sf_dir, name), work_path(spark, "checkpoint"), drain=True)
+    stream = stream_table(spark, sf_dir, name)
+    return Subscription(stream, work_path(spark, "checkpoint"), drain=True, splits_commits=True)
 
 
 @contextmanager

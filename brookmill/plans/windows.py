@@ -97,5 +97,5 @@ def _as_delivered(spark: SparkSession, sf_dir: str, job: Callable[..., Streaming
     """A job's table after it has seen the deliveries, one batch per half day."""
     table = work_path(spark, "windows")
     messages = load_table(spark, sf_dir, "topic_messages").select("delivery_time", "publish_time", "payload")
-    replay(lambda source: job(source, table), {"delivery_time": messages}, slice_by_slice=True)
+    replay(lambda source: job(source, table), {"delivery_time": messages}, slice_by_slice=True, slice_length=DAY / 2)
     return read_table(spark, table)

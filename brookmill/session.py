@@ -78,12 +78,6 @@ def micro_batch_bytes(spark: SparkSession) -> int:
     return shuffle_width(spark) * _SPLIT_BYTES
 
 
-def cluster_memory(spark: SparkSession) -> int:
-    """The bytes of memory that Spark manages on all running executors together."""
-    executors = spark._jsc.sc().getExecutorMemoryStatus().values().toIndexedSeq()
-    return sum(executors.apply(index)._1() for index in range(executors.size()))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 

@@ -1,8 +1,8 @@
 """Parquet tables whose writes are safe to interrupt and to repeat.
 
-All three kinds follow one recipe: Spark writes into a hidden staging folder, and a single rename commits it, so the
-file system must rename folders atomically. Committed data is never removed; ``superseded()`` lists what a retention
-policy may expire.
+All kinds follow one recipe: Spark writes into a hidden staging folder, and a single rename commits it, so the file
+system must rename folders atomically. Committed data is never removed; ``superseded()`` lists what a retention policy
+may expire.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property, reduce
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,17 @@ from brookmill.storage import Location
 _DEFINITION_FILE = "_table.json"
 _VERSION_DIGITS = 12
 
+# A stream folds its newest upserts together whenever a reader would have to open more versions than this.
+MOST_LIVE_VERSIONS = 8
+
+# The ways in which a keyed table can combine the values that a key's upserts give a column.
+_COMBINERS: dict[str, Callable[[str], Column]] = {
+    "last": lambda name: F.max_by(name, "write_no"),
+    "first": lambda name: F.min_by(name, "write_no"),
+    "sum": F.sum,
+    "rewrites": lambda name: F.sum(F.col(name) + 1) - 1,
+}
+
 
 class MissingTableError(FileNotFoundError):
     """The table has not been created."""
@@ -50,13 +61,13 @@ class Table(ABC):
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
+        combine: Mapping[str, str] | None = None,
     ) -> Self:
         """Open a table, first declaring it if it is missing. An existing one keeps its rows, columns and layout."""
         file = Location(spark, path) / _DEFINITION_FILE
         if not file.exists():
-            columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().toDDL()
-            definition = {"kind": cls.kind, "schema": columns, "partition_by": list(partition_by), "key": list(key)}
-            file.write_text(json.dumps(definition))
+            layout = {"partition_by": list(partition_by), "key": list(key), "combine": dict(combine or {})}
+            file.write_text(json.dumps({"kind": cls.kind, "schema": nullable_ddl(schema), **layout}))
         return cls(spark, path)
 
     @cached_property
@@ -77,30 +88,16 @@ class Table(ABC):
         """Folders that no longer hold a visible row."""
         return []
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Match columns by name and cast them to the table's types. Columns that ``rows`` lacks are null."""
-        given = dict(rows.dtypes)
-        if unknown := given.keys() - self.schema.names:
-            raise ValueError(f"{self.location} has no column {', '.join(sorted(unknown))}")
-        casts = {
-            field.name: (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
-            for field in self.schema
-            if given.get(field.name) != field.dataType.simpleString()
-        }
-        if not casts and list(given) == self.schema.names:
-            return rows
-        return rows.withColumns(casts).select(*self.schema.names)
-
-    def _write_folder(self, rows: DataFrame, target: Location) -> None:
-        writer = self._conform(rows).write.partitionBy(*self.partition_by)
+    def _write_folder(self, rows: DataFrame, target: Location, inner: str = "") -> None:
+        writer = conform(rows, self.schema, self.location.path).write.partitionBy(*self.partition_by)
         with self.location.scratch() as staging:
             written = staging / "rows"
-            writer.parquet(written.path)
+            writer.parquet((written / inner).path)
             written.move_to(target)
 
 
 class AppendTable(Table):
-    """A table that only grows. It is a plain, optionally partitioned Parquet folder that any tool can read.
+    """A table that only grows: Parquet files under ``<partition folders>/commit=<id>``, which any tool can read.
 
     Spark's own streaming file sink would hide files that were there before, and it skips batches when a second
     stream writes to its folder. Here any number of streams and batch jobs can share a table.
@@ -111,19 +108,47 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
         """Add ``rows``, at most once per ``commit_id``. Returns whether they were new.
 
-        The rows are committed under ``_commits`` and then moved into view. What remains there is the receipt, and a
-        repeated call only finishes a move that was interrupted.
+        The rows are committed under ``_commits`` and then come into view by one rename for each partition. What
+        remains there is the receipt. A repeated call only finishes renames that were interrupted, so a partitioned
+        table insists on an id.
         """
+        if self._outer_partitions and not commit_id:
+            raise ValueError(f"an append to the partitioned table {self.location} needs a commit id")
         receipt = (self.location / "_commits").make_folder() / (commit_id or uuid.uuid4().hex)
         is_new = not receipt.exists()
         if is_new:
-            self._write_folder(rows, receipt)
-        _move_files(receipt, self.location, depth=len(self.partition_by))
+            self._write_folder(rows, receipt, inner="rows")
+        _reveal(receipt / "rows", self.location, len(self._outer_partitions), f"commit={receipt.name}")
         return is_new
 
+    def read(self) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if not self.partition_by:
+            return reader.parquet(self.location.path, recursiveFileLookup=True)
+        # Spark cannot discover partitions in commit folders and in other writers' loose files together.
+        partitions = self.location / "/".join(f"{column}=*" for column in self.partition_by)
+        patterns = [pattern for pattern in (partitions / "commit=*", partitions / "*.parquet") if pattern.has_matches()]
+        scans = (reader.option("basePath", self.location.path).parquet(pattern.path) for pattern in patterns)
+        no_rows = literal_rows(self.spark, [], self._definition["schema"])
+        return reduce(lambda rows, scan: rows.union(scan.select(*rows.columns)), scans, no_rows)
+
+    @property
+    def _outer_partitions(self) -> list[str]:
+        return self.partition_by
+
+
+class LogTable(AppendTable):
+    """An append table under ``commit=<id>/<partition folders>``: one rename reveals a commit in all partitions."""
+
+    kind = "log"
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.location.path).select(*self.schema.names)
 
+    @property
+    def _outer_partitions(self) -> list[str]:
+        return []
+
 
 class _VersionedTable(Table):
     """A table kept as folders named ``version=<number>-<tag>``. It takes one writer at a time."""
@@ -139,9 +164,12 @@ class _VersionedTable(Table):
     def _versions(self) -> list[Location]:
         return [child for child in self.location.children() if child.name.startswith("version=")]
 
-    def _commit(self, rows: DataFrame, tag: str) -> None:
-        numbers = [int(version.name.removeprefix("version=")[:_VERSION_DIGITS]) for version in self._versions()]
-        self._write_folder(rows, self.location / f"version={max(numbers, default=0) + 1:0{_VERSION_DIGITS}d}-{tag}")
+    def _commit(self, rows: DataFrame, tag: str, known: Sequence[Location] | None = None) -> Location:
+        """Add a version after the ``known`` ones, which are listed unless the caller keeps track of them."""
+        number = max(map(_number_of, self._versions() if known is None else known), default=0) + 1
+        version = self.location / f"version={number:0{_VERSION_DIGITS}d}-{tag}"
+        self._write_folder(rows, version)
+        return version
 
     def _scan(self, folders: Iterable[Location]) -> DataFrame:
         """The rows in some of the table's folders, with their ``version``."""
@@ -175,7 +203,7 @@ class SnapshotTable(_VersionedTable):
         ``combine`` gets the changes together with the stored rows of the partitions they touch, and returns those
         partitions' new rows. Other partitions are not even read.
         """
-        if any(version.name.partition("-")[2] == commit_id for version in self._versions()):
+        if commit_id in map(_tag_of, self._versions()):
             return False
         (column,) = self.partition_by
         with cached(changes):
@@ -203,7 +231,11 @@ class SnapshotTable(_VersionedTable):
 
 
 class KeyedTable(_VersionedTable):
-    """A key-value table. An upsert writes only its own rows, and a reader sees each key's last write."""
+    """A key-value table. An upsert writes only its own rows, and a reader sees each key's last write.
+
+    ``combine`` may declare that a column instead keeps its ``first`` value, shows the ``sum`` of all, or counts the
+    key's ``rewrites`` from the 0 that each upsert gives it.
+    """
 
     kind = "keyed"
 
@@ -219,26 +251,57 @@ class KeyedTable(_VersionedTable):
         """Fold all upserts into one version, so that reads stay fast."""
         self.replace(self.read())
 
+    def batch_writer(self) -> Callable[[DataFrame, str], bool]:
+        """For a stream: a function that upserts a batch once per commit id, and returns whether it was new.
+
+        It lists the table only now. Recent versions of like size are folded together, so a reader opens few of them
+        and a large old one is seldom rewritten.
+        """
+        written, live = set(map(_tag_of, self._versions())), self._live_versions()
+
+        def write(rows: DataFrame, commit_id: str) -> bool:
+            if commit_id in written:
+                return False
+            live.append(self._commit(rows, commit_id, live))
+            written.add(commit_id)
+            if len(live) > MOST_LIVE_VERSIONS:
+                recent = _recent_of_like_size(live)
+                folded = self._combined(self._writes_in(recent))
+                live[-len(recent) :] = [self._commit(folded, f"since.{_number_of(recent[0])}", live)]
+            return True
+
+        return write
+
     def writes(self) -> DataFrame:
-        """Every row written since the last replacement. A greater ``write_no`` is a later write."""
-        write_no = F.substring("version", 1, _VERSION_DIGITS).cast("bigint")
-        return self._scan(self._live_versions()).select(*self.schema.names, write_no.alias("write_no"))
+        """Every row written since the last replacement or folding. A greater ``write_no`` is a later write."""
+        return self._writes_in(self._live_versions())
 
     def read(self) -> DataFrame:
-        key = self._definition["key"]
-        values = [name for name in self.schema.names if name not in key]
-        last = self.writes().groupBy(*key).agg(F.max_by(F.struct(*values), "write_no").alias("_last"))
-        return last.select(*key, "_last.*").select(*self.schema.names)
+        return self._combined(self.writes())
 
-    def _live_versions(self) -> Iterable[Location]:
-        versions = self._versions()
-        wholes = [index for index, version in enumerate(versions) if version.name.endswith("-whole")]
-        return versions[max(wholes, default=0) :]
+    def _writes_in(self, versions: Iterable[Location]) -> DataFrame:
+        write_no = F.substring("version", 1, _VERSION_DIGITS).cast("bigint")
+        return self._scan(versions).select(*self.schema.names, write_no.alias("write_no"))
+
+    def _combined(self, writes: DataFrame) -> DataFrame:
+        key, rules = self._definition["key"], self._definition.get("combine", {})
+        values = (name for name in self.schema.names if name not in key)
+        combined = (_COMBINERS[rules.get(name, "last")](name).alias(name) for name in values)
+        return writes.groupBy(*key).agg(*combined).select(*self.schema.names)
+
+    def _live_versions(self) -> list[Location]:
+        live = []
+        for version in self._versions():
+            kind, _, first = _tag_of(version).partition(".")
+            if kind in ("whole", "since"):
+                live = [older for older in live if _number_of(older) < int(first or 0)]
+            live.append(version)
+        return live
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """An existing table of any kind."""
-    kinds = {table.kind: table for table in (AppendTable, SnapshotTable, KeyedTable)}
+    kinds = {table.kind: table for table in (AppendTable, LogTable, SnapshotTable, KeyedTable)}
     return kinds[_read_definition(Location(spark, path))["kind"]](spark, path)
 
 
@@ -247,10 +310,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return open_table(spark, path).read()
 
 
-def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> AppendTable:
+def append_rows(rows: DataFrame, path: str, commit_id: str | None = None) -> AppendTable:
     """Append to the table at ``path``, creating it from the schema of ``rows`` if it is missing."""
-    table = AppendTable.open_or_create(rows.sparkSession, path, rows.schema, partition_by)
-    table.append(rows)
+    table = AppendTable.open_or_create(rows.sparkSession, path, rows.schema)
+    table.append(rows, commit_id)
     return table
 
 
@@ -261,6 +324,26 @@ def replace_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return table
 
 
+def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """Match columns by name and cast them to a table's types. Columns that ``rows`` lacks are null."""
+    given = dict(rows.dtypes)
+    if unknown := given.keys() - schema.names:
+        raise ValueError(f"{table} has no column {', '.join(sorted(unknown))}")
+    casts = {
+        field.name: (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if given.get(field.name) != field.dataType.simpleString()
+    }
+    if not casts and list(given) == schema.names:
+        return rows
+    return rows.withColumns(casts).select(*schema.names)
+
+
+def nullable_ddl(schema: StructType | str) -> str:
+    """The columns of a new table, none of which refuses nulls."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().toDDL()
+
+
 def _read_definition(table: Location) -> dict:
     file = table / _DEFINITION_FILE
     if not file.exists():
@@ -268,9 +351,26 @@ def _read_definition(table: Location) -> dict:
     return json.loads(file.read_text())
 
 
-def _move_files(source: Location, target: Location, depth: int) -> None:
-    for child in source.children():
-        if depth:
-            _move_files(child, (target / child.name).make_folder(), depth - 1)
-        else:
-            child.move_to(target / child.name)
+def _reveal(source: Location, target: Location, depth: int, name: str) -> None:
+    """Move each folder that lies ``depth`` levels below ``source`` into its counterpart below ``target``."""
+    if depth:
+        for child in source.children():
+            _reveal(child, target / child.name, depth - 1, name)
+    elif source.exists():
+        source.move_to(target.make_folder() / name)
+
+
+def _number_of(version: Location) -> int:
+    return int(version.name.removeprefix("version=")[:_VERSION_DIGITS])
+
+
+def _tag_of(version: Location) -> str:
+    return version.name.partition("-")[2]
+
+
+def _recent_of_like_size(versions: list[Location]) -> list[Location]:
+    """The last two versions, and each earlier one that is no larger than all after it together."""
+    sizes, count = [version.size() for version in versions], 2
+    while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+        count += 1
+    return versions[-count:]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.times import shifted
 from brookmill.session import literal_rows
-from brookmill.sinks.tables import AppendTable
+from brookmill.sinks.tables import LogTable
 
 ATTRIBUTES_TYPE = "array<struct<attr_name: string, attr_value: string>>"
 
@@ -28,7 +28,19 @@ _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9._-]{0,199}"
 
 def without_heartbeats(rows: DataFrame) -> DataFrame:
     """Only the messages among ``rows``, which need not have a ``heartbeat`` column."""
-    return rows.where(F.col("heartbeat").isNull()).drop("heartbeat") if "heartbeat" in rows.columns else rows
+    return rows.where("heartbeat IS NOT TRUE").drop("heartbeat") if "heartbeat" in rows.columns else rows
+
+
+def as_heartbeats(instants: DataFrame) -> DataFrame:
+    """Rows of ``topic`` and ``publish_time`` as promises that nothing older will follow."""
+    no_number = F.lit(None).cast("bigint")
+    return instants.withColumns({"run_id": no_number, "seq": no_number, "heartbeat": F.lit(True)})
+
+
+def topic_folders(root: str, topic: str) -> str:
+    """The pattern that matches one topic's folder in every commit under ``root``."""
+    name = topic if re.fullmatch(_PLAIN_NAME, topic) else f"~{hashlib.sha256(topic.encode()).hexdigest()}"
+    return f"{root}/commit=*/name={name}"
 
 
 def _folder_name(topic: Column) -> Column:
@@ -45,17 +57,20 @@ class TopicSink(Protocol):
 
 
 class Topics:
-    """All topics under one root folder, each in a subfolder of its own."""
+    """All topics under one root folder.
+
+    A publish appears in all its topics at once. A reader that saw only a part of it could let its watermark run ahead
+    and then drop the rest as late.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self._table = AppendTable.open_or_create(spark, root, f"{MESSAGE_SCHEMA}, name string", ["name"])
+        self._table = LogTable.open_or_create(spark, root, f"{MESSAGE_SCHEMA}, name string", ["name"])
 
     def path(self, topic: str) -> str:
-        """The folder to subscribe to for one topic, created if need be. The root itself carries all topics."""
-        name = topic if re.fullmatch(_PLAIN_NAME, topic) else f"~{hashlib.sha256(topic.encode()).hexdigest()}"
-        return (self._table.location / f"name={name}").make_folder().path
+        """The pattern of folders to subscribe to for one topic. The root itself carries all topics."""
+        return topic_folders(self.root, topic)
 
     def publish(self, messages: DataFrame, commit_id: str | None = None) -> bool:
         """Send each row's ``payload`` to its ``topic``, at most once per ``commit_id``.
@@ -85,4 +100,4 @@ class Topics:
         return without_heartbeats(self._table.read()).drop("name")
 
     def _beat(self, instants: DataFrame) -> None:
-        self.publish(instants.withColumns({"message_id": F.lit(None), "heartbeat": F.lit(True)}))
+        self.publish(as_heartbeats(instants))

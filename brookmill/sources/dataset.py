@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.session import micro_batch_bytes
+from brookmill.sources.text_files import EVERY_NEW_FILE
 
 _DELIVERY = "message_id bigint, run_id bigint, publish_time timestamp, delivery_time timestamp, payload string"
 
@@ -40,5 +41,5 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The same table as a stream, in no particular order."""
     # A file stream takes a folder or a pattern, but not the plain path of a single file. A pattern may match
     # nothing, so the table is opened first, which fails if it is missing.
-    reader = spark.readStream.schema(load_table(spark, folder, name).schema)
+    reader = spark.readStream.schema(load_table(spark, folder, name).schema).options(**EVERY_NEW_FILE)
     return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(f"{folder}/{{{name}.parquet}}")

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.functions.times import DAY, interval, utc_date, utc_midnight
+from brookmill.functions.event_clock import event_window, window_bound
+from brookmill.functions.times import DAY, utc_date, utc_midnight
 from brookmill.operators.cells import line_cells, load_tag
 from brookmill.operators.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, parse_contacts
 from brookmill.operators.enrichment import LOOKUP_FAILED
 from brookmill.operators.skew import HotKeys
 from brookmill.session import cached
+from brookmill.sinks.catalog import append_target
 from brookmill.sinks.cells import CellStore
-from brookmill.sinks.tables import AppendTable
 from brookmill.sources.lookup import HTTP_OK
 from brookmill.sources.text_files import stream_landing_folder
 from brookmill.streaming.subscription import Subscription
@@ -37,8 +38,8 @@ def append_contact_files(source: Subscription, table: str, rejects: str, cells:
     whatever order the files arrive in. After a stop between the writes, the replayed batch does only the rest.
     """
     spark = source.spark
-    contacts = AppendTable.open_or_create(spark, table, f"{_ORIGIN_SCHEMA}, {CONTACT_SCHEMA}")
-    aside = AppendTable.open_or_create(spark, rejects, f"{_ORIGIN_SCHEMA}, line string, reason string")
+    contacts = append_target(spark, table, f"{_ORIGIN_SCHEMA}, {CONTACT_SCHEMA}")
+    aside = append_target(spark, rejects, f"{_ORIGIN_SCHEMA}, line string, reason string")
     store = CellStore(spark, cells) if cells else None
     is_good = F.col("reason").isNull()
 
@@ -64,21 +65,21 @@ def match_lines_to_answers(
     kept. The job's checkpoint is that of ``lines``.
     """
     hot = HotKeys(**json.loads(lines.notes.remember("hot-lines", json.dumps(asdict(hot_lines)))))
-    requests = lines.timed_rows("requested_at").select(F.window("requested_at", interval(DAY)), "line")
+    requests = lines.timed_rows("requested_at").select(event_window(DAY), "line")
     if hot.hashes:
         # Streaming deduplication has no combiner, so the copies of a hot line are thinned out in many tasks first.
         requests = hot.spread(requests, "line", by=F.spark_partition_id()).dropDuplicates().drop("salt")
     answers = (
         calls.timed_rows("called_at")
         .where(F.col("http_status") == HTTP_OK)
-        .select(F.window("called_at", interval(DAY)), F.col("lookup_key").alias("line"), "call_id", "response_body")
+        .select(event_window(DAY), F.col("lookup_key").alias("line"), "call_id", "response_body")
     )
     pairs = hot.replicate(requests.dropDuplicates(), "line").join(
         hot.spread(answers, "line", by=F.xxhash64("call_id")), ["window", "line", "salt"], "left"
     )
-    load_date = utc_date(F.col("window.start")).alias("load_date")
+    load_date = utc_date(window_bound("start")).alias("load_date")
     outcomes = pairs.select(load_date, "line", "call_id", F.col("response_body").alias("uuid"))
-    target = AppendTable.open_or_create(lines.spark, table, _MATCH_SCHEMA)
+    target = append_target(lines.spark, table, _MATCH_SCHEMA)
 
     def write(batch: DataFrame, commit_id: str) -> bool:
         # The copies of a request expire together. It has timed out only if none of them was matched.

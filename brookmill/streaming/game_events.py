@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.operators.game_events import EVENT_COLUMNS, parse_events, scoring_events, stamp_attributes, team_totals
 from brookmill.operators.windows import WINDOW_SIZE, with_window_day
 from brookmill.session import cached
-from brookmill.sinks.tables import AppendTable, SnapshotTable
+from brookmill.sinks.catalog import append_target
+from brookmill.sinks.tables import KeyedTable
 from brookmill.sinks.topics import TopicSink
 from brookmill.streaming.ingest import DELIVERY_COLUMNS
 from brookmill.streaming.keyed import first_arrivals
@@ -24,8 +25,8 @@ def ingest_game_events(source: Subscription, table: str, quarantine: str) -> Str
     """Append typed events to ``table``, and messages that are no JSON object, unchanged, to ``quarantine``."""
     parsed = parse_events(source.rows().select(*DELIVERY_COLUMNS))
     typed = ("message_id", *EVENT_COLUMNS)
-    events = AppendTable.open_or_create(source.spark, table, parsed.select(*typed).schema)
-    aside = AppendTable.open_or_create(source.spark, quarantine, parsed.select(*DELIVERY_COLUMNS).schema)
+    events = append_target(source.spark, table, parsed.select(*typed).schema)
+    aside = append_target(source.spark, quarantine, parsed.select(*DELIVERY_COLUMNS).schema)
 
     def write(batch: DataFrame, commit_id: str) -> None:
         with cached(batch):
@@ -37,16 +38,14 @@ def ingest_game_events(source: Subscription, table: str, quarantine: str) -> Str
 
 def track_team_scores(source: Subscription, table: str, size: timedelta = WINDOW_SIZE) -> StreamingQuery:
     """Keep each team's totals per window of the events' own time. An ``event_id`` counts once, at its first arrival."""
-    scores = SnapshotTable.open_or_create(source.spark, table, _TEAM_SCORES, ["window_day"])
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("events", "wins", "total_score"))
-        return totals.groupBy("window_day", "window_start", "team").agg(*sums)
+    key, sums = ["window_day", "window_start", "team"], dict.fromkeys(("events", "wins", "total_score"), "sum")
+    add_totals = KeyedTable.open_or_create(source.spark, table, _TEAM_SCORES, ["window_day"], key, sums).batch_writer()
 
     def write(new_events: DataFrame, commit_id: str) -> bool:
-        return scores.merge(with_window_day(team_totals(new_events)), add_up, commit_id)
+        return add_totals(with_window_day(team_totals(new_events)), commit_id)
 
-    events = first_arrivals(scoring_events(source.rows(), size), "event_id", ["delivery_time", "message_id"])
+    scoring = scoring_events(source.whole_commits().rows(), size)
+    events = first_arrivals(scoring, "event_id", ["delivery_time", "message_id"])
     return source.start(events, write, mode="update")
 
 

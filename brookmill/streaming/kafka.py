@@ -1,13 +1,21 @@
-"""Kafka in place of topic folders. This needs Spark's ``spark-sql-kafka`` connector on the class path."""
+"""Kafka in place of topic folders. This needs Spark's ``spark-sql-kafka`` connector on the class path.
+
+Any option of the connector can follow an address, as in ``kafka://broker:9092/names?startingOffsets=latest``, or be
+set on the session as ``spark.brookmill.kafka.<option>``, which keeps credentials out of command lines.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from urllib.parse import parse_qsl
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brookmill.sinks.topics import ATTRIBUTES_TYPE
+from brookmill.sinks.topics import ATTRIBUTES_TYPE, without_heartbeats
 
 KAFKA_SCHEME = "kafka://"
+OPTIONS_PREFIX = "spark.brookmill.kafka."
 
 # A message's id is its partition in the high bits and its offset in this many low bits.
 _OFFSET_BITS = 48
@@ -30,17 +38,32 @@ def records_from_messages(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. They have no key, so even one long run spreads over all partitions."""
     attributes = F.col("msg_attributes") if "msg_attributes" in messages.columns else F.array()
     headers = attributes.cast("array<struct<key: string, value: binary>>")
-    return messages.select("topic", F.col("payload").cast("binary").alias("value"), headers.alias("headers"))
+    value = F.col("payload").cast("binary").alias("value")
+    return without_heartbeats(messages).select("topic", value, headers.alias("headers"))
+
+
+def connection_options(spark: SparkSession, address: str) -> dict[str, str]:
+    """The connector's options for an address: the session's, overridden by those that the address has."""
+    place, _, query = address.removeprefix(KAFKA_SCHEME).partition("?")
+    settings = spark.conf.getAll.items()
+    shared = {name.removeprefix(OPTIONS_PREFIX): value for name, value in settings if name.startswith(OPTIONS_PREFIX)}
+    return {**shared, **dict(parse_qsl(query)), "kafka.bootstrap.servers": place.partition("/")[0]}
+
+
+def source_options(spark: SparkSession, address: str) -> dict[str, str]:
+    """The options to read ``kafka://<servers>/<topic>``, by default from the earliest that the brokers still hold."""
+    options = connection_options(spark, address)
+    topic = address.removeprefix(KAFKA_SCHEME).partition("?")[0].partition("/")[2]
+    if not options["kafka.bootstrap.servers"] or not topic:
+        raise ValueError(f"expected {KAFKA_SCHEME}<servers>/<topic>, not {address.partition('?')[0]!r}")
+    if not any(name.lower().startswith("starting") for name in options):
+        options["startingOffsets"] = "earliest"
+    return {**options, "subscribe": topic, "includeHeaders": "true"}
 
 
-def stream_kafka_topic(spark: SparkSession, address: str) -> DataFrame:
-    """The messages at ``kafka://<servers>/<topic>``, from the earliest that the brokers still hold."""
-    servers, _, topic = address.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not topic:
-        raise ValueError(f"expected {KAFKA_SCHEME}<servers>/<topic>, not {address!r}")
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    records = reader.options(subscribe=topic, startingOffsets="earliest", includeHeaders=True).load()
-    return messages_from_records(records)
+def stream_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """The messages that ``source_options`` describe."""
+    return messages_from_records(spark.readStream.format("kafka").options(**options).load())
 
 
 class KafkaTopics:
@@ -48,9 +71,9 @@ class KafkaTopics:
 
     def __init__(self, spark: SparkSession, address: str):
         self.spark = spark
-        self._servers = address.removeprefix(KAFKA_SCHEME)
+        self._options = connection_options(spark, address)
 
     def publish(self, messages: DataFrame, commit_id: str | None = None) -> bool:
         """Send each row at least once. Spark's Kafka sink has no transactions, so ``commit_id`` has no effect."""
-        records_from_messages(messages).write.format("kafka").option("kafka.bootstrap.servers", self._servers).save()
+        records_from_messages(messages).write.format("kafka").options(**self._options).save()
         return True

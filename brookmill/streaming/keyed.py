@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.functions.payloads import message_key
 from brookmill.operators.sketches import distinct_sketches, merge_distinct_sketches
-from brookmill.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from brookmill.sinks.catalog import append_target
+from brookmill.sinks.tables import KeyedTable, SnapshotTable
 from brookmill.streaming.ingest import DELIVERY_COLUMNS
 from brookmill.streaming.subscription import Subscription
 
@@ -41,8 +42,8 @@ def drop_redeliveries(source: Subscription, table: str) -> StreamingQuery:
 
     The state holds ids but no payloads. The ids that are new travel with their batch's rows and pick them out.
     """
-    rows = source.rows().select(*DELIVERY_COLUMNS)
-    target = AppendTable.open_or_create(source.spark, table, rows.schema)
+    rows = source.whole_commits().rows().select(*DELIVERY_COLUMNS)
+    target = append_target(source.spark, table, rows.schema)
     new_ids = first_arrivals(rows.select("message_id"), "message_id").withColumn("is_new", F.lit(True))
     deliveries = rows.select("message_id", F.struct("delivery_time", "run_id", "publish_time", "payload").alias("row"))
 
@@ -56,8 +57,7 @@ def drop_redeliveries(source: Subscription, table: str) -> StreamingQuery:
 def track_latest_messages(source: Subscription, table: str) -> StreamingQuery:
     """Keep a key-value table of each key's most recently published message and its number of ``deliveries``.
 
-    The totals live in the stream's state, and each batch upserts only the keys it changed. A replayed batch writes
-    the same values again.
+    The totals live in the stream's state, and each batch upserts only the keys it changed.
     """
     latest = F.max(F.struct("publish_time", "message_id", "delivery_time", "payload"))
     cells = (
@@ -67,7 +67,7 @@ def track_latest_messages(source: Subscription, table: str) -> StreamingQuery:
         .select("msg_key", "latest.message_id", "latest.publish_time", "latest.payload", "deliveries")
     )
     store = KeyedTable.open_or_create(source.spark, table, cells.schema, key=["msg_key"])
-    return source.start(cells, lambda batch, _: store.upsert(batch), mode="update")
+    return source.start(cells, store.batch_writer(), mode="update")
 
 
 def track_distinct_counts(source: Subscription, table: str) -> StreamingQuery:

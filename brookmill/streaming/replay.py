@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.functions.times import EPOCH, period_number
-from brookmill.session import cluster_memory, literal_rows, micro_batch_bytes, scratch_path, work_path
+from brookmill.session import literal_rows, micro_batch_bytes, scratch_path, work_path
+from brookmill.sources.text_files import EVERY_NEW_FILE
 from brookmill.storage import Location
-from brookmill.streaming.subscription import Subscription
+from brookmill.streaming.subscription import Subscription, catch_up
 
-SLICE = timedelta(hours=12)
+SLICE = timedelta(hours=3)
 
-# How many times its stored size an input takes as state on the heap at worst, with room left for the job.
-_HEAP_EXPANSION = 50
+# How much time one micro-batch may span, so that even a thin stream closes windows and sheds state as it goes.
+LONGEST_BATCH = timedelta(days=2)
 
 
 class Feed:
@@ -35,7 +36,7 @@ class Feed:
         sliced.write.option("parquet.enable.dictionary", False).partitionBy("slice").parquet(self._waiting.path)
         self._slices = {EPOCH + (number + 1) * slice_length: part for number, part in self._waiting.numbered().items()}
         reader = spark.readStream.schema(f"{rows.schema.toDDL()}, heartbeat boolean")
-        stream = reader.parquet(self._topic.path, recursiveFileLookup=True)
+        stream = reader.options(**EVERY_NEW_FILE).parquet(self._topic.path)
         self.subscription = Subscription(stream, work_path(spark, "checkpoint"), drain=True)
 
     def waiting_bytes(self) -> dict[datetime, int]:
@@ -64,32 +65,29 @@ def replay(
     """Run ``job`` to the end of ``inputs``, which maps each input's time column to its rows.
 
     The job gets one subscription per input. Consecutive slices share a micro-batch until it can keep the cluster
-    busy or holds half of the input, unless ``slice_by_slice`` is set. A ``quiet`` period is announced with the last
+    busy or spans ``LONGEST_BATCH``, unless ``slice_by_slice`` is set. A ``quiet`` period is announced with the last
     slice, which closes the windows that are still open.
     """
     spark = next(iter(inputs.values())).sparkSession
     with scratch_path(spark, "replay") as folder:
         feeds = [Feed(rows, column, f"{folder}/{column}", slice_length) for column, rows in inputs.items()]
         sizes = sum((Counter(feed.waiting_bytes()) for feed in feeds), Counter())
-        enough = 0 if slice_by_slice else min(sizes.total() // 2, micro_batch_bytes(spark))
-        on_disk = sizes.total() * _HEAP_EXPANSION > cluster_memory(spark)
-        query = job(*(replace(feed.subscription, drain=False, state_on_disk=on_disk) for feed in feeds))
+        enough = 0 if slice_by_slice else micro_batch_bytes(spark)
+        query = job(*(replace(feed.subscription, drain=False) for feed in feeds))
         try:
             for until in _batch_ends(sizes, enough):
                 heartbeat = until + quiet if quiet and until == max(sizes) else None
                 for feed in feeds:
                     feed.release(until, heartbeat)
-                query.processAllAvailable()
+                catch_up(query)
         finally:
             query.stop()
 
 
 def _batch_ends(sizes: Mapping[datetime, int], enough: int) -> Iterator[datetime]:
-    gathered = 0
-    for end in sorted(sizes):
-        gathered += sizes[end]
-        if gathered >= enough:
+    gathered, ends = [], sorted(sizes)
+    for end in ends:
+        gathered.append(end)
+        if sum(map(sizes.get, gathered)) >= enough or end - gathered[0] >= LONGEST_BATCH or end == ends[-1]:
             yield end
-            gathered = 0
-    if gathered:
-        yield max(sizes)
+            gathered = []

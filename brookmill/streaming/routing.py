@@ -14,7 +14,8 @@ from brookmill.operators.routing import keyword_label
 from brookmill.operators.rules import RuleMatcher
 from brookmill.operators.windows import WINDOW_SIZE, with_window_day
 from brookmill.session import cached
-from brookmill.sinks.tables import AppendTable, SnapshotTable
+from brookmill.sinks.catalog import append_target
+from brookmill.sinks.tables import KeyedTable
 from brookmill.streaming.ingest import DELIVERY_COLUMNS, publish_day
 from brookmill.streaming.subscription import Subscription
 
@@ -39,18 +40,16 @@ def archive_and_count_rules(
     Both tables take each batch exactly once, so after every batch the counts add up to the archive's rows.
     """
     rows = source.rows().select(*DELIVERY_COLUMNS)
-    archive = AppendTable.open_or_create(source.spark, archive_table, rows.schema)
-    counts = SnapshotTable.open_or_create(source.spark, counts_table, _RULE_COUNTS, ["window_day"])
+    archive = append_target(source.spark, archive_table, rows.schema)
+    key = ["window_day", "window_start", "rule_id", "label"]
+    counts = KeyedTable.open_or_create(source.spark, counts_table, _RULE_COUNTS, key[:1], key, {"msg_count": "sum"})
+    add_counts = counts.batch_writer()
 
     def write(batch: DataFrame, commit_id: str) -> None:
         with cached(batch):
             archive.append(batch, commit_id)
             windowed = batch.select(period_start(F.col("publish_time"), size).alias("window_start"), "payload")
-            routed = with_window_day(matcher.with_winner(windowed, "payload")).withColumn("msg_count", F.lit(1))
-            counts.merge(_add_up(routed), _add_up, commit_id)
+            routed = with_window_day(matcher.with_winner(windowed, "payload"))
+            add_counts(routed.groupBy(*key).agg(F.count("*").alias("msg_count")), commit_id)
 
     return source.start(rows, write)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_day", "window_start", "rule_id", "label").agg(F.sum("msg_count").alias("msg_count"))

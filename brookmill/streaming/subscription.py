@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.functions.times import interval
+from brookmill.functions.event_clock import EVENT_CLOCK, with_event_clock
+from brookmill.functions.times import interval, shifted
 from brookmill.session import scoped_settings
-from brookmill.sinks.tables import AppendTable
-from brookmill.sinks.topics import MESSAGE_SCHEMA, without_heartbeats
+from brookmill.sinks.catalog import append_target
+from brookmill.sinks.topics import MESSAGE_SCHEMA, topic_folders, without_heartbeats
+from brookmill.sources.sequences import elapsed_seconds
+from brookmill.sources.text_files import EVERY_NEW_FILE
 from brookmill.storage import Location
-from brookmill.streaming.kafka import KAFKA_SCHEME, stream_kafka_topic
+from brookmill.streaming.kafka import KAFKA_SCHEME, source_options, stream_kafka_topic
 from brookmill.streaming.notes import Notes
 
 # Writes one micro-batch under a commit id, and returns False if it skipped the batch as already written.
@@ -46,14 +49,16 @@ class Subscription:
 
     ``stream`` can be any replayable streaming DataFrame with the columns that the job needs. With ``drain``, the
     job handles what is there and stops; otherwise it looks for new input once per ``trigger_interval``.
-    State is kept in RocksDB, where it can outgrow the executors' heaps, unless ``state_on_disk`` is cleared.
+    ``splits_commits`` says that a batch may end in the middle of a publish. With ``close_after``, the wall clock closes
+    windows that long after their end even if the topic is idle. State is kept in RocksDB, so it can outgrow the heap.
     """
 
     stream: DataFrame
     checkpoint: str
     drain: bool = False
     trigger_interval: timedelta = timedelta(0)
-    state_on_disk: bool = True
+    splits_commits: bool = False
+    close_after: timedelta | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -69,11 +74,25 @@ class Subscription:
         """The stream without its heartbeats."""
         return without_heartbeats(self.stream)
 
+    def whole_commits(self) -> Subscription:
+        """This subscription, for a job whose result depends on which rows arrive together."""
+        if self.splits_commits:
+            raise ValueError("this job must read each publish whole, so its batches cannot be limited in size")
+        return self
+
     def timed_rows(self, column: str = "publish_time", lateness: timedelta = NO_LATENESS) -> DataFrame:
-        """Like ``rows``, with a watermark ``lateness`` behind the newest ``column``, that of heartbeats included."""
+        """Like ``rows``, with an event clock for ``column`` whose watermark is ``lateness`` behind the newest row.
+
+        Heartbeats move the watermark too.
+        """
+        stream = self.whole_commits().stream
+        if self.close_after is not None:
+            overdue = shifted(F.col("until"), -self.close_after).alias(column)
+            beats = elapsed_seconds(self.spark).select(overdue, F.lit(True).alias("heartbeat"))
+            stream = stream.unionByName(beats, allowMissingColumns=True)
+        timed = with_event_clock(stream, column).withWatermark(EVENT_CLOCK, interval(lateness))
         # No filter is pushed through an observation, so every row gets to advance the watermark.
-        timed = self.stream.withWatermark(column, interval(lateness)).observe(column, F.max(column).alias("newest"))
-        return without_heartbeats(timed)
+        return without_heartbeats(timed.observe(column, F.max(column).alias("newest")))
 
     def start(
         self, rows: DataFrame, write: BatchWriter, mode: str = "append", settings: Mapping[str, str] | None = None
@@ -99,16 +118,23 @@ class Subscription:
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Append ``rows`` to a table exactly once, creating it from their schema if it is missing."""
-        target = AppendTable.open_or_create(self.spark, table, rows.schema, partition_by)
+        target = append_target(self.spark, table, rows.schema, partition_by)
         return self.start(rows, target.append, settings=settings)
 
     def _default_settings(self) -> dict[str, str]:
         """Choices that give way to the session's own."""
         local = _LOCAL_CHECKPOINT if Location(self.spark, self.checkpoint).is_local() else {}
-        defaults = local | (_STATE_ON_DISK if self.state_on_disk else {})
+        defaults = local | _STATE_ON_DISK
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running job has handled everything that was published before this call."""
+    # The first wait can be ended by a look at the source that began before the latest publish.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def subscribe(
     spark: SparkSession,
     source: str,
@@ -116,14 +142,19 @@ def subscribe(
     drain: bool = False,
     trigger_interval: timedelta = timedelta(0),
     batch_bytes: int | None = None,
+    source_topic: str | None = None,
+    close_after: timedelta | None = None,
 ) -> Subscription:
-    """Subscribe to a folder of Parquet message files, or to ``kafka://<servers>/<topic>``.
+    """Subscribe to a folder of Parquet message files, or to ``kafka://<servers>/<topic>?<options>``.
 
-    ``batch_bytes`` limits how much of a folder one micro-batch reads.
+    ``source_topic`` picks one topic out of a folder of topics. ``batch_bytes`` limits how much of a folder one
+    micro-batch reads; jobs whose result could change by that refuse it.
     """
     if source.startswith(KAFKA_SCHEME):
-        stream = stream_kafka_topic(spark, source)
+        options = source_options(spark, source)
+        stream, limited = stream_kafka_topic(spark, options), "maxoffsetspertrigger" in map(str.lower, options)
     else:
         limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-        stream = spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, **limit).parquet(source)
-    return Subscription(stream, checkpoint, drain, trigger_interval)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**EVERY_NEW_FILE, **limit)
+        stream, limited = reader.parquet(topic_folders(source, source_topic) if source_topic else source), bool(limit)
+    return Subscription(stream, checkpoint, drain, trigger_interval, limited, close_after)

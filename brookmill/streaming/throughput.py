@@ -11,7 +11,7 @@ from brookmill.sinks.topics import Topics
 from brookmill.sources.templates import Template
 from brookmill.streaming.ingest import ingest_measured
 from brookmill.streaming.publisher import template_publisher
-from brookmill.streaming.subscription import subscribe
+from brookmill.streaming.subscription import catch_up, subscribe
 
 _TOPIC = "load-test"
 
@@ -32,7 +32,7 @@ def measure_sustained_rate(
     try:
         if num_messages:
             template_publisher(topics, _TOPIC, template, qps, f"{folder}/publisher", num_messages).run()
-        reader.processAllAvailable()
+        catch_up(reader)
     finally:
         reader.stop()
 

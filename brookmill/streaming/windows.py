@@ -1,7 +1,8 @@
 """Windowed streaming jobs.
 
 Most write each result once, when the watermark closes its window, and drop rows that come after that. The
-watermark moves with the data, so a topic that falls idle needs a heartbeat for its last windows to close.
+watermark moves with the data, so the last windows of an idle topic close by a heartbeat, which paced publishers send
+by themselves, or by the wall clock if the subscription has ``close_after``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.functions.times import MILLISECOND
 from brookmill.operators.messages import window_envelope
 from brookmill.operators.windows import WINDOW_SIZE, count_keys, run_sessions, total_words, with_window_day
-from brookmill.sinks.tables import SnapshotTable
+from brookmill.sinks.tables import KeyedTable
 from brookmill.streaming.subscription import NO_LATENESS, Subscription
 
 _REVISED_COUNTS = (
@@ -65,20 +66,14 @@ def upsert_window_counts(source: Subscription, table: str, size: timedelta = WIN
     """Keep ``table`` at the counts of all messages so far, however late they come.
 
     Each row also has its ``first_count`` and the number of later batches that changed it, ``revisions``. The table
-    is the only state, and a batch rewrites just the days it touches.
+    is the only state, and a batch writes just one row for each window and key that it touches.
     """
-    target = SnapshotTable.open_or_create(source.spark, table, _REVISED_COUNTS, ["window_day"])
+    key = ["window_day", "window_start", "msg_key"]
+    combine = {"msg_count": "sum", "first_count": "first", "revisions": "rewrites"}
+    upsert = KeyedTable.open_or_create(source.spark, table, _REVISED_COUNTS, key[:1], key, combine).batch_writer()
 
     def write(batch: DataFrame, commit_id: str) -> None:
-        target.merge(with_window_day(count_keys(batch, size).drop("window_end")), _revise_counts, commit_id)
+        counts = with_window_day(count_keys(batch, size).drop("window_end"))
+        upsert(counts.withColumns({"first_count": F.col("msg_count"), "revisions": F.lit(0)}), commit_id)
 
-    return source.start(source.rows().select("publish_time", "payload"), write)
-
-
-def _revise_counts(rows: DataFrame) -> DataFrame:
-    """A window and key has a stored row, a new one or both. Only both make a revision."""
-    return rows.groupBy("window_day", "window_start", "msg_key").agg(
-        F.sum("msg_count").alias("msg_count"),
-        F.coalesce(F.max("first_count"), F.sum("msg_count")).alias("first_count"),
-        (F.zeroifnull(F.max("revisions")) + F.count("*") - 1).alias("revisions"),
-    )
+    return source.start(source.whole_commits().rows().select("publish_time", "payload"), write)

@@ -32,7 +32,8 @@ def test_grep(path):
 def test_seeded_topic_is_counted_once_a_heartbeat_closes_its_window(spark, path, capsys):
     _run("seed-topic", topics=path("topics"), topic="names", num_messages=25, names="Oru")
     _run("heartbeat", topics=path("topics"), topic="names", instant="2100-01-01T00:00")
-    _run("count-windows", "--drain", source=path("topics/name=names"), checkpoint=path("ck"), table=path("t"), size=60)
+    source = {"source": path("topics"), "source_topic": "names", "checkpoint": path("counter")}
+    _run("count-windows", "--drain", **source, table=path("t"), size=60)
     _run("show", table=path("t"))
     assert "Oru25" in capsys.readouterr().out
     _run("backfill", messages=path("topics"), table=path("rebuilt"))
@@ -43,7 +44,7 @@ def test_example_template_is_published_and_scored(spark, path):
     template = Path(__file__).parent.parent / "examples/game_event.json"
     run = {"topics": path("topics"), "topic": "games", "qps": 1000, "num_messages": 200}
     _run("publish-template", template=template, checkpoint=path("publisher"), **run)
-    _run("team-scores", "--drain", source=path("topics/name=games"), checkpoint=path("scorer"), table=path("t"))
+    _run("team-scores", "--drain", source=path("topics"), checkpoint=path("scorer"), table=path("t"))
     assert_rows(read_table(spark, path("t")).selectExpr("sum(events)", "count(DISTINCT team)"), [(200, 4)])
 
 

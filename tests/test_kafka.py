@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from brookmill.session import literal_rows
-from brookmill.streaming.kafka import messages_from_records, records_from_messages
+from brookmill.session import literal_rows, scoped_settings
+from brookmill.streaming.kafka import connection_options, messages_from_records, records_from_messages, source_options
 from brookmill.streaming.subscription import subscribe
 from tests.support import at, records
 
@@ -33,3 +33,19 @@ def test_messages_without_attributes_get_no_headers(spark):
 def test_address_must_name_a_topic(spark, path):
     with pytest.raises(ValueError, match="<servers>/<topic>"):
         subscribe(spark, "kafka://broker.invalid:9092", path("checkpoint"))
+
+
+def test_options_come_from_the_session_and_the_address(spark):
+    settings = {"spark.brookmill.kafka.kafka.security.protocol": "SSL", "spark.brookmill.kafka.minPartitions": "4"}
+    shared = {"kafka.bootstrap.servers": "a.invalid:1,b.invalid:2", "kafka.security.protocol": "SSL"}
+    with scoped_settings(spark, settings):
+        assert connection_options(spark, "kafka://a.invalid:1,b.invalid:2") == shared | {"minPartitions": "4"}
+        given = source_options(spark, "kafka://a.invalid:1,b.invalid:2/names?minPartitions=9&startingTimestamp=5")
+    own = {"minPartitions": "9", "startingTimestamp": "5", "subscribe": "names", "includeHeaders": "true"}
+    assert given == shared | own
+    assert source_options(spark, "kafka://a.invalid:1/names")["startingOffsets"] == "earliest"
+
+
+def test_heartbeats_are_not_sent_as_records(spark):
+    rows = literal_rows(spark, [("t", "a", None), ("t", None, True)], "topic string, payload string, heartbeat boolean")
+    assert records_from_messages(rows).count() == 1

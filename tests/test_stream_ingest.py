@@ -71,7 +71,7 @@ def test_measures_are_written_per_batch_and_add_up(spark, inbox, path):
 def test_stream_is_routed_to_a_folder_per_label_and_day(spark, inbox, tmp_path, path):
     inbox.send(("00:01", "two\nOru"), {"publish_time": at("00:00", day=10)})
     inbox.run_with_crash(route_to_folders, path("out"), ["Oru"])
-    folders = {str(file.parent.relative_to(tmp_path / "out")) for file in (tmp_path / "out").rglob("*.parquet")}
+    folders = {str(file.parents[1].relative_to(tmp_path / "out")) for file in (tmp_path / "out").rglob("*.parquet")}
     assert folders == {"label=Oru/publish_day=2024-03-09", "label=Unknown/publish_day=2024-03-10"}
     expected = [("Oru", date(2024, 3, 9), 1, "two\nOru"), ("Unknown", date(2024, 3, 10), 2, None)]
     assert_rows(read_table(spark, path("out")), expected)

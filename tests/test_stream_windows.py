@@ -1,19 +1,24 @@
+import os
+import time
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
-from brookmill.functions.times import utc_midnight
+from brookmill.functions.times import EPOCH, utc_midnight
 from brookmill.jobs.backfill import backfill_window_counts
 from brookmill.operators.rules import RuleMatcher
 from brookmill.operators.skew import HotKeys
 from brookmill.plans.enrichment_sql import STREAM_MATCH_LINES_TO_ANSWERS
 from brookmill.session import literal_rows, scoped_settings
-from brookmill.sinks.tables import SnapshotTable, read_table
+from brookmill.sinks.tables import KeyedTable, read_table
+from brookmill.sinks.topics import Topics
 from brookmill.sources.dataset import load_table
 from brookmill.streaming import windows
 from brookmill.streaming.contacts import match_lines_to_answers
 from brookmill.streaming.replay import Feed
 from brookmill.streaming.routing import archive_and_count_rules
+from brookmill.streaming.subscription import catch_up, subscribe
 from tests.support import assert_rows, at, failing_once
 
 
@@ -28,7 +33,7 @@ def test_running_stream_emits_each_window_once_and_drops_late_rows(spark, inbox,
     query = windows.count_windows_to_envelope(inbox.subscription(drain=False), path("table"))
     try:
         for times, written in script:
-            inbox.send(*((time, "Oru, 1") for time in times))
+            inbox.send(*((instant, "Oru, 1") for instant in times))
             query.processAllAvailable()
             assert_rows(read_table(spark, path("table")).select("message"), [(text,) for text in written])
     finally:
@@ -38,6 +43,67 @@ def test_running_stream_emits_each_window_once_and_drops_late_rows(spark, inbox,
     assert_rows(first, [(*bounds, "Oru3", "Oru", 3)])
 
 
+@pytest.mark.parametrize("topic", [None, "t0"], ids=["all topics", "one topic"])
+def test_nothing_is_lost_when_many_files_are_published_while_the_counter_runs(spark, path, topic):
+    topics = Topics(spark, path("topics"))
+    counter = windows.count_windows(subscribe(spark, topics.root, path("counter"), source_topic=topic), path("table"))
+    try:
+        for first in range(0, 180_000, 60_000):
+            numbers = spark.range(first, first + 60_000, numPartitions=40).selectExpr("1 AS run_id", "id AS seq")
+            columns = ("concat('t', seq DIV 500 % 3) AS topic", "'Oru' AS payload", "timestamp(seq) AS publish_time")
+            topics.publish(numbers.selectExpr("*", *columns))
+        topics.announce_silence(timedelta(days=1))
+        catch_up(counter)
+    finally:
+        counter.stop()
+    assert_rows(read_table(spark, path("table")).selectExpr("sum(msg_count)"), [(60_000 if topic else 180_000,)])
+
+
+@pytest.mark.parametrize("job", [windows.count_windows, windows.upsert_window_counts])
+def test_batch_limit_is_refused_where_it_could_change_the_result(spark, inbox, path, job):
+    with pytest.raises(ValueError, match="each publish whole"):
+        job(subscribe(spark, str(inbox.folder), path("counter"), batch_bytes=1000), path("table"))
+
+
+def test_restored_old_files_and_messages_marked_as_no_heartbeat_count(spark, inbox, path):
+    inbox.send(("00:01", "Oru"))
+    inbox.run(windows.count_windows, path("table"))
+    inbox.send({"publish_time": at("00:02"), "payload": "Oru", "heartbeat": False})
+    os.utime(max(inbox.folder.iterdir()), (1e9, 1e9))
+    inbox.heartbeat("01:00")
+    inbox.run(windows.count_windows, path("table"))
+    assert_rows(read_table(spark, path("table")).select("msg_count"), [(2,)])
+
+
+def test_wall_clock_closes_the_last_window_of_an_idle_topic(spark, inbox, path):
+    inbox.send(("00:01", "Oru"), ("00:02", "Oru"))
+    source = replace(inbox.subscription(drain=False), close_after=timedelta(minutes=1))
+    counter, deadline = windows.count_windows(source, path("table")), time.monotonic() + 60
+    try:
+        while read_table(spark, path("table")).isEmpty() and time.monotonic() < deadline:
+            counter.awaitTermination(0.2)
+    finally:
+        counter.stop()
+    assert_rows(read_table(spark, path("table")).select("window_start", "msg_count"), [(at("00:00"), 2)])
+
+
+def test_windows_of_any_size_stay_aligned_to_1970_on_both_sides_of_it(spark, inbox, path):
+    size = timedelta(minutes=11)
+    inbox.send(*({"publish_time": EPOCH + n * size + size / 2, "payload": "Oru"} for n in (-1_000_000, -1, 0)))
+    inbox.heartbeat("00:00")
+    inbox.run(windows.count_windows, path("table"), size)
+    bounds = read_table(spark, path("table")).select("window_start", "window_end")
+    assert_rows(bounds, [(EPOCH + n * size, EPOCH + (n + 1) * size) for n in (-1_000_000, -1, 0)])
+
+
+def test_one_late_message_writes_one_row(spark, inbox, path):
+    inbox.send(*(("00:01", f"key {n}") for n in range(500)))
+    inbox.run(windows.upsert_window_counts, path("table"))
+    inbox.send(("00:02", "key 7"))
+    inbox.run(windows.upsert_window_counts, path("table"))
+    assert_rows(KeyedTable(spark, path("table")).writes().groupBy("write_no").count(), [(1, 500), (2, 1)])
+
+
 def test_open_windows_survive_a_stop_and_closed_ones_stay_closed(spark, inbox, path):
     inbox.send(("00:01", "Oru"), ("00:05", "Oru"))
     inbox.run_with_crash(windows.count_windows, path("table"))
@@ -50,7 +116,7 @@ def test_open_windows_survive_a_stop_and_closed_ones_stay_closed(spark, inbox, p
 
 def test_late_row_counts_only_in_its_sliding_windows_that_are_still_open(spark, inbox, path):
     for times in (["00:01:10"], ["00:00:45", "01:00"]):
-        inbox.send(*((time, "Oru") for time in times))
+        inbox.send(*((instant, "Oru") for instant in times))
         inbox.run(windows.count_windows, path("table"), timedelta(seconds=60), timedelta(seconds=30))
     counts = read_table(spark, path("table")).select("window_start", "msg_count")
     assert_rows(counts, [(at("00:00:30"), 2), (at("00:01:00"), 1)])
@@ -71,7 +137,7 @@ def test_state_is_kept_on_disk_unless_the_session_chooses_otherwise(spark, inbox
 
 def test_allowed_lateness_keeps_a_window_open(spark, inbox, path):
     for times in (["00:01", "00:06"], ["00:02", "00:07"]):
-        inbox.send(*((time, "Oru") for time in times))
+        inbox.send(*((instant, "Oru") for instant in times))
         inbox.run(windows.count_windows, path("table"), lateness=timedelta(minutes=2))
     assert_rows(read_table(spark, path("table")).select("window_start", "msg_count"), [(at("00:00"), 2)])
 
@@ -85,17 +151,17 @@ def test_pause_of_exactly_the_limit_continues_a_session_across_batches(spark, in
 
 def test_replayed_batch_does_not_revise_counts_twice(spark, inbox, path):
     for times in (["00:01", "00:02", "09:00"], ["00:03"]):
-        inbox.send(*((time, "Oru") for time in times))
+        inbox.send(*((instant, "Oru") for instant in times))
         inbox.run_with_crash(windows.upsert_window_counts, path("table"))
     counts = read_table(spark, path("table")).drop("window_day", "msg_key")
     assert_rows(counts, [(at("00:00"), 3, 2, 1), (at("09:00"), 1, 1, 0)])
 
 
-@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0}], ids=["automaton", "join"])
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 2}], ids=["one shard", "several shards"])
 def test_archive_and_counts_agree_after_a_stop_between_them(spark, inbox, path, options):
     matcher = RuleMatcher(literal_rows(spark, [(1, "Oru")], "rule_id long, keyword string"), **options)
     inbox.send(("00:01", "Oru"), ("00:02", "Oru"), ("00:03", None))
-    with failing_once(SnapshotTable, "merge"):
+    with failing_once(RuleMatcher, "with_winner"):
         inbox.run(archive_and_count_rules, matcher, path("archive"), path("counts"))
     inbox.run(archive_and_count_rules, matcher, path("archive"), path("counts"))
     assert read_table(spark, path("archive")).count() == 3

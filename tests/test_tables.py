@@ -7,6 +7,7 @@ from brookmill.operators.cells import CELL_SCHEMA
 from brookmill.session import literal_rows
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import (
+    MOST_LIVE_VERSIONS,
     AppendTable,
     KeyedTable,
     MissingTableError,
@@ -38,7 +39,7 @@ def test_append_creates_the_table_and_takes_each_commit_once(spark, rows, path):
     assert not table.append(rows(("a", 1), ("b", 2)), "first")
     assert table.append(rows(("a", 1)), "second")
     assert_rows(table.read(), [("a", 1), ("a", 1), ("b", 2)])
-    assert_rows(spark.read.parquet(path("t/day=a")), [(1,), (1,)])
+    assert_rows(spark.read.parquet(path("t/day=a")).drop("commit"), [(1,), (1,)])
 
 
 def test_append_keeps_the_files_of_other_writers(rows, path):
@@ -46,6 +47,31 @@ def test_append_keeps_the_files_of_other_writers(rows, path):
     assert_rows(append_rows(rows(("a", 1)), path("t")).read(), [("old", 0), ("a", 1)])
 
 
+def test_partitioned_append_keeps_the_files_of_other_writers_and_needs_an_id(spark, rows, path):
+    rows(("a", 0), ("old", 0)).write.partitionBy("day").parquet(path("t"))
+    table = AppendTable.open_or_create(spark, path("t"), SCHEMA, ["day"])
+    table.append(rows(("a", 1)), "first")
+    assert_rows(table.read(), [("a", 0), ("old", 0), ("a", 1)])
+    with pytest.raises(ValueError, match="needs a commit id"):
+        table.append(rows(("a", 1)))
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_batch_append_that_stops_at_any_rename_can_be_run_again(spark, path, monkeypatch, renames):
+    numbers, move, done = spark.range(40, numPartitions=20), Location.move_to, []
+    AppendTable.open_or_create(spark, path("t"), numbers.schema)
+
+    def move_a_few(source, target):
+        if len(done) == renames:
+            raise OSError("stopped")
+        done.append(move(source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", move_a_few)
+        append_rows(numbers, path("t"))
+    assert_rows(append_rows(numbers, path("t")).read(), numbers)
+
+
 def test_interrupted_append_is_finished_by_repeating_it(spark, rows, path, monkeypatch):
     table = AppendTable.open_or_create(spark, path("t"), SCHEMA, ["day"])
     move = Location.move_to
@@ -122,6 +148,18 @@ def test_keyed_table_shows_last_writes_before_and_after_compaction(spark, rows,
     assert (table.writes().count(), len(table.superseded())) == (3, 2)
 
 
+def test_stream_of_upserts_keeps_few_versions_live_and_leaves_a_large_one_alone(spark, rows, path):
+    table = KeyedTable.open_or_create(spark, path("t"), SCHEMA, key=["day"], combine={"n": "sum"})
+    table.upsert(spark.range(100_000).selectExpr("CAST(id AS string) AS day", "0L AS n"))
+    write = table.batch_writer()
+    for batch in range(50):
+        assert write(rows((str(batch % 2), 1)), f"stream-{batch}")
+        assert len(table.location.children()) - len(table.superseded()) <= MOST_LIVE_VERSIONS
+    assert not table.batch_writer()(rows(("1", 1)), "stream-49")
+    assert table.location.children()[0].path not in table.superseded()
+    assert_rows(table.read().where("n > 0"), [("0", 25), ("1", 25)])
+
+
 def test_cell_store_keeps_versions_until_cleaned(spark, path):
     def version(time, value, key=b"\xff"):
         return (key, "cf", "q", at(time), value)
