@@ -65,10 +65,12 @@ def as_integer(value: Column) -> Column:
     return _exactly(value, "BIGINT")
 
 
-def is_whole_number(value: Column) -> Column:
-    """Whether ``value`` is an integer, including one that is too long for 64 bits."""
-    is_long = F.schema_of_variant(value).like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
-    return as_integer(value).isNotNull() | is_long
+def shorten_numbers(text: Column) -> Column:
+    """JSON text with each run of digits cut to 18, so that ``as_integer`` tells an integer of any length by its form.
+
+    The parser alone cannot: beyond 64 bits it forgets a fraction of zero, and beyond 38 digits it makes a double.
+    """
+    return F.regexp_replace(text, "([0-9]{18})[0-9]+", "$1")
 
 
 def as_number(value: Column) -> Column:

@@ -6,36 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.functions.columns import quotient
-from brookmill.functions.times import HOUR, period_start
+from brookmill.functions.times import HOUR, micros, period_number, period_start
 from brookmill.operators.generation import due_time
 from brookmill.operators.ordering import running_sum
+from brookmill.sources.sequences import expand_ranges
 
 # The rule of thumb for sizing a publisher: messages per second that one core can be trusted with.
 QPS_PER_CORE = 2500
 
 
 def scheduled_load(runs: DataFrame, qps_per_core: int = QPS_PER_CORE) -> DataFrame:
-    """Per UTC hour in which a run with a rate starts: the ``peak_qps`` of all runs together and its ``cores``.
+    """Per UTC hour in which a paced run is under way: the ``peak_qps`` of all runs together and its ``cores``.
 
-    The combined rate changes only where a run starts or ends, so it is a running sum over those instants, and runs
-    are never compared with each other. A run without ``num_messages`` never ends.
+    The combined rate changes only where a run starts or ends, so it is a running sum over those instants and the
+    full hours between them, and runs are never compared with each other. Runs without a topic are never published and
+    do not count. One without ``num_messages`` never ends; the report ends with the last start or end of any run.
     """
     qps, length = F.col("qps"), F.col("num_messages")
+    paced = runs.where(F.col("topic").isNotNull() & (qps > 0) & (length.isNull() | (length > 0)))
     starts = F.struct(F.col("start_time").alias("instant"), qps.alias("change"))
     ends = F.struct(due_time(length).alias("instant"), (-qps).alias("change"))
+    events = paced.select(F.inline(F.array(starts, ends))).where(F.col("instant").isNotNull())
+    hour_no = period_number(F.col("instant"), HOUR)
+    extent = events.agg(F.min(hour_no).alias("first"), F.max(hour_no).alias("last"))
+    hours = expand_ranges(extent, F.col("first"), F.col("last"), into="hour_no")
     changes = (
-        runs.where((qps > 0) & (length.isNull() | (length > 0)))
-        .select(F.inline(F.array(starts, ends)))
-        .where(F.col("instant").isNotNull())
+        events.union(hours.select(F.timestamp_micros(F.col("hour_no") * micros(HOUR)), F.lit(0)))
         .groupBy("instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
-    hour_start = period_start(F.col("instant"), HOUR)
-    rate_before = F.when(F.col("instant") > hour_start, F.col("rate") - F.col("change"))
     return (
         running_sum(changes, "change", ["instant"], into="rate")
-        .groupBy(hour_start.alias("hour_start"))
-        .agg(F.sum("starts").alias("runs_started"), F.max(F.greatest("rate", rate_before)).alias("peak_qps"))
-        .where(F.col("runs_started") > 0)
+        .groupBy(period_start(F.col("instant"), HOUR).alias("hour_start"))
+        .agg(F.sum("starts").alias("runs_started"), F.max("rate").alias("peak_qps"))
+        .where((F.col("runs_started") > 0) | (F.col("peak_qps") > 0))
         .withColumn("cores", quotient(F.col("peak_qps") - 1, qps_per_core) + 1)
     )

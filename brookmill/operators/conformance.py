@@ -13,18 +13,21 @@ from brookmill.functions import json_values
 from brookmill.functions.columns import first_case
 from brookmill.functions.times import parse_instant
 from brookmill.operators.skew import join_skewed
-from brookmill.sources.templates import Rule, Template
+from brookmill.sources.templates import Rule, Template, template_groups
 
 VERDICTS = ("unreadable", "missing", "conforming", "violating")
 
 _UUID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 
-def conforms(value: Column, rule: Rule) -> Column:
-    """Whether the variant ``value`` is one that ``rule`` allows. Never null."""
+def conforms(value: Column, form: Column, rule: Rule) -> Column:
+    """Whether the variant ``value`` is one that ``rule`` allows. Never null.
+
+    ``form`` is the same value with its numbers shortened, or null if the message has none that are too long.
+    """
     match rule["kind"]:
         case "sequence":
-            holds = json_values.is_whole_number(value) & (json_values.as_number(value) >= 0)
+            holds = json_values.as_integer(F.coalesce(form, value)) >= 0
         case "timestamp":
             holds = parse_instant(json_values.as_string(value)).isNotNull()
         case "uuid":
@@ -38,13 +41,13 @@ def conforms(value: Column, rule: Rule) -> Column:
         case "choice":
             holds = json_values.as_string(value).isin(rule["values"])
         case "struct":
-            fields = json_values.as_object(value)
-            checks = (conforms(fields[name], inner) for name, inner in rule["fields"].items())
+            fields, forms = json_values.as_object(value), json_values.as_object(form)
+            checks = (conforms(fields[name], forms[name], inner) for name, inner in rule["fields"].items())
             holds = reduce(and_, checks, fields.isNotNull())
         case _:
-            elements = json_values.as_array(value)
-            all_conform = F.forall(elements, lambda element: conforms(element, rule["of"]))
-            holds = (F.size(elements) == rule["length"]) & all_conform
+            elements, forms = json_values.as_array(value), F.coalesce(json_values.as_array(form), F.array())
+            checks = F.zip_with(elements, forms, lambda element, its_form: conforms(element, its_form, rule["of"]))
+            holds = (F.size(elements) == rule["length"]) & ~F.array_contains(checks, False)
     return F.coalesce(holds, F.lit(False))
 
 
@@ -54,14 +57,20 @@ def field_conformance(messages: DataFrame, runs: DataFrame, templates: Mapping[s
     A payload that is no JSON object is unreadable, and an absent or null field is missing. Extra fields are
     ignored, and so are messages whose run has no valid template.
     """
+    return reduce(DataFrame.union, (_group_conformance(messages, runs, group) for group in template_groups(templates)))
+
+
+def _group_conformance(messages: DataFrame, runs: DataFrame, templates: Mapping[str, Template]) -> DataFrame:
     senders = runs.where(F.col("template_name").isin(*templates)).select("run_id", "template_name")
     sent = join_skewed(messages.select("run_id", "payload"), senders, "run_id", "inner")
+    shortened = sent.withColumn("shortened", F.nullif(json_values.shorten_numbers(F.col("payload")), F.col("payload")))
+    parsed = json_values.with_json_object(shortened, "payload", into="fields")
     verdicts = first_case(
         (F.col("template_name") == name, F.array(*(_verdict(field, rule) for field, rule in template.items())))
         for name, template in templates.items()
     )
     return (
-        json_values.with_json_object(sent, "payload", into="fields")
+        json_values.with_json_object(parsed, "shortened", into="forms")
         .withColumn("verdicts", verdicts.cast("array<struct<field_name: string, verdict: string>>"))
         .select("template_name", F.inline_outer("verdicts"))  # a plain inline would compute them again to filter
         .dropna()
@@ -76,7 +85,7 @@ def _verdict(field: str, rule: Rule) -> Column:
     verdict = (
         F.when(F.col("fields").isNull(), unreadable)
         .when(json_values.is_absent(value), missing)
-        .when(conforms(value, rule), conforming)
+        .when(conforms(value, F.col("forms")[field], rule), conforming)
         .otherwise(violating)
     )
     return F.struct(F.lit(field).alias("field_name"), verdict.alias("verdict"))

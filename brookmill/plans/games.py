@@ -11,7 +11,7 @@ from brookmill.session import work_path
 from brookmill.sinks.tables import read_table
 from brookmill.sinks.topics import Topics
 from brookmill.sources.dataset import load_table
-from brookmill.sources.templates import valid_templates
+from brookmill.sources.templates import named_texts, valid_templates
 from brookmill.streaming.game_events import ingest_game_events, republish_with_attributes, track_team_scores
 from brookmill.streaming.replay import replay
 
@@ -45,6 +45,6 @@ def stream_stamp_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def template_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, per template field, the received messages that keep to its rule and those that do not."""
-    templates = valid_templates(load_table(spark, sf_dir, "message_templates"))
     runs = load_table(spark, sf_dir, "publish_runs")
+    templates = dict(valid_templates(named_texts(load_table(spark, sf_dir, "message_templates"), runs)))
     return field_conformance(load_table(spark, sf_dir, "game_messages"), runs, templates)

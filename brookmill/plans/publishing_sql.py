@@ -41,18 +41,25 @@ SEED_THEN_COUNT_WINDOWS = f"""
 
 SCHEDULED_LOAD_BY_HOUR = """
     WITH paced AS (
-        SELECT qps, start_time, date_trunc('hour', start_time) AS hour_start,
-               start_time + to_microseconds(num_messages * 1000000 // qps) AS end_time
+        SELECT qps, start_time, start_time + to_microseconds(num_messages * 1000000 // qps) AS end_time
         FROM publish_runs
-        WHERE qps > 0 AND coalesce(num_messages, 1) > 0
+        WHERE topic IS NOT NULL AND qps > 0 AND coalesce(num_messages, 1) > 0
+    ),
+    extent AS (
+        SELECT date_trunc('hour', min(start_time)) AS first, max(coalesce(end_time, start_time)) AS last FROM paced
+    ),
+    instants AS (
+        SELECT start_time AS instant, 1 AS starts FROM paced
+        UNION ALL SELECT unnest(generate_series(first, last, INTERVAL 1 HOUR)), 0 FROM extent
     ),
     rates AS (
-        SELECT hour_start,
+        SELECT date_trunc('hour', instant) AS hour_start, starts,
                (SELECT sum(qps) FROM paced WHERE start_time <= instant AND coalesce(end_time > instant, true)) AS rate
-        FROM (SELECT hour_start, unnest([hour_start, start_time]) AS instant FROM paced)
+        FROM instants
     )
-    SELECT hour_start, count(*) // 2 AS runs_started, coalesce(max(rate), 0)::BIGINT AS peak_qps,
+    SELECT hour_start, sum(starts)::BIGINT AS runs_started, coalesce(max(rate), 0)::BIGINT AS peak_qps,
            greatest(ceil(peak_qps / 2500), 1)::BIGINT AS cores
     FROM rates
     GROUP BY hour_start
+    HAVING runs_started > 0 OR peak_qps > 0
 """

@@ -8,6 +8,7 @@ from tests.support import at
 
 BOM = "\N{BYTE ORDER MARK}"
 MICROSECOND = timedelta(microseconds=1)
+BEFORE_1970 = datetime(1969, 7, 20, 20, 17, 40, tzinfo=UTC)
 
 PAYLOADS = [None, "", ",", ",,,", "   ", " a b ", "Oru", "Oru,", "oru, 1", "\tOru\x00 ,\n2\r", "Oru, +007", "Oru, -0"]
 PAYLOADS += ["Oru, 1503", "Quilm met Oru, 3,4", "Tavrek, 2147483647", "Tavrek, 2147483648", "Tavrek, -2147483648"]
@@ -145,6 +146,8 @@ EVENTS = [
     event("q", seq=2**63),
     event("r", seq=-(10**25)),
     event("s", seq=2**63 - 1),
+    event("t", seq=10**40),
+    '{"seq": 100000000000000000000.0}',
     '{"event_id": "p", "event_id": "p"}',
     '{"event_id": null, "score": 1E2, "seq": 1e2}',
 ]
@@ -182,6 +185,7 @@ def _topic_messages():
         (106, 7, at("23:55"), at("23:56"), "Oru, 1"),
         (107, 7, at("00:00", day=10), at("00:01", day=10), "Oru, 2"),
         (108, 7, at("00:05:00.000001", day=10), at("00:06", day=10), "Oru, 3"),
+        (109, 7, BEFORE_1970, BEFORE_1970, "Oru, 4"),
     ]
     rows += [(200 + n, 8, at("10:30", day=10), at("10:31", day=10), f"Jaskel, {n}") for n in range(4)]
     return rows + [(300 + n, 8, at("11:30", day=10), at("11:31", day=10), f"Jaskel, {n}") for n in range(3)]
@@ -238,7 +242,8 @@ def _publish_runs():
     runs += [("games", "every_kind", qps, 5) for qps in (3, 10**12, 0, None)]
     runs += [("odd", name, 7, 20) for name in templates]
     runs += [("games", "every_kind", 1, None)]
-    return [(n, *run, at("09:58:00.000500", day=10)) for n, run in enumerate(runs)]
+    scheduled = [(n, *run, at("09:58:00.000500", day=10)) for n, run in enumerate(runs)]
+    return [*scheduled, (50, "names", None, None, 3, BEFORE_1970)]
 
 
 AWKWARD_ROWS = {

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from brookmill.jobs.publishing import repeat_sample_file, seed_runs, seed_topic
+from brookmill.operators.capacity import scheduled_load
 from brookmill.operators.generation import stamped_numbers, templated_payload, ticks_due
 from brookmill.session import literal_rows, scoped_settings
 from brookmill.sinks.tables import read_table
 from brookmill.sinks.topics import Topics
 from brookmill.sources.dataset import SCHEMAS
 from brookmill.sources.templates import TemplateError, parse_template
-from brookmill.streaming.publisher import publish_templated_runs, template_publisher
+from brookmill.streaming.publisher import PacedPublisher, publish_templated_runs, template_publisher
+from brookmill.streaming.subscription import subscribe
+from brookmill.streaming.windows import count_windows
 from tests.awkward import EVERY_KIND, TEMPLATES
 from tests.support import assert_rows, at, bag, failing_once, lose_last_commit
 
@@ -100,10 +103,12 @@ def test_refused_runs_and_failed_publishes_are_reported(spark, topics, path):
     assert_rows(read_table(spark, path("problems")), enumerate(problems))
 
 
-def test_templated_runs_are_checked_before_anything_is_published(spark, topics, path):
+def test_templated_runs_are_checked_first_and_refused_once(spark, topics, path):
     runs = _runs(spark, ("t", "reversed", 1, 1), ("t", None, 1, 1), ("t", "every_kind", 0, 1))
-    templates = literal_rows(spark, TEMPLATES, SCHEMAS["message_templates"])
-    publish_templated_runs(runs, templates, topics, path("checkpoint"), path("problems"))
+    for name, text, _ in TEMPLATES:
+        Path(path(f"{name}.json")).write_text(text)
+    for _ in range(2):
+        publish_templated_runs(runs, path(""), topics, path("checkpoint"), path("problems"))
     assert_rows(read_table(spark, path("problems")), enumerate(["no_valid_template", "no_valid_template", "no_rate"]))
     assert_rows(topics.read(), [])
 
@@ -135,3 +140,23 @@ def test_publisher_is_never_early_and_resumes_without_gaps_or_repeats(topics, pa
     assert_rows(messages.select("seq"), [(seq,) for seq in range(sent + 250)])
     assert messages.select("message_id").distinct().count() == sent + 250
     assert messages.where("delivery_time < publish_time").isEmpty()
+
+
+def test_backlog_goes_out_once_in_bounded_ordered_commits_and_its_last_window_closes(spark, topics, path):
+    templates = {f"t{n}": {} for n in range(40)}
+    runs = _runs(spark, ("a", "t0", 1, 700), ("b", "t9", 2, 300))
+    for _ in range(2):
+        PacedPublisher(runs, templates, topics, path("checkpoint"), commit_messages=600).run()
+    messages = spark.read.parquet(topics.root).where("heartbeat IS NULL")
+    commits = messages.groupBy("commit").agg(F.min("publish_time"), F.max("publish_time"), F.count("*")).drop("commit")
+    firsts, lasts, sizes = zip(*sorted(commits.collect()), strict=True)
+    assert sum(sizes) == 1000 and max(sizes) <= 600
+    assert all(last < first for last, first in zip(lasts, firsts[1:], strict=False))
+    count_windows(subscribe(spark, topics.root, path("counter"), drain=True), path("table")).awaitTermination()
+    assert_rows(read_table(spark, path("table")).select("msg_count"), [(600,), (300,), (100,)])
+
+
+def test_long_run_loads_every_hour_that_it_lasts(spark):
+    runs = _runs(spark, ("t", None, 3000, 3000 * 5 * 3600 + 1), ("t", None, 10, 10 * 3600), (None, None, 99, 99))
+    later_hours = [(at(f"0{hour}:00"), 0, 3000, 2) for hour in range(1, 6)]
+    assert_rows(scheduled_load(runs), [(at("00:00"), 2, 3010, 2), *later_hours])
