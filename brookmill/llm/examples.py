@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from brookmill.operators.ordering import top_per_key
 from brookmill.session import literal_rows, materialize
 
+# Spark applies a rank limit before the shuffle only up to this size. Beyond it, a label's rows would meet in one task.
+_LANE_EXAMPLES = 1000
+
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text`` and ``label`` for at most ``max_examples`` ids, given ``doc_id`` and a ``label`` of 0 or 1.
@@ -30,7 +33,8 @@ def collect_examples(rows: DataFrame, max_examples: int, max_bytes: int) -> pa.T
     """
     drawn = rows.select("text", "label").dropna().withColumn("draw", F.xxhash64("text", "label"))
     sizes = drawn.select("label", "draw", F.octet_length("text").alias("size")).distinct()
-    in_turn = top_per_key(sizes, ["label"], ["draw"], max_examples, into="turn").orderBy("turn", "draw")
+    dealt = sizes.withColumn("lane", F.pmod("draw", F.lit(1 + 2 * max_examples // _LANE_EXAMPLES)))
+    in_turn = top_per_key(dealt, ["label", "lane"], ["draw"], _LANE_EXAMPLES, into="turn").orderBy("turn", "draw")
     chosen, room = [], max_bytes
     for draw, size in in_turn.select("draw", "size").take(max_examples):
         if size <= room:
