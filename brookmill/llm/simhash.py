@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.llm.pigeonhole import hamming_links
+from brookmill.llm.pigeonhole import BITS, hamming_links
 from brookmill.llm.rows import keyed, row_key
 from brookmill.llm.words import over_text_blocks
 from brookmill.operators.components import connected_components
@@ -30,6 +30,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _SEED = 42
+_VOTES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -82,5 +83,8 @@ def _majority(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))), strict=False)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()
