@@ -14,10 +14,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.llm.decontamination import drop_contaminated
-from brookmill.llm.plans import packing_layout
+from brookmill.llm.packing import pack_documents, pieces_of
 from brookmill.llm.sanitisation import sanitise
 from brookmill.llm.simhash import drop_near_duplicates
 from brookmill.llm.tables import load_table, training_labels
+from brookmill.llm.tokenization import TextEncoder
 from brookmill.llm.toxicity import drop_toxic, fit_toxicity
 from brookmill.session import build_session, work_path
 
@@ -43,8 +44,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return packing_layout(docs)
+    """Pack all documents into sequences of 2,048 tokens, and list each piece with its place and its token ids."""
+    return pieces_of(pack_documents(docs, TextEncoder.word_bpe(end_id=1), capacity=2048))
 
 
 STAGES = [
