@@ -89,13 +89,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where the pieces of all stored documents lie in sequences of 2,048 tokens."""
-    return packing_layout(load_table(spark, sf_dir, "documents"))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Pack documents, each ended by id 1, and list every piece with a checksum of what its sequence holds of it."""
-    pieces = pieces_of(pack_documents(documents, TextEncoder.word_bpe(end_id=1)))
+    """Where the pieces of all documents, each ended by id 1, lie in sequences of 2,048 tokens, with checksums."""
+    pieces = pieces_of(pack_documents(load_table(spark, sf_dir, "documents"), TextEncoder.word_bpe(end_id=1)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
 
