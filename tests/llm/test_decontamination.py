@@ -11,7 +11,8 @@ from tests.llm.support import ODD_DOCUMENTS, pairs, prose, with_clashing_columns
 from tests.support import assert_rows
 
 QUESTION = "Which of the twelve made-up rivers runs past École on its way north?"
-ITEMS = [(2, QUESTION), (2, QUESTION), (10, f"Bonus: {QUESTION}"), (3, "Two words!"), (4, "?!"), (5, None), (None, "one")]
+ITEMS = [(2, QUESTION), (2, QUESTION), (10, f"Bonus: {QUESTION}")]
+ITEMS += [(3, "Two words!"), (4, "?!"), (5, None), (None, "one")]
 DOCUMENTS = ODD_DOCUMENTS + [
     (20, "😀 Before. WHICH of_the twelve\nmade up rivers, runs past École; after."),
     (21, "which of the twelve made up rivers runs past école on its way north"),

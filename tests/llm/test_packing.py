@@ -31,9 +31,11 @@ def test_sequences_hold_their_class_and_all_tokens_of_odd_rows(documents, capaci
         ids, used = np.frombuffer(sequence.ids, "<u4").tolist(), sequence.n_tokens
         assert ids[used:] == ([] if used.bit_count() == 1 else [9] * (capacity - used))
         if sequence.size_class != MIXED_CLASS:
-            assert [capacity // piece.length for piece in sequence.pieces] == [sequence.size_class] * sequence.size_class
+            assert len(sequence.pieces) == sequence.size_class
+            assert {capacity // piece.length for piece in sequence.pieces} == {sequence.size_class}
         for piece in sequence.pieces:
-            placed.update((piece.doc_id, *token) for token in enumerate(ids[piece.offset :][: piece.length], piece.start))
+            own = ids[piece.offset :][: piece.length]
+            placed.update((piece.doc_id, *token) for token in enumerate(own, piece.start))
     assert placed == Counter((doc_id, *token) for doc_id, text in rows for token in enumerate(token_ids(text, 1)))
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 

@@ -27,7 +27,8 @@ def test_plan_is_accurate_on_held_out_documents(spark, corpus):
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in corpus.texts()}
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        judged = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) > 0.9
 
 
 def test_subwords_and_pairs_carry_over_to_unseen_words_and_whole_texts_count():
@@ -41,7 +42,8 @@ def test_subwords_and_pairs_carry_over_to_unseen_words_and_whole_texts_count():
 
 def test_odd_rows_train_and_score_alike_under_any_partitioning(spark, documents):
     rows = with_clashing_columns(documents(ODD_DOCUMENTS))
-    labels = literal_rows(spark, [(1, 1), (2, 0), (3, 0), (4, None), (6, 0), (8, 1), (8, 1), (None, 0), (99, 1)], LABELS)
+    marks = [(1, 1), (2, 0), (3, 0), (4, None), (6, 0), (8, 1), (8, 1), (None, 0), (99, 1)]
+    labels = literal_rows(spark, marks, LABELS)
     scored = [
         rows.select("text", quality_score(F.col("text"), fit_quality(source, labels, QUICK)).alias("score"))
         for source in (rows, rows.repartition(3))

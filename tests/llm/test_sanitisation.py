@@ -26,7 +26,8 @@ def is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 13 <= len(digits) <= 19 and sum(sum(divmod(d << i % 2, 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+        luhn_sum = sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits[::-1]))
+        return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15
 
 
@@ -62,7 +63,8 @@ def test_identifiers_equal_brute_force_on_odd_and_random_texts(documents):
 
 def test_very_long_runs_and_very_many_matches(documents):
     long = 300_000
-    rows = [(1, "a" * long + " b@c.d"), (2, "1" * long + " 1.2.3.4"), (3, "a@b" + ".c" * long), (4, "é 1.1.1.1 " * 20_000)]
+    rows = [(1, "a" * long + " b@c.d"), (2, "1" * long + " 1.2.3.4"), (3, "a@b" + ".c" * long)]
+    rows.append((4, "é 1.1.1.1 " * 20_000))
     many = (("ip", 10 * n + 2, 10 * n + 9) for n in range(20_000))
     expected = [(1, ("email", long + 1, long + 6)), (2, ("ip", long + 1, long + 8)), (3, ("email", 0, 2 * long + 3))]
     assert spans_by_row(documents(rows), terms=False) == Counter([*expected, (4, *many)])
@@ -102,7 +104,7 @@ def test_revealing_terms_equal_a_count_by_hand(documents):
         return both >= 2 and math.log(both / alone[term] / share) > 0.9 * -math.log(share)
 
     expected = [
-        (doc_id, *(("term", *term.span()) for term in re.finditer(r"\w+", text) if reveals(holders.get(doc_id), term[0])))
+        (doc_id, *(("term", *one.span()) for one in re.finditer(r"\w+", text) if reveals(holders.get(doc_id), one[0])))
         for doc_id, text in enumerate(texts)
     ]
     assert 20 < sum(len(row) > 1 for row in expected) < len(holders)

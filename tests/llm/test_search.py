@@ -56,7 +56,8 @@ def test_stored_index_answers_many_query_blocks_over_many_shards(spark, path):
 
 
 def test_odd_vectors(spark):
-    usable = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 0.0, 9.0]), (4, [0.0])]
+    usable = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5])]
+    usable += [(2, []), (3, [0.0, 0.0, 9.0]), (4, [0.0])]
     unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (9, [3e38]), (None, [1.0])]
     vectors = fixed_point(with_clashing_columns(literal_rows(spark, usable + unusable, SCHEMAS["embeddings"])))
     scaled = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in usable]

@@ -40,7 +40,8 @@ def crowded_prints(seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     scattered = random.integers(0, 1 << 64, 600, np.uint64)
     noise = np.bitwise_or.reduce(np.uint64(1) << random.integers(40, 64, (4, 900), np.uint64))
-    return np.unique(np.concatenate([scattered, scattered[0] ^ noise, scattered >> 32, scattered[:300] ^ (1 << 40 | 1)]))
+    twins = scattered[:300] ^ (1 << 40 | 1)
+    return np.unique(np.concatenate([scattered, twins, scattered[0] ^ noise, scattered >> 32]))
 
 
 def test_plan_equals_brute_force(spark, corpus):
@@ -59,7 +60,8 @@ def test_one_row_of_each_group_stays(documents):
     rows = with_clashing_columns(documents(given))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert Counter(pairs(kept)) == Counter({row for row, (*_, least) in zip(given, brute_force(given)) if row[0] == least})
+    leaders = {row for row, (*_, least) in zip(given, brute_force(given)) if row[0] == least}
+    assert Counter(pairs(kept)) == Counter(leaders)
 
 
 @pytest.mark.parametrize(("distance", "partitions"), [(0, None), (2, None), (2, 2), (2, 5), (3, None)])
