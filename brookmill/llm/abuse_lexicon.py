@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +69,8 @@ def learn_insults(examples: DataFrame, max_candidates: int, max_uses: int) -> li
     """
     words = over_text_blocks(F.col("text"), _distinct_words, "array<string>")
     worded = examples.select(F.xxhash64("text").alias("example"), "label", words.alias("words"))
-    uses = worded.select("example", "label", F.size("words").alias("length"), F.explode("words").alias("word"))
+    # A plain explode would have a second Python worker split every text again, only to filter out wordless ones.
+    uses = worded.select("example", "label", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
     candidates = _candidates(uses, max_candidates, max_uses)
     seeds = SEED_WORDS[INSULT].split()
     wanted = sorted({*seeds, *chain.from_iterable(candidates.values())})
@@ -131,4 +133,5 @@ def _folded(text: str) -> str:
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([list(set(_WORDS.findall(_folded(text)))) for text in texts.to_pylist()], pa.list_(pa.string()))
+    joined = [" ".join(set(_WORDS.findall(_folded(text.as_py())))) or None for text in texts]
+    return pc.split_pattern(pa.array(joined, pa.string()), " ")

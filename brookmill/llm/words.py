@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 
+# Bounds on what a memo keeps. The number of words matters too: hashing them takes far more memory than they do.
 _MEMO_BYTES = 32 << 20
+_MEMO_WORDS = 750_000
+
 _WORDS_PER_CALL = 8192
 
 
@@ -35,6 +38,7 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     texts = texts.fill_null("")
     for first, end in runs_of(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
         yield texts.slice(first, end - first)
+    pa.default_memory_pool().release_unused()  # an idle worker would otherwise keep its peak
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -74,7 +78,7 @@ class WordMemo:
         return np.frombuffer(content, self._record, bounds[-1]), bounds
 
     def _numbers_of(self, words: pa.Array, analyse: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        while self._words.nbytes + self._answers.nbytes > _MEMO_BYTES:
+        while len(self._words) > _MEMO_WORDS or self._words.nbytes + self._answers.nbytes > _MEMO_BYTES:
             # Frequent words are met early, so the older part is the one worth keeping.
             kept = len(self._words) * 3 // 4
             self._words, self._answers = self._words[:kept], self._answers[:kept]
