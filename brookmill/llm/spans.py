@@ -76,16 +76,18 @@ def replace_spans(text: Column, spans: Column) -> Column:
     return bind(F.struct(F.encode(text, "UTF-32").alias("points"), ordered.alias("spans")), with_reaches)
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+def running(values: Column, combine: Callable[[Column, Column], Column], levels: int = 2) -> Column:
     """Each non-negative integer of an array combined with all before it, for a sum or a maximum.
 
-    Appending to an array copies it, so the array is scanned in short blocks with a carry for each.
+    Appending to an array copies it, so the array is scanned in short blocks with a carry for each, and the carries
+    are found in the same way, ``levels`` deep.
     """
 
-    def scan(items: Column, first: Column) -> Column:
-        return F.aggregate(
-            items, F.array(first), lambda done, item: F.concat(done, F.array(combine(F.element_at(done, -1), item)))
-        )
+    def scan(items: Column, carry: Column) -> Column:
+        def extended(done: Column, item: Column) -> Column:
+            return F.concat(done, F.array(combine(F.element_at(done, -1), item)))
+
+        return F.aggregate(items, F.array(carry), extended, lambda done: F.slice(done, 2, F.size(done)))
 
     def in_blocks(items: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_SCAN_BLOCK))
@@ -93,10 +95,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scanned(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))
-        carries = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
-        return F.flatten(F.zip_with(blocks, carries, lambda block, carry: F.slice(scan(block, carry), 2, _SCAN_BLOCK)))
+        carries = F.slice(F.concat(F.array(F.lit(0)), running(totals, combine, levels - 1)), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, carries, scan))
 
-    return bind(bind(values, in_blocks), scanned)
+    return bind(bind(values, in_blocks), scanned) if levels else scan(values, F.lit(0))
 
 
 def _excerpt(points: Column, start: Column, end: Column) -> Column:

@@ -24,7 +24,7 @@ BLOCK_BYTES = 4 << 20
 _MEMO_BYTES = 32 << 20
 _MEMO_WORDS = 750_000
 
-_WORDS_PER_CALL = 8192
+_BYTES_PER_CALL = 1 << 16
 
 
 def runs_of(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
@@ -84,8 +84,9 @@ class WordMemo:
             self._words, self._answers = self._words[:kept], self._answers[:kept]
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        firsts = range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        new_answers = [analyse(coded.dictionary.slice(first, _WORDS_PER_CALL)) for first in firsts]
+        new = coded.dictionary[known:]
+        calls = runs_of(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+        new_answers = [analyse(new[first:end]) for first, end in calls if end > first]
         self._words, self._answers = coded.dictionary, pa.concat_arrays([self._answers, *new_answers])
         return coded.indices[known:]
 

@@ -2,7 +2,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from brookmill.llm import plans
