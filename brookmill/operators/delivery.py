@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.columns import evaluated_once
 from brookmill.functions.payloads import message_number
-from brookmill.functions.times import MINUTE, SECOND, micros, micros_between, period_number, period_start, shifted
+from brookmill.functions.times import MINUTE, SECOND, micros, period_number, period_start, shifted
 from brookmill.operators.ordering import first_per_key, high_water_mark, running_sum
 from brookmill.operators.skew import HotKeys, join_skewed
 from brookmill.operators.windows import WINDOW_SIZE

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators.components import connected_components
-from brookmill.operators.skew import join_skewed
+from brookmill.operators.skew import HotKeys, join_skewed
 from brookmill.session import materialize
 
 
@@ -20,13 +20,14 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     rows = lines.select("line_id", name.alias("name"), email.alias("email")).where("name != '' AND email != ''")
     pairs = materialize(rows.groupBy("name", "email").agg(F.min("line_id").alias("node"), F.count("*").alias("lines")))
     names = materialize(pairs.groupBy("name").agg(F.min("node").alias("node"), F.sum("lines").alias("lines")))
-    groups = _groups_of_names(names, connected_components(_links_by_email(pairs, names)))
-    return join_skewed(rows.drop("email"), groups, "name").select("line_id", "group_id", "group_lines")
+    hot_names = HotKeys.find(rows, "name")
+    groups = _groups_of_names(names, connected_components(_links_by_email(pairs, names, hot_names)))
+    return join_skewed(rows.drop("email"), groups, "name", hot=hot_names).select("line_id", "group_id", "group_lines")
 
 
-def _links_by_email(pairs: DataFrame, names: DataFrame) -> DataFrame:
+def _links_by_email(pairs: DataFrame, names: DataFrame, hot_names: HotKeys) -> DataFrame:
     """Link the names of each email to the first of them. A shared placeholder adds an edge per name, not per pair."""
-    named = join_skewed(pairs.select("name", "email"), names.select("name", "node"), "name")
+    named = join_skewed(pairs.select("name", "email"), names.select("name", "node"), "name", hot=hot_names)
     uses = materialize(named.select("email", "node"))
     anchors = uses.groupBy("email").agg(F.min("node").alias("anchor"), F.count("*").alias("names"))
     return join_skewed(uses, anchors.where(F.col("names") > 1), "email", "inner").select("node", "anchor")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,9 +27,12 @@ class CellStore:
 
     def put(self, versions: DataFrame) -> None:
         """Add versions and keep the older ones. An empty row key fails the whole write."""
-        refusal = F.raise_error(F.lit("a row key must not be empty"))
-        row_key = F.when(F.length("row_key") > 0, F.col("row_key")).otherwise(refusal)
-        self.table.upsert(versions.withColumn("row_key", row_key))
+        self.table.upsert(_with_checked_keys(versions))
+
+    def batch_writer(self) -> Callable[[DataFrame, str], bool]:
+        """For a stream: ``put`` once per commit id, keeping the number of files that a reader opens small."""
+        write = self.table.batch_writer()
+        return lambda versions, commit_id: write(_with_checked_keys(versions), commit_id)
 
     def versions(self) -> DataFrame:
         """Every version of every cell."""
@@ -51,3 +55,8 @@ class CellStore:
         kept = self.table.writes().withColumn("age", age).where(F.col("age") <= versions)
         last_value = F.max_by("cell_value", "write_no").alias("cell_value")
         self.table.replace(kept.groupBy(*CELL, "written_at").agg(last_value))
+
+
+def _with_checked_keys(versions: DataFrame) -> DataFrame:
+    refusal = F.raise_error(F.lit("a row key must not be empty"))
+    return versions.withColumn("row_key", F.when(F.length("row_key") > 0, F.col("row_key")).otherwise(refusal))

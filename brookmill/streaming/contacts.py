@@ -40,15 +40,15 @@ def append_contact_files(source: Subscription, table: str, rejects: str, cells:
     spark = source.spark
     contacts = append_target(spark, table, f"{_ORIGIN_SCHEMA}, {CONTACT_SCHEMA}")
     aside = append_target(spark, rejects, f"{_ORIGIN_SCHEMA}, line string, reason string")
-    store = CellStore(spark, cells) if cells else None
+    put_cells = CellStore(spark, cells).batch_writer() if cells else None
     is_good = F.col("reason").isNull()
 
     def write(batch: DataFrame, commit_id: str) -> None:
         with cached(batch):
             contacts.append(batch.where(is_good).select("load_date", "file_name", *CONTACT_COLUMNS), commit_id)
             aside.append(batch.where(~is_good).select("load_date", "file_name", "line", "reason"), commit_id)
-            if store:
-                store.put(line_cells(batch, utc_midnight(F.col("load_date")), load_tag(F.col("load_date"))))
+            if put_cells:
+                put_cells(line_cells(batch, utc_midnight(F.col("load_date")), load_tag(F.col("load_date"))), commit_id)
 
     return source.start(parse_contacts(source.rows()), write)
 
