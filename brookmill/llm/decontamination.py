@@ -6,7 +6,8 @@ broadcast, every stretch of every document is hashed and looked up, and hits are
 
 For all functions here, a null or wordless text has no words and no hits, as a document or as an item. Texts are
 scanned whole. Each input row is judged by its own text and stays a row of its own, even if its id is null or the row
-is repeated. An item without an id contaminates but is not listed. An empty benchmark leaves every document clean.
+is repeated. An item without an id contaminates but is not listed. An empty benchmark leaves every document clean,
+and no documents give no rows. Other columns may have any name.
 """
 
 from __future__ import annotations

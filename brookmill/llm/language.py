@@ -120,7 +120,10 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, settings: LanguageTraining = LanguageTraining()) -> LanguageModel:
-    """Train on a bounded sample of the rows in which ``text`` and ``lang`` are not null. Repeats count once."""
+    """Train on a bounded sample of the rows in which ``text`` and ``lang`` are not null.
+
+    Repeated rows count once and other columns are ignored. From no rows, no language is learned.
+    """
     labelled = documents.select("text", F.col("lang").alias("label"))
     examples = collect_examples(labelled, settings.max_examples, settings.max_bytes)
     return LanguageModel(examples["text"].combine_chunks(), examples["label"].combine_chunks(), settings)
@@ -131,6 +134,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
 
     The runs give each stretch of words its likeliest language. A tie goes to the language that sorts first. A text
     that is null or has no letter is ``und`` with score 0 and no runs, as is every text if no language was learned.
+    Only the text counts, however long it is, so repeated rows get the same result and no other column matters.
     """
     return over_text_blocks(text, model.identify, _RESULT)
 

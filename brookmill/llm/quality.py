@@ -107,7 +107,11 @@ class QualityModel:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, settings: QualityTraining = QualityTraining()) -> QualityModel:
-    """Train on a bounded sample of the documents to which ``labels`` (``doc_id``, ``label``) gives a 0 or a 1."""
+    """Train on a bounded sample of the documents to which ``labels`` (``doc_id``, ``label``) gives a 0 or a 1.
+
+    Rows with a null id, text or label teach nothing, repeated ones count once, and other columns are ignored. Without
+    any example the model gives every text 0.5.
+    """
     labelled = labelled_texts(documents, labels, settings.max_examples)
     examples = collect_examples(labelled, settings.max_examples, settings.max_bytes)
     return QualityModel(settings).fit(examples["text"].combine_chunks(), examples["label"].to_numpy())
@@ -116,7 +120,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, settings: QualityTraini
 def quality_score(text: Column, model: QualityModel) -> Column:
     """The probability of label 1, from the whole text and nothing else, so equal texts get equal scores.
 
-    A null or empty text is scored by the end mark alone.
+    A null or empty text is scored by the end mark alone, and all words of a very long one weigh the same.
     """
     return over_text_blocks(text, model.scores, "double")
 

@@ -86,7 +86,7 @@ def _tiles(index: DataFrame, queries: DataFrame, block_queries: int) -> DataFram
     asked = queries.groupBy(F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)).alias("block"))
     asked = asked.agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
     asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(last_lane))))
-    # The work of a tile is out of all proportion to its bytes, so its partitions must not be merged by size.
+    # The work of a tile is out of all proportion to its bytes, so these partitions must not be merged by size.
     tile = ["block", "lane"]
     return shards.repartition(width, *tile).join(asked.repartition(width, *tile).hint("merge"), tile)
 

@@ -4,7 +4,8 @@ Documents are linked if their fingerprints differ in at most ``max_distance`` bi
 connect. Equal fingerprints are merged before the search, so a million copies cost it no more than one does.
 
 For all functions here, texts count whole. A null or wordless text has fingerprint zero and is linked like any other.
-Each row is judged by its own text, even if its id is null or repeated, and no documents give no rows.
+Each row is judged by its own text, even if its id is null or repeated, and no documents give no rows. Other columns
+may have any name.
 """
 
 from __future__ import annotations

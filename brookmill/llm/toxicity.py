@@ -78,7 +78,11 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, settings: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
-    """Adapt the grammar to a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1."""
+    """Adapt the grammar to a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
+
+    Rows with a null id, text or label teach nothing, a repeated id counts once, and other columns are ignored. Without
+    any example the grammar stays as it is.
+    """
     examples = labelled_texts(documents, labels, settings.max_examples)
     model = ToxicityModel(Lexicon(learn_insults(examples, settings.max_candidates, settings.max_uses)))
     tally = over_text_blocks(F.col("text"), lambda texts: pa.array(list(model.tally(texts))), "array<bigint>")
@@ -91,13 +95,17 @@ def fit_toxicity(
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The probability that a text is toxic, from all its clauses and nothing else, so equal texts get equal scores.
 
-    A null or empty text has no match and gets the score of any other text without one.
+    A null or empty text has no match and gets the score of any other text without one. A very long text is
+    searched to its end.
     """
     return over_text_blocks(text, model.scores, "double")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = REJECTION_SCORE) -> DataFrame:
-    """The rows whose ``text`` scores below ``threshold``, with all their columns and repeats."""
+    """The rows whose ``text`` scores below ``threshold``, with all their columns and repeats.
+
+    A score equal to the threshold is rejected. Ids play no part, and no documents give no rows.
+    """
     return documents.where(toxicity_score(F.col("text"), model) < threshold)
 
 
