@@ -15,7 +15,7 @@ from brookmill.jobs.contacts import (
 from brookmill.operators.contacts import CONTACT_SCHEMA
 from brookmill.session import literal_rows
 from brookmill.sinks.cells import CellStore
-from brookmill.sinks.tables import MissingTableError, SnapshotTable, read_table
+from brookmill.sinks.tables import KeyedTable, MissingTableError, SnapshotTable, read_table
 from brookmill.sinks.text_files import write_landing_files
 from brookmill.sources.dataset import SCHEMAS
 from brookmill.sources.lookup import table_service
@@ -94,7 +94,7 @@ def test_landed_files_are_loaded_once_in_any_order_and_across_a_stop(spark, path
 
     sixth, seventh = date(2024, 3, 6), date(2024, 3, 7)
     _write(path("landing/load_date=2024-03-07/a b+%41.csv"), ANN, BAD)
-    with failing_once(CellStore, "put"):
+    with failing_once(KeyedTable, "_commit"):
         run()
     run()
     os.utime(_write(path("landing/load_date=2024-03-06/old.csv"), ANN), (1e9, 1e9))
