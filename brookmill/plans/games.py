@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.operators.conformance import field_conformance
+from brookmill.operators.json_profile import profile_fields
 from brookmill.plans.inputs import subscribe_to_table
 from brookmill.session import work_path
 from brookmill.sinks.tables import read_table
@@ -48,3 +49,8 @@ def template_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:
     runs = load_table(spark, sf_dir, "publish_runs")
     templates = dict(valid_templates(named_texts(load_table(spark, sf_dir, "message_templates"), runs)))
     return field_conformance(load_table(spark, sf_dir, "game_messages"), runs, templates)
+
+
+def json_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List every field in the game messages with its types and ranges, as a basis for a schema or a template."""
+    return profile_fields(load_table(spark, sf_dir, "game_messages"))
