@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brookmill.session import scratch_path, work_path
 from brookmill.sinks.text_files import write_lines
 from brookmill.sources.dataset import stream_table
+from brookmill.sources.templates import named_texts, template_file
+from brookmill.storage import Location
 from brookmill.streaming.subscription import Subscription
 
 # The names that test messages carry. The first three, in this order, are also the routing keywords.
@@ -31,3 +33,12 @@ def as_text_files(lines: DataFrame, partition_by: Sequence[str] = ()) -> Iterato
     with scratch_path(lines.sparkSession, "text") as folder:
         write_lines(lines, folder, partition_by)
         yield folder
+
+
+@contextmanager
+def as_template_files(templates: DataFrame, runs: DataFrame) -> Iterator[str]:
+    """A folder with one file for each template that a run names, for the length of a block."""
+    with scratch_path(runs.sparkSession, "templates") as folder:
+        for name, text in named_texts(templates, runs):
+            template_file(Location(runs.sparkSession, folder), name).write_text(text)
+        yield folder
