@@ -1,20 +1,33 @@
-"""Writing to a table of the session's catalog, addressed as ``catalog:<name>``, in place of a table folder."""
+"""Writing to a table of the session's catalog, addressed as ``catalog:<name>``, in place of a table folder.
+
+Rows go in by ``INSERT`` alone, so the table keeps its columns and format and stays readable for every other tool. What
+it takes to resume an interrupted write is noted in the table's properties.
+"""
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brookmill.session import literal_rows, materialize, scoped_settings
+from brookmill.session import literal_rows, materialize, scoped_settings, shared_folder, work_path
 from brookmill.sinks.tables import AppendTable, MissingTableError, SnapshotTable, conform, nullable_ddl
+from brookmill.storage import Location
+
+log = logging.getLogger(__name__)
 
 CATALOG_SCHEME = "catalog:"
 
+_REPLACEMENT = "brookmill.replacement"
+
 
 class CatalogTable:
-    """A table in any format. A write is as atomic as an ``INSERT`` into that format is."""
+    """A table in any format. Readers see a write as atomically as an ``INSERT`` into that format shows."""
 
     def __init__(self, spark: SparkSession, address: str):
         """Open an existing table. Raises ``MissingTableError`` if there is none."""
@@ -28,25 +41,77 @@ class CatalogTable:
         """The table's rows."""
         return self.spark.table(self.name)
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's columns, whatever their case. Raises ``ValueError`` if it lacks one of theirs."""
+        own = {name.lower(): name for name in self.schema.names}
+        spelling = {name: own.get(name.lower(), name) for name in rows.columns if name not in self.schema.names}
+        return conform(rows.withColumnsRenamed(spelling), self.schema, self.name)
+
     def append(self, rows: DataFrame, commit_id: str) -> bool:
         """Add a stream's batch unless it is the one that this stream added last. Returns whether it was new.
 
-        The batch is noted in a table property after the insert, so only a stop between the two can repeat it.
+        The start and the end of the insert are noted. If a batch was begun but not ended, only those of its rows are
+        added that the files written since then lack, so no other writer may add equal rows or rewrite files before the
+        stream resumes. A table that is not kept in files gets such a batch again in full.
         """
         stream, _, batch = commit_id.rpartition("-")
         note = f"brookmill.batch.{stream}"
-        if dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self.name]).collect()).get(note) == batch:
+        noted = self._noted(note) or ""
+        if noted == batch:
             return False
-        conform(rows, self.schema, self.name).write.insertInto(self.name)
-        self.spark.sql(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ({note!r} = {batch!r})", [self.name])
-        self.spark.catalog.refreshTable(self.name)
+        rows = self.fitted(rows)
+        begun, _, since = noted.partition("@")
+        if begun == batch:
+            rows = materialize(rows.exceptAll(self._written_since(int(since))))
+        elif folder := self._folder():
+            self._note(note, f"{batch}@{folder.clock_millis()}")
+        rows.write.insertInto(self.name)
+        self._note(note, batch)
         return True
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace every row. The new ones are computed first, so a failure in them leaves the table as it was."""
-        complete = materialize(conform(rows, self.schema, self.name))
+        """Replace every row. The new ones are saved first, so a failure in them leaves the table as it was.
+
+        If the insert itself is stopped, they stay in the shared folder for ``finish_replacing``.
+        """
+        rows = self.fitted(rows)
+        with Location(self.spark, shared_folder(self.spark)).scratch("replacement", keep_on_failure=True) as folder:
+            saved = (folder / "rows").path
+            rows.write.parquet(saved)
+            self._note(_REPLACEMENT, saved)
+            self._overwrite_from(saved)
+
+    def finish_replacing(self) -> None:
+        """Complete a replacement that was stopped, if there is one. Do so before deriving rows from the table's own."""
+        if saved := self._noted(_REPLACEMENT):
+            self._overwrite_from(saved)
+            log.warning("completed the stopped replacement of %s; %s is no longer needed", self.name, saved)
+
+    def _overwrite_from(self, saved: str) -> None:
         with scoped_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            complete.write.insertInto(self.name, overwrite=True)
+            self.spark.read.schema(nullable_ddl(self.schema)).parquet(saved).write.insertInto(self.name, overwrite=True)
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(?) UNSET TBLPROPERTIES ({_REPLACEMENT!r})", [self.name])
+
+    def _noted(self, name: str) -> str | None:
+        return dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self.name]).collect()).get(name)
+
+    def _note(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ({name!r} = {value!r})", [self.name])
+        self.spark.catalog.refreshTable(self.name)
+
+    def _folder(self) -> Location | None:
+        """Where the table's files lie, if its rows can be traced to files."""
+        try:
+            self.read().select(_file_time())
+        except AnalysisException:
+            return None
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.name]).collect()
+        place = {row.col_name: row.data_type for row in details}.get("Location")
+        return Location(self.spark, place) if place else None
+
+    def _written_since(self, millis: int) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.read().where(_file_time() >= F.timestamp_millis(F.lit(millis)))
 
 
 def append_target(
@@ -63,3 +128,14 @@ def append_target(
 def replace_target(spark: SparkSession, address: str) -> SnapshotTable | CatalogTable:
     """The existing table folder or catalog table whose rows a load replaces."""
     return (CatalogTable if address.startswith(CATALOG_SCHEME) else SnapshotTable)(spark, address)
+
+
+def work_table(rows: DataFrame, purpose: str) -> str:
+    """Save ``rows`` as an ordinary Parquet table in the shared folder, and return its new name in the catalog."""
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    rows.write.saveAsTable(name, format="parquet", path=work_path(rows.sparkSession, purpose))
+    return name
+
+
+def _file_time() -> Column:
+    return F.col("_metadata.file_modification_time")

@@ -54,14 +54,19 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], small_f
     return numbered.join(shifts, ["file_path", "piece"], "left").select("file_path", line_no, "line")
 
 
+def stream_lines(spark: SparkSession, source: str) -> DataFrame:
+    """A stream with one ``line`` per line of the files that appear in a folder or match a pattern."""
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(**EVERY_NEW_FILE)
+    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).text(source)
+
+
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``load_date``, ``file_name`` and ``line`` for the files that land in ``folder``.
 
     A file is ``load_date=<day>/<name>``. One that comes in pieces has them named ``piece-<n>-<escaped name>.part``.
     """
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**EVERY_NEW_FILE)
-    reader = reader.option("maxBytesPerTrigger", micro_batch_bytes(spark))
+    lines = stream_lines(spark, folder)
     day = F.substring_index(F.substring_index("_metadata.file_path", "/load_date=", -1), "/", 1)
     entry = percent_decode(F.col("_metadata.file_name"))
     file_name = F.when(entry.rlike(_PIECE), percent_decode(F.regexp_extract(entry, _PIECE, 1))).otherwise(entry)
-    return reader.text(folder).select(day.cast("date").alias("load_date"), file_name.alias("file_name"), "line")
+    return lines.select(day.cast("date").alias("load_date"), file_name.alias("file_name"), "line")

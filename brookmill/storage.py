@@ -145,13 +145,21 @@ class Location:
         return self
 
     @contextmanager
-    def scratch(self, prefix: str = "_staging") -> Iterator[Location]:
-        """A new, uniquely named subfolder that is removed when the block ends."""
+    def scratch(self, prefix: str = "_staging", keep_on_failure: bool = False) -> Iterator[Location]:
+        """A new, uniquely named subfolder that is removed when the block ends, or only when it ends well."""
         folder = (self / f"{prefix}-{uuid.uuid4().hex}").make_folder()
+        keep = keep_on_failure
         try:
             yield folder
+            keep = False
         finally:
-            self._fs.delete(folder._handle, True)
+            if not keep:
+                self._fs.delete(folder._handle, True)
+
+    def clock_millis(self) -> int:
+        """The stamp that the file system would now give a file in this folder. Its clock may differ from ours."""
+        with self.scratch() as folder:
+            return self._fs.getFileStatus((folder / "now").create_empty()._handle).getModificationTime()
 
     def _array(self, java_class, items: Sequence):
         array = self.spark.sparkContext._gateway.new_array(java_class, len(items))
