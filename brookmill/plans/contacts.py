@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from brookmill.jobs.contacts import (
     merge_contacts,
     start_merge_table,
 )
+from brookmill.jobs.purge import purge_departed
 from brookmill.operators.contact_history import changes_between_loads, contact_stretches, load_dates
 from brookmill.operators.contacts import (
     CONTACT_COLUMNS,
@@ -26,6 +28,7 @@ from brookmill.operators.contacts import (
 from brookmill.operators.identities import identity_groups
 from brookmill.plans.inputs import as_text_files
 from brookmill.session import scoped_settings, scratch_path, shuffle_width, work_path
+from brookmill.sinks.catalog import work_table
 from brookmill.sinks.cells import CellStore
 from brookmill.sinks.tables import SnapshotTable, read_table, replace_rows
 from brookmill.sinks.text_files import write_landing_files
@@ -126,6 +129,18 @@ def contact_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identity_groups(load_table(spark, sf_dir, "contact_lines"))
 
 
+def purge_departed_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Erase the contacts whom the latest export lacks from copies of the three stores, and return what remains."""
+    sources = {"table": "contact_rows", "cells": "contact_cells", "calls": "lookup_calls"}
+    stores = {store: work_table(load_table(spark, sf_dir, name), name) for store, name in sources.items()}
+    purge_departed(load_table(spark, sf_dir, "contact_lines"), **stores)
+    remaining = (
+        spark.table(name).select(F.lit(store).alias("store"), "call_id" if store == "calls" else "*")
+        for store, name in stores.items()
+    )
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), remaining)
+
+
 def _both_stores(table: DataFrame, cells: CellStore, *cell_columns: str) -> DataFrame:
     """The table's rows and some columns of the visible cells, told apart by ``store``."""
     readable = cells.visible().withColumns(

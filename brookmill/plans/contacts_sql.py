@@ -118,3 +118,32 @@ CONTACT_HISTORY = f"""
     )
     GROUP BY email, name, count, stretch
 """
+
+# Lines are compared as hexadecimal bytes, each followed by a space, because a row key need not be valid text.
+PURGE_DEPARTED_CONTACTS = r"""
+    WITH stored AS (
+        SELECT 'table' AS store, name, email, count FROM contact_rows
+        UNION ALL BY NAME
+        SELECT 'cells' AS store, row_key, column_family, qualifier, written_at, cell_value, row_key AS line
+        FROM contact_cells
+        UNION ALL BY NAME
+        SELECT 'calls' AS store, call_id, encode(lookup_key) AS line FROM lookup_calls
+        UNION ALL BY NAME
+        SELECT 'export' AS store, encode(line) AS line
+        FROM contact_lines
+        WHERE load_date = (SELECT max(load_date) FROM contact_lines)
+    ),
+    addressed AS (
+        SELECT * EXCLUDE (line),
+               coalesce(
+                   hex(encode(email)),
+                   replace(split_part(regexp_replace(hex(line), '..', '\0 ', 'g'), '2C ', 2), ' ', ''),
+                   ''
+               ) AS address
+        FROM stored
+    ),
+    exported AS (SELECT address FROM addressed WHERE store = 'export')
+    SELECT * EXCLUDE (address)
+    FROM addressed
+    WHERE store != 'export' AND (address = '' OR address IN (FROM exported) OR NOT EXISTS (FROM exported))
+"""
