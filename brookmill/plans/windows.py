@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.functions.times import DAY
 from brookmill.jobs.backfill import backfill_window_counts
 from brookmill.operators.forecast import backtest_last_day
 from brookmill.operators.windows import count_keys, key_bursts, roll_up, top_keys
-from brookmill.session import work_path
+from brookmill.session import materialize, work_path
 from brookmill.sinks.tables import read_table
+from brookmill.sinks.topics import Topics
 from brookmill.sources.dataset import load_table
+from brookmill.streaming.playback import open_playback
 from brookmill.streaming.replay import replay
+from brookmill.streaming.subscription import catch_up, subscribe
 from brookmill.streaming.windows import (
     count_windows,
     count_windows_to_envelope,
@@ -26,6 +30,7 @@ from brookmill.streaming.windows import (
 
 SLIDE = timedelta(seconds=30)
 SESSION_PAUSE = timedelta(minutes=5)
+PUBLISHER_BREAK = datetime(2024, 3, 10, 4, tzinfo=UTC)
 
 
 def stream_window_counts_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,6 +63,28 @@ def stream_window_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _as_delivered(spark, sf_dir, upsert_window_counts).drop("window_day")
 
 
+def stream_close_idle_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count a topic while it is published in two phases, each followed by a silence that closes its windows.
+
+    The table is read after each silence, with the counter still running. ``phase`` is the first reading with a row.
+    """
+    topics, table = Topics(spark, work_path(spark, "topics")), work_path(spark, "windows")
+    messages = load_table(spark, sf_dir, "topic_messages").select("message_id", "publish_time", "payload")
+    counter = count_windows(subscribe(spark, topics.root, work_path(spark, "checkpoint")), table)
+    readings = []
+    try:
+        with open_playback(messages, topics, "names") as playback:
+            for until in (PUBLISHER_BREAK, None):
+                playback.publish(until)
+                playback.stay_silent()
+                catch_up(counter)
+                readings.append(materialize(read_table(spark, table).drop("window_end")))
+    finally:
+        counter.stop()
+    first, second = readings
+    return first.withColumn("phase", F.lit(1)).union(second.exceptAll(first).withColumn("phase", F.lit(2)))
+
+
 def window_counts_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the table of window counts in batch, with late messages and without redeliveries, and return it."""
     table = work_path(spark, "window-counts")

@@ -122,3 +122,8 @@ LAST_DAY_VOLUMES_AND_HOURLY_MEANS = f"""
     FROM volumes AS test
     WHERE is_last
 """
+
+STREAM_CLOSE_IDLE_WINDOWS = f"""
+    SELECT *, CASE WHEN window_start < TIMESTAMPTZ '2024-03-10 04:00:00+00' THEN 1 ELSE 2 END AS phase
+    FROM {WINDOW_COUNTS}
+"""

@@ -23,6 +23,14 @@ SLICE = timedelta(hours=3)
 LONGEST_BATCH = timedelta(days=2)
 
 
+def cut_slices(rows: DataFrame, time_column: str, folder: Location, length: timedelta) -> dict[datetime, Location]:
+    """Write ``rows`` into one new folder per slice of time, and return those by the instant at which they end."""
+    sliced = rows.withColumn("slice", period_number(rows[time_column], length))
+    # Dictionary encoding doubles the time to write these short-lived files and hardly shrinks them.
+    sliced.write.option("parquet.enable.dictionary", False).partitionBy("slice").parquet(folder.path)
+    return {EPOCH + (number + 1) * length: part for number, part in folder.numbered().items()}
+
+
 class Feed:
     """Stored rows, cut into slices of time in a single pass, from where they are released to a subscription."""
 
@@ -31,10 +39,7 @@ class Feed:
         self._heartbeat_schema = f"{time_column} timestamp, heartbeat boolean"
         self._waiting = Location(spark, folder) / "waiting"
         self._topic = (Location(spark, folder) / "released").make_folder()
-        sliced = rows.withColumn("slice", period_number(rows[time_column], slice_length))
-        # Dictionary encoding doubles the time to write these short-lived files and hardly shrinks them.
-        sliced.write.option("parquet.enable.dictionary", False).partitionBy("slice").parquet(self._waiting.path)
-        self._slices = {EPOCH + (number + 1) * slice_length: part for number, part in self._waiting.numbered().items()}
+        self._slices = cut_slices(rows, time_column, self._waiting, slice_length)
         reader = spark.readStream.schema(f"{rows.schema.toDDL()}, heartbeat boolean")
         stream = reader.options(**EVERY_NEW_FILE).parquet(self._topic.path)
         self.subscription = Subscription(stream, work_path(spark, "checkpoint"), drain=True)
@@ -75,7 +80,7 @@ def replay(
         enough = 0 if slice_by_slice else micro_batch_bytes(spark)
         query = job(*(replace(feed.subscription, drain=False) for feed in feeds))
         try:
-            for until in _batch_ends(sizes, enough):
+            for until in batch_ends(sizes, enough):
                 heartbeat = until + quiet if quiet and until == max(sizes) else None
                 for feed in feeds:
                     feed.release(until, heartbeat)
@@ -84,7 +89,8 @@ def replay(
             query.stop()
 
 
-def _batch_ends(sizes: Mapping[datetime, int], enough: int) -> Iterator[datetime]:
+def batch_ends(sizes: Mapping[datetime, int], enough: int) -> Iterator[datetime]:
+    """Where to cut consecutive slices into batches that have ``enough`` bytes or span ``LONGEST_BATCH``."""
     gathered, ends = [], sorted(sizes)
     for end in ends:
         gathered.append(end)
