@@ -7,11 +7,13 @@ set on the session as ``spark.brookmill.kafka.<option>``, which keeps credential
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brookmill.functions.times import EPOCH, MILLISECOND
 from brookmill.sinks.topics import ATTRIBUTES_TYPE, without_heartbeats
 
 KAFKA_SCHEME = "kafka://"
@@ -61,6 +63,14 @@ def source_options(spark: SparkSession, address: str) -> dict[str, str]:
     return {**options, "subscribe": topic, "includeHeaders": "true"}
 
 
+def starting_at(options: Mapping[str, str], start: datetime) -> dict[str, str]:
+    """``options`` with the start position replaced, so that the brokers send nothing from before an instant."""
+    others = {name: value for name, value in options.items() if not name.lower().startswith("starting")}
+    millis_rounded_up = max(-((EPOCH - start) // MILLISECOND), 0)
+    # A partition with no record that late is read from its end. By default it would fail the job.
+    return others | {"startingTimestamp": str(millis_rounded_up), "startingOffsetsByTimestampStrategy": "latest"}
+
+
 def stream_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """The messages that ``source_options`` describe."""
     return messages_from_records(spark.readStream.format("kafka").options(**options).load())

@@ -1,11 +1,15 @@
 """The translation between messages and Kafka records. No broker is involved."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from brookmill.session import literal_rows, scoped_settings
+from brookmill.sinks.tables import read_table
+from brookmill.streaming import ingest
 from brookmill.streaming.kafka import connection_options, messages_from_records, records_from_messages, source_options
-from brookmill.streaming.subscription import subscribe
+from brookmill.streaming.subscription import catch_up, subscribe
 from tests.support import at, records
 
 RECORD_SCHEMA = (
@@ -49,3 +53,18 @@ def test_options_come_from_the_session_and_the_address(spark):
 def test_heartbeats_are_not_sent_as_records(spark):
     rows = literal_rows(spark, [("t", "a", None), ("t", None, True)], "topic string, payload string, heartbeat boolean")
     assert records_from_messages(rows).count() == 1
+
+
+def test_start_and_rate_limit_reach_the_connector(spark, inbox, path):
+    inbox.send(("00:01", "Oru"))
+    address, start = "kafka://a.invalid:1/names?startingOffsets=earliest", at("00:00:00.000001")
+    with mock.patch.object(ingest, "stream_kafka_topic", return_value=inbox.subscription().stream) as connector:
+        job = ingest.ingest_from_broker(spark, address, path("table"), path("checkpoint"), start, 500)
+    try:
+        catch_up(job)
+    finally:
+        job.stop()
+    options = connector.call_args.args[1]
+    assert (options["startingTimestamp"], options["maxOffsetsPerTrigger"]) == ("1709942400001", "500")
+    assert "startingOffsets" not in options
+    assert records(read_table(spark, path("table")).select("payload")) == [{"payload": "Oru"}]
