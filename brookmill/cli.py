@@ -17,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.jobs import backfill, contacts, grep, models, publishing
 from brookmill.jobs.enrichment import LookupCache, retry_lookups
+from brookmill.jobs.purge import purge_departed
+from brookmill.jobs.warehouse import load_catalog_table
+from brookmill.operators.json_profile import profile_fields
 from brookmill.operators.rules import RuleMatcher
 from brookmill.session import build_session
 from brookmill.sinks.cells import CellStore
@@ -27,6 +30,7 @@ from brookmill.sources.text_files import read_lines
 from brookmill.streaming import game_events, ingest, keyed, routing, windows
 from brookmill.streaming.contacts import append_contact_files, watch_landing_folder
 from brookmill.streaming.kafka import KAFKA_SCHEME, KafkaTopics
+from brookmill.streaming.playback import play_back
 from brookmill.streaming.publisher import publish_templated_runs, template_publisher
 from brookmill.streaming.subscription import Subscription, subscribe
 from brookmill.streaming.throughput import measure_sustained_rate
@@ -134,6 +138,7 @@ COMMANDS: dict[str, Callable] = {
     "count-rules": routing.archive_and_count_rules,
     "ingest": ingest.ingest_messages,
     "ingest-from": ingest.ingest_from,
+    "ingest-broker": ingest.ingest_from_broker,
     "ingest-measured": ingest.ingest_measured,
     "ingest-guarded": ingest.quarantine_poison,
     "ingest-once": keyed.drop_redeliveries,
@@ -150,8 +155,11 @@ COMMANDS: dict[str, Callable] = {
     "ingest-games": game_events.ingest_game_events,
     "team-scores": game_events.track_team_scores,
     "stamp-attributes": game_events.republish_with_attributes,
+    "profile-json": profile_fields,
     "load-contacts": contacts.load_contacts,
     "load-enriched-contacts": contacts.load_enriched_contacts,
+    "load-catalog-table": load_catalog_table,
+    "purge-departed": purge_departed,
     "append-contacts": append_contacts,
     "enrich-with-retries": enrich_with_retries,
     "enrich-with-cache": enrich_with_cache,
@@ -164,7 +172,9 @@ COMMANDS: dict[str, Callable] = {
     "republish-missing": publishing.republish_missing,
     "repeat-sample": publishing.repeat_sample_file,
     "publish-template": publish_template,
+    "check-runs": publishing.check_templated_runs,
     "publish-runs": publish_templated_runs,
+    "play-back": play_back,
     "heartbeat": heartbeat,
     "measure-rate": measure_sustained_rate,
     "create-table": create_table,
