@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,14 +18,15 @@ from brookmill.functions.columns import quotient
 from brookmill.llm.chat_parts import typed_parts
 from brookmill.llm.chat_template import ChatTemplate, Flattener, read_turns, unescape
 
+_SPANS = "array<struct<start: bigint, end: bigint>>"
 _SEGMENTS = (
-    "conv_id bigint, block bigint, segment bigint, n_turns bigint, text string, "
-    "loss_spans array<struct<start: bigint, end: bigint>>, "
+    f"conv_id bigint, block bigint, segment bigint, whole boolean, n_turns bigint, text string, loss_spans {_SPANS}, "
     "attachments array<struct<kind: string, uri: string, start: bigint, end: bigint, tokens: bigint>>, "
     "attachment_tokens bigint"
 )
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+_DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+_DIGEST_OR_SEGMENT = (
+    f"conv_id bigint, digest struct<{_DIGEST}>, block bigint, segment bigint, text string, loss_spans {_SPANS}"
 )
 _CHARS_PER_BATCH = 4 << 20
 _CHARS_PER_ROW = 1 << 10
@@ -38,16 +39,21 @@ def format_conversations(
 
     A row of the result has the ``text``, its ``n_turns``, the ``loss_spans`` that the model is trained on, the
     ``attachments`` behind its placeholders in order, and the ``attachment_tokens`` that they expand to. It is usually
-    a whole conversation. So that an endless one fills no task and no row, turns are formatted in blocks of
-    ``block_turns`` numbers, and a segment ends with the turn that brings it to ``segment_chars``. A conversation is
-    its rows in the order of ``block`` and ``segment``; no turn is ever cut.
+    a conversation in full, and then marked ``whole``. So that an endless one fills no task and no row, turns are
+    formatted in blocks of ``block_turns`` numbers, and a segment ends with the turn that brings it to
+    ``segment_chars``. A conversation is its rows in the order of ``block`` and ``segment``; no turn is ever cut.
 
     A null role or null parts are empty. Null turn numbers come first, equal ones go by role and then by content, and
     a repeated row is written each time. Rows without a ``conv_id`` form one conversation. Other columns are ignored,
     and no turns give no rows.
     """
-    blocked = turns.select("conv_id", quotient(F.col("turn"), block_turns).alias("block"), "turn", "role", "parts")
-    ordered = blocked.repartition("conv_id", "block").sortWithinPartitions(*blocked.columns)
+    block = quotient(F.col("turn"), block_turns).alias("block")
+    blocked = turns.select("conv_id", block, F.lit(True).alias("is_turn"), "turn", "role", "parts")
+    # A notice sorts before the turns of block 0, and tells their task that the conversation has other blocks too.
+    split = blocked.where(~F.col("block").eqNullSafe(0)).select("conv_id").distinct()
+    notices = split.withColumns({"block": F.lit(0), "is_turn": F.lit(False)})
+    rows = blocked.unionByName(notices, allowMissingColumns=True)
+    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*blocked.columns)
     return _map_rows(ordered, partial(_segments, template=template, segment_chars=segment_chars), _SEGMENTS)
 
 
@@ -55,46 +61,63 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted text back, to compare it with its source. Segments are streamed, never held together.
 
     Per conversation: ``n_turns``, ``turns_sha256`` over role, line feed, text and line feed of each turn,
-    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss spans, and ``formatted_chars``.
+    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss spans, and ``formatted_chars``. A whole
+    conversation is digested where it lies; only the text of split ones is shuffled.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
-    return _map_rows(ordered.select("conv_id", "text", "loss_spans"), _digests, _DIGESTS)
-
-
-def _segments(turns: Iterable[dict], template: ChatTemplate, segment_chars: int) -> Iterator[dict]:
-    for (conv_id, block), own_turns in groupby(turns, itemgetter("conv_id", "block")):
-        typed = ((turn["role"] or "", typed_parts(turn["parts"])) for turn in own_turns)
-        for segment, first in enumerate(typed):
+    needed = segments.select("conv_id", "block", "segment", "whole", "text", "loss_spans")
+    reduced = _map_rows(needed, _digest_whole, _DIGEST_OR_SEGMENT)
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
+    return _map_rows(ordered, _digest_split, f"conv_id bigint, {_DIGEST}")
+
+
+def _segments(rows: Iterable[dict], template: ChatTemplate, segment_chars: int) -> Iterator[dict]:
+    for (conv_id, block), own_rows in groupby(rows, itemgetter("conv_id", "block")):
+        first = next(own_rows)
+        is_only_block = block == 0 and first["is_turn"]
+        turn, segment = first if first["is_turn"] else next(own_rows, None), 0
+        while turn:
             flat = Flattener(template)
-            flat.add_turn(*first)
-            while flat.length < segment_chars and (turn := next(typed, None)):
-                flat.add_turn(*turn)
+            while turn and (flat.length < segment_chars or not flat.turns):
+                flat.add_turn(turn["role"] or "", typed_parts(turn["parts"]))
+                turn = next(own_rows, None)
             yield {
                 "conv_id": conv_id,
                 "block": block,
                 "segment": segment,
+                "whole": is_only_block and segment == 0 and turn is None,
                 "n_turns": flat.turns,
                 "text": flat.text,
                 "loss_spans": flat.loss_spans,
                 "attachments": flat.attachments,
                 "attachment_tokens": sum(attachment.tokens for attachment in flat.attachments),
             }
+            segment += 1
+
+
+def _digest_whole(segments: Iterable[dict]) -> Iterator[dict]:
+    for segment in segments:
+        yield {"conv_id": segment["conv_id"], "digest": _digest([segment])} if segment["whole"] else segment
+
+
+def _digest_split(rows: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, own_rows in groupby(rows, itemgetter("conv_id")):
+        first = next(own_rows)
+        yield {"conv_id": conv_id, **(first["digest"] or _digest(chain([first], own_rows)))}
 
 
-def _digests(segments: Iterable[dict]) -> Iterator[dict]:
-    for conv_id, own_segments in groupby(segments, itemgetter("conv_id")):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        for segment in own_segments:
-            counts["formatted_chars"] += len(segment["text"])
-            for role, text in read_turns(segment["text"]):
-                of_turns.update(f"{role}\n{text}\n".encode())
-                counts["n_turns"] += 1
-            for span in segment["loss_spans"]:
-                text = unescape(segment["text"][span["start"] : span["end"]])
-                of_loss.update(text.encode())
-                counts["loss_chars"] += len(text)
-        yield {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), **counts}
+def _digest(segments: Iterable[dict]) -> dict:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for segment in segments:
+        counts["formatted_chars"] += len(segment["text"])
+        for role, text in read_turns(segment["text"]):
+            of_turns.update(f"{role}\n{text}\n".encode())
+            counts["n_turns"] += 1
+        for span in segment["loss_spans"]:
+            text = unescape(segment["text"][span["start"] : span["end"]])
+            of_loss.update(text.encode())
+            counts["loss_chars"] += len(text)
+    return {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), **counts}
 
 
 def _map_rows(rows: DataFrame, transform: Callable[[Iterable[dict]], Iterator[dict]], schema: str) -> DataFrame:

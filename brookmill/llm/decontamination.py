@@ -46,9 +46,12 @@ def contamination_report(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """The documents in which no window occurs, with all their columns."""
-    hits = _find_hits(documents, benchmark, window, broadcast_bytes)
-    return keyed(documents).join(hits.hint("shuffle_hash"), "key", "anti").select("row.*")
+    """The documents in which no window occurs, with all their columns.
+
+    No text is shuffled as long as the keys of the contaminated documents fit ``broadcast_bytes``.
+    """
+    contaminated = _find_hits(documents, benchmark, window, broadcast_bytes).select("key")
+    return keyed(documents).join(broadcast_within(contaminated, broadcast_bytes), "key", "anti").select("row.*")
 
 
 def cut_contaminated_spans(
@@ -68,7 +71,7 @@ def cut_contaminated_spans(
 
     text, hits = F.col("row.text"), _find_hits(documents, benchmark, window, broadcast_bytes)
     cut = F.when(F.col("hits").isNull(), text).otherwise(replace_spans(text, bind(locate(text, _WORD), in_characters)))
-    marked = keyed(documents).join(hits.hint("shuffle_hash"), "key", "left")
+    marked = keyed(documents).join(broadcast_within(hits, broadcast_bytes), "key", "left")
     return marked.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
 

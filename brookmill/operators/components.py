@@ -1,13 +1,14 @@
 """Connected components of a graph whose nodes are 64-bit integers.
 
 The method is the alternating large-star and small-star of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014): it needs a logarithmic number of passes however long the chains are, and never adds edges. Before
-each pass every task also merges the edges it holds, like a combiner does for an aggregation.
+Beyond" (2014): it needs a logarithmic number of passes however long the chains are, and never adds edges. The
+small star takes no join: the edges to a node's smaller neighbours meet in one task, which merges all that it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,18 @@ _EDGE_SCHEMA = "high bigint, low bigint"
 _EDGES_IN_MEMORY = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMORY) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, given edges as two columns.
 
-    A node that is itself the smallest of its component has no row.
+    A node that is itself the smallest of its component has no row. A task merges about ``edges_in_memory`` at a time.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     while True:
-        distinct = links.where(F.col("high") > F.col("low")).distinct()
-        links = materialize(distinct.mapInArrow(_merge_locally, _EDGE_SCHEMA))
+        links = materialize(_small_star(links.where(F.col("high") > F.col("low")), edges_in_memory))
         if _are_stars(links):
             return links.toDF("node", "component")
-        links = _small_star(materialize(_large_star(links)))
+        links = _large_star(links)
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -45,36 +45,42 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _least_below(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    moved = join_skewed(links, _least_below(links).withColumnRenamed("high", "low"), "low")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    least_below = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    return join_skewed(links, least_below, "low").select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(links: DataFrame, edges_in_memory: int) -> DataFrame:
+    """Link each node, and all its smaller neighbours, to the smallest of them or to one that is smaller still.
+
+    Merging before the shuffle too leaves a node one edge for each ``edges_in_memory``, so that a hub fills no task.
+    """
+    merge = partial(_merge_locally, edges_in_memory=edges_in_memory)
 
+    def merged(some: DataFrame) -> DataFrame:
+        # With a fixed order, a task that runs again after its executor is lost gives the same edges.
+        return some.sortWithinPartitions("high", "low").mapInArrow(merge, _EDGE_SCHEMA)
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node, and all its smaller neighbours, to the smallest of them."""
-    moved = join_skewed(links, _least_below(links), "high")
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(high.alias("high"), F.col("least").alias("low"))
+    return merged(merged(links).repartition("high"))
 
 
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch], edges_in_memory: int) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]))
         count += batch.num_rows
-        if count >= _EDGES_IN_MEMORY:
-            yield _to_stars(np.hstack(held))
-            held, count = [], 0
-    if count:
-        yield _to_stars(np.hstack(held))
+        if count >= edges_in_memory:
+            stars = _to_stars(np.hstack(held))
+            # The last node may have more edges in the next batch, so its own waits for them.
+            waits = stars[0] == held[-1][0, -1]
+            yield pa.record_batch(list(stars[:, ~waits]), names=["high", "low"])
+            held, count = [stars[:, waits]], 0
+    if held:
+        yield pa.record_batch(list(_to_stars(np.hstack(held))), names=["high", "low"])
 
 
-def _to_stars(edges: np.ndarray) -> pa.RecordBatch:
+def _to_stars(edges: np.ndarray) -> np.ndarray:
     """Replace a 2 x n array of edges by one edge from each node to the smallest node it reaches."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(edges.shape)
@@ -84,4 +90,4 @@ def _to_stars(edges: np.ndarray) -> pa.RecordBatch:
         while (root[root] != root).any():
             root = root[root]
     leaves = nodes != nodes[root]
-    return pa.record_batch({"high": nodes[leaves], "low": nodes[root][leaves]})
+    return np.stack([nodes[leaves], nodes[root][leaves]])

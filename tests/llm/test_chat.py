@@ -88,3 +88,16 @@ def test_odd_conversations_survive_the_round_trip(spark, options):
         expected.append((conv_id, len(own), sha256(whole), len(loss), sha256(loss)))
     assert_rows(digest_conversations(segments).drop("formatted_chars"), expected)
     assert segments.agg(F.max("n_turns")).first()[0] <= options.get("block_turns", 1024)
+
+
+def test_only_a_conversation_that_has_a_single_row_is_marked_whole(spark):
+    turn_numbers = {1: [0, 1], 2: [0, 4], 3: [None, 0], 4: [4, 8], None: [0, 9]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, own in turn_numbers.items() for turn in own]
+    rows += [(5, 0, "user", "long" * 50), (6, 0, "user", "long" * 50), (6, 1, "user", "hi")]
+    turns = literal_rows(spark, rows, SCHEMAS["conversations"]).withColumn("parts", text_parts(F.col("text")))
+    segments = format_conversations(turns, block_turns=4, segment_chars=100)
+    split = [(conv_id, False) for conv_id in (2, 3, 4, None, 6)]
+    assert_rows(segments.select("conv_id", "whole"), [(1, True), (5, True), *split, *split])
+    counted = [(5, 1), (6, 2), *((conv_id, 2) for conv_id in turn_numbers)]
+    assert_rows(digest_conversations(segments).select("conv_id", "n_turns"), counted)
+    assert digest_conversations(format_conversations(turns.limit(0))).collect() == []

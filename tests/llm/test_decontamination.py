@@ -53,9 +53,16 @@ def test_report_equals_brute_force_on_odd_rows(documents, benchmark, options):
     assert_rows(report.drop("hits"), [(doc_id, *brute_force(text)) for doc_id, text in DOCUMENTS])
 
 
-def test_dropping_keeps_exactly_the_clean_rows(documents, benchmark):
+@pytest.mark.parametrize("remove", [drop_contaminated, cut_contaminated_spans])
+def test_removing_few_hits_shuffles_no_document(documents, benchmark, capsys, remove):
+    remove(documents(DOCUMENTS), benchmark).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0}], ids=["broadcast", "shuffled"])
+def test_dropping_keeps_exactly_the_clean_rows(documents, benchmark, options):
     rows = with_clashing_columns(documents(DOCUMENTS))
-    kept = drop_contaminated(rows, benchmark)
+    kept = drop_contaminated(rows, benchmark, **options)
     assert kept.columns == rows.columns
     assert Counter(pairs(kept)) == Counter(row for row in DOCUMENTS if not brute_force(row[1])[1])
 
