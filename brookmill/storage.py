@@ -59,16 +59,19 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
 
-    def children(self) -> list[Location]:
-        """Entries in name order, without those that Spark treats as hidden. A missing folder has none."""
+    def entry_names(self) -> list[str]:
+        """The names of all entries, in order. A missing folder has none."""
         if not self.exists():
             return []
         # Joined inside the JVM, a long listing takes one call to fetch instead of several per entry.
         jvm = self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
         listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def children(self) -> list[Location]:
+        """Entries in name order, without those that Spark treats as hidden."""
+        return [self / name for name in self.entry_names() if not name.startswith(("_", "."))]
 
     def numbered(self) -> dict[int, Location]:
         """The subfolders ``<column>=<integer>`` of a partitioned write, in the order of their numbers."""
