@@ -35,13 +35,12 @@ class Policy:
     """What counts as giving an identifier away.
 
     A term co-occurs with an identifier if it is among the ``context_terms`` on either side of it. It is revealing if
-    it does so in ``min_documents`` documents or more and its disclosure exceeds ``max_disclosure``. Its
-    generalisation keeps ``stem_letters`` letters.
+    its disclosure exceeds ``max_disclosure``, even on the evidence of one document. Its generalisation keeps
+    ``stem_letters`` letters.
     """
 
     max_disclosure: float = 0.9
     context_terms: int = 8
-    min_documents: int = 2
     stem_letters: int = 3
 
 
@@ -119,8 +118,7 @@ def _revealing_terms(documents: DataFrame, mentions: DataFrame, policy: Policy)
         information = F.log(corpus / F.col("n_entity"))
         return F.log(F.col(together) / F.col(alone)) + information > policy.max_disclosure * information
 
-    supported = term_pairs.where(F.col("with_term") >= policy.min_documents)
-    risky = supported.join(entity_counts, "entity").join(term_counts, "term").where(discloses("with_term", "n_term"))
+    risky = term_pairs.join(entity_counts, "entity").join(term_counts, "term").where(discloses("with_term", "n_term"))
     stemmed = risky.select("*", stem).join(stem_pairs, ["entity", "stem"]).join(stem_counts, "stem")
     is_safe = (F.col("stem") != F.col("term")) & ~discloses("with_stem", "n_stem")
     return stemmed.select("term", "entity", F.when(is_safe, F.concat("stem", F.lit("*"))).alias("general"))

@@ -42,7 +42,7 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, stored, pat
         (PLANTED[:1], []),
         ([*wordless, ODD_DOCUMENTS[7], *PLANTED[2:4]], []),
         (PLANTED[4:5], []),
-        (PLANTED[5:], [(25, "Mail [EMAIL] today")]),
+        (PLANTED[5:], [(25, "[REDACTED] [EMAIL] [REDACTED]")]),
     ]
     for (name, stage), (gone, new) in zip(corpus_pipeline.STAGES[:-1], changes, strict=True):
         stage(spark, docs, corpus.path).write.parquet(path(name))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brookmill.llm import plans
 from brookmill.llm.sanitisation import personal_spans, sanitise
+from brookmill.llm.simhash import drop_near_duplicates
 from tests.llm.support import ODD_DOCUMENTS, pairs, prose, with_clashing_columns
 
 PATTERNS = {
@@ -74,10 +75,11 @@ def test_very_long_runs_and_very_many_matches(documents):
 def test_revealing_terms_are_generalised_or_removed(documents, options):
     far = prose(30, seed=3)
     clean = [(n, f"Write to the market office {prose(5, n)}") for n in range(100, 160)] + ODD_DOCUMENTS
+    clean.append((99, f"This is {far}"))  # filler that occurred nowhere else would reveal the address too
     changes = {
         (1, "\ufeffWrite to Marzipanov Qxyl at mq@example.com"): "\ufeffWrite to mar* [REDACTED] at [EMAIL]",
         (2, f"MQ@example.com is MARZIPANOV, qxyl. {far} 😀 Qxyl"): f"[EMAIL] is mar*, [REDACTED]. {far} 😀 [REDACTED]",
-        (None, "Onlyonce at +1 4222222222222, 10.0.0.1"): "Onlyonce at [PHONE], [IP]",
+        (None, "Onlyonce at +1 4222222222222, 10.0.0.1"): "[REDACTED] at [PHONE], [IP]",
         (8, "4111111111111111@example.com or 4111-1111-1111-1111"): "[EMAIL] or [CARD]",
     }
     rows = with_clashing_columns(documents(clean + list(changes))).withColumn("n_chars", F.lit(-1))
@@ -87,6 +89,13 @@ def test_revealing_terms_are_generalised_or_removed(documents, options):
     assert safe.where("n_chars = length(text)").count() == len(changes)
 
 
+def test_unique_name_beside_a_unique_address_goes_once_copies_are_dropped(documents):
+    clean = [(n, f"Write to the market office at {prose(20, n)}") for n in range(100, 120)]
+    copies = [(n, "Write to Marzipanov at mq@example.com") for n in (1, 2)]
+    kept = drop_near_duplicates(documents(clean + copies), shingle_words=3, max_distance=2)
+    assert Counter(pairs(sanitise(kept))) == Counter([*clean, (1, "Write to mar* at [EMAIL]")])
+
+
 def test_revealing_terms_equal_a_count_by_hand(documents):
     draw = random.Random(1)
     people = [f"name{n} w{n // 2}x p{n}@example.com" for n in range(12)] + ["hot@example.com"] * 8 + ["name0", ""] * 2
@@ -101,7 +110,7 @@ def test_revealing_terms_equal_a_count_by_hand(documents):
 
     def reveals(entity, term):
         share, both = list(holders.values()).count(entity) / len(texts), together[entity, term]
-        return both >= 2 and math.log(both / alone[term] / share) > 0.9 * -math.log(share)
+        return both > 0 and math.log(both / alone[term] / share) > 0.9 * -math.log(share)
 
     expected = [
         (doc_id, *(("term", *one.span()) for one in re.finditer(r"\w+", text) if reveals(holders.get(doc_id), one[0])))
