@@ -61,12 +61,12 @@ KINDS = (
 )
 
 
-def find_identifiers(text: Column, context: Callable[[Column, Column], Column]) -> Column:
+def find_identifiers(text: Column) -> Column:
     """The valid matches in a text, by kind and then by position. A null text has none.
 
-    Each has its ``kind``, ``start`` and ``end``, an ``entity`` that is the same for all spellings of one identifier,
-    and what ``context`` makes of the text before and after it. Matches of one kind never overlap, and a match that
-    fails its check is dropped without trying a shorter one.
+    Each has its ``kind``, ``start``, ``end`` and ``value``, and an ``entity`` that is the same for all spellings of one
+    identifier. Matches of one kind never overlap, and a match that fails its check is dropped without trying a
+    shorter one.
     """
 
     def of_kind(kind: Kind) -> Column:
@@ -77,8 +77,8 @@ def find_identifiers(text: Column, context: Callable[[Column, Column], Column])
                 F.lit(kind.name).alias("kind"),
                 match["start"].alias("start"),
                 match["end"].alias("end"),
+                match["value"].alias("value"),
                 F.xxhash64(F.lit(kind.name), kind.canonical(match["value"])).alias("entity"),
-                context(match["before"], match["after"]).alias("context"),
             ),
         )
         return F.when(text.rlike(kind.clue), found).otherwise(F.array())

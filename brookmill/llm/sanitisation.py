@@ -34,13 +34,11 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class Policy:
     """What counts as giving an identifier away.
 
-    A term co-occurs with an identifier if it is among the ``context_terms`` on either side of it. It is revealing if
-    its disclosure exceeds ``max_disclosure``, even on the evidence of one document. Its generalisation keeps
-    ``stem_letters`` letters.
+    A term co-occurs with an identifier if a document holds both, however far apart. It is revealing if its disclosure
+    exceeds ``max_disclosure``, even on the evidence of one document. Its generalisation keeps ``stem_letters`` letters.
     """
 
     max_disclosure: float = 0.9
-    context_terms: int = 8
     stem_letters: int = 3
 
 
@@ -77,16 +75,11 @@ def personal_spans(
 
 def _mark(documents: DataFrame, policy: Policy, broadcast_bytes: int) -> DataFrame:
     """``row`` and ``spans``. Only the documents that hold an identifier are stored or shuffled."""
-
-    def context(before: Column, after: Column) -> Column:
-        sides = (F.reverse(matches(before, _TERM)), matches(after, _TERM))
-        return F.concat(*(F.slice(terms, 1, policy.context_terms) for terms in sides))
-
-    searched = keyed(documents).withColumn("found", evaluated_once(find_identifiers(F.col("row.text"), context)))
+    searched = keyed(documents).withColumn("found", evaluated_once(find_identifiers(F.col("row.text"))))
     clean = searched.where(F.size("found") == 0).select("row", F.array().cast(_SPANS).alias("spans"))
     exposed = materialize(searched.where(F.size("found") > 0))
-    mentions = exposed.select("key", F.monotonically_increasing_id().alias("row_number"), F.inline("found"))
-    revealing = broadcast_within(_revealing_terms(documents, mentions, policy), broadcast_bytes)
+    mentions = materialize(_mentions(exposed))
+    revealing = broadcast_within(_revealing_terms(documents, exposed, mentions, policy), broadcast_bytes)
 
     masks = F.transform(
         "found", lambda one: F.struct(one["kind"], one["start"], one["end"], F.printf(F.lit("[%S]"), one["kind"]))
@@ -96,7 +89,20 @@ def _mark(documents: DataFrame, policy: Policy, broadcast_bytes: int) -> DataFra
     return marked.select("row", spans.alias("spans")).unionByName(clean)
 
 
-def _revealing_terms(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """Each ``key`` with its number of ``copies``, once for every ``entity`` in it, which ``n_entity`` documents hold.
+
+    Identifiers in exactly the same documents are revealed by the same terms, so they become one entity. A long list
+    of addresses then costs its length instead of the square of it.
+    """
+    held = exposed.select("key", F.explode(F.array_distinct("found.entity")).alias("identifier"))
+    held = held.groupBy("key", "identifier").agg(F.count("*").alias("copies"))
+    holders = F.bit_xor(F.xxhash64("key")).alias("entity")
+    entities = held.groupBy("identifier").agg(holders, F.sum("copies").alias("n_entity"))
+    return held.join(entities, "identifier").drop("identifier").distinct()
+
+
+def _revealing_terms(documents: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """``term``, the ``entity`` that it gives away, and its ``general`` form if that is safe."""
     stem = F.left("term", F.lit(policy.stem_letters)).alias("stem")
     all_terms = F.array_distinct(F.transform(matches(F.col("text"), _TERM), lambda term: F.lower(term)))
@@ -105,12 +111,14 @@ def _revealing_terms(documents: DataFrame, mentions: DataFrame, policy: Policy)
     # A stem is in at least as many documents as its commonest term, so its disclosure is never underestimated.
     stem_counts = term_counts.groupBy(stem).agg(F.max("n_term").alias("n_stem"))
 
-    holders = F.count_distinct("row_number")
-    near = mentions.select("row_number", "entity", F.explode("context").alias("term"))
-    near = near.withColumn("term", F.lower("term"))
-    entity_counts = mentions.groupBy("entity").agg(holders.alias("n_entity"))
-    term_pairs = near.groupBy("entity", "term").agg(holders.alias("with_term"))
-    stem_pairs = near.groupBy("entity", stem).agg(holders.alias("with_stem"))
+    texts = exposed.select("key", "row.text").dropDuplicates(["key"]).join(mentions, "key")
+    all_stems = F.array_distinct(F.transform(all_terms, lambda term: F.left(term, F.lit(policy.stem_letters))))
+
+    def joint_counts(values: Column, name: str) -> DataFrame:
+        together = texts.select("entity", "n_entity", "copies", F.explode(values).alias(name))
+        return together.groupBy("entity", "n_entity", name).agg(F.sum("copies").alias(f"with_{name}"))
+
+    term_pairs, stem_pairs = joint_counts(all_terms, "term"), joint_counts(all_stems, "stem").drop("n_entity")
 
     corpus = F.lit(float(documents.count()))
 
@@ -118,17 +126,23 @@ def _revealing_terms(documents: DataFrame, mentions: DataFrame, policy: Policy)
         information = F.log(corpus / F.col("n_entity"))
         return F.log(F.col(together) / F.col(alone)) + information > policy.max_disclosure * information
 
-    risky = term_pairs.join(entity_counts, "entity").join(term_counts, "term").where(discloses("with_term", "n_term"))
+    risky = term_pairs.join(term_counts, "term").where(discloses("with_term", "n_term"))
     stemmed = risky.select("*", stem).join(stem_pairs, ["entity", "stem"]).join(stem_counts, "stem")
     is_safe = (F.col("stem") != F.col("term")) & ~discloses("with_stem", "n_stem")
     return stemmed.select("term", "entity", F.when(is_safe, F.concat("stem", F.lit("*"))).alias("general"))
 
 
 def _term_spans(exposed: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """``key`` and ``term_spans``: where a document uses a term that gives away one of its own identifiers."""
+    """``key`` and ``term_spans``: where a document uses a term that gives away one of its own identifiers.
+
+    A term that lies wholly inside an identifier is masked with it and gets no span of its own.
+    """
     terms = exposed.select("key", F.inline(locate(F.col("row.text"), _TERM)))
     suspects = terms.select("key", "start", "end", F.lower("value").alias("term")).join(revealing, "term")
-    harmful = suspects.join(mentions, ["key", "entity"], "semi")
+    found = exposed.select("key", F.inline("found"))
+    parts = found.select("key", "start", F.explode(locate(F.col("value"), _TERM)).alias("part"))
+    masked = parts.select("key", *((F.col("start") + F.col("part")[edge]).alias(edge) for edge in ("start", "end")))
+    harmful = suspects.join(mentions, ["key", "entity"], "semi").join(masked, ["key", "start", "end"], "anti")
     replacement = F.when(F.every(F.col("general").isNotNull()), F.max("general")).otherwise(REMOVED)
     spans = harmful.groupBy("key", "start", "end").agg(replacement.alias("replacement"))
     span = F.struct(F.lit(TERM_KIND).alias("kind"), "start", "end", "replacement")

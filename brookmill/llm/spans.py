@@ -34,7 +34,7 @@ def matches(text: Column, pattern: str) -> Column:
 def locate(text: Column, pattern: str) -> Column:
     """The matches of a pattern in a non-null text, as structs of ``start``, ``end`` and ``value``.
 
-    ``before`` and ``after`` hold the text up to the neighbouring matches. No match may be empty.
+    No match may be empty.
     """
 
     def located(cut: Column) -> Column:
@@ -46,8 +46,6 @@ def locate(text: Column, pattern: str) -> Column:
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                gaps[i].alias("before"),
-                gaps[i + 1].alias("after"),
             ),
         )
 

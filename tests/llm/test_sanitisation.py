@@ -96,17 +96,25 @@ def test_unique_name_beside_a_unique_address_goes_once_copies_are_dropped(docume
     assert Counter(pairs(sanitise(kept))) == Counter([*clean, (1, "Write to mar* at [EMAIL]")])
 
 
+def test_name_goes_however_far_it_is_from_the_addresses(documents):
+    body, members = prose(40, seed=4), [f"member{n}@example.com" for n in range(3_000)]
+    clean = [(n, body) for n in range(100, 120)]
+    letters = [(1, f"Qxyl {body} mq@example.com")] * 2 + [(2, f"Wyvb {body} {' '.join(members)}")]
+    safe = [(1, f"[REDACTED] {body} [EMAIL]")] * 2 + [(2, f"[REDACTED] {body}" + " [EMAIL]" * len(members))]
+    assert Counter(pairs(sanitise(documents(clean + letters)))) == Counter(clean + safe)
+
+
 def test_revealing_terms_equal_a_count_by_hand(documents):
     draw = random.Random(1)
     people = [f"name{n} w{n // 2}x p{n}@example.com" for n in range(12)] + ["hot@example.com"] * 8 + ["name0", ""] * 2
     texts = [f"{prose(12, n)} {draw.choice(people)} {prose(12, n % 70)}" for n in range(150)]
-    alone, together, holders = Counter(), Counter(), {}
+    alone, together, holders, blanked = Counter(), Counter(), {}, list(texts)
     for doc_id, text in enumerate(texts):
         alone.update(set(re.findall(r"\w+", text)))
         for _, start, end in identifiers(text):
             holders[doc_id] = text[start:end]
-            near = re.findall(r"\w+", text[:start])[-8:] + re.findall(r"\w+", text[end:])[:8]
-            together.update((text[start:end], term) for term in set(near))
+            together.update((text[start:end], term) for term in set(re.findall(r"\w+", text)))
+            blanked[doc_id] = text[:start] + " " * (end - start) + text[end:]
 
     def reveals(entity, term):
         share, both = list(holders.values()).count(entity) / len(texts), together[entity, term]
@@ -114,7 +122,7 @@ def test_revealing_terms_equal_a_count_by_hand(documents):
 
     expected = [
         (doc_id, *(("term", *one.span()) for one in re.finditer(r"\w+", text) if reveals(holders.get(doc_id), one[0])))
-        for doc_id, text in enumerate(texts)
+        for doc_id, text in enumerate(blanked)
     ]
     assert 20 < sum(len(row) > 1 for row in expected) < len(holders)
     assert spans_by_row(documents(enumerate(texts)), terms=True) == Counter(expected)
