@@ -6,12 +6,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brookmill.session import scratch_path, work_path
-from brookmill.sinks.text_files import write_lines
+from brookmill.sinks.text_files import write_documents, write_lines
 from brookmill.sources.dataset import stream_table
-from brookmill.sources.templates import named_texts, template_file
-from brookmill.storage import Location
+from brookmill.sources.templates import template_file_name
 from brookmill.streaming.subscription import Subscription
 
 # The names that test messages carry. The first three, in this order, are also the routing keywords.
@@ -39,6 +39,9 @@ def as_text_files(lines: DataFrame, partition_by: Sequence[str] = ()) -> Iterato
 def as_template_files(templates: DataFrame, runs: DataFrame) -> Iterator[str]:
     """A folder with one file for each template that a run names, for the length of a block."""
     with scratch_path(runs.sparkSession, "templates") as folder:
-        for name, text in named_texts(templates, runs):
-            template_file(Location(runs.sparkSession, folder), name).write_text(text)
+        named = templates.join(runs.select("template_name").distinct(), "template_name", "semi")
+        refusal = F.raise_error(F.lit("several templates share one name"))
+        text = F.when(F.count("*") == 1, F.first("template_text")).otherwise(refusal)
+        files = named.groupBy("template_name").agg(text).toDF("file_name", "text")
+        write_documents(files, folder, escape=template_file_name)
         yield folder

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
@@ -75,8 +75,14 @@ def write_single_files(rows: DataFrame, folder: str, names: Sequence[str], keep_
     return [(target / names[file_no]).path for file_no in finished]
 
 
-def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str] = (), opening: str = "") -> None:
-    """Write ``opening`` and then ``text``, byte for byte, to the file called ``file_name``.
+def write_documents(
+    documents: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    opening: str = "",
+    escape: Callable[[str], str] = safe_file_name,
+) -> None:
+    """Write ``opening`` and then ``text``, byte for byte, to the file called ``escape(file_name)``.
 
     Adjacent rows of one task may share a file. Spark's text writer can neither name its files nor leave out a line
     end, so the tasks write these themselves.
@@ -94,7 +100,7 @@ def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[st
                 stream.write(opening.encode())
                 for *_, content in chunks:
                     stream.write(content)
-            files.move(draft, f"{parent}/{safe_file_name(steps[-1])}")
+            files.move(draft, f"{parent}/{escape(steps[-1])}")
         yield from ()
 
     folders = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias(name) for name in partition_by]
