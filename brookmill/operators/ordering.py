@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brookmill.session import literal_rows, materialize, shuffle_width
+from brookmill.session import materialize, shuffle_width
 
 # monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -46,13 +46,13 @@ def high_water_mark(rows: DataFrame, value: Column, position: Column, into: str)
     placed = rows.withColumn("_place", F.array(position, value, F.spark_partition_id()).cast("array<bigint>"))
     width = shuffle_width(rows.sparkSession)
     blocks = placed.withColumn("_block", _block_number(placed.select("_place"), width)).drop("_place")
-    peaks = sorted(blocks.groupBy("_block").agg(F.max(value)).collect())  # one row for each task
-    carried = zip((block for block, _ in peaks[1:]), accumulate((peak for _, peak in peaks), max), strict=False)
-    carries = literal_rows(rows.sparkSession, carried, "_block int, _carry bigint")
+    peaks = dict(blocks.groupBy("_block").agg(F.max(value)).collect())  # one row for each task
+    carries = list(accumulate((peaks.get(block - 1) for block in range(width)), _greater))
+    # Not a join on the block: Spark may copy the block search to the other side, where its columns are missing.
+    carry = F.get(F.lit(carries).cast("array<bigint>"), F.col("_block"))
     so_far = Window.partitionBy("_block").orderBy(position, value).rowsBetween(Window.unboundedPreceding, 0)
-    mark = F.greatest("_carry", F.max(value).over(so_far))
-    block_per_task = blocks.join(F.broadcast(carries), "_block", "left").repartitionById(width, "_block")
-    return block_per_task.select(*rows.columns, mark.alias(into))
+    mark = F.greatest(carry, F.max(value).over(so_far))
+    return blocks.repartitionById(width, "_block").select(*rows.columns, mark.alias(into))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -84,6 +84,10 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def _greater(left: int | None, right: int | None) -> int | None:
+    return max((number for number in (left, right) if number is not None), default=None)
+
+
 def _cut_into_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The caller must materialize the result: block bounds are sampled and differ from one action to the next."""
     # As the last sort key, the source partition lets a long stretch of tied rows span several blocks.
